@@ -13,16 +13,15 @@ _NAME_AS_NUMBER = rf'"{NAME_KEY}"\s*:\s*(-?\d[\d.eE+-]*)'
 
 
 def parse_json_object(text: Column) -> Column:
-    """The variant of a text that is exactly one JSON object, else null.
+    """The variant of a text that is exactly one JSON object. Any other text gives one without keys, or null.
 
-    The parser stops at the end of the first value. Wrapping the text in an array makes it read on, and
+    The parser stops at the end of the first value. Putting a second behind the text makes it read on, and
     refuse whatever follows the object.
     """
-    bare = F.btrim(text, F.lit(" \t\r\n"))
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", {"allowSingleQuotes": "false"})
     # The lambda gives the parsed array a name, so that it is parsed only once.
-    only_value = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 1, parsed[0]))[0]
-    return F.when(bare.startswith("{") & bare.endswith("}"), only_value)
+    only_value = F.transform(F.array(values), lambda parsed: F.when(F.size(parsed) == 2, parsed[0]))[0]
+    return F.when(F.left(text, F.lit(1)).isin("{", " ", "\t", "\r", "\n"), only_value)
 
 
 def has_key(document: Column, key: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions import replies
-from shortlist.functions.names import dataset_path
+from shortlist.functions.names import STORE_ROOT, dataset_path
 from shortlist.functions.records import FIELDS_DDL
 from shortlist.operators.joins import skew_join
 from shortlist.operators.messages import ARRIVAL, MESSAGE_ID
@@ -20,6 +20,9 @@ from shortlist.operators.requests import INGEST, REJECT, REPLAY
 
 ANSWER_DDL = f"has_data boolean, n_records bigint, best array<struct<{FIELDS_DDL}>>"
 
+# What judging a routed request, and setting it aside, takes.
+REQUEST_COLUMNS = (*ARRIVAL, "route", "is_valid", "path", "dataset_name", "msg_value")
+
 INGESTED = "ingested"
 REPLAYED = "replayed"
 REJECTED = "rejected"
@@ -53,14 +56,15 @@ def first_found(*targets: DataFrame) -> DataFrame:
     return top_k(pooled, ["path"], ["_table"], 1).drop("_table", "rank_no")
 
 
-def with_source_ingest(requests: DataFrame) -> DataFrame:
+def with_source_ingest(requests: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
     """Add ``source``: the time and id of the ingest whose payload answers a request.
 
     That is a valid ingest itself, and for a replay the last earlier valid ingest of its path; otherwise
     it is null. Valid ingests also get the ``path`` that they write.
     """
     is_valid = F.col("is_valid")
-    located = requests.withColumn("path", F.when(is_valid, dataset_path(F.col("dataset_name"))).otherwise(F.col("path")))
+    written = F.when(is_valid, dataset_path(F.col("dataset_name"), path_root))
+    located = requests.withColumn("path", F.coalesce(written, "path"))
     return Ordering.by_time(["path"], ARRIVAL).with_latest(located, "source", F.when(is_valid, F.struct(*ARRIVAL)))
 
 
@@ -80,13 +84,14 @@ def rejection_reason(has_data: Column) -> Column:
     )
 
 
-def trace_requests(requests: DataFrame) -> DataFrame:
-    """Routed requests with their ``source``, stripped of the payloads so that they are cheap to sort.
+def trace_requests(requests: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
+    """Routed requests with their ``source``, and without the payloads so that they are cheap to sort."""
+    return with_source_ingest(requests.select(*REQUEST_COLUMNS), path_root)
 
-    Requests that may end in quarantine keep their bytes.
-    """
-    body = F.when(~F.col("is_valid"), F.col("msg_value")).alias("msg_value")
-    return with_source_ingest(requests.select(*ARRIVAL, "route", "is_valid", "path", "dataset_name", body))
+
+def _prior_version() -> Column:
+    """Names what a path held before the first request. Later versions are named after their ingests."""
+    return F.concat(F.lit("before "), "path")
 
 
 def answer_requests(traced: DataFrame, ingests: DataFrame, targets: DataFrame) -> DataFrame:
@@ -97,7 +102,6 @@ def answer_requests(traced: DataFrame, ingests: DataFrame, targets: DataFrame) -
     ``source_partition``, ``source_offset`` and ``n_records`` of the payload that answered.
     """
     ingested = ingests.select(
-        dataset_path(F.col("dataset_name")).alias("path"),
         replies.message_key(*MESSAGE_ID).alias("version"),
         F.col("msg_partition").alias("source_partition"),
         F.col("msg_offset").alias("source_offset"),
@@ -106,12 +110,13 @@ def answer_requests(traced: DataFrame, ingests: DataFrame, targets: DataFrame) -
         plain_best(),
     )
     versions = (
-        ingested.unionByName(targets.withColumn("version", F.lit("")), allowMissingColumns=True)
+        ingested.unionByName(targets.withColumn("version", _prior_version()), allowMissingColumns=True)
         .withColumn("rows", replies.answer_rows(F.col("best")))
-        .drop("best")
+        .drop("best", "path")
     )
-    wanted = traced.withColumn("version", replies.message_key("source.msg_partition", "source.msg_offset"))
-    matched = skew_join(wanted, versions, ["path", "version"], "left", spread_by=MESSAGE_ID)
+    source = replies.message_key("source.msg_partition", "source.msg_offset")
+    wanted = traced.withColumn("version", F.when(F.col("source").isNull(), _prior_version()).otherwise(source))
+    matched = skew_join(wanted, versions, ["version"], "left", spread_by=MESSAGE_ID)
 
     reason, rows, is_valid = F.col("reason"), F.col("rows"), F.col("is_valid")
     reply = F.when(is_valid, replies.ingest_response(F.col("dataset_name"), rows)).when(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.workspace import shuffle_partitions
+
 # Only this many keys are split, so the list that is broadcast is at most 12 bytes times this number.
 # Any other key holds less than the inverse share of the rows, which is no skew.
 MAX_HOT_KEYS = 10_000
@@ -34,7 +36,7 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copying rows of the table would change the result of a {how} join.")
-    most_salts = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_salts = 4 * shuffle_partitions(facts)
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = F.broadcast(
         facts.groupBy(key_hash)

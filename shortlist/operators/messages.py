@@ -16,6 +16,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates([column for column in ("topic", *MESSAGE_ID) if column in messages.columns])
 
 
+def spread_messages(messages: DataFrame) -> DataFrame:
+    """Share out a table with fewer splits than there are cores, before costly work on each message.
+
+    A larger table is left alone. The shuffle is by message, so ``distinct_messages`` then needs none.
+    """
+    n_cores = messages.sparkSession.sparkContext.defaultParallelism
+    return messages if messages.rdd.getNumPartitions() >= n_cores else messages.repartition(n_cores, *MESSAGE_ID)
+
+
 def both_topics(requests: DataFrame, probes: DataFrame) -> DataFrame:
     """The messages of both topics, told apart by a ``topic`` column."""
     return requests.withColumn("topic", F.lit(REQUESTS)).unionByName(probes.withColumn("topic", F.lit(PROBES)))

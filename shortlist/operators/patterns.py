@@ -7,9 +7,9 @@ place, such as a whole segment or the first eight characters of one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.operators.joins import skew_join
+from shortlist.operators.joins import narrow_to, skew_join
 from shortlist.operators.ranking import top_k
-from shortlist.workspace import materialize
+from shortlist.workspace import fan_out, materialize
 
 # Few lengths keep the anchors of a path few; a pattern uses those that its literal pieces reach.
 ANCHOR_LENGTHS = (4, 8, 12, 16, 24, 32)
@@ -42,7 +42,8 @@ def match_patterns(patterns: DataFrame, paths: DataFrame) -> DataFrame:
     """Every ``pattern`` with every ``path`` that it matches whole. Both inputs are distinct."""
     wanted = patterns.select("pattern", F.explode(_anchors(F.col("pattern"), True)).alias("anchor"))
     wanted = materialize(wanted, "anchors")
-    offered = paths.select("path", F.explode(_anchors(F.col("path"), False)).alias("anchor"))
+    offered = fan_out(paths, "path").select("path", F.explode(_anchors(F.col("path"), False)).alias("anchor"))
+    offered = materialize(narrow_to(offered, "xxhash64(anchor)", wanted.select("anchor")), "anchors")
     popularity = offered.groupBy("anchor").count()
     rated = skew_join(wanted, popularity, ["anchor"], "left", spread_by=["pattern"])
     rarest = top_k(rated, ["pattern"], [F.asc_nulls_first("count"), "anchor"], 1).select(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from shortlist.functions.records import ANSWER_SIZE, FIELDS, best_records, project_business
+from shortlist.functions.records import ANSWER_SIZE, FIELDS, best_records, project_business, raw_field
 
 
 def top_k(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int = ANSWER_SIZE) -> DataFrame:
@@ -75,6 +75,14 @@ def top_rated(
     return top_k(contenders, keys, by_rating(*row_order, "record_pos"), k)
 
 
+def top_rated_as_text(payloads: DataFrame, keys: Sequence[str], row_order: Sequence[str], k: int = ANSWER_SIZE) -> DataFrame:
+    """Like ``top_rated``, but every field stays text and ratings compare as text, as older clients expect."""
+    layout = record_layout(payloads)
+    records = payloads.select(*keys, *row_order, F.posexplode("data").alias("record_pos", "record"))
+    texts = (raw_field(F.col("record"), layout, field).cast("string").alias(field) for field in FIELDS)
+    return top_k(records.select(*keys, *row_order, "record_pos", *texts), keys, by_rating(*row_order, "record_pos"), k)
+
+
 def collect_ranked(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather the rows of ``top_rated`` into one array per key, ``best``, in rank order."""
     in_order = F.sort_array(F.collect_list(F.struct("rank_no", F.struct(*FIELDS).alias("record"))))

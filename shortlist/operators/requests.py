@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.functions import envelopes
 from shortlist.functions.records import FIELDS
 from shortlist.functions.text import decode_message
-from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, distinct_messages
+from shortlist.operators.messages import ARRIVAL, MESSAGE_ID
 from shortlist.operators.ranking import explode_records, last_per_key, with_best
 
 INGEST = "ingest"
@@ -26,7 +26,8 @@ def route_messages(messages: DataFrame) -> DataFrame:
 
     ``route`` is ``reject`` without text, ``ingest`` for an envelope and otherwise ``replay``, whose text
     is its ``path``. Ingests get ``envelope``, ``dataset_name``, ``payload_shape``, ``n_rows`` and
-    ``n_records``. ``is_valid`` marks the ingests that have a name and at least one data array.
+    ``n_records``. ``is_valid`` marks the ingests that have a name and at least one data array. Their
+    ``msg_value`` is dropped, since the envelope holds it all, but every message keeps its ``n_bytes``.
     """
     # Of a repeated key the last value counts; by default such JSON wouldn't parse.
     messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -46,6 +47,7 @@ def route_messages(messages: DataFrame) -> DataFrame:
 
     is_ingest = F.col("route") == INGEST
     shape = F.when(envelopes.is_object_payload(envelope), "object").when(sizes.isNotNull(), "array")
+    is_valid = F.expr("dataset_name IS NOT NULL AND array_max(page_sizes) IS NOT NULL")
     return routed.withColumns(
         {
             "path": F.when(F.col("route") == REPLAY, text),
@@ -54,16 +56,13 @@ def route_messages(messages: DataFrame) -> DataFrame:
             "n_records": F.when(
                 is_ingest, F.expr("coalesce(aggregate(page_sizes, 0L, (sum, size) -> sum + coalesce(size, 0)), 0)")
             ),
-            "is_valid": F.expr("dataset_name IS NOT NULL AND array_max(page_sizes) IS NOT NULL"),
+            "is_valid": is_valid,
+            "n_bytes": F.length("msg_value").cast("long"),
+            "msg_value": F.when(~is_valid, F.col("msg_value")),
         }
     ).drop("text", "page_sizes")
 
 
-def valid_ingests(messages: DataFrame) -> DataFrame:
-    """The valid ingests of a topic, each once, with the columns of ``route_messages``."""
-    return distinct_messages(route_messages(messages).where("is_valid"))
-
-
 def with_records(requests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add ``data``: all records of a valid ingest in payload order, as structs of text."""
     pages = envelopes.payload_pages(F.col("envelope"), fields)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.joins import skew_join
 from shortlist.operators.ordered import Ordering
-from shortlist.workspace import materialize
+from shortlist.workspace import fan_out, materialize
 
 # The ways in which a query can differ from a candidate. A replacement is keyed by its position instead.
 _QUERY_LACKS_ONE = -1
@@ -36,7 +36,8 @@ def _of_comparable_length(names: DataFrame, others: DataFrame) -> DataFrame:
     """Names within one letter's length of another; this spares very long junk from being expanded."""
     size = F.length("name")
     sizes = others.select(F.explode(F.array(size - 1, size, size + 1)).alias("size")).distinct()
-    return skew_join(names.withColumn("size", size), sizes, ["size"], "left_semi", spread_by=["name"]).drop("size")
+    kept = skew_join(names.withColumn("size", size), sizes, ["size"], "left_semi", spread_by=["name"])
+    return fan_out(kept.drop("size"), "name")
 
 
 def one_edit_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:

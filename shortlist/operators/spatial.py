@@ -1,33 +1,34 @@
 """Exact searches within a radius that don't compare all pairs of a crowded place.
 
-Centres meet the points of the grid cells around them. A cell with many points isn't opened. If it lies
-wholly within a centre's radius it is counted in one step, if wholly outside it is skipped, and otherwise
-it is split into smaller cells, which are treated alike. Where no cell is crowded this is a single join.
-
-Centres and points have the ``x``, ``y`` and ``z`` of ``geo.position``; points also have a ``place_link``.
+Centres meet the points of the grid cells around them, which is a single join where no cell is crowded.
+A crowded cell is judged by the box around its points instead. If that is out of reach the cell is skipped,
+and if it is wholly in reach the cell is counted in one step. Otherwise the cell is split, and its parts
+are judged alike until they hold few points.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.geo import AXES, arc_length, chord_length, is_located, position
+from shortlist.functions.records import ANSWER_SIZE
 from shortlist.operators.components import connected_components
 from shortlist.operators.joins import skew_join
 from shortlist.operators.ranking import top_k
 from shortlist.workspace import materialize
 
-CELL_CAPACITY = 256
+# A cell of the grid is crowded above the first number of points, and a part of one above the second.
+CELL_CAPACITY = 1_024
+PART_CAPACITY = 128
 SPLIT_FACTOR = 4
 # After this many splits a cell is far smaller than coordinates can resolve.
 MAX_SPLITS = 16
 
 
 def locate(rows: DataFrame, latitude: str = "latitude", longitude: str = "longitude") -> DataFrame:
-    """The rows that are located, with their position."""
+    """The rows that are located, with their position in ``x``, ``y`` and ``z``."""
     coordinates = F.col(latitude), F.col(longitude)
     return rows.where(is_located(*coordinates)).withColumns(position(*coordinates))
 
@@ -48,168 +49,149 @@ def with_cells_in_reach(rows: DataFrame, side_m: float, reach_m: float) -> DataF
     return rows.withColumn("cell", cell).drop(*(f"cell_{axis}" for axis in AXES))
 
 
-def _squared_length(parts: Sequence[str]) -> Column:
-    return F.expr(" + ".join(f"({part}) * ({part})" for part in parts))
+def _gap(offset: str) -> Column:
+    """A squared distance, from SQL for the offset along the axis ``{0}``."""
+    return F.expr(" + ".join(f"({offset.format(axis)}) * ({offset.format(axis)})" for axis in AXES))
 
 
-@dataclass(frozen=True)
-class RadiusSearch:
-    """Which points a centre finds, and how many of the best must be told apart from the rest.
+def _column_or(rows: DataFrame, name: str, default: Column) -> Column:
+    return (F.col(name) if name in rows.columns else default).alias(name)
 
-    A point is found if it is within ``radius_m``, equals the centre in the ``same`` columns, and has a
-    ``score`` above the centre's ``score_above``. The best have the highest ``score`` if ``by_score`` is
-    set, then the least distance, then the smallest link. A ``label`` on the points is passed on.
-    """
 
-    radius_m: float
-    same: Sequence[str] = ()
-    n_best: int = 0
-    by_score: bool = False
-    capacity: int = CELL_CAPACITY
+class PointIndex:
+    """Points prepared for searches within one radius.
 
-    def run(self, centres: DataFrame, points: DataFrame) -> DataFrame:
-        """Rows of ``centre``, ``label`` and ``n``, which add up to the points that each centre finds.
+    Points have a ``place_link`` and a position, and may have a ``score`` and a ``label``. Centres have a
+    unique ``centre`` and a position, and may have a ``score_above``. A centre finds the points within the
+    radius that equal it in the ``same`` columns and score higher than its ``score_above``.
+    """
 
-        Rows for a single point also have its ``place_link``, ``score`` and ``distance_m``, and the
-        ``n_best`` are always among them. ``score``, ``score_above`` and ``label`` are optional inputs.
-        """
-        visits = self._first_visits(centres)
-        points = points.select(
-            *self.same,
+    def __init__(self, points: DataFrame, radius_m: float, same: Sequence[str] = (), capacity: int = CELL_CAPACITY):
+        self._same, self._key = list(same), [*same, "cell"]
+        self._reach, self._part_capacity = chord_length(radius_m), max(min(capacity, PART_CAPACITY), ANSWER_SIZE)
+        self._sparse = points.select(
+            *same,
             *AXES,
             "place_link",
             _column_or(points, "score", F.lit(0.0)),
             _column_or(points, "label", F.lit("")),
             F.lit(1).cast("long").alias("weight"),
-        ).withColumn("cell", self._cell(0))
-
-        found = []
-        for level in range(MAX_SPLITS):
-            crowded = self._crowded_cells(points)
-            if crowded.isEmpty():
-                break
+            self._cell(0, F.lit("")).alias("cell"),
+        )
+        self._dense = None
+        crowded = self._sparse.groupBy(*self._key).count().where(F.col("count") > capacity).drop("count")
+        if not crowded.isEmpty():
             crowded = materialize(crowded, "crowded-cells")
-            flagged = self._join(points, crowded.select(*self._key, F.lit(True).alias("is_crowded")), "left", "place_link")
-            found.append(self._single_points(visits, flagged.where("is_crowded IS NULL").drop("is_crowded")))
-
-            visits = materialize(self._visit(visits, crowded), "visits")
-            found.append(visits.where("is_whole AND NOT is_counted").select("centre", "label", "n"))
-
-            points = flagged.where("is_crowded").drop("is_crowded")
-            points = materialize(points if level else self._merge_copies(points), "points")
-            children = points.select(*self._key, self._cell(level + 1).alias("child")).distinct()
-            visits = self._join(self._still_open(visits), children, "inner", "centre")
-            visits = visits.withColumn("cell", F.col("child")).drop("child")
-            points = points.withColumn("cell", self._cell(level + 1))
-        found.append(self._single_points(visits, points))
-        return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found)
-
-    def best(self, found: DataFrame) -> DataFrame:
-        """The ``n_best`` points of each centre in the result of ``run``, numbered in ``rank_no``."""
-        order = [*([F.desc("score")] if self.by_score else []), "distance_m", "place_link"]
-        return top_k(found.where(F.col("place_link").isNotNull()), ["centre"], order, self.n_best).drop("n", "label")
-
-    @property
-    def _key(self) -> list[str]:
-        return [*self.same, "cell"]
-
-    @property
-    def _reach(self) -> float:
-        return chord_length(self.radius_m)
-
-    @property
-    def _side(self) -> float:
-        """The largest cells are as wide as the search, so it touches about two along each axis."""
-        return 2 * self._reach
-
-    def _cell(self, level: int) -> Column:
-        """A point's cell. Split cells are also cut by score, so that they come to hold only one."""
-        band = F.floor(F.col("score") * float(SPLIT_FACTOR ** (level - 1))) if level else F.lit(0).cast("long")
-        return grid_cell(self._side / SPLIT_FACTOR**level).withField("band", band)
+            dense = self._merge_copies(self._join(self._sparse, crowded, "left_semi", "place_link"))
+            self._dense = materialize(dense, "dense-points")
+            self._sparse = self._join(self._sparse, crowded, "left_anti", "place_link")
 
-    def _join(self, facts: DataFrame, table: DataFrame, how: str, spread_by: str) -> DataFrame:
-        return skew_join(facts, table, self._key, how, spread_by=[spread_by], rows_per_salt=1_000)
+    def count(self, centres: DataFrame, per_label: bool = False) -> DataFrame:
+        """``n``, the points that each ``centre`` finds, in all or per ``label``; no row where that is 0."""
+        keys = ["centre", "label"] if per_label else ["centre"]
+        part = F.concat_ws(":", *keys[1:], *(["score"] if "score_above" in centres.columns else []))
+        is_whole = (F.col("most_gap") <= self._reach**2) & F.expr("min_score > score_above")
 
-    def _first_visits(self, centres: DataFrame) -> DataFrame:
-        visits = with_cells_in_reach(centres, self._side, self._reach).select(
-            "centre",
-            "cell",
-            *self.same,
-            *(F.col(axis).alias(f"centre_{axis}") for axis in AXES),
-            _column_or(centres, "score_above", F.lit(float("-inf"))),
-            F.lit(False).alias("is_counted"),
-        )
-        return visits.withColumn("cell", F.col("cell").withField("band", F.lit(0).cast("long")))
+        visits = self._first_visits(centres)
+        found = [self._pairs(visits, self._sparse)]
+        for cells, leaves in self._descend(visits, part, lambda cells: cells.withColumn("is_open", ~is_whole)):
+            found += [cells.where("NOT is_open"), self._pairs(cells.where("is_open").select(*visits.columns), leaves)]
+        counts = reduce(DataFrame.union, (rows.select(*keys, "weight") for rows in found))
+        return counts.groupBy(*keys).agg(F.sum("weight").alias("n"))
+
+    def best(self, centres: DataFrame, k: int, by_score: bool = False) -> DataFrame:
+        """The ``k`` best points of each ``centre``: ``rank_no``, ``place_link``, ``score`` and ``distance_m``.
 
-    def _crowded_cells(self, points: DataFrame) -> DataFrame:
-        bounds = [
-            F.expr(f"{end}({column}) AS {end}_{column}") for column in (*AXES, "score", "label") for end in ("min", "max")
-        ]
-        cells = points.groupBy(*self._key).agg(F.count("*").alias("n_rows"), F.sum("weight").alias("n"), *bounds)
-        return cells.where(F.col("n_rows") > max(self.capacity, self.n_best)).drop("n_rows")
+        The best have the highest score if ``by_score`` is set, then the least distance, then the smallest
+        link. A cell that surely has ``k`` points to offer sets a ``limit`` that worse cells can't meet.
+        """
+        if k > ANSWER_SIZE:
+            raise ValueError(f"The index can tell apart only the {ANSWER_SIZE} best points of one spot.")
+
+        def standing(score: str, gap: str) -> Column:
+            return F.struct((-F.col(score) if by_score else F.lit(0.0)).alias("cost"), F.col(gap).alias("gap"))
+
+        def within_limit(cells: DataFrame) -> DataFrame:
+            offers_k = (F.col("most_gap") <= self._reach**2) & F.expr(f"IF(min_score > score_above, weight, 1) >= {k}")
+            tightest = F.min(F.when(offers_k, standing("min_score", "most_gap"))).over(Window.partitionBy("centre"))
+            can_compete = standing("max_score", "least_gap") <= F.col("limit")
+            limited = cells.where(can_compete).withColumn("limit", F.least("limit", tightest))
+            return limited.where(can_compete).withColumn("is_open", F.lit(True))
+
+        visits = self._first_visits(centres).withColumn("limit", F.expr("struct(double('inf') AS cost, 0d AS gap)"))
+        found = [self._pairs(visits, self._sparse)]
+        for cells, leaves in self._descend(visits, F.col("score") if by_score else F.lit(""), within_limit):
+            pairs = self._pairs(cells.select(*visits.columns), leaves)
+            found.append(pairs.where(standing("score", "gap") <= F.col("limit")))
+        pool = reduce(DataFrame.union, (pairs.select("centre", "place_link", "score", "gap") for pairs in found))
+        best = top_k(pool, ["centre"], [*([F.desc("score")] if by_score else []), "gap", "place_link"], k)
+        return best.withColumn("distance_m", arc_length(F.sqrt("gap"))).drop("gap")
+
+    def _cell(self, level: int, part: Column) -> Column:
+        """A point's cell after some splits. Points that differ in ``part`` never share one."""
+        return grid_cell(2 * self._reach / SPLIT_FACTOR**level).withField("part", part.cast("string"))
+
+    def _join(self, facts: DataFrame, table: DataFrame, how: str, spread_by: str) -> DataFrame:
+        return skew_join(facts, table, self._key, how, spread_by=[spread_by], rows_per_salt=1_000)
 
     def _merge_copies(self, points: DataFrame) -> DataFrame:
-        """Of points that no split can separate, keep those that can be best; the first stands for all."""
-        site = [*self.same, *AXES, "score", "label"]
-        sizes = points.groupBy(*site).agg(F.sum("weight").alias("total"))
-        kept = top_k(points, site, ["place_link"], max(self.n_best, 1)).join(sizes, site)
+        """Of points that no split can separate, keep those that can be best; the first weighs for all."""
+        site = [*self._same, *AXES, "score", "label"]
+        sizes = points.groupBy(*site).agg(F.count("*").alias("total"))
+        kept = top_k(points, site, ["place_link"], ANSWER_SIZE).join(sizes, site)
         return kept.withColumn("weight", F.expr("IF(rank_no = 1, total, 0)")).drop("rank_no", "total")
 
-    def _single_points(self, visits: DataFrame, points: DataFrame) -> DataFrame:
-        pairs = self._join(visits, points, "inner", "centre").withColumn(
-            "gap", _squared_length([f"{axis} - centre_{axis}" for axis in AXES])
-        )
-        return pairs.where((F.col("gap") <= self._reach**2) & (F.col("score") > F.col("score_above"))).select(
+    def _first_visits(self, centres: DataFrame) -> DataFrame:
+        """Each centre with each cell that it must look at. Cells are as wide as the search."""
+        return with_cells_in_reach(centres, 2 * self._reach, self._reach).select(
             "centre",
-            "label",
-            F.expr("IF(is_counted, 0, weight) AS n"),
-            "place_link",
-            "score",
-            arc_length(F.sqrt("gap")).alias("distance_m"),
+            *self._same,
+            F.col("cell").withField("part", F.lit("")).alias("cell"),
+            *(F.col(axis).alias(f"centre_{axis}") for axis in AXES),
+            _column_or(centres, "score_above", F.lit(float("-inf"))),
         )
 
-    def _visit(self, visits: DataFrame, crowded: DataFrame) -> DataFrame:
-        """Visits to the crowded cells in reach. ``is_whole`` says that all of a cell's points are found."""
-        nearest = [f"greatest(min_{axis} - centre_{axis}, centre_{axis} - max_{axis}, 0d)" for axis in AXES]
-        farthest = [f"greatest(max_{axis} - centre_{axis}, centre_{axis} - min_{axis})" for axis in AXES]
-        cells = self._join(visits, crowded, "inner", "centre").withColumns(
-            {"least_gap": _squared_length(nearest), "most_gap": _squared_length(farthest)}
-        )
-        is_whole = (F.col("most_gap") <= self._reach**2) & F.expr("min_score > score_above AND min_label = max_label")
-        sign = -1.0 if self.by_score else 0.0
-        return cells.where((F.col("least_gap") <= self._reach**2) & F.expr("max_score > score_above")).select(
-            *visits.columns,
-            "n",
-            F.col("min_label").alias("label"),
-            is_whole.alias("is_whole"),
-            F.struct((sign * F.col("max_score")).alias("cost"), F.col("least_gap").alias("gap")).alias("at_best"),
-            F.struct((sign * F.col("min_score")).alias("cost"), F.col("most_gap").alias("gap")).alias("at_worst"),
-        )
+    def _pairs(self, visits: DataFrame, points: DataFrame) -> DataFrame:
+        pairs = self._join(visits, points, "inner", "centre").withColumn("gap", _gap("{0} - centre_{0}"))
+        return pairs.where((F.col("gap") <= self._reach**2) & F.expr("score > score_above"))
 
-    def _still_open(self, visits: DataFrame) -> DataFrame:
-        """The visits that go on: to cells not yet counted, and to those that may hold one of the best.
+    def _descend(
+        self, visits: DataFrame, part: Column, judge: Callable[[DataFrame], DataFrame]
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """For each depth, the visits to cells in reach, and the points of the cells that aren't split again.
 
-        A whole cell has more points than are wanted, so no point worse than its worst can be among them.
+        ``judge`` may drop visits, and says in ``is_open`` which must look inside their cell.
         """
-        is_open = ~F.col("is_whole")
-        if self.n_best:
-            limit = F.min(F.when(F.col("is_whole"), F.col("at_worst"))).over(Window.partitionBy("centre"))
-            is_open = is_open | (F.col("at_best") <= limit)
-        return (
-            visits.withColumn("is_open", is_open)
-            .where("is_open")
-            .withColumn("is_counted", F.col("is_whole"))
-            .drop("n", "label", "is_whole", "at_best", "at_worst", "is_open")
-        )
-
-
-def _column_or(rows: DataFrame, name: str, default: Column) -> Column:
-    return (F.col(name) if name in rows.columns else default).alias(name)
-
-
-def count_found(found: DataFrame) -> DataFrame:
-    """``n``, the number of points, for each ``centre`` that finds any."""
-    return found.groupBy("centre").agg(F.sum("n").alias("n"))
+        points = self._dense
+        bounds = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "score") for end in ("min", "max")]
+        for level in range(0 if points is None else MAX_SPLITS + 1):
+            points = points.withColumn("child", self._cell(level, part))
+            is_leaf = (F.count("*") <= self._part_capacity) | F.lit(level == MAX_SPLITS)
+            cells = points.groupBy(*self._key, "child").agg(
+                is_leaf.alias("is_leaf"), F.sum("weight").alias("weight"), F.min("label").alias("label"), *bounds
+            )
+            cells = materialize(cells, "cells")
+            met = _into_children(self._join(visits, cells, "inner", "centre")).withColumns(
+                {
+                    "least_gap": _gap("greatest(min_{0} - centre_{0}, centre_{0} - max_{0}, 0d)"),
+                    "most_gap": _gap("greatest(max_{0} - centre_{0}, centre_{0} - min_{0})"),
+                }
+            )
+            in_reach = met.where((F.col("least_gap") <= self._reach**2) & F.expr("max_score > score_above"))
+            judged = judge(in_reach).select(*visits.columns, "is_open", "is_leaf", "label", "weight")
+            judged = materialize(judged, "visits")
+            kinds = _into_children(cells).select(*self._key, "is_leaf")
+            points = materialize(self._join(_into_children(points), kinds, "inner", "place_link"), "points")
+            yield judged.where("is_leaf OR NOT is_open"), points.where("is_leaf")
+
+            visits = judged.where("is_open AND NOT is_leaf").select(*visits.columns)
+            points = points.where("NOT is_leaf").drop("is_leaf")
+            if visits.isEmpty():
+                return
+
+
+def _into_children(rows: DataFrame) -> DataFrame:
+    return rows.drop("cell").withColumnRenamed("child", "cell")
 
 
 def proximity_groups(
@@ -221,13 +203,13 @@ def proximity_groups(
     row. All points of a small enough cell are neighbours, so each point needs only one edge to each such
     cell that it touches, however many neighbours it has there.
     """
-    # The diagonal of these cells is shorter than the radius, and they are those of the search's first split.
-    in_cells = points.withColumn("cell", grid_cell(2 * chord_length(radius_m) / SPLIT_FACTOR))
+    in_cells = points.withColumn("cell", grid_cell(chord_length(radius_m) / 2))
     key = [*same, "cell"]
     leaders = in_cells.groupBy(*key).agg(F.min("place_link").alias("label"))
-    labelled = materialize(
-        skew_join(in_cells, leaders, key, "inner", spread_by=["place_link"]).select(*same, *AXES, "place_link", "label"),
-        "labelled",
-    )
-    found = RadiusSearch(radius_m, same, capacity=capacity).run(labelled.withColumn("centre", F.col("place_link")), labelled)
-    return connected_components(found.select(F.col("centre").alias("a"), F.col("label").alias("b")))
+    labelled = skew_join(in_cells, leaders, key, "inner", spread_by=["place_link"])
+    labelled = materialize(labelled.select(*same, *AXES, "place_link", "label"), "labelled")
+    centres = labelled.withColumn("centre", F.struct("place_link", "label"))
+    touched = PointIndex(labelled, radius_m, same, capacity).count(centres, per_label=True)
+    # A point joins its cell's leader, which stands in for it toward the other cells.
+    between = touched.selectExpr("centre.label AS a", "label AS b")
+    return connected_components(between.union(labelled.select("place_link", "label")))

@@ -13,7 +13,7 @@ from shortlist.operators.joins import skew_join
 from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, both_topics, distinct_messages
 from shortlist.operators.ordered import Ordering, session_slots
 from shortlist.operators.ranking import count_records, record_layout
-from shortlist.operators.requests import route_messages, valid_ingests, with_records
+from shortlist.operators.requests import with_records
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
@@ -32,7 +32,7 @@ def dataset_version_history(spark: SparkSession, tables_dir: str, folder: str |
     """
     tables = Tables(spark, tables_dir)
     initial = tables.stored_payloads().groupBy("dataset_name").agg(F.max("written_at").alias("valid_from"), count_records())
-    ingested = valid_ingests(tables.requests()).selectExpr(
+    ingested = tables.ingests().selectExpr(
         "dataset_name",
         "appended_at AS valid_from",
         "msg_partition AS source_partition",
@@ -57,7 +57,7 @@ def dataset_version_history(spark: SparkSession, tables_dir: str, folder: str |
 def replay_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure per dataset how old the data was that replays served."""
     tables = Tables(spark, tables_dir)
-    of_store = route_messages(tables.requests()).where(F.col("is_valid") | name_in_path(F.col("path")).isNotNull())
+    of_store = tables.routed_requests().where(F.col("is_valid") | name_in_path(F.col("path")).isNotNull())
     traced = with_source_ingest(distinct_messages(of_store).select(*ARRIVAL, "is_valid", "dataset_name", "path"))
     replays = traced.where(~F.col("is_valid")).select(
         *ARRIVAL, name_in_path(F.col("path")).alias("dataset_name"), F.col("source.appended_at").alias("ingested_at")
@@ -87,7 +87,7 @@ def redundant_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Records are compared by a digest, so that no payload is shuffled.
     """
-    parsed = with_records(route_messages(Tables(spark, tables_dir).requests()).where("is_valid"))
+    parsed = with_records(Tables(spark, tables_dir).routed_requests().where("is_valid"))
     ingests = distinct_messages(parsed.withColumn("digest", records_digest(F.col("data"), record_layout(parsed))))
     compared = Ordering.by_time(["dataset_name"], ARRIVAL).with_neighbours(ingests, F.struct(*MESSAGE_ID, "digest"))
     return compared.where("digest = previous.digest").selectExpr(
@@ -101,12 +101,8 @@ def redundant_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect cache stampedes: runs of ingests of one dataset that follow each other within a minute."""
-    ingests = materialize(
-        valid_ingests(Tables(spark, tables_dir).requests()).select(
-            *ARRIVAL, "dataset_name", "client_id", F.length("msg_value").alias("n_bytes")
-        ),
-        "ingests",
-    )
+    ingests = Tables(spark, tables_dir).ingests().select(*ARRIVAL, "dataset_name", "client_id", "n_bytes")
+    ingests = materialize(ingests, "ingests")
     starts = session_slots(ingests, ["dataset_name"], "appended_at", BURST_GAP).select("dataset_name", "slot", "started_at")
     slotted = ingests.withColumn("slot", time_slot(F.col("appended_at"), BURST_GAP))
     return (
@@ -144,8 +140,8 @@ def topic_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_payload_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate percentiles of payload size per day and overall, to set message limits and batch sizes."""
-    ingests = route_messages(Tables(spark, tables_dir).requests()).where("is_valid")
-    sizes = distinct_messages(ingests.withColumn("n_bytes", F.length("msg_value").cast("long"))).select(
+    ingests = Tables(spark, tables_dir).ingests()
+    sizes = ingests.select(
         F.to_date("appended_at").alias("ingest_date"),
         F.expr("stack(2, 'bytes', n_bytes, 'records', n_records) AS (measure, size)"),
     )

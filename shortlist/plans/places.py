@@ -7,7 +7,7 @@ from shortlist.functions.geo import AXES
 from shortlist.functions.records import ANSWER_SIZE, is_validly_rated
 from shortlist.functions.text import ascii_lower, digits, strip_whitespace
 from shortlist.operators.joins import skew_join
-from shortlist.operators.spatial import RadiusSearch, count_found, locate, proximity_groups
+from shortlist.operators.spatial import PointIndex, locate, proximity_groups
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
@@ -33,9 +33,8 @@ def top_rated_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     # Searches of the same spot are answered once.
     centres = searches.select("centre").distinct().select("centre", "centre.*")
-    search = RadiusSearch(NEARBY_RADIUS_M, n_best=ANSWER_SIZE, by_score=True)
-    found = search.run(centres, places)
-    best = materialize(search.best(found).join(count_found(found), "centre"), "nearby")
+    index = PointIndex(places, NEARBY_RADIUS_M)
+    best = materialize(index.best(centres, ANSWER_SIZE, by_score=True).join(index.count(centres), "centre"), "nearby")
     named = skew_join(best, places.select("place_link", "name"), ["place_link"], "inner", spread_by=["centre"])
     return skew_join(searches, named, ["centre"], "inner", spread_by=["snapshot_id"]).selectExpr(
         "snapshot_id", "rank_no", "place_link", "name", "score AS rating", "distance_m", "n AS n_in_range"
@@ -46,16 +45,15 @@ def nearest_better_rival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each business, find the nearest one of the same type that is rated higher, within 5 km."""
     places = materialize(_rated_places(Tables(spark, tables_dir), "type").where("type IS NOT NULL"), "places")
     centres = places.withColumnsRenamed({"place_link": "centre", "rating": "score_above"})
-    found = RadiusSearch(RIVAL_RADIUS_M, ["type"], n_best=1).run(centres, places.withColumnRenamed("rating", "score"))
-    nearest = F.min(F.when(F.col("place_link").isNotNull(), F.struct("distance_m", "place_link", "score")))
-    rivals = found.groupBy(F.col("centre").alias("place_link")).agg(F.sum("n").alias("n"), nearest.alias("rival"))
-    return places.join(rivals, "place_link", "left").selectExpr(
-        "place_link",
-        "rating",
+    index = PointIndex(places.withColumnRenamed("rating", "score"), RIVAL_RADIUS_M, ["type"])
+    rivals = index.best(centres, 1).join(index.count(centres), "centre")
+    return centres.join(rivals, "centre", "left").selectExpr(
+        "centre AS place_link",
+        "score_above AS rating",
         "coalesce(n, 0) AS n_rivals",
-        "rival.place_link AS rival_link",
-        "rival.score AS rival_rating",
-        "rival.distance_m",
+        "place_link AS rival_link",
+        "score AS rival_rating",
+        "distance_m",
     )
 
 
@@ -94,16 +92,15 @@ def top_rated_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     best = _rated_places(Tables(spark, tables_dir)).where(F.col("rating").between(*HOTSPOT_RATINGS))
     places = materialize(best.withColumn("centre", F.col("place_link")), "places")
-    search = RadiusSearch(HOTSPOT_RADIUS_M)
-    counted = materialize(places.join(count_found(search.run(places, places)), "centre"), "counted")
+    counted = materialize(places.join(PointIndex(places, HOTSPOT_RADIUS_M).count(places), "centre"), "counted")
     is_core = F.col("n") >= HOTSPOT_MIN_NEIGHBOURS
 
     groups = proximity_groups(counted.where(is_core), HOTSPOT_RADIUS_M).withColumnRenamed("node", "place_link")
     cores = counted.where(is_core).join(groups, "place_link", "left")
     cores = materialize(cores.withColumn("label", F.coalesce("component", "place_link")), "cores")
 
-    touched = search.run(counted.where(~is_core), cores).groupBy("centre").agg(F.min("label").alias("label"))
-    others = counted.where(~is_core).join(touched, "centre", "left")
+    touched = PointIndex(cores, HOTSPOT_RADIUS_M).count(counted.where(~is_core), per_label=True)
+    others = counted.where(~is_core).join(touched.groupBy("centre").agg(F.min("label").alias("label")), "centre", "left")
     role = F.when(is_core, "core").when(F.col("label").isNotNull(), "border").otherwise("noise")
     return cores.unionByName(others, allowMissingColumns=True).select(
         "place_link", F.col("n").alias("n_neighbours"), role.alias("role"), F.col("label").alias("hotspot")

@@ -9,7 +9,6 @@ from shortlist.functions.times import newest_first, week_starting
 from shortlist.operators import probing
 from shortlist.operators.messages import MESSAGE_ID, distinct_messages
 from shortlist.operators.outages import join_covering, outage_hours
-from shortlist.operators.requests import route_messages
 from shortlist.operators.similarity import one_edit_matches
 from shortlist.operators.sketches import BloomFilter
 from shortlist.sources.tables import Tables
@@ -31,7 +30,7 @@ def _dated_probes(tables: Tables) -> DataFrame:
 
 
 def _ingested_names(tables: Tables) -> DataFrame:
-    return probing.ingested_names(route_messages(tables.requests()).where("is_valid"))
+    return probing.ingested_names(tables.routed_requests().where("is_valid"))
 
 
 def _over_trailing_week(days: DataFrame, *aggregates: Column) -> DataFrame:

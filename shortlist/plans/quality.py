@@ -10,7 +10,7 @@ from shortlist.functions.records import FIELDS, NUMBER_FIELDS, VALID_RANGE, raw_
 from shortlist.functions.text import strip_whitespace
 from shortlist.operators.messages import ARRIVAL
 from shortlist.operators.ranking import record_layout
-from shortlist.operators.requests import valid_ingests, with_records
+from shortlist.operators.requests import with_records
 from shortlist.sources.tables import Tables
 
 
@@ -44,7 +44,7 @@ def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count missing, malformed and out-of-range values in each field, for ingests, store and archive."""
     tables = Tables(spark, tables_dir)
     sources = {
-        "ingest": with_records(valid_ingests(tables.requests())),
+        "ingest": with_records(tables.ingests()),
         "store": tables.stored_payloads(),
         "archive": tables.snapshots(),
     }
@@ -56,7 +56,7 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discover which fields and JSON types ingested records carry, and when each first and last appeared."""
     pages = payload_rows(F.col("envelope"), "struct<data:array<map<string,variant>>>")["data"]
     fields = (
-        valid_ingests(Tables(spark, tables_dir).requests())
+        Tables(spark, tables_dir).ingests()
         .select(*ARRIVAL, F.explode(pages).alias("data"))
         .select(*ARRIVAL, F.explode("data").alias("record"))
         .select(*ARRIVAL, F.explode("record").alias("field", "value"))

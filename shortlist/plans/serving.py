@@ -10,10 +10,18 @@ from shortlist.functions.names import dataset_path
 from shortlist.functions.records import ANSWER_SIZE, FIELDS, parse_number
 from shortlist.operators import answers, requests
 from shortlist.operators.joins import skew_join
-from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, distinct_messages
+from shortlist.operators.messages import MESSAGE_ID, distinct_messages
 from shortlist.operators.patterns import match_patterns
 from shortlist.operators.probing import with_file_status
-from shortlist.operators.ranking import by_rating, explode_best, top_k, top_rated, with_best
+from shortlist.operators.ranking import (
+    by_rating,
+    explode_best,
+    explode_records,
+    top_k,
+    top_rated,
+    top_rated_as_text,
+    with_best,
+)
 from shortlist.sources.folders import ParquetFolders
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
@@ -23,20 +31,20 @@ from shortlist.workspace import cached, materialize, scratch_folder, write_table
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sort every request into ingest, replay or reject, with the name and shape of each envelope."""
-    routed = distinct_messages(requests.route_messages(Tables(spark, tables_dir).requests()))
+    routed = distinct_messages(Tables(spark, tables_dir).routed_requests())
     return routed.select(*MESSAGE_ID, "route", "path", "dataset_name", "payload_shape", "n_rows", "n_records")
 
 
 def flatten_ingest_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Write the nested payloads of all valid ingests as a flat, typed table of business records."""
-    records = requests.ingest_records(requests.valid_ingests(Tables(spark, tables_dir).requests()))
+    records = requests.ingest_records(Tables(spark, tables_dir).ingests())
     flat = records.select(*MESSAGE_ID, "row_pos", "record_pos", "dataset_name", *FIELDS)
     return materialize(flat, "ingest-records", folder)
 
 
 def top_rated_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
     """List the five best-rated businesses of every ingested search response."""
-    ingests = requests.route_messages(Tables(spark, tables_dir).requests()).where("is_valid")
+    ingests = Tables(spark, tables_dir).routed_requests().where("is_valid")
     ranked = explode_best(distinct_messages(requests.with_answer(ingests)), *MESSAGE_ID, "dataset_name")
     return ranked.select(*MESSAGE_ID, "rank_no", "dataset_name", *FIELDS)
 
@@ -61,27 +69,16 @@ def ingest_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     ``folder`` receives the ``store``, the ``replies`` and a ``quarantine`` of the invalid envelopes.
     """
     folder = folder or scratch_folder(spark, "ingest")
-    routed = requests.route_messages(Tables(spark, tables_dir).requests()).where(F.col("route") == requests.INGEST)
-    is_valid = F.col("is_valid")
-    slim = routed.select(
-        *ARRIVAL,
-        *("dataset_name", "is_valid", "envelope"),
-        answers.rejection_reason(F.lit(True)).alias("reason"),
-        F.when(~is_valid, F.col("msg_value")).alias("msg_value"),
-    )
-    with cached(distinct_messages(slim)) as envelopes:
-        ingests = envelopes.where(is_valid)
+    routed = Tables(spark, tables_dir).routed_requests().where(F.col("route") == requests.INGEST)
+    judged = routed.select(*answers.REQUEST_COLUMNS, "envelope", answers.rejection_reason(F.lit(True)).alias("reason"))
+    with cached(distinct_messages(judged)) as envelopes:
+        ingests = envelopes.where("is_valid")
         DatasetStore(spark, f"{folder}/store").put(requests.latest_payloads(ingests))
         write_table(answers.as_rejects(envelopes), f"{folder}/quarantine")
         reply = replies.ingest_response(F.col("dataset_name"), replies.answer_rows(F.col("best")))
         return _publish(requests.with_answer(ingests), reply, "dataset_name", folder)
 
 
-def _replays(tables: Tables) -> DataFrame:
-    routed = requests.route_messages(tables.requests())
-    return distinct_messages(routed.where(F.col("route") == requests.REPLAY))
-
-
 def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Answer a backlog of path requests from the store and the archive with the five best-rated businesses.
 
@@ -89,7 +86,8 @@ def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     ``replies`` and a ``quarantine`` of the requests that found nothing to read.
     """
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "replay")
-    replays = materialize(_replays(tables).select(*ARRIVAL, "route", "is_valid", "dataset_name", "path", "msg_value"), "replays")
+    replays = distinct_messages(tables.routed_requests().where(F.col("route") == requests.REPLAY))
+    replays = materialize(replays.select(*answers.REQUEST_COLUMNS), "replays")
     # Each target is ranked once, however often it is asked for.
     targets = answers.first_found(
         answers.dataset_targets(tables.stored_payloads()), answers.snapshot_targets(tables.snapshots())
@@ -115,7 +113,7 @@ def replay_folders(paths: DataFrame, roots: Sequence[str], rejects: str, row_ord
 def request_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Set aside every request that can't be answered, with its original bytes and the reason."""
     tables = Tables(spark, tables_dir)
-    traced = answers.trace_requests(distinct_messages(requests.route_messages(tables.requests())))
+    traced = answers.trace_requests(distinct_messages(tables.routed_requests()))
     # A request with a source is a valid ingest or is answered by one.
     doubtful = materialize(traced.where(F.col("source").isNull()).drop("source"), "doubtful")
     has_data = F.col("data").isNotNull()
@@ -153,29 +151,18 @@ def top_rated_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     As text, ``n/a`` beats ``9.5``, which beats ``10``. An entry's numeric place is one more than the number
     of records ahead of it, which is counted and needs no sort of a whole dataset.
     """
-    record = F.col("record")
-    records = (
-        Tables(spark, tables_dir)
-        .stored_payloads()
-        .select("dataset_name", "row_pos", F.posexplode("data").alias("record_pos", "record"))
-        .select(
-            *("dataset_name", "row_pos", "record_pos"),
-            record["place_link"].alias("place_link"),
-            record["name"].alias("name"),
-            record["rating"].alias("rating_text"),
-        )
-        .withColumn("cost", F.coalesce(-parse_number(F.col("rating_text")), F.lit(float("inf"))))
-        .withColumn("standing", F.struct("cost", "row_pos", "record_pos"))
-    )
-    records = materialize(records.drop("cost"), "records")
-    leaders = top_k(records, ["dataset_name"], [F.desc_nulls_last("rating_text"), "row_pos", "record_pos"])
-    entries = leaders.select("dataset_name", "rank_no", "place_link", "name", "rating_text", F.col("standing").alias("own"))
-    compared = skew_join(
-        records.select("dataset_name", "standing"), entries, ["dataset_name"], "inner", spread_by=["standing"]
-    )
-    return compared.groupBy("dataset_name", "rank_no", "place_link", "name", "rating_text").agg(
-        F.count_if(F.col("standing") <= F.col("own")).alias("numeric_rank")
+    stored = Tables(spark, tables_dir).stored_payloads().select("dataset_name", "row_pos", "data")
+
+    def standing(rating: Column) -> Column:
+        return F.struct(F.coalesce(-rating, F.lit(float("inf"))).alias("cost"), "row_pos", "record_pos")
+
+    shown = ("dataset_name", "rank_no", "place_link", "name", F.col("rating").alias("rating_text"))
+    leaders = top_rated_as_text(stored, ["dataset_name"], ["row_pos"]).select(
+        *shown, standing(parse_number(F.col("rating"))).alias("own")
     )
+    records = explode_records(stored, ["rating"]).select("dataset_name", standing(F.col("rating")).alias("other"))
+    compared = skew_join(records, leaders, ["dataset_name"], "inner", spread_by=["other"])
+    return compared.groupBy(*leaders.columns[:-1]).agg(F.count_if(F.col("other") <= F.col("own")).alias("numeric_rank"))
 
 
 def replay_path_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from shortlist.functions.times import newest_first
 from shortlist.operators.inventory import dataset_folders, usage_by_prefix
 from shortlist.operators.joins import skew_join
 from shortlist.operators.ranking import explode_records
-from shortlist.operators.requests import valid_ingests
 from shortlist.operators.similarity import overlapping_sets
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
@@ -51,7 +50,7 @@ def store_usage_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _written_names(tables: Tables) -> DataFrame:
     """Every name that was stored or ingested, with ``last_written`` and ``n_ingests``."""
     stored = tables.stored_payloads().select("dataset_name", "written_at", F.lit(False).alias("is_ingest"))
-    ingested = valid_ingests(tables.requests()).select("dataset_name", "appended_at", F.lit(True))
+    ingested = tables.ingests().select("dataset_name", "appended_at", F.lit(True))
     names = stored.union(ingested).groupBy("dataset_name")
     return materialize(
         names.agg(F.max("written_at").alias("last_written"), F.count_if("is_ingest").alias("n_ingests")), "names"

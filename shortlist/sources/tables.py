@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.records import FIELDS, NUMBER_FIELDS, TEXT_FIELDS
+from shortlist.operators.messages import distinct_messages, spread_messages
 from shortlist.operators.ranking import explode_records, last_per_key
+from shortlist.operators.requests import route_messages
 
 MESSAGE_DDL = (
     "msg_offset bigint, msg_partition bigint, appended_at timestamp_ntz, sent_at timestamp_ntz, "
@@ -56,6 +58,14 @@ class Tables:
         """The captured request topic. A message may have several rows."""
         return self._read("listing_requests", MESSAGE_DDL)
 
+    def routed_requests(self) -> DataFrame:
+        """The request topic parsed by ``route_messages``. A message may have several rows."""
+        return route_messages(spread_messages(self.requests()))
+
+    def ingests(self) -> DataFrame:
+        """The valid ingests among ``routed_requests``, each once."""
+        return distinct_messages(self.routed_requests().where("is_valid"))
+
     def probes(self) -> DataFrame:
         """The captured probe topic. A message may have several rows."""
         return self._read("probe_requests", MESSAGE_DDL)

@@ -51,8 +51,7 @@ class RankingService(MicroBatchJob):
         self.quarantine = CommitTable(spark, quarantine, QUARANTINE_DDL)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        routed = requests.route_messages(messages)
-        return routed.withColumn("msg_value", F.when(~F.col("is_valid"), F.col("msg_value")))
+        return requests.route_messages(messages).select(*answers.REQUEST_COLUMNS, "n_records", "envelope")
 
     def handle(self, messages: DataFrame, batch: str) -> None:
         ingests = messages.where("is_valid")
@@ -63,11 +62,12 @@ class RankingService(MicroBatchJob):
             self.store.targets(paths, before=batch), *(archive.targets(paths) for archive in self.archives)
         )
         with (
-            cached(answers.trace_requests(messages)) as traced,
+            cached(answers.trace_requests(messages, self.store.path_root)) as traced,
             cached(answers.answer_requests(traced, requests.with_answer(ingests), targets)) as answered,
         ):
             self.quarantine.append(answers.as_rejects(answered), batch)
-            served = answered.where("reason IS NULL").withColumn("dataset_name", name_in_path(F.col("path")))
+            name = name_in_path(F.col("path"), self.store.path_root)
+            served = answered.where("reason IS NULL").withColumn("dataset_name", name)
             provenance = ("outcome", "dataset_name", "source_partition", "source_offset", "n_records")
             self.replies.publish(answers.as_messages(served, "reply", *provenance), batch)
 

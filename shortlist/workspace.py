@@ -1,4 +1,4 @@
-"""Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
+"""Intermediate results: tables in the cluster's shared checkpoint folder, caches and partitioning."""
 
 import tempfile
 import uuid
@@ -43,3 +43,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fan_out(rows: DataFrame, *by: str) -> DataFrame:
+    """Share out rows that are small but costly to expand, which Spark would merge into few tasks by size."""
+    return rows.repartition(shuffle_partitions(rows), *by)

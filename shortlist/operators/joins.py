@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.workspace import shuffle_partitions
-
 # Only this many keys are split, so the list that is broadcast is at most 12 bytes times this number.
 # Any other key holds less than the inverse share of the rows, which is no skew.
 MAX_HOT_KEYS = 10_000
+# Salts are hashed to tasks, and only many of them per task even out. This bounds the list that one row expands to.
+MAX_SALTS = 100_000
 
 # The most key hashes, of 8 bytes each, that are written into a filter and that are broadcast.
 MAX_LISTED_KEYS = 2_000
@@ -36,7 +36,6 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copying rows of the table would change the result of a {how} join.")
-    most_salts = 4 * shuffle_partitions(facts)
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = F.broadcast(
         facts.groupBy(key_hash)
@@ -44,7 +43,7 @@ def skew_join(
         .where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {most_salts})) AS _salts")
+        .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
     )
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:

@@ -30,7 +30,8 @@ envelopes AS (
         list_contains([json_type(page, '$.data') FOR page IN pages], 'ARRAY') IS TRUE AS has_data
     FROM routed WHERE route = 'ingest'
 ),
-ingests AS (SELECT *, 'store/' || dataset_name || '.parquet' AS path FROM envelopes WHERE dataset_name IS NOT NULL AND has_data),
+ingests AS (SELECT *, 'store/' || dataset_name || '.parquet' AS path FROM envelopes
+    WHERE dataset_name IS NOT NULL AND has_data),
 replays AS (SELECT *, text AS path FROM routed WHERE route = 'replay'),
 datasets AS (
     SELECT dataset_name, 'store/' || dataset_name || '.parquet' AS path, max(written_at) AS written_at,
@@ -39,7 +40,8 @@ datasets AS (
 ),
 -- Records of all three sources as JSON. The owner is an ingest's arrival number, or a path.
 given_records AS (
-    SELECT 'ingest' AS source, arrival::VARCHAR AS owner, row_pos, unnest(range(len(data))) AS record_pos, unnest(data) AS record
+    SELECT 'ingest' AS source, arrival::VARCHAR AS owner, row_pos, unnest(range(len(data))) AS record_pos,
+        unnest(data) AS record
     FROM (SELECT arrival, row_pos, page -> '$.data[*]' AS data
         FROM (SELECT arrival, unnest(range(len(pages))) AS row_pos, unnest(pages) AS page FROM ingests))
     UNION ALL
@@ -49,7 +51,8 @@ given_records AS (
     SELECT 'archive', file_path, snapshot_id, unnest(range(len(data))), to_json(unnest(data)) FROM archived_payloads
 ),
 records AS (
-    SELECT *, row_number() OVER (PARTITION BY source, owner ORDER BY rating DESC NULLS LAST, row_pos, record_pos)::INT AS rank_no
+    SELECT *, row_number() OVER (PARTITION BY source, owner ORDER BY rating DESC NULLS LAST, row_pos, record_pos)::INT
+        AS rank_no
     FROM (
         SELECT *, record ->> 'name' AS name, record ->> 'full_address' AS full_address, record ->> 'website' AS website,
             record ->> 'reviews_link' AS reviews_link, record ->> 'type' AS type, record ->> 'place_link' AS place_link,
@@ -110,7 +113,8 @@ answers AS (
     ) USING (source, owner)
 ),
 first_targets AS (
-    SELECT * FROM answers WHERE source <> 'ingest' QUALIFY row_number() OVER (PARTITION BY owner ORDER BY source DESC) = 1
+    SELECT * FROM answers WHERE source <> 'ingest'
+    QUALIFY row_number() OVER (PARTITION BY owner ORDER BY source DESC) = 1
 ),
 -- Valid ingests and replays with what answers them, if anything, when messages are handled in turn.
 served AS (
@@ -121,7 +125,14 @@ served AS (
     ) r
     ASOF LEFT JOIN ingests i ON r.path = i.path AND r.arrival >= i.arrival
     LEFT JOIN first_targets t ON t.owner = r.path
-    LEFT JOIN answers a ON a.source = if(i.arrival IS NULL, t.source, 'ingest') AND a.owner = coalesce(i.arrival::VARCHAR, r.path)
+    LEFT JOIN answers a
+        ON a.source = if(i.arrival IS NULL, t.source, 'ingest') AND a.owner = coalesce(i.arrival::VARCHAR, r.path)
+),
+-- The replays that the store answered, with the age of their data in seconds.
+replay_ages AS (
+    SELECT s.path[7:-9] AS dataset_name,
+        (epoch_us(appended_at) - epoch_us(coalesce(ingested_at, written_at))) / 1e6 AS age
+    FROM served s LEFT JOIN datasets USING (path) WHERE route = 'replay' AND s.has_data AND source <> 'archive'
 ),
 -- Every text that is ever cleaned, with each step of cleaning it.
 cleaned AS (
@@ -147,7 +158,8 @@ probes AS (
     WHERE topic = 'probe_requests'
 ),
 live_probes AS (
-    SELECT p.*, first_ingest, CASE WHEN NOT is_listed AND first_ingest < appended_at THEN first_ingest END AS stored_since,
+    SELECT p.*, first_ingest,
+        CASE WHEN NOT is_listed AND first_ingest < appended_at THEN first_ingest END AS stored_since,
         is_listed OR stored_since IS NOT NULL AS is_hit
     FROM probes p LEFT JOIN (
         SELECT probe_key, min(appended_at) AS first_ingest

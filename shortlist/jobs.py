@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from shortlist.models import demand, listings, relistings
 from shortlist.plans import (
     archive_history,
+    freshness,
     ingest_reports,
     places,
     probe_reports,
@@ -22,7 +23,8 @@ from shortlist.streaming import businesses, clients, drills, probing, ranking, t
 
 _MODULES = (
     *(ranking, probing, drills, businesses, clients, traffic),
-    *(serving, store_upkeep, store_audit, probe_reports, ingest_reports, quality, archive_history, rankings, places),
+    *(serving, store_upkeep, store_audit, probe_reports, ingest_reports, freshness, quality),
+    *(archive_history, rankings, places),
     *(listings, demand, relistings),
 )
 

@@ -20,7 +20,6 @@ def fit_probability(examples: DataFrame, features: Sequence[str], penalty: float
         return None
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors.select("features", label.cast("double")))
-    log_odds = sum(
-        (float(weight) * F.col(feature) for weight, feature in zip(model.coefficients, features)), F.lit(model.intercept)
-    )
+    terms = (float(weight) * F.col(feature) for weight, feature in zip(model.coefficients, features))
+    log_odds = sum(terms, F.lit(model.intercept))
     return 1 / (1 + F.exp(-log_odds))

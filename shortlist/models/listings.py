@@ -31,7 +31,8 @@ def _tokens(**features: Column) -> Column:
     """Arrays of values as one array of distinct ``feature=value`` tokens, which is never empty."""
 
     def tagged(feature: str, values: Column) -> Column:
-        return F.coalesce(F.transform(values, lambda value: F.concat(F.lit(f"{feature}="), value.cast("string"))), F.array())
+        named = F.transform(values, lambda value: F.concat(F.lit(f"{feature}="), value.cast("string")))
+        return F.coalesce(named, F.array())
 
     tokens = F.concat(F.array(F.lit("any")), *(tagged(feature, values) for feature, values in features.items()))
     return F.array_distinct(F.array_compact(tokens))
@@ -90,7 +91,11 @@ def predict_ratings(businesses: DataFrame) -> DataFrame:
     vocabulary = _fit_vocabulary(train, min_rows=2)
     # MLlib averages the loss and divides the penalty by the label's spread.
     regression = LinearRegression(
-        labelCol="rating", regParam=RATING_PRIOR_ROWS * spread / n_train, standardization=False, solver="l-bfgs", tol=1e-4
+        labelCol="rating",
+        regParam=RATING_PRIOR_ROWS * spread / n_train,
+        standardization=False,
+        solver="l-bfgs",
+        tol=1e-4,
     )
     predicted = regression.fit(vocabulary.transform(train)).transform(vocabulary.transform(rows))
     lowest, highest = (F.lit(float(bound)) for bound in VALID_RANGE["rating"])

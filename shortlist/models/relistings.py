@@ -24,7 +24,15 @@ MAX_DISTANCE_M = 250
 AREA_SIDE_M = 2_000
 COPY_SIDE_M = 50
 MIN_TEXT_OVERLAP = Fraction(2, 5)
-FEATURES = ("name_overlap", "name_spelling", "address_overlap", "address_spelling", "has_addresses", "same_type", "distance")
+FEATURES = (
+    "name_overlap",
+    "name_spelling",
+    "address_overlap",
+    "address_spelling",
+    "has_addresses",
+    "same_type",
+    "distance",
+)
 PENALTY = 0.01
 # Phones are compared by their last digits, so that a country or area code may be missing.
 PHONE_DIGITS = 7
@@ -57,8 +65,10 @@ def _candidate_pairs(listings: DataFrame) -> DataFrame:
     members = with_cells_in_reach(listings, AREA_SIDE_M, MAX_DISTANCE_M / 2).select(
         F.struct("place_link", "cell").alias("set"), "cell", F.explode(F.concat(trigrams, address_words)).alias("token")
     )
-    similar = overlapping_sets(members.select(F.col("set").alias("name"), F.xxhash64("cell", "token").alias("item")), MIN_TEXT_OVERLAP)
-    pairs = materialize(similar.selectExpr("name_a.place_link AS link_a", "name_b.place_link AS link_b").distinct(), "pairs")
+    items = members.select(F.col("set").alias("name"), F.xxhash64("cell", "token").alias("item"))
+    similar = overlapping_sets(items, MIN_TEXT_OVERLAP)
+    links = similar.selectExpr("name_a.place_link AS link_a", "name_b.place_link AS link_b")
+    pairs = materialize(links.distinct(), "pairs")
     for side, other in ("ab", "ba"):
         details = listings.select(F.col("place_link").alias(f"link_{side}"), F.struct("*").alias(side))
         pairs = skew_join(pairs, details, [f"link_{side}"], "inner", spread_by=[f"link_{other}"])
@@ -85,7 +95,9 @@ def score_pairs(listings: DataFrame) -> DataFrame:
             **_likeness("address"),
             "has_addresses": F.expr("double(a.address <> '' AND b.address <> '')"),
             "same_type": F.expr("coalesce(double(a.type = b.type), 0.5d)"),
-            "label": F.expr("CASE WHEN a.phone = b.phone THEN true WHEN a.phone <> b.phone AND a.host <> b.host THEN false END"),
+            "label": F.expr(
+                "CASE WHEN a.phone = b.phone THEN true WHEN a.phone <> b.phone AND a.host <> b.host THEN false END"
+            ),
         }
     )
     pairs = materialize(pairs.drop("a", "b"), "features")
@@ -99,7 +111,9 @@ def score_pairs(listings: DataFrame) -> DataFrame:
 def link_relistings(businesses: DataFrame) -> DataFrame:
     """Each ``place_link`` with the smallest link of its business and the ``probability`` of its best match."""
     listings = _listings(businesses)
-    copies = listings.where("place_link <> original").selectExpr("place_link AS a", "original AS b", "1d AS probability")
+    copies = listings.where("place_link <> original").selectExpr(
+        "place_link AS a", "original AS b", "1d AS probability"
+    )
     scored = score_pairs(listings.where("place_link = original").drop("original"))
     pairs = copies.union(scored.select("link_a", "link_b", "probability"))
     groups = connected_components(pairs.where("probability >= 0.5"))

@@ -62,11 +62,11 @@ def narrow_to(rows: DataFrame, row_hash: str, keys: DataFrame) -> DataFrame:
     keys reaches Parquet and skips pages. With too many keys to broadcast, all rows stay.
     """
     hashes = keys.dropna().select(F.xxhash64(*keys.columns).alias("_key_hash")).distinct()
-    n_keys = hashes.count()
-    if n_keys == 0:
+    listed = [f"{row[0]}L" for row in hashes.take(MAX_LISTED_KEYS + 1)]
+    if not listed:
         return rows.limit(0)
-    if n_keys <= MAX_LISTED_KEYS:
-        return rows.where(f"{row_hash} IN ({', '.join(f'{row[0]}L' for row in hashes.collect())})")
-    if n_keys <= MAX_BROADCAST_KEYS:
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(f"{row_hash} IN ({', '.join(listed)})")
+    if hashes.count() <= MAX_BROADCAST_KEYS:
         return rows.join(F.broadcast(hashes), F.expr(f"{row_hash} = _key_hash"), "left_semi")
     return rows

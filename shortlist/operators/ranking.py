@@ -75,7 +75,9 @@ def top_rated(
     return top_k(contenders, keys, by_rating(*row_order, "record_pos"), k)
 
 
-def top_rated_as_text(payloads: DataFrame, keys: Sequence[str], row_order: Sequence[str], k: int = ANSWER_SIZE) -> DataFrame:
+def top_rated_as_text(
+    payloads: DataFrame, keys: Sequence[str], row_order: Sequence[str], k: int = ANSWER_SIZE
+) -> DataFrame:
     """Like ``top_rated``, but every field stays text and ratings compare as text, as older clients expect."""
     layout = record_layout(payloads)
     records = payloads.select(*keys, *row_order, F.posexplode("data").alias("record_pos", "record"))

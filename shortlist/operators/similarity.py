@@ -13,6 +13,9 @@ from shortlist.workspace import fan_out, materialize
 _QUERY_LACKS_ONE = -1
 _QUERY_HAS_EXTRA = -2
 
+# Sets are cut by a hash of their items into as many pieces as leave the largest with about this many in each.
+ITEMS_PER_PIECE = 1_000
+
 
 def _edit_keys(name: Column, whole_as: int, shortened_as: int) -> Column:
     """Keys that a query and a candidate share exactly once if they differ by one edit, else never.
@@ -90,7 +93,9 @@ def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         pairs.where("small <> large OR small_copy < large_copy")
         .select(ends.alias("ends"), "n_shared")
-        .selectExpr("ends[0].name AS name_a", "ends[1].name AS name_b", "ends[0].n AS n_a", "ends[1].n AS n_b", "n_shared")
+        .selectExpr(
+            "ends[0].name AS name_a", "ends[1].name AS name_b", "ends[0].n AS n_a", "ends[1].n AS n_b", "n_shared"
+        )
     )
 
 
@@ -125,9 +130,14 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Count each candidate pair's shared items by joins, so that no set is gathered in one place."""
+    """Count each candidate pair's shared items, piece by piece so that no large set is gathered in one place."""
     candidates = materialize(candidates, "candidates")
-    of_small = skew_join(members.withColumnRenamed("name", "small"), candidates, ["small"], "inner", spread_by=["item"])
-    shared = of_small.join(members.withColumnRenamed("name", "large"), ["large", "item"], "left_semi")
-    counted = shared.groupBy(*candidates.columns).agg(F.count("*").alias("n_shared"))
+    largest = candidates.agg(F.max("n_large")).first()[0] or 0
+    piece = F.pmod(F.xxhash64("item"), F.lit(largest // ITEMS_PER_PIECE + 1)).alias("piece")
+    pieces = members.groupBy("name", piece).agg(F.collect_list("item").alias("items"))
+    small, large = (pieces.toDF(side, "piece", f"{side}_items") for side in ("small", "large"))
+
+    paired = skew_join(small, candidates, ["small"], "inner", spread_by=["piece"], rows_per_salt=100)
+    n_shared = F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("n_shared")
+    counted = paired.join(large, ["large", "piece"]).groupBy(*candidates.columns).agg(n_shared)
     return counted.where(f"n_shared >= {_at_least(threshold, '(n_small + n_large - n_shared)')}")

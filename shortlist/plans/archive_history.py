@@ -38,7 +38,8 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
             comparison -> comparison.new_id IS NOT NULL AND comparison.previous_id IS NOT NULL
         ) AS comparisons""",
     )
-    snapshots = tables.snapshots().select("snapshot_id", "data").join(sides.where("size(comparisons) > 0"), "snapshot_id")
+    compared = sides.where("size(comparisons) > 0")
+    snapshots = tables.snapshots().select("snapshot_id", "data").join(compared, "snapshot_id")
     records = explode_records(snapshots).where("place_link IS NOT NULL").select("*", F.inline("comparisons"))
 
     def last_record_of(snapshot: str) -> Column:

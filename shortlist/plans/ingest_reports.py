@@ -5,10 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.names import name_in_path
 from shortlist.functions.records import records_digest
-from shortlist.functions.times import seconds_between, time_slot
-from shortlist.operators.answers import with_source_ingest
+from shortlist.functions.times import time_slot
 from shortlist.operators.joins import skew_join
 from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, both_topics, distinct_messages
 from shortlist.operators.ordered import Ordering, session_slots
@@ -17,7 +15,6 @@ from shortlist.operators.requests import with_records
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
-STALE_AFTER = timedelta(days=7)
 BURST_GAP = timedelta(seconds=60)
 OFFSETS_PER_STRETCH = 16_384
 PERCENTS = (50, 90, 99)
@@ -31,7 +28,8 @@ def dataset_version_history(spark: SparkSession, tables_dir: str, folder: str |
     Version 0 is what the store held at the start, and the ingests of a name count from 1.
     """
     tables = Tables(spark, tables_dir)
-    initial = tables.stored_payloads().groupBy("dataset_name").agg(F.max("written_at").alias("valid_from"), count_records())
+    stored = tables.stored_payloads().groupBy("dataset_name")
+    initial = stored.agg(F.max("written_at").alias("valid_from"), count_records())
     ingested = tables.ingests().selectExpr(
         "dataset_name",
         "appended_at AS valid_from",
@@ -54,34 +52,6 @@ def dataset_version_history(spark: SparkSession, tables_dir: str, folder: str |
     return materialize(history, "versions", folder)
 
 
-def replay_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure per dataset how old the data was that replays served."""
-    tables = Tables(spark, tables_dir)
-    of_store = tables.routed_requests().where(F.col("is_valid") | name_in_path(F.col("path")).isNotNull())
-    traced = with_source_ingest(distinct_messages(of_store).select(*ARRIVAL, "is_valid", "dataset_name", "path"))
-    replays = traced.where(~F.col("is_valid")).select(
-        *ARRIVAL, name_in_path(F.col("path")).alias("dataset_name"), F.col("source.appended_at").alias("ingested_at")
-    )
-    initial = (
-        tables.stored_payloads()
-        .groupBy("dataset_name")
-        .agg(F.when(F.bool_or(F.col("data").isNotNull()), F.max("written_at")).alias("written_at"))
-    )
-    matched = skew_join(materialize(replays, "replays"), initial, ["dataset_name"], "left", spread_by=MESSAGE_ID)
-    ages = matched.withColumn("age", seconds_between(F.coalesce("ingested_at", "written_at"), F.col("appended_at")))
-    age = F.col("age")
-    return (
-        ages.where(age.isNotNull())
-        .groupBy("dataset_name")
-        .agg(
-            F.count("*").alias("n_replays"),
-            (F.sum(age.cast("decimal(28,6)")).cast("double") / F.count("*")).alias("mean_age_s"),
-            F.max(age).cast("double").alias("max_age_s"),
-            F.count_if(age > int(STALE_AFTER.total_seconds())).alias("n_stale"),
-        )
-    )
-
-
 def redundant_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find ingests whose records equal those of the one before, so that fetching and storing was wasted.
 
@@ -103,7 +73,8 @@ def ingest_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Detect cache stampedes: runs of ingests of one dataset that follow each other within a minute."""
     ingests = Tables(spark, tables_dir).ingests().select(*ARRIVAL, "dataset_name", "client_id", "n_bytes")
     ingests = materialize(ingests, "ingests")
-    starts = session_slots(ingests, ["dataset_name"], "appended_at", BURST_GAP).select("dataset_name", "slot", "started_at")
+    slots = session_slots(ingests, ["dataset_name"], "appended_at", BURST_GAP)
+    starts = slots.select("dataset_name", "slot", "started_at")
     slotted = ingests.withColumn("slot", time_slot(F.col("appended_at"), BURST_GAP))
     return (
         skew_join(slotted, starts, ["dataset_name", "slot"], "inner", spread_by=MESSAGE_ID)

@@ -7,6 +7,7 @@ from shortlist.functions.geo import AXES
 from shortlist.functions.records import ANSWER_SIZE, is_validly_rated
 from shortlist.functions.text import ascii_lower, digits, strip_whitespace
 from shortlist.operators.joins import skew_join
+from shortlist.operators.ranking import by_rating, top_k
 from shortlist.operators.spatial import PointIndex, locate, proximity_groups
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
@@ -69,21 +70,39 @@ def group_duplicates(businesses: DataFrame) -> DataFrame:
         .where("identity <> ''")
     )
     groups = proximity_groups(identities, DUPLICATE_RADIUS_M, ["kind", "identity"])
-    return businesses.join(groups.withColumnRenamed("node", "place_link"), "place_link", "left").withColumn(
-        "group_link", F.coalesce("component", "place_link")
-    ).drop("component")
+    grouped = businesses.join(groups.withColumnRenamed("node", "place_link"), "place_link", "left")
+    return grouped.withColumn("group_link", F.coalesce("component", "place_link")).drop("component")
+
+
+def _duplicate_groups(tables: Tables) -> DataFrame:
+    businesses = tables.businesses("name", "phone_number", "latitude", "longitude")
+    return group_duplicates(materialize(businesses, "businesses")).select("place_link", "group_link")
 
 
 def duplicate_business_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group the links that list one and the same business, so that it takes one place in a top five."""
-    businesses = Tables(spark, tables_dir).businesses("name", "phone_number", "latitude", "longitude")
-    grouped = group_duplicates(materialize(businesses, "businesses")).select("place_link", "group_link")
+    grouped = _duplicate_groups(Tables(spark, tables_dir))
     sizes = grouped.groupBy("group_link").agg(F.count("*").alias("group_size"))
     return skew_join(grouped, sizes, ["group_link"], "inner", spread_by=["place_link"]).select(
         "place_link", "group_link", "group_size"
     )
 
 
+def top_rated_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give each search a top five in which a business takes one place, under however many links it is listed.
+
+    A business is shown by its best record in the snapshot. Records without a link are left out.
+    """
+    tables, order = Tables(spark, tables_dir), by_rating("record_pos")
+    records = tables.archived_records("place_link", "name", "rating").where("place_link IS NOT NULL")
+    grouped = skew_join(records, _duplicate_groups(tables), ["place_link"], "inner", spread_by=["snapshot_id"])
+    # A snapshot is a single row of the archive, so one shuffle by it is balanced and serves both steps.
+    businesses = top_k(grouped.repartition("snapshot_id"), ["snapshot_id", "group_link"], order, 1)
+    return top_k(businesses, ["snapshot_id"], order).select(
+        "snapshot_id", "rank_no", "group_link", "place_link", "name", "rating"
+    )
+
+
 def top_rated_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find districts where highly rated businesses lie close together, by density-based clustering.
 
@@ -100,7 +119,8 @@ def top_rated_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
     cores = materialize(cores.withColumn("label", F.coalesce("component", "place_link")), "cores")
 
     touched = PointIndex(cores, HOTSPOT_RADIUS_M).count(counted.where(~is_core), per_label=True)
-    others = counted.where(~is_core).join(touched.groupBy("centre").agg(F.min("label").alias("label")), "centre", "left")
+    first_touched = touched.groupBy("centre").agg(F.min("label").alias("label"))
+    others = counted.where(~is_core).join(first_touched, "centre", "left")
     role = F.when(is_core, "core").when(F.col("label").isNotNull(), "border").otherwise("noise")
     return cores.unionByName(others, allowMissingColumns=True).select(
         "place_link", F.col("n").alias("n_neighbours"), role.alias("role"), F.col("label").alias("hotspot")

@@ -26,7 +26,8 @@ def _probe_counts(tables: Tables) -> DataFrame:
 
 
 def _dated_probes(tables: Tables) -> DataFrame:
-    return probing.with_clean_name(distinct_messages(tables.probes())).withColumn("probe_date", F.to_date("appended_at"))
+    probes = probing.with_clean_name(distinct_messages(tables.probes()))
+    return probes.withColumn("probe_date", F.to_date("appended_at"))
 
 
 def _ingested_names(tables: Tables) -> DataFrame:
@@ -56,7 +57,9 @@ def cache_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     probes = probing.with_live_status(_dated_probes(tables), tables.objects(), _ingested_names(tables))
     days = probes.groupBy("probe_date").agg(
-        F.count("*").alias("n_probes"), F.count_if("is_hit").alias("n_hits"), F.count_distinct("clean_name").alias("n_names")
+        F.count("*").alias("n_probes"),
+        F.count_if("is_hit").alias("n_hits"),
+        F.count_distinct("clean_name").alias("n_names"),
     )
     days = materialize(days.withColumn("hit_rate", F.col("n_hits") / F.col("n_probes")), "days")
     return _over_trailing_week(days, (F.sum("n_hits") / F.sum("n_probes")).alias("week_hit_rate"))
@@ -142,7 +145,8 @@ def approx_distinct_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
     )
     weeks = _over_trailing_week(materialize(days, "sketches"), F.hll_union_agg("names").alias("week_names"))
-    estimates = (F.hll_sketch_estimate(sketch).alias(f"approx_{sketch}") for sketch in ("names", "clients", "week_names"))
+    sketches = ("names", "clients", "week_names")
+    estimates = (F.hll_sketch_estimate(sketch).alias(f"approx_{sketch}") for sketch in sketches)
     return weeks.select("probe_date", "n_probes", *estimates)
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shortlist.functions.envelopes import json_type, payload_rows
 from shortlist.functions.records import FIELDS, NUMBER_FIELDS, VALID_RANGE, raw_field, read_field
 from shortlist.functions.text import strip_whitespace
-from shortlist.operators.messages import ARRIVAL
+from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, distinct_messages
 from shortlist.operators.ranking import record_layout
 from shortlist.operators.requests import with_records
 from shortlist.sources.tables import Tables
 
+WIDE_SCALE = 10
+
 
 def field_quality(payloads: DataFrame) -> DataFrame:
     """One row for each of the nine fields, counting its missing, malformed and out-of-range values."""
@@ -56,7 +58,8 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discover which fields and JSON types ingested records carry, and when each first and last appeared."""
     pages = payload_rows(F.col("envelope"), "struct<data:array<map<string,variant>>>")["data"]
     fields = (
-        Tables(spark, tables_dir).ingests()
+        Tables(spark, tables_dir)
+        .ingests()
         .select(*ARRIVAL, F.explode(pages).alias("data"))
         .select(*ARRIVAL, F.explode("data").alias("record"))
         .select(*ARRIVAL, F.explode("record").alias("field", "value"))
@@ -68,3 +71,22 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("appended_at").alias("first_seen"),
         F.max("appended_at").alias("last_seen"),
     )
+
+
+def rating_scale_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find ingests rated out of ten, whose businesses would crowd all others out of any pooled ranking.
+
+    Most ratings of such an ingest are above 5, and none is above 10.
+    """
+    parsed = with_records(Tables(spark, tables_dir).routed_requests().where("is_valid"), ["rating"])
+    layout, ratings = record_layout(parsed), F.col("ratings")
+    rated = parsed.withColumn("ratings", F.transform("data", lambda record: read_field(record, layout, "rating")))
+    measured = rated.select(
+        *MESSAGE_ID,
+        "dataset_name",
+        "client_id",
+        F.size(F.array_compact(ratings)).alias("n_rated"),
+        F.size(F.filter(ratings, lambda rating: rating > VALID_RANGE["rating"][1])).alias("n_above_five"),
+        F.array_max(ratings).alias("max_rating"),
+    )
+    return distinct_messages(measured).where(f"2 * n_above_five > n_rated AND max_rating <= {WIDE_SCALE}")

@@ -35,6 +35,7 @@ def chain_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group businesses by website host, to compare chains and find the best branch of each."""
     businesses = Tables(spark, tables_dir).businesses("website", "rating")
     rating = F.when(is_validly_rated(F.col("rating")), F.col("rating"))
+    standing = F.when(rating.isNotNull(), F.struct(-rating, "place_link"))
     return (
         businesses.withColumn("host", website_host(F.col("website")))
         .where("host IS NOT NULL")
@@ -43,7 +44,7 @@ def chain_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.count("*").alias("n_businesses"),
             F.count(rating).alias("n_rated"),
             F.avg(rating).alias("mean_rating"),
-            F.min_by("place_link", F.when(rating.isNotNull(), F.struct(-rating, "place_link"))).alias("best_place_link"),
+            F.min_by("place_link", standing).alias("best_place_link"),
         )
         .where("n_businesses > 1")
     )

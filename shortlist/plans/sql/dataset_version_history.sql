@@ -1,4 +1,5 @@
-SELECT dataset_name, version_no, valid_from, lead(valid_from) OVER (PARTITION BY dataset_name ORDER BY version_no) AS valid_to,
+SELECT dataset_name, version_no, valid_from,
+    lead(valid_from) OVER (PARTITION BY dataset_name ORDER BY version_no) AS valid_to,
     source_partition, source_offset, n_records
 FROM (
     SELECT dataset_name, row_number() OVER (PARTITION BY dataset_name ORDER BY arrival) AS version_no,

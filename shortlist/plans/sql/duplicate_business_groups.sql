@@ -4,11 +4,13 @@ WITH RECURSIVE identities AS (
 ),
 matches AS (
     SELECT place_link, other_link
-    FROM identities a JOIN distances USING (place_link) JOIN (SELECT place_link AS other_link, name, phone FROM identities) b USING (other_link)
+    FROM identities a JOIN distances USING (place_link)
+    JOIN (SELECT place_link AS other_link, name, phone FROM identities) b USING (other_link)
     WHERE distance_m <= 100 AND (a.name = b.name OR a.phone = b.phone)
 ),
 reached(place_link, link) AS (
     SELECT place_link, place_link FROM businesses
     UNION SELECT other_link, link FROM reached JOIN matches USING (place_link) WHERE link < other_link
 )
-SELECT place_link, min(link) AS group_link, count(*) OVER (PARTITION BY min(link)) AS group_size FROM reached GROUP BY place_link
+SELECT place_link, min(link) AS group_link, count(*) OVER (PARTITION BY min(link)) AS group_size FROM reached
+GROUP BY place_link

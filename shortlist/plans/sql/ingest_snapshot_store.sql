@@ -5,6 +5,7 @@ FROM (
         'ingest' AS source, arrival::VARCHAR AS owner
     FROM latest
     UNION ALL
-    SELECT dataset_name, NULL, NULL, n_rows, n_records, 'store', path FROM datasets ANTI JOIN latest USING (dataset_name)
+    SELECT dataset_name, NULL, NULL, n_rows, n_records, 'store', path FROM datasets
+    ANTI JOIN latest USING (dataset_name)
 ) LEFT JOIN records USING (source, owner)
 GROUP BY ALL

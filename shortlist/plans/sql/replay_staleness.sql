@@ -1,6 +1,3 @@
 SELECT dataset_name, count(*) AS n_replays, avg(age) AS mean_age_s, max(age) AS max_age_s,
     count(*) FILTER (age > 7 * 86400) AS n_stale
-FROM (
-    SELECT s.path[7:-9] AS dataset_name, (epoch_us(appended_at) - epoch_us(coalesce(ingested_at, written_at))) / 1e6 AS age
-    FROM served s LEFT JOIN datasets USING (path) WHERE route = 'replay' AND s.has_data AND source <> 'archive')
-GROUP BY ALL
+FROM replay_ages GROUP BY ALL

@@ -1,4 +1,5 @@
-SELECT clean_name, n_probes, count(*) AS n_candidates, first(dataset_name ORDER BY written_at DESC, dataset_name) AS suggestion
+SELECT clean_name, n_probes, count(*) AS n_candidates,
+    first(dataset_name ORDER BY written_at DESC, dataset_name) AS suggestion
 FROM (
     SELECT clean_name, count(*) AS n_probes FROM probes
     WHERE clean_name IS NOT NULL AND clean_name NOT IN (SELECT dataset_name FROM datasets) GROUP BY ALL

@@ -77,7 +77,8 @@ def dataset_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     newest = F.min_by(name, F.struct(newest_first(F.col("last_written")), name))
     groups = names.groupBy("folded_name").agg(F.count("*").alias("n_names"), newest.alias("newest"))
     colliding = skew_join(names, groups.where("n_names > 1"), ["folded_name"], "inner", spread_by=["dataset_name"])
-    return colliding.select(name, "folded_name", "n_names", "last_written", (name == F.col("newest")).alias("is_newest"))
+    is_newest = (name == F.col("newest")).alias("is_newest")
+    return colliding.select(name, "folded_name", "n_names", "last_written", is_newest)
 
 
 def dataset_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,10 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than a small micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch generates a few hundred classes; with room for them all, the next batch compiles none again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark renders a plan for its listeners after every adaptive step. The short form is much cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Streaming state spills to disk and doesn't have to fit in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -143,7 +143,8 @@ class RatingDropAlerts(MicroBatchJob):
     def handle(self, messages: DataFrame, batch: str) -> None:
         earlier = self._last_seen.read(messages, before=batch)
         sightings = messages.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        compared = Ordering.by_time(["place_link"], ARRIVAL).with_neighbours(sightings, F.struct("rating", "appended_at"))
+        in_order = Ordering.by_time(["place_link"], ARRIVAL)
+        compared = in_order.with_neighbours(sightings, F.struct("rating", "appended_at"))
         with cached(compared.where("is_new")) as new:
             alerts = new.where(F.round(F.col("previous.rating") - F.col("rating"), 6) >= self.drop).selectExpr(
                 *MESSAGE_ID,

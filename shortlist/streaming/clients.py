@@ -53,7 +53,8 @@ class ResendFilter(MicroBatchJob):
         with cached(session_slots(sends, ["digest"], "appended_at", RESEND_WINDOW, first)) as slots:
             originals = slots.where("first_at = started_at").select("first.*")
             self.cleaned.append(messages.join(originals, list(MESSAGE_ID), "left_semi"), batch)
-            recent = slots.where(F.col("last_at") + F.lit(RESEND_WINDOW) >= _settled_until(slots, "last_at", self.max_lag))
+            settled_until = _settled_until(slots, "last_at", self.max_lag)
+            recent = slots.where(F.col("last_at") + F.lit(RESEND_WINDOW) >= settled_until)
             self._recent.replace(recent.withColumnRenamed("last_at", "appended_at"), batch)
 
 
@@ -61,7 +62,8 @@ def drop_resent_requests(spark: SparkSession, tables_dir: str, folder: str | Non
     """Remove producer retries from the request stream, so that one request is stored and answered once."""
     job = ResendFilter(spark, folder or scratch_folder(spark, "resends"))
     job.catch_up(request_stream(Tables(spark, tables_dir)))
-    return job.cleaned.read().selectExpr(*MESSAGE_ID, "appended_at", "client_id", "bigint(length(msg_value)) AS n_bytes")
+    n_bytes = F.length("msg_value").cast("long").alias("n_bytes")
+    return job.cleaned.read().select(*MESSAGE_ID, "appended_at", "client_id", n_bytes)
 
 
 class FollowUps(MicroBatchJob):
@@ -81,7 +83,9 @@ class FollowUps(MicroBatchJob):
             f"topic string, appended_at timestamp_ntz, {message}, client_id bigint, name string, route string",
         )
         self._settled = CommitTable(
-            spark, f"{folder}/follow_ups", f"{message}, follow_up string, request_partition bigint, request_offset bigint"
+            spark,
+            f"{folder}/follow_ups",
+            f"{message}, follow_up string, request_partition bigint, request_offset bigint",
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -92,7 +96,8 @@ class FollowUps(MicroBatchJob):
             .when(F.col("is_valid"), F.col("dataset_name"))
             .otherwise(name_in_path(F.col("path")))
         )
-        events = routed.select("topic", *ARRIVAL, "client_id", name.alias("name"), F.when(~is_probe, F.col("route")).alias("route"))
+        route = F.when(~is_probe, F.col("route"))
+        events = routed.select("topic", *ARRIVAL, "client_id", name.alias("name"), route.alias("route"))
         return events.where("name IS NOT NULL")
 
     def handle(self, messages: DataFrame, batch: str) -> None:
@@ -100,13 +105,11 @@ class FollowUps(MicroBatchJob):
         time, is_probe = F.col("appended_at"), F.col("topic") == PROBES
         backwards = Ordering(["client_id", "name"], [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)], time_slot(time))
         deadline, settled_until = time + F.lit(FOLLOW_UP_WINDOW), _settled_until(events, "appended_at", self.max_lag)
+        may_be_followed = F.col("request").isNull() & (deadline >= settled_until)
         matched = (
             backwards.with_latest(events, "request", F.when(~is_probe, F.struct(*ARRIVAL, "route")))
             .withColumn("request", F.when(F.col("request.appended_at") <= deadline, F.col("request")))
-            .withColumn(
-                "must_wait",
-                F.when(is_probe, F.col("request").isNull() & (deadline >= settled_until)).otherwise(time >= settled_until),
-            )
+            .withColumn("must_wait", F.when(is_probe, may_be_followed).otherwise(time >= settled_until))
         )
         with cached(matched):
             self._settled.append(_as_follow_ups(matched.where(is_probe & ~F.col("must_wait")), F.col("request")), batch)
@@ -114,7 +117,8 @@ class FollowUps(MicroBatchJob):
 
     def results(self) -> DataFrame:
         """A row for every probe so far. Those that may still be followed up have ``none`` for now."""
-        waiting = self._waiting.read().where(F.col("topic") == PROBES).select(*MESSAGE_ID, F.lit("none").alias("follow_up"))
+        probes = self._waiting.read().where(F.col("topic") == PROBES)
+        waiting = probes.select(*MESSAGE_ID, F.lit("none").alias("follow_up"))
         return self._settled.read().drop("commit_no").unionByName(waiting, allowMissingColumns=True)
 
 
@@ -150,7 +154,8 @@ class HotNames(MicroBatchJob):
         probes = messages.select("clean_name", F.lit(1).alias("n"))
         counts = self._counters.read(batch).drop("commit_no").union(probes)
         self._counters.replace(merge_frequent_items(counts, "clean_name", self.n_counters), batch)
-        self._total.replace(self._total.read(batch).select("n").union(probes.select("n")).agg(F.sum("n").alias("n")), batch)
+        total = self._total.read(batch).select("n").union(probes.select("n")).agg(F.sum("n").alias("n"))
+        self._total.replace(total, batch)
 
     def hot_names(self, share: int = HOT_NAME_SHARE) -> DataFrame:
         """The names counted in at least one of ``share`` probes. A count may be too low, never too high."""

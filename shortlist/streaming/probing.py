@@ -19,7 +19,7 @@ from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
 from shortlist.streaming.job import MicroBatchJob, both_streams, probe_stream
-from shortlist.workspace import scratch_folder
+from shortlist.workspace import meanwhile, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,13 @@ class ProbeService(MicroBatchJob):
     """
 
     def __init__(
-        self, spark: SparkSession, *, listing: Reader, replies: ReplySink, checkpoint: str, outages: Reader | None = None
+        self,
+        spark: SparkSession,
+        *,
+        listing: Reader,
+        replies: ReplySink,
+        checkpoint: str,
+        outages: Reader | None = None,
     ):
         super().__init__(spark, checkpoint)
         self.listing, self.outages, self.replies = listing, outages, replies
@@ -51,7 +57,9 @@ class ProbeService(MicroBatchJob):
             failure = failure_status(F.lit(NOT_FOUND_CODE if _is_not_found(error) else None))
             probes = messages.withColumns({"is_listed": F.lit(False), "failure": failure})
         else:
-            probes = with_failure(messages, self.outages()) if self.outages else messages.withColumn("failure", F.lit(None))
+            probes = messages.withColumn("failure", F.lit(None))
+            if self.outages:
+                probes = with_failure(messages, self.outages())
             probes = probing.with_is_listed(probes, probing.keys_for(listing, messages))
 
         name = F.col("clean_name")
@@ -84,10 +92,13 @@ class LiveCache(MicroBatchJob):
     ``listing`` holds the keys that were there before the first ingest.
     """
 
-    def __init__(self, spark: SparkSession, *, store: DatasetStore, listing: Reader, replies: ReplySink, checkpoint: str):
+    def __init__(
+        self, spark: SparkSession, *, store: DatasetStore, listing: Reader, replies: ReplySink, checkpoint: str
+    ):
         super().__init__(spark, checkpoint)
         self.store, self.listing, self.replies = store, listing, replies
-        self._names = KeyedTable(spark, f"{checkpoint}/names", "clean_name string, stored_since timestamp_ntz", "clean_name")
+        schema = "clean_name string, stored_since timestamp_ntz"
+        self._names = KeyedTable(spark, f"{checkpoint}/names", schema, "clean_name")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         topic = F.col("topic")
@@ -97,13 +108,13 @@ class LiveCache(MicroBatchJob):
 
     def handle(self, messages: DataFrame, batch: str) -> None:
         ingests = messages.where(F.col("topic") == REQUESTS)
-        self.store.put(requests.latest_payloads(ingests), batch)
-        ingested = probing.ingested_names(ingests)
-        known = self._names.read(ingested, before=batch)
-        self._names.upsert(ingested.join(known, "clean_name", "left_anti"), batch)
-
         probes = messages.where(F.col("topic") == PROBES).select(*ARRIVAL, "clean_name")
-        checked = probing.with_live_status(probes, probing.keys_for(self.listing(), probes), self._names.read(probes))
+        listing = probing.keys_for(self.listing(), probes)
+        with meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)):
+            ingested = probing.ingested_names(ingests)
+            known = self._names.read(ingested, before=batch)
+            self._names.upsert(ingested.join(known, "clean_name", "left_anti"), batch)
+            checked = probing.with_live_status(probes, listing, self._names.read(probes))
         status = F.when(F.col("is_hit"), EXISTS).otherwise(NOT_EXIST)
         self.replies.publish(as_messages(checked, status, "stored_since"), batch)
 

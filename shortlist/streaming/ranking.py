@@ -16,7 +16,7 @@ from shortlist.sources.store import ArchiveIndex, DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
 from shortlist.streaming.job import MicroBatchJob, request_stream
-from shortlist.workspace import cached, scratch_folder
+from shortlist.workspace import cached, meanwhile, scratch_folder
 
 QUARANTINE_DDL = "appended_at timestamp_ntz, msg_partition bigint, msg_offset bigint, reason string, msg_value binary"
 
@@ -54,14 +54,12 @@ class RankingService(MicroBatchJob):
         return requests.route_messages(messages).select(*answers.REQUEST_COLUMNS, "n_records", "envelope")
 
     def handle(self, messages: DataFrame, batch: str) -> None:
-        ingests = messages.where("is_valid")
-        self.store.put(requests.latest_payloads(ingests), batch)
-
-        paths = messages.select("path").dropna()
+        ingests, paths = messages.where("is_valid"), messages.select("path").dropna()
         targets = answers.first_found(
             self.store.targets(paths, before=batch), *(archive.targets(paths) for archive in self.archives)
         )
         with (
+            meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)) as stored,
             cached(answers.trace_requests(messages, self.store.path_root)) as traced,
             cached(answers.answer_requests(traced, requests.with_answer(ingests), targets)) as answered,
         ):
@@ -69,6 +67,7 @@ class RankingService(MicroBatchJob):
             name = name_in_path(F.col("path"), self.store.path_root)
             served = answered.where("reason IS NULL").withColumn("dataset_name", name)
             provenance = ("outcome", "dataset_name", "source_partition", "source_offset", "n_records")
+            stored.result()
             self.replies.publish(answers.as_messages(served, "reply", *provenance), batch)
 
 
@@ -80,10 +79,11 @@ def ranking_service(spark: SparkSession, tables_dir: str, folder: str | None = N
     """
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "ranking")
     archive, replies = ArchiveIndex(spark, f"{folder}/archive"), FileTopic(f"{folder}/replies")
-    archive.add(tables.snapshots(), INITIAL_LOAD)
+    with meanwhile(spark, lambda: archive.add(tables.snapshots(), INITIAL_LOAD)):
+        store = load_store(tables, f"{folder}/store")
     service = RankingService(
         spark,
-        store=load_store(tables, f"{folder}/store"),
+        store=store,
         archives=[archive],
         replies=replies,
         quarantine=f"{folder}/quarantine",
@@ -91,7 +91,8 @@ def ranking_service(spark: SparkSession, tables_dir: str, folder: str | None = N
     )
     service.catch_up(request_stream(tables))
 
-    answered = replies.published(spark, "outcome string").withColumn("best", records_in_reply(F.col("value").cast("string")))
+    best = records_in_reply(F.col("value").cast("string"))
+    answered = replies.published(spark, "outcome string").withColumn("best", best)
     rejected = service.quarantine.read().select(*MESSAGE_ID, F.lit(answers.REJECTED).alias("outcome"))
     return answered.selectExpr(
         *MESSAGE_ID, "outcome", "best.place_link AS place_links", "best.rating AS ratings"

@@ -137,7 +137,9 @@ class TrafficWindows(StreamJob):
 
 def _per_window(per_client: DataFrame) -> DataFrame:
     totals = per_client.groupBy("topic", "window").agg(
-        F.sum("n_messages").alias("n_messages"), F.count("client_id").alias("n_clients"), F.sum("n_bytes").alias("n_bytes")
+        F.sum("n_messages").alias("n_messages"),
+        F.count("client_id").alias("n_clients"),
+        F.sum("n_bytes").alias("n_bytes"),
     )
     start = to_clock_time(F.col("window.start")).alias("window_start")
     return totals.select("topic", start, "n_messages", "n_clients", "n_bytes")

@@ -1,10 +1,12 @@
-"""Intermediate results: tables in the cluster's shared checkpoint folder, caches and partitioning."""
+"""Intermediate results and how they are computed: scratch tables, caches, partitioning and concurrent writes."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,11 +47,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Run an action beside a block that doesn't depend on it, so that neither leaves cores idle.
+
+    The action's Spark jobs belong to the caller's job group. The block ends when the action has, and fails if
+    it failed.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        yield outcome
+        outcome.result()
 
 
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
     """Share out rows that are small but costly to expand, which Spark would merge into few tasks by size."""
-    return rows.repartition(shuffle_partitions(rows), *by)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)

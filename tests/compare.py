@@ -7,7 +7,14 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = ("listing_requests", "probe_requests", "stored_payloads", "archived_payloads", "store_objects", "store_outages")
+TABLES = (
+    "listing_requests",
+    "probe_requests",
+    "stored_payloads",
+    "archived_payloads",
+    "store_objects",
+    "store_outages",
+)
 
 
 def connect(tables_dir: str | Path) -> duckdb.DuckDBPyConnection:

@@ -112,6 +112,7 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
 
 class _OddData:
     STEPS = [timedelta(seconds=s) for s in (0, 0, 0, 1e-6, 5, 30, 60, 60.000001, 540, 600, 1800, 1800.000001, 3600)]
+    WEBSITES = ("HTTP://WWW.One.example/x", " one.example:80", "www.www.two.example", "/x", "", None)
     SPOTS = ((10.0, 179.9995), (89.999, 0.0), (-0.004, -0.004))
 
     def __init__(self, seed: int):
@@ -125,7 +126,7 @@ class _OddData:
         return {
             "place_link": f"link/{number}",
             "name": self.pick(["Wok", " wok ", "WOK", 'Café "Q"\\', f"Shop {number}", "", " ", None]),
-            "website": self.pick(["HTTP://WWW.One.example/x", " one.example:80", "www.www.two.example", "/x", "", None]),
+            "website": self.pick(self.WEBSITES),
             "type": self.pick(["Bar", "Bar", "bar", None]),
             "phone_number": self.pick(["+999 1", "9991", "n/a", f"+999 2{number}", None]),
             "latitude": min(90.0, latitude + self.random.uniform(-reach, reach)),
@@ -203,10 +204,11 @@ class _OddData:
             }
             for row_id in self.random.sample(range(-50, 50), 28)
         ]
+        paths_like_the_store = {50: "store/a.parquet", 51: "store/line\nbreak.parquet"}
         archived = [
             {
                 "snapshot_id": number,
-                "file_path": {50: "store/a.parquet", 51: "store/line\nbreak.parquet"}.get(number, f"archive/{number}/a.parquet"),
+                "file_path": paths_like_the_store.get(number, f"archive/{number}/a.parquet"),
                 "dataset_name": self.pick(["a", "a", "a", self.pick(NAMES), None]),
                 "fetched_at": earlier(),
                 "parameters": self.pick([None, {}, *({"lat": lat, "lng": lng} for lat, lng in (*self.SPOTS, (0, 0)))]),
@@ -244,7 +246,9 @@ def deliveries(tables: dict[str, list[dict]], n: int, seed: int = 0) -> list[dic
     """Both topics in arrival order, cut into ``n`` parts between equal times, with old rows repeated in each."""
     topics = ("listing_requests", "probe_requests")
     pooled = sorted(
-        ((row["appended_at"], topic, row["msg_partition"], row["msg_offset"]), row) for topic in topics for row in _distinct(tables[topic])
+        ((row["appended_at"], topic, row["msg_partition"], row["msg_offset"]), row)
+        for topic in topics
+        for row in _distinct(tables[topic])
     )
     ties = [index for index in range(1, len(pooled)) if pooled[index][0][0] == pooled[index - 1][0][0]]
     cuts = [0, *(ties[len(ties) * part // n] for part in range(1, n)), len(pooled)]

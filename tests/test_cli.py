@@ -27,7 +27,10 @@ def test_run_writes_the_result(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "arguments",
-    [["run", "route_requests", "--tables", "x", "--folder", "y"], ["follow", "sessions", "--probes", "x", "--folder", "y"]],
+    [
+        ["run", "route_requests", "--tables", "x", "--folder", "y"],
+        ["follow", "sessions", "--probes", "x", "--folder", "y"],
+    ],
 )
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit):
@@ -38,7 +41,9 @@ def test_both_services_share_a_store(spark, tmp_path):
     paths = ["s3a://bucket/files/old.parquet", "s3a://bucket/files/new.parquet", "archive/0.parquet", "nowhere"]
     tables = sample.write_tables(
         tmp_path / "tables",
-        stored_payloads=[{"row_id": 1, "dataset_name": "old", "written_at": sample.START, "data": [{"name": "stored"}]}],
+        stored_payloads=[
+            {"row_id": 1, "dataset_name": "old", "written_at": sample.START, "data": [{"name": "stored"}]}
+        ],
         archived_payloads=sample.snapshots([{"name": "archived"}]),
         listing_requests=sample.messages([sample.envelope("new", {"name": "ingested"}), *paths]),
         probe_requests=sample.messages(["skipped", "old", "'new'", "other"]),
@@ -59,4 +64,5 @@ def test_both_services_share_a_store(spark, tmp_path):
     assert (answers[0]["additional_info"], names) == ("new", ["stored", "ingested", "archived"])
 
     main(["compact-store", *store])
-    assert serve("serve-probes", "probe_requests", "--start", "2025-03-09T01:00:01") == ["exists", "exists", "not exist"]
+    statuses = serve("serve-probes", "probe_requests", "--start", "2025-03-09T01:00:01")
+    assert statuses == ["exists", "exists", "not exist"]

@@ -40,7 +40,8 @@ def test_distinct_counts_are_close(spark, tables_dir):
     days = JOBS["approx_distinct_daily"](spark, tables_dir).collect()
     assert {day.probe_date: day.n_probes for day in days} == Counter(date for date, _, _ in probes)
     for day in days:
-        for estimate, column, n_days in ((day.approx_names, 1, 1), (day.approx_clients, 2, 1), (day.approx_week_names, 1, 7)):
+        estimates = ((day.approx_names, 1, 1), (day.approx_clients, 2, 1), (day.approx_week_names, 1, 7))
+        for estimate, column, n_days in estimates:
             truth = len({row[column] for row in probes if 0 <= (day.probe_date - row[0]).days < n_days} - {None})
             assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
@@ -52,7 +53,9 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, tables_dir):
             groups[day, "bytes"].append(n_bytes)
             groups[day, "records"].append(n_records)
     rows = JOBS["approx_payload_quantiles"](spark, tables_dir).collect()
-    assert Counter(row[:3] for row in rows) == Counter((*group, percent) for group in groups for percent in (50, 90, 99))
+    assert Counter(row[:3] for row in rows) == Counter(
+        (*group, percent) for group in groups for percent in (50, 90, 99)
+    )
     for row in rows:
         sizes = groups[row.ingest_date, row.measure]
         assert row.n_ingests == len(sizes) and row.approx_value in sizes
@@ -76,13 +79,16 @@ def test_hot_names_with_far_fewer_counters_than_names(spark, tmp_path):
     draw, job = random.Random(0), HotNames(spark, f"{tmp_path}/hot", n_counters=40)
     names = [f"name {int(draw.paretovariate(0.4))}" for _ in range(3_000)] + ["latecomer"] * 400
     for start in range(0, len(names), 1_200):
-        tables_dir = sample.write_tables(tmp_path / "tables", probe_requests=sample.messages(names[start : start + 1_200], start))
+        probes = sample.messages(names[start : start + 1_200], start)
+        tables_dir = sample.write_tables(tmp_path / "tables", probe_requests=probes)
         job.catch_up(probe_stream(Tables(spark, tables_dir)))
     assert_hot_names(job.hot_names(share=20).collect(), Counter(names), 20)
 
 
 def test_prefilter_never_denies_a_stored_name_and_can_be_reloaded(spark, tables_dir, tmp_path):
-    truth = exact(tables_dir, "SELECT clean_name, count(*), bool_or(is_listed) FROM probes WHERE text <> '' GROUP BY ALL")
+    truth = exact(
+        tables_dir, "SELECT clean_name, count(*), bool_or(is_listed) FROM probes WHERE text <> '' GROUP BY ALL"
+    )
     result = JOBS["probe_prefilter"](spark, tables_dir, folder=str(tmp_path))
     rows = {row.clean_name: row for row in result.collect()}
     assert {name: row.n_probes for name, row in rows.items()} == {name: n for name, n, _ in truth}
@@ -113,14 +119,19 @@ def test_ratings_beat_the_mean(spark, generated_dir):
     rows = JOBS["predict_missing_rating"](spark, generated_dir).toPandas()
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
     assert rows.predicted_rating.between(1, 5).all()
-    assert math.dist(test.rating, test.predicted_rating) <= 0.97 * math.dist(test.rating, [train.rating.mean()] * len(test))
+    error_of_mean = math.dist(test.rating, [train.rating.mean()] * len(test))
+    assert math.dist(test.rating, test.predicted_rating) <= 0.97 * error_of_mean
 
 
-@pytest.mark.parametrize(("predict", "label", "other"), [(predict_types, "type", "Inn"), (predict_ratings, "rating", 1.0)])
+@pytest.mark.parametrize(
+    ("predict", "label", "other"), [(predict_types, "type", "Inn"), (predict_ratings, "rating", 1.0)]
+)
 def test_held_back_labels_change_no_prediction(spark, odd_dir, predict, label, other):
     businesses = Tables(spark, odd_dir).businesses(*ARCHIVED_FIELDS)
     changed = businesses.withColumn(label, F.when(F.col("place_link").rlike("[012]$"), other).otherwise(F.col(label)))
-    before, after = (dict(predict(rows).select("place_link", f"predicted_{label}").collect()) for rows in (businesses, changed))
+    before, after = (
+        dict(predict(rows).select("place_link", f"predicted_{label}").collect()) for rows in (businesses, changed)
+    )
     assert None not in before.values()
     assert after == pytest.approx(before)
 
@@ -140,7 +151,8 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_repeat_probes_are_ranked_and_calibrated(spark, generated_dir):
     rows = JOBS["predict_repeat_probes"](spark, generated_dir).toPandas()
-    assert area_under_curve(rows.probability, rows.probed_again) >= area_under_curve(rows.n_past, rows.probed_again) - 0.03
+    area_of_counts = area_under_curve(rows.n_past, rows.probed_again)
+    assert area_under_curve(rows.probability, rows.probed_again) >= area_of_counts - 0.03
     assert ((rows.probability - rows.probed_again) ** 2).mean() < rows.probed_again.var(ddof=0)
 
 
@@ -165,19 +177,26 @@ def test_relistings_are_found_where_phones_say_nothing(spark, tmp_path):
     draw, records, true_groups = random.Random(0), [], {}
     for street in range(60):
         word = "".join(draw.choices("abcdefghiklmnoprstuv", k=8))
+        new_name = draw.choice([f"New {word} Bakery", f"THE {word[:-1]} BAKERY"])
         variants = {
             "first": (f"The {word} Bakery", f"{street + 1} Mill Road, Town", "Bakery"),
-            "relisted": (draw.choice([f"New {word} Bakery", f"THE {word[:-1]} BAKERY"]), f"{street + 1} Mill Rd, Town", "Bakery"),
+            "relisted": (new_name, f"{street + 1} Mill Rd, Town", "Bakery"),
             "neighbour": (f"The {word} Garage", f"{street + 100} Mill Road, Town", "Garage"),
         }
         for role, (name, address, kind) in variants.items():
             owner = 2 * street + (role == "neighbour")
             contact = {"phone_number": f"+999 555 {owner:04d}", "website": f"site{owner}.example"} if street % 2 else {}
             spot = {"latitude": 20 + street / 10 + draw.uniform(0, 0.001), "longitude": 179.9999}
-            records.append({"place_link": f"{street}/{role}", "name": name, "full_address": address, "type": kind, **contact, **spot})
+            listing = {"place_link": f"{street}/{role}", "name": name, "full_address": address, "type": kind}
+            records.append({**listing, **contact, **spot})
             true_groups[f"{street}/{role}"] = re.sub("relisted", "first", f"{street}/{role}")
-    records += [{"place_link": "nameless"}, {**records[0], "place_link": "copy"}, {**records[0], "place_link": "far", "latitude": 5.0}]
+    records += [
+        {"place_link": "nameless"},
+        {**records[0], "place_link": "copy"},
+        {**records[0], "place_link": "far", "latitude": 5.0},
+    ]
     true_groups |= {"nameless": "nameless", "copy": "0/first", "far": "far"}
 
-    rows = JOBS["match_relisted_businesses"](spark, sample.write_tables(tmp_path, archived_payloads=sample.snapshots(records)))
+    tables_dir = sample.write_tables(tmp_path, archived_payloads=sample.snapshots(records))
+    rows = JOBS["match_relisted_businesses"](spark, tables_dir)
     assert dict(rows.select("place_link", "group_link").collect()) == true_groups

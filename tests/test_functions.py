@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shortlist.functions import names, records, replies, text, times
 from tests.sample import NAMES
 
+NAME_PIECES = [*"a'\" \t\n\xa0\x1f\u200b", ".parquet"]
+UTF8_PIECES = list(b"a\x80\x9f\xa0\xc2\xe0\xed\xf0\xf4\xff")
+
 few_examples = settings(max_examples=8, deadline=None, database=None, suppress_health_check=list(HealthCheck))
 
 
@@ -25,14 +28,14 @@ def test_white_space_is_what_python_strips():
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from([*"a'\" \t\n\xa0\x1f\u200b", ".parquet"]), max_size=6).map("".join), min_size=20))
+@given(st.lists(st.lists(st.sampled_from(NAME_PIECES), max_size=6).map("".join), min_size=20))
 def test_clean_name_trims_then_unquotes_then_drops_the_suffix(spark, texts):
     expected = ["".join(c for c in t.strip() if c not in "'\"").removesuffix(".parquet") if t else None for t in texts]
     assert evaluate(spark, names.clean_name, texts) == expected
 
 
 @few_examples
-@given(st.lists(st.lists(st.sampled_from(list(b"a\x80\x9f\xa0\xc2\xe0\xed\xf0\xf4\xff")), max_size=5).map(bytes), min_size=20))
+@given(st.lists(st.lists(st.sampled_from(UTF8_PIECES), max_size=5).map(bytes), min_size=20))
 def test_bad_utf8_is_replaced(spark, bodies):
     assert evaluate(spark, text.decode_message, bodies, "binary") == [body.decode(errors="replace") for body in bodies]
 
@@ -71,7 +74,8 @@ def test_clock_times_survive_the_hours_that_the_session_zone_skips_or_repeats(sp
 
 
 def test_replies_hold_their_rows_as_json_text_without_null_fields(spark):
-    best = F.from_json(F.lit('[{"name": "x", "website": null, "rating": 4.5}, {}]'), f"array<struct<{records.FIELDS_DDL}>>")
+    given_records = F.lit('[{"name": "x", "website": null, "rating": 4.5}, {}]')
+    best = F.from_json(given_records, f"array<struct<{records.FIELDS_DDL}>>")
     rows = replies.answer_rows(best)
     ingest, replay = spark.range(1).select(
         replies.ingest_response(F.lit("a"), rows), replies.replay_response(F.lit("store/50%s.parquet"), rows)

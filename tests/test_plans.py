@@ -48,7 +48,8 @@ def test_datasets_are_cut_to_five_before_the_shuffle(spark, odd_dir, plan_of):
 
 
 def test_scans_read_only_what_is_used(spark, odd_dir, plan_of):
-    assert "data:array<struct<place_link:string,website:string,rating:double>>" in plan_of(JOBS["chain_ratings"](spark, odd_dir))
+    narrow_records = "data:array<struct<place_link:string,website:string,rating:double>>"
+    assert narrow_records in plan_of(JOBS["chain_ratings"](spark, odd_dir))
     assert "msg_value" not in plan_of(JOBS["topic_gap_audit"](spark, odd_dir))
 
 

@@ -19,7 +19,9 @@ ROUTES = {
     '{"additional_info": "a", "api_data": {"data": []}}': ("ingest", "a", "object", 1, 0, True),
     '{"additional_info": "a", "api_data": {"data": [{"rating": NaN}]}}': ("ingest", "a", "object", 1, 1, True),
     '{"additional_info": "a", "additional_info": "b", "api_data": {"data": []}}': ("ingest", "b", "object", 1, 0, True),
-    '{"additional_info": 1.50, "api_data": {"data": [], "additional_info": 2}}': ("ingest", "1.50", "object", 1, 0, True),
+    '{"additional_info": 1.50, "api_data": {"data": [], "additional_info": 2}}': (
+        ("ingest", "1.50", "object", 1, 0, True)
+    ),
     '{"additional_info": 1e3, "api_data": []}': ("ingest", "1e3", "array", 0, 0, False),
     '{"additional_info": "a", "api_data": {"Data": []}}': ("ingest", "a", "object", 1, 0, False),
     '{"additional_info": "a", "api_data": {"data": "[]"}}': ("ingest", "a", "object", 1, 0, False),

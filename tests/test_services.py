@@ -38,7 +38,9 @@ def published(spark, topic: FileTopic) -> list[tuple[str, str]]:
 def test_replays_see_only_earlier_ingests_wherever_a_batch_fails(spark, tmp_path, monkeypatch, failing_table):
     tables = Tables(spark, sample.write_tables(tmp_path / "tables", listing_requests=sample.messages([version(0)])))
     store, replies = DatasetStore(spark, f"{tmp_path}/store"), FileTopic(f"{tmp_path}/replies")
-    service = RankingService(spark, store=store, replies=replies, quarantine=f"{tmp_path}/quarantine", checkpoint=f"{tmp_path}/ck")
+    service = RankingService(
+        spark, store=store, replies=replies, quarantine=f"{tmp_path}/quarantine", checkpoint=f"{tmp_path}/ck"
+    )
     service.catch_up(request_stream(tables))
 
     bodies = [version(0), REPLAY, version(1), REPLAY, version(2), sample.envelope(None), REPLAY]
@@ -68,7 +70,8 @@ def test_probe_spellings(spark):
     keys = ["a.parquet/part-0", "a.parquet/part-1", "b.parquet.bak", "c/d.parquet/_SUCCESS", "joe's.parquet/part-0"]
     found = ["a", "a.parquet", "\ta \n", '"a.parquet"', "b", "c/d"]
     missed = [None, "", "  ", "' a '", "A", "a.PARQUET", "a.parquet.parquet", "c", "joe's", "%", "'a.parquet\n'"]
-    rows = spark.createDataFrame([(name, {"kept": 1}) for name in found + missed], "clean_name string, row map<string,int>")
+    schema = "clean_name string, row map<string,int>"
+    rows = spark.createDataFrame([(name, {"kept": 1}) for name in found + missed], schema)
     listing = spark.createDataFrame([(f"files/{key}",) for key in keys], "object_key string")
     checked = with_file_status(rows, "clean_name", listing)
     assert checked.columns == ["clean_name", "row", "file_status"]
@@ -112,7 +115,8 @@ def test_leaderboard_refills_when_its_reserve_runs_out(spark, tmp_path):
     ]
     for offset, ratings in enumerate(batches):
         records = ({"place_link": f"link/{link}", "rating": rating} for link, rating in ratings.items())
-        sample.write_tables(tmp_path / "tables", listing_requests=sample.messages([sample.envelope("a", *records)], offset))
+        ingests = sample.messages([sample.envelope("a", *records)], offset)
+        sample.write_tables(tmp_path / "tables", listing_requests=ingests)
         board.catch_up(request_stream(Tables(spark, tables_dir)))
         assert assert_matches_sql(board.leaders(), expected_sql("live_leaderboard"), tables_dir) == 5
 
@@ -138,13 +142,14 @@ def test_kafka_settings():
 
 
 def test_kafka_records_become_messages(spark, odd_dir):
+    header = F.expr("struct('sent_at' AS key, binary('2025-03-09 01:00:00') AS value)")
     records = spark.range(2).select(
         F.when(F.col("id") == 0, F.lit(b"17")).otherwise(F.lit(b"anon")).alias("key"),
         F.lit(b"body").alias("value"),
         F.lit(3).alias("partition"),
         F.col("id").alias("offset"),
         F.expr("TIMESTAMP '2025-03-09 02:30:00Z'").alias("timestamp"),
-        F.expr("IF(id = 0, array(struct('sent_at' AS key, binary('2025-03-09 01:00:00') AS value)), NULL)").alias("headers"),
+        F.when(F.col("id") == 0, F.array(header)).alias("headers"),
     )
     messages, appended_at = from_kafka_records(records), sample.START + timedelta(minutes=90)
     assert messages.dtypes == Tables(spark, odd_dir).probes().dtypes

@@ -32,7 +32,8 @@ def payloads(spark, **names_of_records: list[str]):
         for dataset, record_names in names_of_records.items()
         for position, name in enumerate(record_names)
     ]
-    return spark.createDataFrame(rows, "dataset_name string, row_pos long, written_at timestamp_ntz, data array<map<string,string>>")
+    schema = "dataset_name string, row_pos long, written_at timestamp_ntz, data array<map<string,string>>"
+    return spark.createDataFrame(rows, schema)
 
 
 def content(store: DatasetStore) -> dict[str, list[str]]:
@@ -111,7 +112,8 @@ def test_migration_keeps_other_fields_and_lists_what_it_loses(spark, tmp_path):
     store_upkeep.store_typed_migration(spark, tables_dir, str(tmp_path / "out"))
     record, absent = spark.read.parquet(str(tmp_path / "out" / "typed")).first().data
     assert (record.rating, record.latitude, record.other, absent) == (None, 1.5, {"phone_number": "1"}, None)
-    assert list(map(tuple, spark.read.parquet(str(tmp_path / "out" / "unconverted")).collect())) == [("a", 4, 0, "rating", "n/a")]
+    unconverted = spark.read.parquet(str(tmp_path / "out" / "unconverted")).collect()
+    assert list(map(tuple, unconverted)) == [("a", 4, 0, "rating", "n/a")]
 
 
 def test_compaction_keeps_every_row_and_every_answer(spark, odd_dir, tmp_path):
@@ -121,8 +123,8 @@ def test_compaction_keeps_every_row_and_every_answer(spark, odd_dir, tmp_path):
     assert report[0].n_store_files < sum(row.n_files_before for row in report)
 
     columns = ("dataset_name", "row_pos", "written_at", "data")
-    packed = DatasetStore(spark, str(tmp_path / "store")).payloads()
-    assert packed.select(*columns).orderBy("row_pos").collect() == tables.stored_payloads().select(*columns).orderBy("row_pos").collect()
+    packed = DatasetStore(spark, str(tmp_path / "store")).payloads().select(*columns)
+    assert packed.orderBy("row_pos").collect() == tables.stored_payloads().select(*columns).orderBy("row_pos").collect()
     texts = tables.probes().select(F.make_valid_utf8(F.col("msg_value").cast("string")).alias("text"))
     before, after = (
         set(with_file_status(texts, "text", listing).collect())
@@ -138,7 +140,8 @@ def write_file(path: Path, **columns) -> None:
 
 def test_folders_of_any_layout_are_replayed_and_bad_paths_are_reported(spark, tmp_path):
     root, records = tmp_path / "root", [{"name": "low", "rating": 9.5}, {"name": "high", "rating": 10.0}]
-    as_maps = pa.array([[{key: str(value) for key, value in r.items()} for r in records]], pa.list_(pa.map_(pa.string(), pa.string())))
+    texts = [{key: str(value) for key, value in record.items()} for record in records]
+    as_maps = pa.array([texts], pa.list_(pa.map_(pa.string(), pa.string())))
     write_file(root / "structs" / "0.parquet", data=[records])
     write_file(root / "50% a+b" / "0.parquet", data=as_maps)
     write_file(root / "whole numbers" / "0.parquet", data=[[{"name": "low", "rating": 9}]])
@@ -156,7 +159,8 @@ def test_folders_of_any_layout_are_replayed_and_bad_paths_are_reported(spark, tm
     }
     paths = spark.createDataFrame(pa.table({"path": [*readable, *readable, *reasons]}))
     answers = replay_folders(paths, [str(root)], str(tmp_path / "rejects")).collect()
-    assert [[(record.name, record.website) for record in row.best] for row in answers] == [[("high", None), ("low", None)]] * 4
+    shown = [[(record.name, record.website) for record in row.best] for row in answers]
+    assert shown == [[("high", None), ("low", None)]] * 4
     assert sorted(row.path for row in answers) == sorted(readable)
     assert dict(spark.read.parquet(str(tmp_path / "rejects")).collect()) == reasons
 

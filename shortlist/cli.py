@@ -17,7 +17,7 @@ from shortlist.sources.topics import open_topic
 from shortlist.streaming.businesses import BusinessMaster, Leaderboard, RatingDropAlerts
 from shortlist.streaming.clients import FollowUps, HotNames, ResendFilter
 from shortlist.streaming.job import StreamJob
-from shortlist.streaming.probing import ProbeService
+from shortlist.streaming.probing import ProbeService, in_listing
 from shortlist.streaming.ranking import RankingService
 from shortlist.streaming.traffic import ClientSessions, TrafficWindows
 
@@ -90,8 +90,6 @@ def _serve_rankings(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
     def listing() -> DataFrame:
-        if args.store:
-            return DatasetStore(spark, args.store).listing()
         if args.inventory:
             return spark.read.schema("object_key string").parquet(args.inventory)
         return list_objects(spark, args.bucket, KEY_PREFIX)
@@ -101,7 +99,7 @@ def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
 
     service = ProbeService(
         spark,
-        listing=listing,
+        lookup=DatasetStore(spark, args.store).keys_for if args.store else in_listing(listing),
         outages=outages if args.outages else None,
         replies=open_topic(args.replies),
         checkpoint=args.checkpoint,

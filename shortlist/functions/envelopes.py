@@ -72,6 +72,19 @@ def page_sizes(envelope: Column) -> Column:
     return F.transform(payload_rows(envelope, "struct<data:array<boolean>>")["data"], F.array_size)
 
 
+def stored_row(row: Column) -> list[Column]:
+    """A payload row, given as a map of variants, in the store's form: ``fields`` and ``data``, all as text.
+
+    A ``data`` value that is no array stays among the fields.
+    """
+    lacks_records = row["data"].try_cast("array<boolean>").isNull()
+    fields = F.map_filter(row, lambda key, _: (key != "data") | lacks_records)
+    return [
+        fields.try_cast("map<string,string>").alias("fields"),
+        row["data"].try_cast("array<map<string,string>>").alias("data"),
+    ]
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
     names = {"STRI": "string", "BOOL": "boolean", "VOID": "null", "ARRA": "array", "OBJE": "object"}

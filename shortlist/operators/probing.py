@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.names import clean_name, folder_key, names_matching
+from shortlist.functions.names import SUFFIX, clean_name, folder_key, names_matching, object_key
 from shortlist.functions.replies import classify_status
 from shortlist.functions.text import decode_message
 from shortlist.operators.joins import narrow_to, skew_join
@@ -38,8 +38,13 @@ def listed_names(listing: DataFrame) -> DataFrame:
 
 
 def keys_for(listing: DataFrame, probes: DataFrame) -> DataFrame:
-    """A listing that answers ``probes`` alike, cut down before any shuffle if they ask for few names."""
-    return narrow_to(matching_keys(listing), "xxhash64(clean_name)", probes.select("clean_name")).select("object_key")
+    """A listing that answers ``probes`` alike, cut down at its scan if they ask for few names.
+
+    A key agrees with any probed prefix of it up to its first ``.parquet``, so only that stem is compared.
+    """
+    stem = f"substring_index(object_key, '{SUFFIX}', 1)"
+    asked = probes.select(object_key(F.col("clean_name")).alias("object_key")).selectExpr(f"{stem} AS stem")
+    return narrow_to(listing.select("object_key"), f"xxhash64({stem})", asked)
 
 
 def ingested_names(ingests: DataFrame) -> DataFrame:

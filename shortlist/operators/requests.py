@@ -92,13 +92,11 @@ def latest_payloads(ingests: DataFrame) -> DataFrame:
         *ARRIVAL,
         "dataset_name",
         F.posexplode(envelopes.payload_rows(F.col("envelope"), "map<string,variant>")).alias("row_pos", "row"),
-    ).withColumn("data", F.col("row")["data"].try_cast("array<map<string,string>>"))
-    other_fields = F.map_filter("row", lambda key, _: (key != "data") | F.col("data").isNull())
+    )
     return rows.select(
         "dataset_name",
         "row_pos",
         F.col("appended_at").alias("written_at"),
         *(F.col(column).alias(column.replace("msg_", "source_")) for column in MESSAGE_ID),
-        other_fields.try_cast("map<string,string>").alias("fields"),
-        "data",
+        *envelopes.stored_row(F.col("row")),
     )

@@ -1,13 +1,14 @@
 """Parquet tables that change by whole commits, so that a retried batch changes nothing twice.
 
-Each commit is a new folder, which counts once Spark has marked it with ``_SUCCESS``. Nothing is ever
+Each commit is a new folder, which counts once an empty ``.done`` file lies beside it. Nothing is ever
 overwritten or deleted: a failed write leaves a folder that is ignored, and the table can be read as it
 was before any commit. A table has one writer at a time.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.joins import narrow_to
 from shortlist.operators.ranking import last_per_key
-from shortlist.sources.files import escape_glob, exists, glob_descending
+from shortlist.sources.files import escape_glob, glob_descending, touch
 
 # The tag of a table's first content, so that a job that resumes doesn't load it again.
 INITIAL_LOAD = "initial"
 
-_FOLDER = re.compile(r"/(?P<number>\d+)\.(?P<kind>append|replace)\.(?P<tag>[\w-]+)\.\w+\Z")
+# Commits lie in numbered parent folders, so that a job that has run for months still lists only a few.
+COMMITS_PER_PARENT = 500
+
+_DONE = ".done"
 
 
 class Commit(NamedTuple):
@@ -78,27 +82,37 @@ class CommitTable:
         live = set(self.commits())
         return [commit.folder for commit in self._newest_first() if commit not in live]
 
-    def _newest_first(self, pattern: str = "*") -> Iterator[Commit]:
-        for folder in glob_descending(self.spark, f"{escape_glob(self.root)}/{pattern}"):
-            name = _FOLDER.search(folder)
-            if name and exists(self.spark, f"{folder}/_SUCCESS"):
-                yield Commit(int(name["number"]), name["kind"], name["tag"], folder)
+    def _parent_of(self, number: int) -> str:
+        return f"{self.root}/{number // COMMITS_PER_PARENT:08d}"
+
+    def _parents(self) -> Iterator[str]:
+        return glob_descending(self.spark, f"{escape_glob(self.root)}/[0-9]*")
+
+    def _newest_first(self, parents: Iterable[str] | None = None, tag: str = "*") -> Iterator[Commit]:
+        for parent in self._parents() if parents is None else parents:
+            for marker in glob_descending(self.spark, f"{escape_glob(parent)}/*.*.{tag}.*{_DONE}"):
+                folder = marker.removesuffix(_DONE)
+                number, kind, own_tag, _ = folder.rpartition("/")[2].split(".")
+                yield Commit(int(number), kind, own_tag, folder)
 
     def _find(self, tag: str) -> Commit | None:
+        """A retry follows soon after its first attempt, so only the initial load is looked for far back."""
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag holds only letters, digits, - and _, not {tag!r}.")
-        return next(self._newest_first(f"*.*.{tag}.*"), None)
+        parents = [self._parent_of(0)] if tag == INITIAL_LOAD else islice(self._parents(), 2)
+        return next(self._newest_first(parents, tag), None)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> Commit:
         if done := self._find(tag):
             return done
         newest = next(self._newest_first(), None)
         number = newest.number + 1 if newest else 0
-        folder = f"{self.root}/{number:010d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
+        folder = f"{self._parent_of(number)}/{number:010d}.{kind}.{tag}.{uuid.uuid4().hex[:8]}"
         numbered = rows.withColumn("commit_no", F.lit(number).cast("long"))
         if self.schema:
             numbered = numbered.to(self.scan([]).schema)
-        numbered.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        numbered.write.parquet(folder)
+        touch(self.spark, folder + _DONE)
         return Commit(number, kind, tag, folder)
 
 

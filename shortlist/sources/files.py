@@ -1,4 +1,4 @@
-"""Small questions to the file system, asked through the session's Hadoop configuration."""
+"""Small requests to the file system, made through the session's Hadoop configuration."""
 
 import re
 from collections.abc import Iterator
@@ -22,10 +22,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at a path."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. An existing one is an error."""
     file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    file_system.create(location, False).close()
 
 
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:

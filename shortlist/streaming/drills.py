@@ -12,7 +12,7 @@ from shortlist.plans.store_upkeep import load_store
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
 from shortlist.streaming.job import request_stream
-from shortlist.streaming.probing import ProbeService
+from shortlist.streaming.probing import ProbeService, in_listing
 from shortlist.streaming.ranking import RankingService
 from shortlist.workspace import scratch_folder
 
@@ -55,7 +55,10 @@ def probe_service_restart(
         if arrivals is not None:
             tables.probes().where(arrivals).write.mode("append").parquet(topic.path)
         service = ProbeService(
-            spark, listing=tables.objects, replies=_NumberedRun(replies, run_no), checkpoint=f"{folder}/checkpoint"
+            spark,
+            lookup=in_listing(tables.objects),
+            replies=_NumberedRun(replies, run_no),
+            checkpoint=f"{folder}/checkpoint",
         )
         service.catch_up(topic.stream(spark))
     return replies.published(spark, "run_no int").selectExpr(*MESSAGE_ID, "string(value) AS status", "run_no")

@@ -25,12 +25,19 @@ log = logging.getLogger(__name__)
 
 # A function that reads a table anew; a DataFrame would keep the files that it saw first.
 Reader = Callable[[], DataFrame]
+# A function from probes to the current keys that may answer them, such as ``DatasetStore.keys_for``.
+Lookup = Callable[[DataFrame], DataFrame]
+
+
+def in_listing(listing: Reader) -> Lookup:
+    """Look probes up in a table with an ``object_key`` column."""
+    return lambda probes: probing.keys_for(listing(), probes)
 
 
 class ProbeService(MicroBatchJob):
-    """Replies ``exists``, ``not exist`` or ``error`` to each probe, from one ``listing`` per batch.
+    """Replies ``exists``, ``not exist`` or ``error`` to each probe, from one ``lookup`` per batch.
 
-    If the listing can't be opened, the batch's probes say so and the stream carries on. ``outages`` are
+    If the store can't be listed, the batch's probes say so and the stream carries on. ``outages`` are
     known periods in which lookups are to fail.
     """
 
@@ -38,20 +45,20 @@ class ProbeService(MicroBatchJob):
         self,
         spark: SparkSession,
         *,
-        listing: Reader,
+        lookup: Lookup,
         replies: ReplySink,
         checkpoint: str,
         outages: Reader | None = None,
     ):
         super().__init__(spark, checkpoint)
-        self.listing, self.outages, self.replies = listing, outages, replies
+        self.lookup, self.outages, self.replies = lookup, outages, replies
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return probing.with_clean_name(messages).select(*ARRIVAL, "clean_name")
 
     def handle(self, messages: DataFrame, batch: str) -> None:
         try:
-            listing = self.listing()
+            keys = self.lookup(messages)
         except (PySparkException, Py4JJavaError, OSError) as error:
             log.warning("Listing the store failed in batch %s: %s", batch, error)
             failure = failure_status(F.lit(NOT_FOUND_CODE if _is_not_found(error) else None))
@@ -60,7 +67,7 @@ class ProbeService(MicroBatchJob):
             probes = messages.withColumn("failure", F.lit(None))
             if self.outages:
                 probes = with_failure(messages, self.outages())
-            probes = probing.with_is_listed(probes, probing.keys_for(listing, messages))
+            probes = probing.with_is_listed(probes, keys)
 
         name = F.col("clean_name")
         status = classify_status(name, F.col("is_listed"), F.col("failure"))
@@ -80,7 +87,11 @@ def probe_service(spark: SparkSession, tables_dir: str, folder: str | None = Non
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "probes")
     replies = FileTopic(f"{folder}/replies")
     service = ProbeService(
-        spark, listing=tables.objects, outages=tables.outages, replies=replies, checkpoint=f"{folder}/checkpoint"
+        spark,
+        lookup=in_listing(tables.objects),
+        outages=tables.outages,
+        replies=replies,
+        checkpoint=f"{folder}/checkpoint",
     )
     service.catch_up(probe_stream(tables))
     return replies.published(spark, "probe_key string").selectExpr(*MESSAGE_ID, "probe_key", "string(value) AS status")

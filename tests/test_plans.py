@@ -5,8 +5,10 @@ import re
 import pytest
 
 from shortlist.jobs import JOBS
+from shortlist.operators import joins
 from shortlist.operators.ranking import top_rated
 from shortlist.sources.commits import KeyedTable
+from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 
 
@@ -57,3 +59,18 @@ def test_a_lookup_of_few_keys_reaches_parquet(spark, tmp_path, plan_of):
     table = KeyedTable(spark, str(tmp_path), "id bigint", "id")
     table.upsert(spark.range(100))
     assert re.search(r"PushedFilters: .*In\(key_hash", plan_of(table.read(spark.range(3))))
+
+
+@pytest.mark.parametrize("most_listed", [10, 1], ids=["filter", "broadcast"])
+def test_probes_cut_the_catalog_down_before_it_is_shuffled(spark, tmp_path, monkeypatch, plan_of, most_listed):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", most_listed)
+    store = DatasetStore(spark, str(tmp_path))
+    for names in (["a", "b"], ["a.parquet/x", "c"]):
+        store.put(spark.createDataFrame([(name, 0) for name in names], "dataset_name string, row_pos long"))
+    keys = store.keys_for(spark.createDataFrame([("a",), ("d",), (None,)], "clean_name string"))
+    # The plan lists each step after its inputs, so this is what happens between each scan and its window.
+    first_steps = re.findall(r"\) Scan parquet \n(.*?)\) Window", plan_of(keys), re.DOTALL)
+    assert len(first_steps) == 2
+    assert re.search(r"In\(key_hash|Left keys \[1\]: \[key_hash", first_steps[0])
+    assert "StringContains(dataset_name" in first_steps[1]
+    assert sorted(row.object_key for row in keys.collect()) == ["files/a.parquet/", "files/a.parquet/x.parquet/"]

@@ -16,7 +16,7 @@ from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, KafkaTopic, from_kafka_records, open_topic
 from shortlist.streaming.businesses import Leaderboard
 from shortlist.streaming.job import both_streams, probe_stream, request_stream
-from shortlist.streaming.probing import ProbeService
+from shortlist.streaming.probing import ProbeService, in_listing
 from shortlist.streaming.ranking import RankingService
 from shortlist.streaming.traffic import TrafficWindows
 from tests import sample
@@ -89,7 +89,8 @@ def test_probes_see_the_current_listing_and_outlive_its_failures(spark, tmp_path
 
     tables, replies = Tables(spark, sample.write_tables(tmp_path)), FileTopic(f"{tmp_path}/replies")
     listings = iter([listed, listed, broken, lambda: spark.read.parquet(f"{tmp_path}/missing")])
-    service = ProbeService(spark, listing=lambda: next(listings)(), replies=replies, checkpoint=f"{tmp_path}/ck")
+    lookup = in_listing(lambda: next(listings)())
+    service = ProbeService(spark, lookup=lookup, replies=replies, checkpoint=f"{tmp_path}/ck")
     sample.write_tables(tmp_path, probe_requests=sample.messages(["a", ""]))
     [query] = service.start(probe_stream(tables))
     try:

@@ -10,10 +10,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from shortlist.operators.probing import with_file_status
+from shortlist.functions.names import clean_name
+from shortlist.operators.probing import keys_for, with_file_status
 from shortlist.plans import store_upkeep
 from shortlist.plans.serving import replay_folders
-from shortlist.sources.commits import CommitTable, KeyedTable
+from shortlist.sources import commits
+from shortlist.sources.commits import INITIAL_LOAD, CommitTable, KeyedTable
 from shortlist.sources.folders import list_objects, read_dataset_folders
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import ARCHIVED_FIELDS, Tables
@@ -57,6 +59,19 @@ def test_a_tag_commits_once_and_the_table_can_be_read_before_it(spark, tmp_path)
     assert len(table.superseded_folders()) == 2
 
 
+def test_a_long_history_remembers_its_initial_load_and_its_latest_tags(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "COMMITS_PER_PARENT", 2)
+    table = CommitTable(spark, str(tmp_path), "id bigint")
+    tags = [INITIAL_LOAD, *(f"batch-{number}" for number in range(1, 7))]
+    for number, tag in enumerate(tags):
+        table.append(spark.range(number, number + 1), tag)
+    for retried in (INITIAL_LOAD, "batch-5", "batch-6"):
+        table.append(spark.range(99, 100), retried)
+    assert ids(table.read()) == list(range(7))
+    assert ids(table.read(before="batch-5")) == list(range(5))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = CommitTable(spark, str(tmp_path), "id bigint")
     with pytest.raises(PySparkException):
@@ -90,6 +105,20 @@ def test_datasets_are_replaced_whole_and_compaction_drops_old_versions(spark, tm
     assert sorted(row.object_key for row in store.listing().collect()) == ["files/a.parquet/", "files/b.parquet/"]
 
 
+def test_the_keys_for_some_probes_answer_them_like_the_whole_listing(spark, tmp_path):
+    store = DatasetStore(spark, str(tmp_path))
+    store.put(payloads(spark, **{name: [name] for name in (*sample.NAMES, "z.parquet.bak", "gone.parquet")}))
+    store.delete(payloads(spark, **{name: [name] for name in ("a", "ab", "gone.parquet")}))
+    texts = spark.createDataFrame(pa.table({"text": [*sample.NAMES[:12], "z", "gone", "other", None]}))
+    probes = texts.select(clean_name(F.col("text")).alias("clean_name"))
+    whole, *narrowed = (
+        dict(with_file_status(texts, "text", keys).collect())
+        for keys in (store.listing(), store.keys_for(probes), keys_for(store.listing(), probes))
+    )
+    assert narrowed == [whole, whole]
+    assert [whole[text] for text in ("a", "z", "ab", "gone")] == ["exists", "exists", "not exist", "not exist"]
+
+
 def test_any_name_is_stored_unchanged_and_inside_the_root(spark, tmp_path):
     names = [*sample.NAMES, "/abs", "x" * 1_000]
     store = DatasetStore(spark, str(tmp_path / "deep" / "store"))
@@ -184,6 +213,29 @@ def test_a_folder_per_dataset_can_be_listed_and_imported(spark, tmp_path):
     assert {json.dumps(row.fields) for row in store.payloads().collect()} == {'{"status": "OK"}'}
 
 
+def test_folders_whose_schemas_conflict_are_imported_together(spark, tmp_path):
+    def as_maps(record: dict, value_type: pa.DataType) -> pa.Array:
+        return pa.array([[record]], pa.list_(pa.map_(pa.string(), value_type)))
+
+    folders = {
+        "texts": {"status": ["OK"], "data": as_maps({"name": "x", "rating": "4.5"}, pa.string())},
+        "numbers": {"status": [200], "data": as_maps({"rating": 0.1 + 0.2}, pa.float64())},
+        "structs": {"data": [[{"name": "\u9727", "rating": float("nan"), "subtypes": ["a"]}, None]]},
+        "failed": {"data": [{"code": 5}], "at": [sample.START]},
+    }
+    for name, columns in folders.items():
+        write_file(tmp_path / f"{name}.parquet" / "part-00000.parquet", **columns)
+    (tmp_path / "stray.txt").write_text("This file is made up for the test and isn't Parquet.")
+
+    imported = read_dataset_folders(spark, str(tmp_path)).collect()
+    assert {row.dataset_name: (row.fields, row.data) for row in imported} == {
+        "texts": ({"status": "OK"}, [{"name": "x", "rating": "4.5"}]),
+        "numbers": ({"status": "200"}, [{"rating": "0.30000000000000004"}]),
+        "structs": ({}, [{"name": "\u9727", "rating": "NaN", "subtypes": '["a"]'}, None]),
+        "failed": ({"data": '{"code":5}', "at": "2025-03-09 01:00:00"}, None),
+    }
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_checkpoint_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -64,7 +64,10 @@ def predict_types(businesses: DataFrame) -> DataFrame:
 
 
 def predict_missing_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Learn business types from names and subtypes, to fill in the type where a listing has none."""
+    """Learn business types from names and subtypes, to fill in the type where a listing has none.
+
+    Every business gets a prediction, so those of the ``test`` split show how far to trust the others.
+    """
     businesses = Tables(spark, tables_dir).businesses("type", "name", "subtypes")
     return predict_types(businesses).select("place_link", "split", "type", "predicted_type")
 
@@ -104,7 +107,10 @@ def predict_ratings(businesses: DataFrame) -> DataFrame:
 
 
 def predict_missing_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate a rating for unrated businesses, which otherwise always sort last."""
+    """Estimate a rating for unrated businesses, which otherwise always sort last.
+
+    Every business gets an estimate, so those of the ``test`` split show how far to trust the others.
+    """
     fields = ("rating", "type", "name", "website", "latitude", "longitude", "verified", "review_count")
     predicted = predict_ratings(Tables(spark, tables_dir).businesses(*fields))
     return predicted.select("place_link", "split", "rating", "predicted_rating")

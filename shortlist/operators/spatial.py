@@ -3,7 +3,7 @@
 Centres meet the points of the grid cells around them, which is a single join where no cell is crowded.
 A crowded cell is judged by the box around its points instead. If that is out of reach the cell is skipped,
 and if it is wholly in reach the cell is counted in one step. Otherwise the cell is split, and its parts
-are judged alike until they hold few points.
+are judged alike until they hold few points or only one spot.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -156,17 +156,18 @@ class PointIndex:
         return pairs.where((F.col("gap") <= self._reach**2) & F.expr("score > score_above"))
 
     def _descend(
-        self, visits: DataFrame, part: Column, judge: Callable[[DataFrame], DataFrame]
+        self, visits: DataFrame, part: Column, screen: Callable[[DataFrame], DataFrame]
     ) -> Iterator[tuple[DataFrame, DataFrame]]:
         """For each depth, the visits to cells in reach, and the points of the cells that aren't split again.
 
-        ``judge`` may drop visits, and says in ``is_open`` which must look inside their cell.
+        ``screen`` may drop visits, and says in ``is_open`` which must look inside their cell.
         """
         points = self._dense
         bounds = [F.expr(f"{end}({name}) AS {end}_{name}") for name in (*AXES, "score") for end in ("min", "max")]
+        is_one_spot = F.expr(" AND ".join(f"min({axis}) = max({axis})" for axis in AXES))
         for level in range(0 if points is None else MAX_SPLITS + 1):
             points = points.withColumn("child", self._cell(level, part))
-            is_leaf = (F.count("*") <= self._part_capacity) | F.lit(level == MAX_SPLITS)
+            is_leaf = (F.count("*") <= self._part_capacity) | is_one_spot | F.lit(level == MAX_SPLITS)
             cells = points.groupBy(*self._key, "child").agg(
                 is_leaf.alias("is_leaf"), F.sum("weight").alias("weight"), F.min("label").alias("label"), *bounds
             )
@@ -178,13 +179,13 @@ class PointIndex:
                 }
             )
             in_reach = met.where((F.col("least_gap") <= self._reach**2) & F.expr("max_score > score_above"))
-            judged = judge(in_reach).select(*visits.columns, "is_open", "is_leaf", "label", "weight")
-            judged = materialize(judged, "visits")
+            screened = screen(in_reach).select(*visits.columns, "is_open", "is_leaf", "label", "weight")
+            screened = materialize(screened, "visits")
             kinds = _into_children(cells).select(*self._key, "is_leaf")
             points = materialize(self._join(_into_children(points), kinds, "inner", "place_link"), "points")
-            yield judged.where("is_leaf OR NOT is_open"), points.where("is_leaf")
+            yield screened.where("is_leaf OR NOT is_open"), points.where("is_leaf")
 
-            visits = judged.where("is_open AND NOT is_leaf").select(*visits.columns)
+            visits = screened.where("is_open AND NOT is_leaf").select(*visits.columns)
             points = points.where("NOT is_leaf").drop("is_leaf")
             if visits.isEmpty():
                 return

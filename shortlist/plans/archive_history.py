@@ -63,7 +63,10 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_five_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure how much a search's top five changes between snapshots, to judge how long answers stay good."""
+    """Measure how much a search's top five changes between snapshots, to judge how long answers stay good.
+
+    Each snapshot after a search's first counts the businesses that stayed, entered and left.
+    """
     links = F.col("best")["place_link"]
     answers = with_best(Tables(spark, tables_dir).snapshots(["place_link", "rating"]), ["place_link"]).withColumns(
         {"members": F.array_distinct(F.array_compact(links)), "leader": F.get(links, 0)}
@@ -81,7 +84,10 @@ def top_five_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_rating_history(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write each business's archived sightings as periods of constant rating."""
+    """Write each business's archived sightings as periods of constant rating.
+
+    A period lasts until the next one begins, so the current one has no ``valid_to``.
+    """
     records = Tables(spark, tables_dir).archived_records("place_link", "rating").where("place_link IS NOT NULL")
     sightings = last_per_key(records, ["place_link", "snapshot_id"], ["record_pos"])
     in_order = Ordering.by_time(["place_link"], SNAPSHOT_ORDER)

@@ -39,7 +39,10 @@ def _served_replays(tables: Tables) -> DataFrame:
 
 
 def replay_staleness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Measure per dataset how old the data was that replays served."""
+    """Measure per dataset how old the data was that replays served.
+
+    Age runs from the ingest or initial write that answered a replay. ``n_stale`` counts ages over a week.
+    """
     age = F.col("age")
     return (
         _served_replays(Tables(spark, tables_dir))

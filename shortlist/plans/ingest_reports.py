@@ -70,7 +70,10 @@ def redundant_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Detect cache stampedes: runs of ingests of one dataset that follow each other within a minute."""
+    """Detect cache stampedes: runs of ingests of one dataset that follow each other within a minute.
+
+    Each row is one run of at least two ingests, with its span, its clients and the bytes that it sent.
+    """
     ingests = Tables(spark, tables_dir).ingests().select(*ARRIVAL, "dataset_name", "client_id", "n_bytes")
     ingests = materialize(ingests, "ingests")
     slots = session_slots(ingests, ["dataset_name"], "appended_at", BURST_GAP)
@@ -90,7 +93,10 @@ def ingest_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the offsets that are missing from either topic, which the streams skip without notice."""
+    """List the offsets that are missing from either topic, which the streams skip without notice.
+
+    Each row is one gap in a partition, with the times of the messages on either side of it.
+    """
     tables = Tables(spark, tables_dir)
     messages = both_topics(tables.requests(), tables.probes()).select("topic", *ARRIVAL).distinct()
     by_offset = Ordering(["topic", "msg_partition"], ["msg_offset"], F.expr(f"msg_offset DIV {OFFSETS_PER_STRETCH}"))
@@ -110,7 +116,10 @@ def topic_gap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_payload_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimate percentiles of payload size per day and overall, to set message limits and batch sizes."""
+    """Estimate percentiles of payload size per day and overall, to set message limits and batch sizes.
+
+    Size is measured in ``bytes`` and in ``records``. The rows for all days together have a null date.
+    """
     ingests = Tables(spark, tables_dir).ingests()
     sizes = ingests.select(
         F.to_date("appended_at").alias("ingest_date"),

@@ -26,7 +26,10 @@ def _rated_places(tables: Tables, *fields: str) -> DataFrame:
 
 
 def top_rated_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer each search's location from everything known: the five best businesses within 2 km of it."""
+    """Answer each search's location from everything known: the five best businesses within 2 km of it.
+
+    The nearer business wins a tie, and ``n_in_range`` counts all validly rated ones within reach.
+    """
     tables = Tables(spark, tables_dir)
     places = materialize(_rated_places(tables, "name").withColumnRenamed("rating", "score"), "places")
     searches = locate(tables.snapshots(), "parameters.lat", "parameters.lng").select(
@@ -43,7 +46,10 @@ def top_rated_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_better_rival(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each business, find the nearest one of the same type that is rated higher, within 5 km."""
+    """For each business, find the nearest one of the same type that is rated higher, within 5 km.
+
+    ``n_rivals`` counts all such businesses. One without any keeps its row, with nulls for the rival.
+    """
     places = materialize(_rated_places(Tables(spark, tables_dir), "type").where("type IS NOT NULL"), "places")
     centres = places.withColumnsRenamed({"place_link": "centre", "rating": "score_above"})
     index = PointIndex(places.withColumnRenamed("rating", "score"), RIVAL_RADIUS_M, ["type"])
@@ -80,7 +86,10 @@ def _duplicate_groups(tables: Tables) -> DataFrame:
 
 
 def duplicate_business_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group the links that list one and the same business, so that it takes one place in a top five."""
+    """Group the links that list one and the same business, so that it takes one place in a top five.
+
+    Every link has a row with its group's smallest link and size; ``group_duplicates`` says what matches.
+    """
     grouped = _duplicate_groups(Tables(spark, tables_dir))
     sizes = grouped.groupBy("group_link").agg(F.count("*").alias("group_size"))
     return skew_join(grouped, sizes, ["group_link"], "inner", spread_by=["place_link"]).select(

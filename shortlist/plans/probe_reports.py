@@ -41,7 +41,10 @@ def _over_trailing_week(days: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def probe_key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the probes of every object key and the spellings in which clients ask for it."""
+    """Count the probes of every object key and the spellings in which clients ask for it.
+
+    Probes without text are counted together under a null key.
+    """
     probes = probing.with_clean_name(distinct_messages(Tables(spark, tables_dir).probes()))
     spellings = probes.groupBy(object_key(F.col("clean_name")).alias("probe_key"), "text").count()
     text = F.col("text")
@@ -53,7 +56,10 @@ def probe_key_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cache_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Report per day and trailing week how often probes find their dataset, as ingests fill the store."""
+    """Report per day and trailing week how often probes find their dataset, as ingests fill the store.
+
+    A probe hits if the listing or a strictly earlier ingest holds its name. Outages play no part.
+    """
     tables = Tables(spark, tables_dir)
     probes = probing.with_live_status(_dated_probes(tables), tables.objects(), _ingested_names(tables))
     days = probes.groupBy("probe_date").agg(
@@ -66,7 +72,10 @@ def cache_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_missed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the 100 names most often asked for but never stored, as a list to prefetch."""
+    """List the 100 names most often asked for but never stored, as a list to prefetch.
+
+    A name that any ingest stored, even after it was last probed, is no longer missing.
+    """
     tables = Tables(spark, tables_dir)
     asked = (
         probing.named_probes(tables.probes())
@@ -84,7 +93,10 @@ def most_missed_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_false_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find names that probes call stored although a replay would fail, such as backups and broken writes."""
+    """Find names that probes call stored although a replay would fail, such as backups and broken writes.
+
+    ``n_keys`` counts the objects that make a name exist, and ``first_key`` shows one of them.
+    """
     tables = Tables(spark, tables_dir)
     keys = (
         probing.matching_keys(tables.objects())
@@ -96,7 +108,10 @@ def probe_false_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def suggest_stored_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For probed names that aren't stored, suggest the most recently written name one typing error away."""
+    """For probed names that aren't stored, suggest the most recently written name one typing error away.
+
+    An error is one character added, dropped or replaced. ``n_candidates`` counts all names that close.
+    """
     tables = Tables(spark, tables_dir)
     stored = (
         tables.stored_payloads()
@@ -111,7 +126,10 @@ def suggest_stored_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outage_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count for each outage the probes and clients that it met, and the probes whose dataset it hid."""
+    """Count for each outage the probes and clients that it met, and the probes whose dataset it hid.
+
+    A probe that falls into overlapping outages counts in each of them.
+    """
     tables = Tables(spark, tables_dir)
     # Repeated rows are dropped after the join, which leaves only the few probes that met an outage.
     covered = join_covering(

@@ -43,7 +43,10 @@ def field_quality(payloads: DataFrame) -> DataFrame:
 
 
 def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count missing, malformed and out-of-range values in each field, for ingests, store and archive."""
+    """Count missing, malformed and out-of-range values in each field, for ingests, store and archive.
+
+    Malformed means blank for a text field, and given but no finite number for the others.
+    """
     tables = Tables(spark, tables_dir)
     sources = {
         "ingest": with_records(tables.ingests()),
@@ -55,7 +58,10 @@ def record_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Discover which fields and JSON types ingested records carry, and when each first and last appeared."""
+    """Discover which fields and JSON types ingested records carry, and when each first and last appeared.
+
+    A field that came in several types, such as a rating as number and as text, has a row for each.
+    """
     pages = payload_rows(F.col("envelope"), "struct<data:array<map<string,variant>>>")["data"]
     fields = (
         Tables(spark, tables_dir)

@@ -20,7 +20,10 @@ CELLS_PER_DEGREE = (1, 8, 64)
 
 
 def rank_all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Give every archived record its place in one order by rating, and the rank that its ties share."""
+    """Give every archived record its place in one order by rating, and the rank that its ties share.
+
+    ``overall_pos`` is unique, while equal ratings have one ``shared_rank``. Unrated records come last.
+    """
     records = Tables(spark, tables_dir).archived_records("place_link", "rating").drop("fetched_at")
     placed = with_position(records, "overall_pos", by_rating("snapshot_id", "record_pos"))
     # In a struct, the unrated records join each other like any other tie.
@@ -32,7 +35,10 @@ def rank_all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chain_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group businesses by website host, to compare chains and find the best branch of each."""
+    """Group businesses by website host, to compare chains and find the best branch of each.
+
+    A host needs two businesses to be a chain. Each counts with its latest record, and its rating only if valid.
+    """
     businesses = Tables(spark, tables_dir).businesses("website", "rating")
     rating = F.when(is_validly_rated(F.col("rating")), F.col("rating"))
     standing = F.when(rating.isNotNull(), F.struct(-rating, "place_link"))
@@ -58,7 +64,10 @@ def _best_of_groups(businesses: DataFrame, keys: Sequence[str], size: str) -> Da
 
 
 def top_rated_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rank the five best-rated distinct businesses of every type across all searches."""
+    """Rank the five best-rated distinct businesses of every type across all searches.
+
+    Each business competes with its latest record, if that is validly rated. More reviews break a tie.
+    """
     businesses = Tables(spark, tables_dir).businesses("name", "type", "rating", "review_count")
     rated = materialize(businesses.where(is_validly_rated(F.col("rating"))), "rated")
     return _best_of_groups(rated, ["type"], "n_in_type").select(
@@ -85,7 +94,10 @@ def top_rated_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_rated_per_map_cell(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the five best-rated businesses of every map cell at three zoom levels."""
+    """Write the five best-rated businesses of every map cell at three zoom levels.
+
+    Cells are 1, 1/8 and 1/64 of a degree wide, and only those with a rated business have rows.
+    """
     latitude, longitude, zoom = F.col("latitude"), F.col("longitude"), F.col("cells_per_degree")
     businesses = Tables(spark, tables_dir).businesses("rating", "review_count", "latitude", "longitude")
     shown = materialize(businesses.where(is_validly_rated(F.col("rating")) & is_located(latitude, longitude)), "shown")

@@ -30,20 +30,29 @@ from shortlist.workspace import cached, materialize, scratch_folder, write_table
 
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sort every request into ingest, replay or reject, with the name and shape of each envelope."""
+    """Sort every request into ingest, replay or reject, with the name and shape of each envelope.
+
+    Envelopes are described whether or not they are valid, and broken JSON counts as a path to replay.
+    """
     routed = distinct_messages(Tables(spark, tables_dir).routed_requests())
     return routed.select(*MESSAGE_ID, "route", "path", "dataset_name", "payload_shape", "n_rows", "n_records")
 
 
 def flatten_ingest_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the nested payloads of all valid ingests as a flat, typed table of business records."""
+    """Write the nested payloads of all valid ingests as a flat, typed table of business records.
+
+    ``row_pos`` and ``record_pos`` keep each record's place. A number that doesn't parse becomes null.
+    """
     records = requests.ingest_records(Tables(spark, tables_dir).ingests())
     flat = records.select(*MESSAGE_ID, "row_pos", "record_pos", "dataset_name", *FIELDS)
     return materialize(flat, "ingest-records", folder)
 
 
 def top_rated_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """List the five best-rated businesses of every ingested search response."""
+    """List the five best-rated businesses of every ingested search response.
+
+    These are the replies as flat rows, numbered by ``rank_no``. Unrated and repeated records take places too.
+    """
     ingests = Tables(spark, tables_dir).routed_requests().where("is_valid")
     ranked = explode_best(distinct_messages(requests.with_answer(ingests)), *MESSAGE_ID, "dataset_name")
     return ranked.select(*MESSAGE_ID, "rank_no", "dataset_name", *FIELDS)
@@ -111,7 +120,11 @@ def replay_folders(paths: DataFrame, roots: Sequence[str], rejects: str, row_ord
 
 
 def request_quarantine(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Set aside every request that can't be answered, with its original bytes and the reason."""
+    """Set aside every request that can't be answered, with its original bytes and the reason.
+
+    The reasons are ``empty``, ``no_name`` and ``no_data``, and for a replay ``not_found`` and ``unreadable``. A
+    replay is checked against the store as earlier ingests left it.
+    """
     tables = Tables(spark, tables_dir)
     traced = answers.trace_requests(distinct_messages(tables.routed_requests()))
     # A request with a source is a valid ingest or is answered by one.
@@ -140,7 +153,10 @@ def _ranked_targets(tables: Tables, fields: tuple[str, ...]) -> DataFrame:
 
 
 def top_rated_per_dataset(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the five best-rated businesses of every dataset and snapshot, so that replays become lookups."""
+    """Write the five best-rated businesses of every dataset and snapshot, so that replays become lookups.
+
+    Rows are keyed by ``source``, which is ``store`` or ``archive``, by ``path`` and by ``rank_no``.
+    """
     ranked = _ranked_targets(Tables(spark, tables_dir), FIELDS)
     return materialize(ranked.sortWithinPartitions("source", "path", "rank_no"), "answers", folder)
 
@@ -166,7 +182,10 @@ def top_rated_text_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def replay_path_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answer each replay path that holds ``*`` with one top five over all the files that it matches."""
+    """Answer each replay path that holds ``*`` with one top five over all the files that it matches.
+
+    A ``*`` never crosses a ``/``. Each row says in which ``path`` its record lies.
+    """
     tables = Tables(spark, tables_dir)
     starred = tables.requests().where(F.contains("msg_value", F.lit(b"*")))
     replays = distinct_messages(requests.route_messages(starred).where(F.col("route") == requests.REPLAY))

@@ -19,12 +19,19 @@ MIN_OVERLAP = Fraction(1, 2)
 
 
 def store_catalog(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Write a catalog of the dataset folders in the listing, with size, age and whether the write finished."""
+    """Write a catalog of the dataset folders in the listing, with size, age and whether the write finished.
+
+    ``state`` is ``complete`` with a ``_SUCCESS`` marker, ``unmarked`` without one, or ``no_data``.
+    """
     return materialize(dataset_folders(Tables(spark, tables_dir).objects()), "catalog", folder)
 
 
 def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Compare the listing with the stored rows and list each dataset that is missing, broken or debris."""
+    """Compare the listing with the stored rows and list each dataset that is missing, broken or debris.
+
+    The ``problem`` is ``debris`` for a folder with nothing in it to read, ``unlisted`` for rows without files,
+    ``no_rows`` for files without rows, and ``no_data`` for rows without any data array.
+    """
     tables = Tables(spark, tables_dir)
     rows = (
         tables.stored_payloads()
@@ -71,7 +78,10 @@ def unreachable_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find datasets stored under several names that differ only in case, padding, quotes or suffix."""
+    """Find datasets stored under several names that differ only in case, padding, quotes or suffix.
+
+    Such names share a ``folded_name``, and ``is_newest`` marks the one of them to keep.
+    """
     name = F.col("dataset_name")
     names = _written_names(Tables(spark, tables_dir)).withColumn("folded_name", ascii_lower(normalise_name(name)))
     newest = F.min_by(name, F.struct(newest_first(F.col("last_written")), name))
@@ -82,7 +92,10 @@ def dataset_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dataset_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Find the pairs of datasets that share at least half of their businesses, so one could serve both."""
+    """Find the pairs of datasets that share at least half of their businesses, so one could serve both.
+
+    The share is ``jaccard``: the links that both hold, over the links that either holds.
+    """
     links = explode_records(Tables(spark, tables_dir).stored_payloads().select("dataset_name", "data"), ["place_link"])
     members = links.selectExpr("dataset_name AS name", "place_link AS item").dropna()
     return overlapping_sets(members, MIN_OVERLAP).withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))

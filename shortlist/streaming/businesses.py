@@ -57,7 +57,10 @@ class BusinessMaster(MicroBatchJob):
 
 
 def business_master_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep one current row per business, by merging streamed ingests into a table started from the archive."""
+    """Keep one current row per business, by merging streamed ingests into a table started from the archive.
+
+    ``origin`` says whether a business was seen in the ``archive``, in an ``ingest`` or in ``both``.
+    """
     tables = Tables(spark, tables_dir)
     master = BusinessMaster(spark, folder or scratch_folder(spark, "master"))
     master.load(tables.businesses(*FIELDS))
@@ -114,7 +117,10 @@ def _contenders(businesses: DataFrame) -> DataFrame:
 
 
 def live_leaderboard(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Keep a running top five per business type from the ingest stream, and return where it stands."""
+    """Keep a running top five per business type from the ingest stream, and return where it stands.
+
+    A business competes with its last ingested record, and only while that is validly rated.
+    """
     board = Leaderboard(spark, folder or scratch_folder(spark, "leaderboard"))
     board.catch_up(request_stream(Tables(spark, tables_dir)))
     return board.leaders()
@@ -158,7 +164,10 @@ class RatingDropAlerts(MicroBatchJob):
 
 
 def rating_drop_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Raise an alert whenever an ingest shows a business's rating down by half a point or more."""
+    """Raise an alert whenever an ingest shows a business's rating down by half a point or more.
+
+    Each alert names the ingest and both ratings. Only valid ratings are compared, however far apart in time.
+    """
     job = RatingDropAlerts(spark, folder or scratch_folder(spark, "alerts"))
     job.catch_up(request_stream(Tables(spark, tables_dir)))
     return job.alerts.read().drop("commit_no")

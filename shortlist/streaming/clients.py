@@ -59,7 +59,10 @@ class ResendFilter(MicroBatchJob):
 
 
 def drop_resent_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Remove producer retries from the request stream, so that one request is stored and answered once."""
+    """Remove producer retries from the request stream, so that one request is stored and answered once.
+
+    The result lists the messages that were kept; their bodies are in the ``cleaned`` table of ``folder``.
+    """
     job = ResendFilter(spark, folder or scratch_folder(spark, "resends"))
     job.catch_up(request_stream(Tables(spark, tables_dir)))
     n_bytes = F.length("msg_value").cast("long").alias("n_bytes")
@@ -132,7 +135,10 @@ def _as_follow_ups(probes: DataFrame, request: Column) -> DataFrame:
 
 
 def probe_follow_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Match each probe with its client's next request for the dataset, to see who follows the protocol."""
+    """Match each probe with its client's next request for the dataset, to see who follows the protocol.
+
+    ``follow_up`` is ``ingest``, ``replay`` or ``none``. Probes without a client or a name are left out.
+    """
     job = FollowUps(spark, folder or scratch_folder(spark, "follow-ups"))
     job.catch_up(both_streams(Tables(spark, tables_dir)))
     return job.results()
@@ -166,7 +172,10 @@ class HotNames(MicroBatchJob):
 
 
 def approx_hot_names(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Track the most probed dataset names on the stream without keeping a count for every name."""
+    """Track the most probed dataset names on the stream without keeping a count for every name.
+
+    ``approx_probes`` falls short of a name's count by at most a two-thousandth of ``n_total``.
+    """
     job = HotNames(spark, folder or scratch_folder(spark, "hot-names"))
     job.catch_up(probe_stream(Tables(spark, tables_dir)))
     return job.hot_names()

@@ -131,7 +131,10 @@ class LiveCache(MicroBatchJob):
 
 
 def probe_live_store(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Run the captured ingests and probes as one cache, in which a dataset exists once it has been stored."""
+    """Run the captured ingests and probes as one cache, in which a dataset exists once it has been stored.
+
+    Each probe gets its ``status``. ``stored_since`` is the time of the ingest that made it a hit, if one did.
+    """
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "cache")
     store, replies = DatasetStore(spark, f"{folder}/store"), FileTopic(f"{folder}/replies")
     cache = LiveCache(spark, store=store, listing=tables.objects, replies=replies, checkpoint=f"{folder}/checkpoint")

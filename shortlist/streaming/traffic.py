@@ -85,7 +85,10 @@ def _as_sessions(totals: DataFrame) -> DataFrame:
 
 
 def client_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Cut each client's traffic into sessions, to see how many lookups and requests a visit causes."""
+    """Cut each client's traffic into sessions, to see how many lookups and requests a visit causes.
+
+    More than half an hour of silence ends a session. Messages without a client are left out.
+    """
     job = ClientSessions(spark, folder or scratch_folder(spark, "sessions"))
     job.catch_up(both_streams(Tables(spark, tables_dir)))
     return job.sessions()
@@ -146,7 +149,10 @@ def _per_window(per_client: DataFrame) -> DataFrame:
 
 
 def request_traffic_windows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Count traffic on both topics in one-hour windows every quarter hour, setting late messages aside."""
+    """Count traffic on both topics in one-hour windows every quarter hour, setting late messages aside.
+
+    A message is late if the broker took it more than ten minutes after its sender did.
+    """
     job = TrafficWindows(spark, folder or scratch_folder(spark, "traffic"))
     job.catch_up(both_streams(Tables(spark, tables_dir)))
     return job.windows()

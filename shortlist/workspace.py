@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -62,4 +63,6 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Fut
 
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
     """Share out rows that are small but costly to expand, which Spark would merge into few tasks by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark would skip a shuffle by the columns themselves if the rows were just grouped by them.
+    return rows.repartition(n_partitions, F.xxhash64(*by))

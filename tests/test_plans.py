@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.jobs import JOBS
 from shortlist.operators import joins
@@ -10,6 +11,7 @@ from shortlist.operators.ranking import top_rated
 from shortlist.sources.commits import KeyedTable
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
+from shortlist.workspace import fan_out
 
 
 @pytest.fixture
@@ -74,3 +76,9 @@ def test_probes_cut_the_catalog_down_before_it_is_shuffled(spark, tmp_path, monk
     assert re.search(r"In\(key_hash|Left keys \[1\]: \[key_hash", first_steps[0])
     assert "StringContains(dataset_name" in first_steps[1]
     assert sorted(row.object_key for row in keys.collect()) == ["files/a.parquet/", "files/a.parquet/x.parquet/"]
+
+
+def test_rows_that_were_just_grouped_are_still_shared_out(spark):
+    names = spark.range(1_000).selectExpr("string(id % 100) AS name").distinct()
+    tasks = {row[0] for row in fan_out(names, "name").select(F.spark_partition_id()).collect()}
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -24,6 +24,7 @@ def skew_join(
     *,
     spread_by: Sequence[str],
     rows_per_salt: int = 10_000,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which any key may be frequent, to ``table``. The result is that of a plain join.
 
@@ -32,23 +33,23 @@ def skew_join(
     straight from an aggregation. ``how`` is inner, left, left_semi or left_anti, and the key columns must
     have the same types on both sides.
 
-    The keys of ``facts`` are read twice, so cache or materialize facts that are costly to compute.
+    The keys of ``facts`` are read twice, so cache or materialize facts that are costly to compute, or
+    pass ``counts``, which has a row with the ``count`` of each key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copying rows of the table would change the result of a {how} join.")
     key_hash = F.xxhash64(*on).alias("_key_hash")
+    counted = facts.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
     hot_keys = F.broadcast(
-        facts.groupBy(key_hash)
-        .count()
-        .where(F.col("count") > rows_per_salt)
+        counted.where(F.col("count") > rows_per_salt)
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
     )
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        counted = rows.select("*", key_hash).join(hot_keys, "_key_hash", "left")
-        return counted.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+        marked = rows.select("*", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
 
     salted = with_salt(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)))")
     copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")

@@ -20,17 +20,19 @@ MIN_WORDS = 20
 WINDOW_WORDS = 8
 MAX_REPEATED_PERCENT = 30
 
+# A language's common words are its most frequent ones of up to so many letters.
 N_COMMON_WORDS = 20
+COMMON_WORD_LETTERS = 5
 # A language has a reference of its own from this many words on, if it is among this many of the largest. The
 # others are held against the characters of all languages together, and have no common words.
 MIN_REFERENCE_WORDS = 5_000
 MAX_REFERENCES = 300
 
 _WORD = r"[^\x20\x09-\x0D]+"
-# Each class is counted and taken out in turn, the commonest first. What is left at the end is a class too.
+# Each class is counted and taken out in turn. What is left at the end is a class too.
 _CHARACTER_CLASSES = {
-    "lower": r"[a-z\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     "space": r"[\x20\x09-\x0D]+",
+    "lower": r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+",
     "upper": r"[\p{Lu}\p{Lt}]+",
     "digit": r"\p{N}+",
     "symbol": r"[#*$%&|<>]+",
@@ -78,7 +80,8 @@ def language_references(docs: DataFrame) -> dict[str | None, Reference]:
     references = {None: Reference(classes.pop(None, _shares([0] * _N_CLASSES)), {})}
 
     words = texts.where(F.col("lang").isin(list(classes))).select("lang", F.explode(_words(F.col("text"))).alias("word"))
-    counts = materialize(words.groupBy("lang", "word").count(), "word-counts")
+    short_word = F.when(F.length("word") <= COMMON_WORD_LETTERS, F.col("word")).alias("word")
+    counts = materialize(words.groupBy("lang", short_word).count(), "word-counts")
     n_words = dict(counts.groupBy("lang").sum("count").collect())
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     common = counts.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", rank)
@@ -114,8 +117,9 @@ def apply_rules(
         table[F.coalesce(chosen, F.lit(0)).cast("int")].alias("reference"),
     )
     rows = _with_class_counts(rows).withColumn("words", _words(F.col("text")))
+    rows = rows.withColumn("hashes", _hashes(F.col("words")))
 
-    words, classes, reference = F.col("words"), F.col("classes"), F.col("reference")
+    words, hashes, classes, reference = map(F.col, ("words", "hashes", "classes", "reference"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
     rows = rows.withColumns(
         {
@@ -123,11 +127,11 @@ def apply_rules(
             "word_chars": F.length("text") - classes[list(_CHARACTER_CLASSES).index("space")],
             "n_symbols": classes[list(_CHARACTER_CLASSES).index("symbol")],
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-            "n_repeat_words": let(words, _n_repeated).cast("long"),
+            "n_repeat_words": _n_repeated(words, hashes).cast("long"),
             "character_distance": let(classes, lambda counts: jensen_shannon(counts, reference["characters"])),
             "word_distance": F.when(
                 F.size(reference["words"]) > 0,
-                let(_word_counts(words, reference["words"]), lambda counts: jensen_shannon(counts, reference["shares"])),
+                let(_word_counts(hashes, _hashes(reference["words"])), lambda counts: jensen_shannon(counts, reference["shares"])),
             ),
         }
     )
@@ -177,30 +181,42 @@ def _as_struct(reference: Reference) -> Column:
     )
 
 
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
 def _with_class_counts(rows: DataFrame) -> DataFrame:
     """Add ``classes``: how many characters of the ``text`` are in each class."""
-    rows = rows.withColumns({"rest": F.col("text"), "lengths": F.array(F.length("text").cast("long"))})
-    for pattern in _CHARACTER_CLASSES.values():
-        rows = rows.withColumn("rest", F.regexp_replace("rest", pattern, ""))
-        rows = rows.withColumn("lengths", F.array_append("lengths", F.length("rest").cast("long")))
-    lengths = [*(F.col("lengths")[k] for k in range(_N_CLASSES)), F.lit(0)]
-    return rows.withColumn("classes", F.array(*(a - b for a, b in zip(lengths, lengths[1:])))).drop("rest", "lengths")
+    # Blanks and the letters a to z are most of most texts. One quick pass takes them out, and they are added back.
+    n_blanks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    rows = rows.withColumns({"rest": F.regexp_replace("text", "[a-z ]+", ""), "n_blanks": n_blanks})
+    rows = rows.withColumn("left_0", F.length("rest"))
+    for k, pattern in enumerate(_CHARACTER_CLASSES.values(), 1):
+        rows = rows.withColumn("rest", F.regexp_replace("rest", pattern, "")).withColumn(f"left_{k}", F.length("rest"))
+    left = [f"left_{k}" for k in range(_N_CLASSES)]
+    space, lower, *others = (F.col(a) - F.col(b) for a, b in zip(left, left[1:]))
+    n_letters = F.length("text") - F.col("left_0") - F.col("n_blanks")
+    classes = F.array(space + F.col("n_blanks"), lower + n_letters, *others, left[-1]).cast("array<bigint>")
+    return rows.withColumn("classes", classes).drop("rest", "n_blanks", *left)
 
 
 def _word_counts(words: Column, common: Column) -> Column:
     """How often each of the ``common`` words occurs, and last how often any other does."""
 
-    def counts(places: Column) -> Column:
-        bins = F.array_append(F.sequence(F.lit(1).cast("long"), F.size(common).cast("long")), F.lit(0).cast("long"))
-        return F.transform(bins, lambda place: F.size(places) - F.size(F.array_remove(places, place)))
+    def counts(listed: Column) -> Column:
+        def among(found: Column) -> Column:
+            each = F.transform(listed, lambda word: F.size(found) - F.size(F.array_remove(found, word)))
+            return F.array_append(each, F.size(words) - F.size(found))
+
+        return let(F.filter(words, lambda word: F.array_contains(listed, word)), among)
 
-    return let(let(common, lambda listed: F.transform(words, lambda word: F.array_position(listed, word))), counts)
+    return let(common, counts)
 
 
-def _n_repeated(words: Column) -> Column:
+def _n_repeated(words: Column, hashes: Column) -> Column:
     """The number of words in windows that occur twice. Hashes only spare the texts that have none the sorting."""
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
+    window_hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS)))
 
     def window_at(start: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("text"), start.alias("start"))
@@ -217,6 +233,6 @@ def _n_repeated(words: Column) -> Column:
 
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - WINDOW_WORDS, 0)
+        .when(F.size(F.array_distinct(window_hashes)) > F.size(words) - WINDOW_WORDS, 0)
         .otherwise(let(let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
     )

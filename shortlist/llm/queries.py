@@ -3,8 +3,6 @@
 The operators return texts, spans, ids and files; these jobs reduce them to counts and digests.
 """
 
-from importlib.resources import files
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +24,13 @@ from shortlist.workspace import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
 
-
-def reference_sql(job: str) -> str:
-    """A plain DuckDB statement for those columns of a job's result that SQL can state."""
-    return (files(__package__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+# What ``exact_copy_groups`` returns, stated plainly for DuckDB.
+EXACT_COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+       doc_id = max(doc_id) OVER copies AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW copies AS (PARTITION BY coalesce(text, ''))
+"""
 
 
 def is_held_out() -> Column:

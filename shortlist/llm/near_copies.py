@@ -5,19 +5,19 @@ of their signatures, but a band's bucket is never expanded into all its pairs:
 
 1. Each member is compared with the bucket's first. That settles a group of near copies in linear work.
 2. Where a bucket still holds several groups, the members outside its largest are compared with those of other
-   groups, in tiles of bounded size. Only pairs whose signatures come near the threshold leave a tile.
+   groups, in tiles of bounded size. A bitmap of each set bounds their similarity from above, so a pair leaves its
+   tile only if it is at the threshold or very near.
 
 So the groups are those that verifying every candidate pair would give.
 """
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -30,13 +30,10 @@ from shortlist.workspace import materialize
 # Rows of one frequent key that a task is given at most, about, and the side of a tile.
 ROWS_PER_TASK = 250
 TILE_ROWS = 1_000
-# A pair is verified unless its signatures fall short of the threshold by this many standard deviations.
-SKETCH_MARGIN = 6
+TILED_ROWS_PER_TASK = 20_000
+BITMAP_BITS = 8_192
 
-_SLOTS_PER_WORD = 16
-_SIGNED_DDL = (
-    "id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>, sketch array<bigint>"
-)
+_SIGNED_DDL = "id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -86,7 +83,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     equal = folded.select(F.col("first").alias("a"), F.col("id").alias("b"))
     groups = roots(_verified(stars, contents, similarity).union(equal), ROWS_PER_TASK)
 
-    rest = _unsettled_pairs(members.where("size > 2 AND id <> pivot"), groups, signed, similarity)
+    rest = _unsettled_pairs(members.where("size > 2 AND id <> pivot"), groups, contents, similarity)
     rest = materialize(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
     links = materialize(_verified(rest, contents, similarity), "links")
     if not links.isEmpty():
@@ -113,26 +110,19 @@ def _join(facts: DataFrame, table: DataFrame, key: str, spread_by: str, counts:
 
 
 def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
-    """Each text's set size and digest, a hash for each band, and a sketch with four bits of every slot."""
+    """Each text's set size and digest, and a hash for each band."""
     sets = shingle_hashes(batch["data"], similarity.shingle_words)
     slots = signatures(sets, similarity.n_slots)
     bands = np.tile(np.arange(similarity.n_bands, dtype=np.uint64), (len(sets), 1))
     for row in range(similarity.band_size):
         bands = corpus.scramble(bands) ^ slots[:, row :: similarity.band_size]
-    nibbles = np.pad((slots & np.uint64(15)).astype(np.uint8), [(0, 0), (0, -similarity.n_slots % _SLOTS_PER_WORD)])
-    sketches = np.ascontiguousarray(nibbles[:, 0::2] << 4 | nibbles[:, 1::2])
-
-    def as_lists(matrix: np.ndarray) -> pa.Array:
-        words = matrix.view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(0, words.size + 1, words.shape[1], np.int32), words.ravel())
-
+    offsets = np.arange(0, bands.size + 1, similarity.n_bands, np.int32)
     columns = {
         "id": batch["id"],
         "text_hash": batch["text_hash"],
         "n_shingles": pa.array(map(len, sets), pa.int64()),
         "set_digest": pa.array([xxh3_128_digest(members.tobytes()) for members in sets], pa.binary()),
-        "bands": as_lists(bands),
-        "sketch": as_lists(sketches),
+        "bands": pa.ListArray.from_arrays(offsets, bands.view(np.int64).ravel()),
     }
     return pa.record_batch(columns)
 
@@ -154,8 +144,8 @@ def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) ->
     return corpus.map_batches(both, confirm, "a bigint, b bigint")
 
 
-def _unsettled_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no group yet, and whose sizes and sketches allow a link."""
+def _unsettled_pairs(members: DataFrame, groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that share a bucket but no group yet, and whose sizes and bitmaps allow a link."""
     grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
     grouped = grouped.select("band", "id", F.coalesce("root", "id").alias("group"))
     sizes = grouped.groupBy("band", "group").count().groupBy("band")
@@ -166,32 +156,50 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, signed: DataFrame, s
         f"ceil((size - main.count) / {TILE_ROWS}) AS n_rows",
     )
     open_members = _join(grouped, mixed.where("n_rows > 0"), "band", "id", members.groupBy("band").count())
-    open_members = materialize(open_members.join(signed.select("id", "n_shingles", "sketch"), "id"), "open-members")
-
-    def tiled(rows: DataFrame, name: str, own: str, across: str) -> DataFrame:
-        return rows.select(
-            "band",
-            F.pmod(F.xxhash64("id"), f"n_{own}s").alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{across}s") - 1)).alias(across),
-            F.struct("id", "group", "n_shingles", "sketch").alias(name),
+    open_members = materialize(open_members, "open-members")
+    open_texts = contents.join(open_members, "id", "left_semi")
+    bitmaps = corpus.map_batches(open_texts, partial(_bitmaps, width=similarity.shingle_words), "id bigint, n int, bitmap binary")
+    described = materialize(open_members.join(bitmaps, "id"), "open-members")
+
+    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s")).withColumn(
+            across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{across}s") - 1))
         )
+        tile = F.xxhash64("band", "row", "column").alias("tile")
+        return placed.select(tile, F.lit(own == "row").alias("is_row"), "id", "group", "n", "bitmap")
+
+    tiles = tiled(described.where("group <> main"), "row", "column").union(tiled(described, "column", "row"))
+    n_rows = described.select(F.sum(F.col("n_rows") + F.col("n_columns"))).first()[0] or 0
+    n_tasks = max(8 * corpus.shuffle_partitions(members.sparkSession), n_rows // TILED_ROWS_PER_TASK)
+    by_task = tiles.withColumn("task", F.pmod("tile", F.lit(n_tasks))).groupBy("task")
+    return by_task.applyInArrow(lambda rows: _close_pairs(rows, similarity.threshold), "a bigint, b bigint").distinct()
+
 
-    outside = tiled(open_members.where("group <> main"), "x", "row", "column")
-    anyone = tiled(open_members, "y", "column", "row")
-    pairs = outside.join(anyone, ["band", "row", "column"]).where("x.group <> y.group").where(_may_link(similarity))
-    return pairs.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
-
-
-def _may_link(similarity: Similarity) -> Column:
-    """Whether ``x`` and ``y`` are alike enough in size and sketch to be worth verifying."""
-    threshold, n_slots = similarity.threshold, similarity.n_slots
-    sizes = F.col("x.n_shingles"), F.col("y.n_shingles")
-    n_different = F.lit(0)
-    for word in range(math.ceil(n_slots / _SLOTS_PER_WORD)):
-        bits = F.col("x.sketch")[word].bitwiseXOR(F.col("y.sketch")[word])
-        for shift in (1, 2):
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        n_different += F.bit_count(bits.bitwiseAND(0x1111111111111111))
-    allowed = n_slots * (1 - threshold) + SKETCH_MARGIN * math.sqrt(n_slots * threshold * (1 - threshold))
-    fits = F.least(*sizes) * threshold.denominator >= F.greatest(*sizes) * threshold.numerator
-    return fits & (n_different <= allowed)
+def _bitmaps(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """Each set's size, and a bitmap in which every shingle has flipped one bit."""
+    sets = shingle_hashes(batch["data"], width)
+    places = ((corpus.scramble(members) % np.uint64(BITMAP_BITS)).astype(np.int64) for members in sets)
+    bitmaps = [np.packbits(np.bincount(own, minlength=BITMAP_BITS) & 1).tobytes() for own in places]
+    return pa.record_batch({"id": batch["id"], "n": pa.array(map(len, sets), pa.int32()), "bitmap": bitmaps})
+
+
+def _close_pairs(rows: pa.Table, threshold: Fraction) -> pa.Table:
+    """The pairs of some tiles that could reach the threshold.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes are apart: Sandes,
+    Teodoro and Melo, "Bitmap Filter" (2020). So no link is lost here.
+    """
+    rows = rows.sort_by("tile")
+    tile, is_row, ids, groups, sizes = (rows[name].to_numpy() for name in ("tile", "is_row", "id", "group", "n"))
+    bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
+    slack = (1 - threshold) / (1 + threshold)
+    pairs = set()
+    for members in np.split(np.arange(len(rows)), np.flatnonzero(tile[1:] != tile[:-1]) + 1):
+        columns = members[~is_row[members]]
+        for x in members[is_row[members]]:
+            allowed = (sizes[columns].astype(np.int64) + sizes[x]) * slack.numerator // slack.denominator
+            fits = (groups[columns] != groups[x]) & (np.abs(sizes[columns] - sizes[x]) <= allowed)
+            others = columns[fits]
+            others = others[np.bitwise_count(bitmaps[others] ^ bitmaps[x]).sum(axis=1) <= allowed[fits]]
+            pairs.update(zip(np.minimum(ids[others], ids[x]).tolist(), np.maximum(ids[others], ids[x]).tolist()))
+    return pa.table([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])

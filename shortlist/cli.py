@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,22 +11,26 @@ from shortlist.functions.names import KEY_PREFIX, STORE_ROOT
 from shortlist.jobs import JOBS
 from shortlist.operators.messages import both_topics
 from shortlist.session import build_session
-from shortlist.sources.folders import ParquetFolders, list_objects, read_dataset_folders
+from shortlist.sources.folders import ParquetFolders, import_folders
+from shortlist.sources.listing import list_objects
 from shortlist.sources.store import ArchiveIndex, DatasetStore, payloads_of_table
 from shortlist.sources.tables import OUTAGE_DDL, Tables
 from shortlist.sources.topics import open_topic
 from shortlist.streaming.businesses import BusinessMaster, Leaderboard, RatingDropAlerts
 from shortlist.streaming.clients import FollowUps, HotNames, ResendFilter
-from shortlist.streaming.job import StreamJob
+from shortlist.streaming.job import MicroBatchJob
+from shortlist.streaming.key_index import KeyIndex
 from shortlist.streaming.probing import ProbeService, in_listing
 from shortlist.streaming.ranking import RankingService
 from shortlist.streaming.traffic import ClientSessions, TrafficWindows
+from shortlist.workspace import scratch_scope
 
 # The jobs that keep a table up to date from live topics, and the topics that each reads.
 FOLLOWERS = {
     "business-master": (BusinessMaster, ["requests"]),
     "leaderboard": (Leaderboard, ["requests"]),
     "rating-drops": (RatingDropAlerts, ["requests"]),
+    "key-index": (KeyIndex, ["requests"]),
     "resends": (ResendFilter, ["requests"]),
     "hot-names": (HotNames, ["probes"]),
     "follow-ups": (FollowUps, ["requests", "probes"]),
@@ -44,17 +49,24 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = DatasetStore(spark, args.store)
     if args.folders:
-        payloads = read_dataset_folders(spark, args.folders)
+        import_folders(spark, args.folders, store).where("outcome <> 'imported'").show(100, truncate=False)
     else:
-        payloads = payloads_of_table(Tables(spark, args.tables).stored_payloads())
-    DatasetStore(spark, args.store).put(payloads)
+        store.put(payloads_of_table(Tables(spark, args.tables).stored_payloads()))
 
 
 def _compact_store(spark: SparkSession, args: argparse.Namespace) -> None:
     store = DatasetStore(spark, args.store)
-    store.compact()
-    print("\n".join(store.superseded_folders()))
+    if args.keep_days is None:
+        store.compact()
+    else:
+        store.vacuum(datetime.now(UTC) - timedelta(days=args.keep_days))
+    print("\n".join(store.release()))
+
+
+def _index_keys(spark: SparkSession, args: argparse.Namespace) -> None:
+    KeyIndex(spark, args.index).load(list_objects(spark, args.bucket, KEY_PREFIX))
 
 
 def _index_archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -65,7 +77,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace, location: str) -> Dat
     return open_topic(location).stream(spark, args.start, args.batch_size)
 
 
-def _serve(spark: SparkSession, args: argparse.Namespace, job: StreamJob, messages: DataFrame) -> None:
+def _serve(spark: SparkSession, args: argparse.Namespace, job: MicroBatchJob, messages: DataFrame) -> None:
     if args.drain:
         job.catch_up(messages)
     else:
@@ -97,9 +109,12 @@ def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
     def outages() -> DataFrame:
         return spark.read.schema(OUTAGE_DDL).parquet(args.outages)
 
+    lookup = in_listing(listing)
+    if args.store or args.key_index:
+        lookup = (DatasetStore(spark, args.store) if args.store else KeyIndex(spark, args.key_index)).keys_for
     service = ProbeService(
         spark,
-        lookup=DatasetStore(spark, args.store).keys_for if args.store else in_listing(listing),
+        lookup=lookup,
         outages=outages if args.outages else None,
         replies=open_topic(args.replies),
         checkpoint=args.checkpoint,
@@ -143,6 +158,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     compact = command("compact-store", _compact_store, "pack a store and print the folders it no longer reads")
     compact.add_argument("--store", required=True)
+    compact.add_argument("--keep-days", type=float, help="keep the versions that were replaced within so many days")
+
+    keys = command("index-keys", _index_keys, "start an index for probes from a bucket; follow key-index keeps it current")
+    keys.add_argument("--bucket", required=True)
+    keys.add_argument("--index", required=True)
 
     index = command("index-archive", _index_archive, "index archived snapshots so that they can be replayed")
     index.add_argument("--tables", required=True, help="a folder with the archived_payloads table")
@@ -161,6 +181,7 @@ def build_parser() -> argparse.ArgumentParser:
     rankings.add_argument("--replay-root", action="append", help="a folder whose Parquet files may be replayed")
     listing = probes.add_mutually_exclusive_group(required=True)
     listing.add_argument("--store", help="look names up in this store")
+    listing.add_argument("--key-index", help="look names up in a folder written by index-keys")
     listing.add_argument("--inventory", help="look names up in a Parquet table with an object_key column")
     listing.add_argument("--bucket", help=f"look names up by listing {KEY_PREFIX} in this bucket or folder")
     probes.add_argument("--outages", help="a Parquet table of periods in which lookups fail")
@@ -190,4 +211,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     if not all("=" in setting for setting in args.conf):
         parser.error("--conf takes KEY=VALUE")
     settings = dict(setting.split("=", 1) for setting in args.conf)
-    args.action(build_session(f"shortlist {args.command}", settings), args)
+    spark = build_session(f"shortlist {args.command}", settings)
+    with scratch_scope(spark):
+        args.action(spark, args)

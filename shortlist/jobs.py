@@ -19,10 +19,10 @@ from shortlist.plans import (
     store_audit,
     store_upkeep,
 )
-from shortlist.streaming import businesses, clients, drills, probing, ranking, traffic
+from shortlist.streaming import businesses, clients, drills, key_index, probing, ranking, traffic
 
 _MODULES = (
-    *(ranking, probing, drills, businesses, clients, traffic),
+    *(ranking, probing, key_index, drills, businesses, clients, traffic),
     *(serving, store_upkeep, store_audit, probe_reports, ingest_reports, freshness, quality),
     *(archive_history, rankings, places),
     *(listings, demand, relistings),

@@ -56,16 +56,20 @@ def first_found(*targets: DataFrame) -> DataFrame:
     return top_k(pooled, ["path"], ["_table"], 1).drop("_table", "rank_no")
 
 
-def with_source_ingest(requests: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
+def with_source_ingest(requests: DataFrame, times: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
     """Add ``source``: the time and id of the ingest whose payload answers a request.
 
     That is a valid ingest itself, and for a replay the last earlier valid ingest of its path; otherwise
-    it is null. Valid ingests also get the ``path`` that they write.
+    it is null. Valid ingests also get the ``path`` that they write. ``times`` has the requests' ``appended_at``
+    and is cheap to read.
     """
     is_valid = F.col("is_valid")
     written = F.when(is_valid, dataset_path(F.col("dataset_name"), path_root))
     located = requests.withColumn("path", F.coalesce(written, "path"))
-    return Ordering.by_time(["path"], ARRIVAL).with_latest(located, "source", F.when(is_valid, F.struct(*ARRIVAL)))
+    # Requests without a path have nothing to do with each other, so each has a key of its own.
+    located = located.withColumn("_alone", F.when(F.col("path").isNull(), F.xxhash64(*MESSAGE_ID)))
+    in_order = Ordering.by_time(["path", "_alone"], ARRIVAL, times)
+    return in_order.with_latest(located, "source", F.when(is_valid, F.struct(*ARRIVAL))).drop("_alone")
 
 
 def replay_failure(has_data: Column) -> Column:
@@ -84,9 +88,9 @@ def rejection_reason(has_data: Column) -> Column:
     )
 
 
-def trace_requests(requests: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
+def trace_requests(requests: DataFrame, times: DataFrame, path_root: str = STORE_ROOT) -> DataFrame:
     """Routed requests with their ``source``, and without the payloads so that they are cheap to sort."""
-    return with_source_ingest(requests.select(*REQUEST_COLUMNS), path_root)
+    return with_source_ingest(requests.select(*REQUEST_COLUMNS), times, path_root)
 
 
 def _prior_version() -> Column:

@@ -1,7 +1,7 @@
 """Window functions for keys with more rows than one task should take.
 
-A plain window sends all rows of a key to one task. Here each key's rows are cut into stretches, such as
-hours. Windows run inside the stretches, and only the first and last row of each meet those of the others.
+A plain window sends all rows of a key to one task. Here each key's rows are cut into stretches, of
+equally many rows. Windows run inside the stretches, and only the first and last row of each meet those of the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,12 +11,29 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shortlist.functions.times import time_slot
+from shortlist.functions.times import time_slot, to_instant
 from shortlist.workspace import materialize
 
+# Times are cut into this many stretches for each shuffle partition, within a bound that keeps the cuts a short list.
+STRETCHES_PER_TASK = 8
+MAX_STRETCHES = 8_192
+
 _HELPERS = ("_stretch", "_value", "_is_first", "_is_last", "_carry")
 
 
+def time_stretch(rows: DataFrame, time: str) -> Column:
+    """A number that rises with a time, and that about equally many of ``rows`` share. Only that column is read."""
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_stretches = min(STRETCHES_PER_TASK * n_tasks, MAX_STRETCHES)
+    micros = F.unix_micros(to_instant(F.col(time)))
+    shares = F.from_json(F.lit(str([k / n_stretches for k in range(1, n_stretches)])), "array<double>")
+    quantiles = rows.select(F.to_json(F.percentile_approx(micros, shares, 10 * n_stretches))).first()[0]
+    cuts = F.from_json(F.lit(quantiles or "[]"), "array<bigint>")
+    # A binary search for the number of cuts that lie before the time.
+    steps = F.lit([1 << bit for bit in reversed(range(n_stretches.bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < micros, n + step).otherwise(n))
+
+
 @dataclass(frozen=True)
 class Ordering:
     """Rows with equal ``keys``, sorted by ``order``, which must have no ties within a key.
@@ -29,9 +46,9 @@ class Ordering:
     stretch: Column
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], order: Sequence[str]) -> "Ordering":
-        """An ordering whose first column is a time, cut into hours."""
-        return cls(keys, order, time_slot(F.col(order[0])))
+    def by_time(cls, keys: Sequence[str], order: Sequence[str], rows: DataFrame) -> "Ordering":
+        """An ordering whose first column is a time, cut at its quantiles in ``rows``, be they a minute or a year."""
+        return cls(keys, order, time_stretch(rows, order[0]))
 
     def with_neighbours(self, rows: DataFrame, value: Column) -> DataFrame:
         """Add ``previous`` and ``next``: the ``value`` of the adjacent rows, null at a key's ends."""

@@ -1,10 +1,11 @@
-"""Matching of probes with the store outages that cover them, through a join on the hour."""
+"""Matching of probes with the store outages that cover them, through a join on the hour and a salt."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.replies import ERROR, NOT_EXIST, failure_status
 from shortlist.functions.times import slot_start, time_slot
+from shortlist.operators.messages import MESSAGE_ID
 
 
 def outage_hours(outages: DataFrame, probes: DataFrame) -> DataFrame:
@@ -33,10 +34,15 @@ def outage_hours(outages: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def join_covering(probes: DataFrame, periods: DataFrame, how: str) -> DataFrame:
-    """Join probes to the periods, each within one ``hour``, that cover their ``appended_at``."""
-    time = F.col("appended_at")
-    covers = (time_slot(time) == F.col("hour")) & (time >= F.col("started_at")) & (time < F.col("ended_at"))
-    return probes.join(periods, covers, how).drop("hour", "started_at", "ended_at")
+    """Join probes to the periods, each within one ``hour``, that cover their ``appended_at``.
+
+    All probes of a batch may share an hour. So they are salted, and the few periods are repeated for each salt.
+    """
+    time, n_salts = F.col("appended_at"), 4 * int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = periods.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    meets = (time_slot(time) == F.col("hour")) & (F.pmod(F.hash(*MESSAGE_ID), F.lit(n_salts)) == F.col("salt"))
+    covers = meets & (time >= F.col("started_at")) & (time < F.col("ended_at"))
+    return probes.join(copies, covers, how).drop("hour", "salt", "started_at", "ended_at")
 
 
 def with_failure(probes: DataFrame, outages: DataFrame) -> DataFrame:

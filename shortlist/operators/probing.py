@@ -1,6 +1,8 @@
 """Existence checks of dataset names against a listing: a table with an ``object_key`` column."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from shortlist.functions.text import decode_message
 from shortlist.operators.joins import narrow_to, skew_join
 from shortlist.operators.messages import MESSAGE_ID, distinct_messages
 
+MAX_PREFIX_FILTERS = 50
+
 
 def with_clean_name(probes: DataFrame, where: Column | None = None) -> DataFrame:
     """Add the ``text`` of each probe and its ``clean_name``, which is null without text.
@@ -40,11 +44,16 @@ def listed_names(listing: DataFrame) -> DataFrame:
 def keys_for(listing: DataFrame, probes: DataFrame) -> DataFrame:
     """A listing that answers ``probes`` alike, cut down at its scan if they ask for few names.
 
-    A key agrees with any probed prefix of it up to its first ``.parquet``, so only that stem is compared.
+    Very few names become prefix filters, with which a listing sorted by key skips all other pages. For more, only
+    hashes are compared: a key agrees with any probed prefix of it up to its first ``.parquet``.
     """
+    asked = probes.select(object_key(F.col("clean_name")).alias("object_key"))
+    prefixes = asked.dropna().distinct().take(MAX_PREFIX_FILTERS + 1)
+    if len(prefixes) <= MAX_PREFIX_FILTERS:
+        tests = (F.col("object_key").startswith(prefix) for (prefix,) in prefixes)
+        return listing.select("object_key").where(reduce(or_, tests, F.lit(False)))
     stem = f"substring_index(object_key, '{SUFFIX}', 1)"
-    asked = probes.select(object_key(F.col("clean_name")).alias("object_key")).selectExpr(f"{stem} AS stem")
-    return narrow_to(listing.select("object_key"), f"xxhash64({stem})", asked)
+    return narrow_to(listing.select("object_key"), f"xxhash64({stem})", asked.selectExpr(f"{stem} AS stem"))
 
 
 def ingested_names(ingests: DataFrame) -> DataFrame:

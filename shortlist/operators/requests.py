@@ -28,9 +28,8 @@ def route_messages(messages: DataFrame) -> DataFrame:
     is its ``path``. Ingests get ``envelope``, ``dataset_name``, ``payload_shape``, ``n_rows`` and
     ``n_records``. ``is_valid`` marks the ingests that have a name and at least one data array. Their
     ``msg_value`` is dropped, since the envelope holds it all, but every message keeps its ``n_bytes``.
+    The session needs the settings of ``session.configure``.
     """
-    # Of a repeated key the last value counts; by default such JSON wouldn't parse.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text, envelope, sizes = F.col("text"), F.col("envelope"), F.col("page_sizes")
 
     parsed = _computed_once(
@@ -87,8 +86,12 @@ def ingest_records(ingests: DataFrame, fields: Sequence[str] = FIELDS) -> DataFr
 
 def latest_payloads(ingests: DataFrame) -> DataFrame:
     """The whole payload of each name's last ingest, as rows for the dataset store."""
-    latest = last_per_key(ingests.select(*ARRIVAL, "dataset_name", "envelope"), ["dataset_name"], ARRIVAL)
-    rows = latest.select(
+    return all_payloads(last_per_key(ingests.select(*ARRIVAL, "dataset_name", "envelope"), ["dataset_name"], ARRIVAL))
+
+
+def all_payloads(ingests: DataFrame) -> DataFrame:
+    """The whole payload of every ingest, as rows for the dataset store."""
+    rows = ingests.select(
         *ARRIVAL,
         "dataset_name",
         F.posexplode(envelopes.payload_rows(F.col("envelope"), "map<string,variant>")).alias("row_pos", "row"),

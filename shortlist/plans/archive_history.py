@@ -18,7 +18,7 @@ RATING_STRETCHES_PER_POINT = 16
 def _with_adjacent_snapshots(snapshots: DataFrame, value: Column) -> DataFrame:
     """The snapshots that have a name and data, with the ``previous`` and ``next`` value of their search."""
     usable = snapshots.where("dataset_name IS NOT NULL AND data IS NOT NULL")
-    return Ordering.by_time(["dataset_name"], SNAPSHOT_ORDER).with_neighbours(usable, value)
+    return Ordering.by_time(["dataset_name"], SNAPSHOT_ORDER, snapshots).with_neighbours(usable, value)
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +88,10 @@ def business_rating_history(spark: SparkSession, tables_dir: str, folder: str |
 
     A period lasts until the next one begins, so the current one has no ``valid_to``.
     """
-    records = Tables(spark, tables_dir).archived_records("place_link", "rating").where("place_link IS NOT NULL")
+    tables = Tables(spark, tables_dir)
+    records = tables.archived_records("place_link", "rating").where("place_link IS NOT NULL")
     sightings = last_per_key(records, ["place_link", "snapshot_id"], ["record_pos"])
-    in_order = Ordering.by_time(["place_link"], SNAPSHOT_ORDER)
+    in_order = Ordering.by_time(["place_link"], SNAPSHOT_ORDER, tables.snapshots())
     compared = in_order.with_neighbours(sightings, F.struct("rating", "fetched_at"))
     starts_period = F.expr("previous IS NULL OR NOT rating <=> previous.rating").cast("long")
     periods = (

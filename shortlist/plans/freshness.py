@@ -24,7 +24,8 @@ MAX_AGE_HOURS = (1, 6, 24, 72, 168, 336, 720)
 def _served_replays(tables: Tables) -> DataFrame:
     """Each replay that the store answered, with its ``dataset_name`` and the data's ``age`` in seconds."""
     of_store = tables.routed_requests().where(F.col("is_valid") | name_in_path(F.col("path")).isNotNull())
-    traced = with_source_ingest(distinct_messages(of_store).select(*ARRIVAL, "is_valid", "dataset_name", "path"))
+    narrow = distinct_messages(of_store).select(*ARRIVAL, "is_valid", "dataset_name", "path")
+    traced = with_source_ingest(narrow, tables.requests())
     replays = traced.where(~F.col("is_valid")).select(
         *ARRIVAL, name_in_path(F.col("path")).alias("dataset_name"), F.col("source.appended_at").alias("ingested_at")
     )

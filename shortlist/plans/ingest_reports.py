@@ -57,9 +57,11 @@ def redundant_ingests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Records are compared by a digest, so that no payload is shuffled.
     """
-    parsed = with_records(Tables(spark, tables_dir).routed_requests().where("is_valid"))
+    tables = Tables(spark, tables_dir)
+    parsed = with_records(tables.routed_requests().where("is_valid"))
     ingests = distinct_messages(parsed.withColumn("digest", records_digest(F.col("data"), record_layout(parsed))))
-    compared = Ordering.by_time(["dataset_name"], ARRIVAL).with_neighbours(ingests, F.struct(*MESSAGE_ID, "digest"))
+    in_order = Ordering.by_time(["dataset_name"], ARRIVAL, tables.requests())
+    compared = in_order.with_neighbours(ingests, F.struct(*MESSAGE_ID, "digest"))
     return compared.where("digest = previous.digest").selectExpr(
         *MESSAGE_ID,
         "dataset_name",

@@ -9,7 +9,7 @@ from shortlist.functions import replies
 from shortlist.functions.names import dataset_path
 from shortlist.functions.records import ANSWER_SIZE, FIELDS, parse_number
 from shortlist.operators import answers, requests
-from shortlist.operators.joins import skew_join
+from shortlist.operators.joins import narrow_to, skew_join
 from shortlist.operators.messages import MESSAGE_ID, distinct_messages
 from shortlist.operators.patterns import match_patterns
 from shortlist.operators.probing import with_file_status
@@ -80,12 +80,14 @@ def ingest_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     folder = folder or scratch_folder(spark, "ingest")
     routed = Tables(spark, tables_dir).routed_requests().where(F.col("route") == requests.INGEST)
     judged = routed.select(*answers.REQUEST_COLUMNS, "envelope", answers.rejection_reason(F.lit(True)).alias("reason"))
-    with cached(distinct_messages(judged)) as envelopes:
-        write_table(answers.as_rejects(envelopes), f"{folder}/quarantine")
-        ingests = envelopes.where("is_valid")
-        DatasetStore(spark, f"{folder}/store").put(requests.latest_payloads(ingests))
+    # Copies of a message are dropped once it is reduced to its answer. Only each name's last payload is shuffled whole.
+    with cached(judged) as envelopes:
+        write_table(distinct_messages(answers.as_rejects(envelopes)), f"{folder}/quarantine")
+        ingests, store = envelopes.where("is_valid"), DatasetStore(spark, f"{folder}/store")
+        store.put(requests.latest_payloads(ingests))
+        answered = distinct_messages(requests.with_answer(ingests).select(*MESSAGE_ID, "dataset_name", "best"))
         reply = replies.ingest_response(F.col("dataset_name"), replies.answer_rows(F.col("best")))
-        return _publish(requests.with_answer(ingests), reply, "dataset_name", folder)
+        return _publish(answered, reply, "dataset_name", folder)
 
 
 def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -97,9 +99,12 @@ def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "replay")
     replays = distinct_messages(tables.routed_requests().where(F.col("route") == requests.REPLAY))
     replays = materialize(replays.select(*answers.REQUEST_COLUMNS), "replays")
-    # Each target is ranked once, however often it is asked for.
+    # Only the targets that are asked for are ranked, and each of them once.
+    asked = replays.select("path")
+    stored = tables.stored_payloads().withColumn("path", dataset_path(F.col("dataset_name")))
     targets = answers.first_found(
-        answers.dataset_targets(tables.stored_payloads()), answers.snapshot_targets(tables.snapshots())
+        answers.dataset_targets(narrow_to(stored, "xxhash64(path)", asked)),
+        answers.snapshot_targets(narrow_to(tables.snapshots(), "xxhash64(file_path)", asked)),
     ).select("path", "has_data", "best", replies.answer_rows(F.col("best")).alias("rows"))
     matched = skew_join(replays, targets, ["path"], "left", spread_by=MESSAGE_ID)
     with cached(matched.withColumn("reason", answers.rejection_reason(F.col("has_data")))) as judged:
@@ -126,7 +131,7 @@ def request_quarantine(spark: SparkSession, tables_dir: str, folder: str | None
     replay is checked against the store as earlier ingests left it.
     """
     tables = Tables(spark, tables_dir)
-    traced = answers.trace_requests(distinct_messages(tables.routed_requests()))
+    traced = answers.trace_requests(distinct_messages(tables.routed_requests()), tables.requests())
     # A request with a source is a valid ingest or is answered by one.
     doubtful = materialize(traced.where(F.col("source").isNull()).drop("source"), "doubtful")
     has_data = F.col("data").isNotNull()

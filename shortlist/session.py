@@ -1,9 +1,13 @@
-"""The session that the command line uses. Library functions accept any session."""
+"""The session that the command line uses, and the one setting that jobs need in any other."""
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Of a key that is repeated in a request's JSON the last value counts. By default such JSON wouldn't parse.
+REQUIRED = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 DEFAULTS = {
+    **REQUIRED,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than a small micro-batch.
@@ -12,11 +16,6 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark renders a plan for its listeners after every adaptive step. The short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
-    # Streaming state spills to disk and doesn't have to fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
@@ -24,3 +23,10 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """Start a session. ``settings`` win over the defaults above."""
     conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Give a session the ``REQUIRED`` settings. Jobs do so when they are set up; operators change no setting."""
+    for key, value in REQUIRED.items():
+        spark.conf.set(key, value)
+    return spark

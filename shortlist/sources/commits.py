@@ -1,14 +1,13 @@
 """Parquet tables that change by whole commits, so that a retried batch changes nothing twice.
 
-Each commit is a new folder, which counts once an empty ``.done`` file lies beside it. Nothing is ever
-overwritten or deleted: a failed write leaves a folder that is ignored, and the table can be read as it
-was before any commit. A table has one writer at a time.
+Each commit is a new folder, which counts once an empty ``.done`` file lies beside it. Nothing is
+overwritten: a failed write leaves a folder that is ignored, and the table can be read as it was before any
+commit until ``release`` is called. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shortlist.operators.joins import narrow_to
 from shortlist.operators.ranking import last_per_key
-from shortlist.sources.files import escape_glob, glob_descending, touch
+from shortlist.sources.files import escape_glob, glob_descending, remove_own_folder, touch
 
 # The tag of a table's first content, so that a job that resumes doesn't load it again.
 INITIAL_LOAD = "initial"
@@ -25,6 +24,7 @@ INITIAL_LOAD = "initial"
 COMMITS_PER_PARENT = 500
 
 _DONE = ".done"
+_TAGS = "_tags"
 
 
 class Commit(NamedTuple):
@@ -41,12 +41,17 @@ def new_tag() -> str:
     return uuid.uuid4().hex
 
 
+def _name_of(folder: str) -> str:
+    return folder.rpartition("/")[2]
+
+
 class CommitTable:
     """A table to which rows are appended, or whose content is replaced, once per tag."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
         """Without a ``schema`` the table takes what it is given, and can't be read while it is empty."""
         self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+        self._written: set[str] = set()
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The commits that make up the table now, or just before that of the tag ``before``."""
@@ -82,6 +87,17 @@ class CommitTable:
         live = set(self.commits())
         return [commit.folder for commit in self._newest_first() if commit not in live]
 
+    def release(self) -> list[str]:
+        """Delete the superseded folders that this object wrote, and return those that others did.
+
+        Their markers stay, so a tag is still committed only once. Reading the table as it was back then fails.
+        """
+        superseded = self.superseded_folders()
+        for folder in superseded:
+            if _name_of(folder) in self._written:
+                remove_own_folder(self.spark, folder)
+        return [folder for folder in superseded if any(glob_descending(self.spark, escape_glob(folder)))]
+
     def _parent_of(self, number: int) -> str:
         return f"{self.root}/{number // COMMITS_PER_PARENT:08d}"
 
@@ -92,15 +108,15 @@ class CommitTable:
         for parent in self._parents() if parents is None else parents:
             for marker in glob_descending(self.spark, f"{escape_glob(parent)}/*.*.{tag}.*{_DONE}"):
                 folder = marker.removesuffix(_DONE)
-                number, kind, own_tag, _ = folder.rpartition("/")[2].split(".")
+                number, kind, own_tag, _ = _name_of(folder).split(".")
                 yield Commit(int(number), kind, own_tag, folder)
 
     def _find(self, tag: str) -> Commit | None:
-        """A retry follows soon after its first attempt, so only the initial load is looked for far back."""
+        """A tag's commit, of any age. Each attempt notes under its tag in which parent it writes."""
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag holds only letters, digits, - and _, not {tag!r}.")
-        parents = [self._parent_of(0)] if tag == INITIAL_LOAD else islice(self._parents(), 2)
-        return next(self._newest_first(parents, tag), None)
+        notes = glob_descending(self.spark, f"{escape_glob(self.root)}/{_TAGS}/{tag}/*")
+        return next(self._newest_first((self._parent_of(int(_name_of(note).split(".")[0])) for note in notes), tag), None)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> Commit:
         if done := self._find(tag):
@@ -112,6 +128,8 @@ class CommitTable:
         if self.schema:
             numbered = numbered.to(self.scan([]).schema)
         numbered.write.parquet(folder)
+        self._written.add(_name_of(folder))
+        touch(self.spark, f"{self.root}/{_TAGS}/{tag}/{_name_of(folder)}")
         touch(self.spark, folder + _DONE)
         return Commit(number, kind, tag, folder)
 
@@ -120,7 +138,7 @@ class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and reads take the newest."""
 
     def __init__(self, spark: SparkSession, root: str, schema: str, key: str, compact_after: int = 100):
-        """The table is rewritten whole when it has grown to ``compact_after`` commits."""
+        """``tidy`` merges the table's commits once there are ``compact_after`` of them."""
         self.key, self.compact_after = key, compact_after
         self.log = CommitTable(spark, root, f"{schema}, key_hash bigint, is_deleted boolean")
 
@@ -143,15 +161,22 @@ class KeyedTable:
         """Remove the rows of some distinct keys."""
         self._append(self._marked(keys.select(self.key), is_deleted=True), tag)
 
+    def tidy(self) -> None:
+        """Compact the table if that is due. Call it where nobody waits, such as between batches."""
+        if len(self.log.commits()) >= self.compact_after:
+            self.compact()
+
     def compact(self) -> None:
-        """Rewrite the current rows as one commit in which each key can be in only one file."""
-        rows = self._marked(self.read(), is_deleted=False)
-        self.log.replace(rows.repartitionByRange("key_hash").sortWithinPartitions("key_hash"))
+        """Rewrite the current rows as one commit."""
+        self.load(self.read())
+
+    def load(self, rows: DataFrame, tag: str | None = None) -> None:
+        """Make these rows the whole table, laid out such that each key can be in only one page of one file."""
+        marked = self._marked(rows, is_deleted=False)
+        self.log.replace(marked.repartitionByRange("key_hash").sortWithinPartitions("key_hash"), tag)
 
     def _marked(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.withColumns({"key_hash": F.xxhash64(self.key), "is_deleted": F.lit(is_deleted)})
 
     def _append(self, rows: DataFrame, tag: str | None) -> None:
         self.log.append(rows.sortWithinPartitions("key_hash"), tag)
-        if len(self.log.commits()) >= self.compact_after:
-            self.compact()

@@ -28,6 +28,12 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with its content. Only for one that this run has named and written itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def glob_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a pattern, greatest first. Each is fetched only when it is asked for."""
     file_system, location = _locate(spark, pattern)

@@ -1,4 +1,4 @@
-"""The six input tables, read with declared schemas from one folder."""
+"""The input tables, read with declared schemas from one folder."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from shortlist.functions.records import FIELDS, NUMBER_FIELDS, TEXT_FIELDS
 from shortlist.operators.messages import distinct_messages, spread_messages
 from shortlist.operators.ranking import explode_records, last_per_key
 from shortlist.operators.requests import route_messages
+from shortlist.session import configure
 
 MESSAGE_DDL = (
     "msg_offset bigint, msg_partition bigint, appended_at timestamp_ntz, sent_at timestamp_ntz, "
@@ -21,6 +22,11 @@ STORED_DDL = (
 )
 OBJECT_DDL = "object_key string, size_bytes bigint, last_modified timestamp_ntz, etag string"
 OUTAGE_DDL = "outage_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, error_code string"
+DIRECTORY_DDL = (
+    "place_link string, name string, full_address string, website string, type string, phone_number string, "
+    "latitude double, longitude double"
+)
+REVIEW_DDL = "link_a string, link_b string, same_business boolean, held_out boolean"
 ARCHIVED_FIELD_TYPES = {
     **dict.fromkeys(TEXT_FIELDS, "string"),
     **dict.fromkeys(NUMBER_FIELDS, "double"),
@@ -50,6 +56,9 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        configure(self.spark)
+
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -98,5 +107,13 @@ class Tables:
         records = self.archived_records("place_link", *(field for field in fields if field != "place_link"))
         return last_per_key(records.where(F.col("place_link").isNotNull()), ["place_link"], ARCHIVE_ORDER)
 
+    def directory(self) -> DataFrame:
+        """Businesses as other people typed them in, under links of their own."""
+        return self._read("directory_listings", DIRECTORY_DDL)
+
+    def reviews(self) -> DataFrame:
+        """Verdicts on whether two links are one business. Those that are ``held_out`` are only for measuring."""
+        return self._read("reviewed_pairs", REVIEW_DDL)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table))

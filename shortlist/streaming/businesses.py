@@ -45,7 +45,7 @@ class BusinessMaster(MicroBatchJob):
     def load(self, archived: DataFrame) -> None:
         """Start the table from the latest archived records. A second call does nothing."""
         rows = archived.select(*FIELDS, F.col("fetched_at").alias("seen_at"), F.lit("archive").alias("origin"))
-        self.table.upsert(rows, INITIAL_LOAD)
+        self.table.load(rows, INITIAL_LOAD)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return _business_records(messages, FIELDS).drop("dataset_name")
@@ -55,6 +55,9 @@ class BusinessMaster(MicroBatchJob):
         rows = _newer_than_known(messages, self.table, batch)
         self.table.upsert(rows.withColumns({"seen_at": F.col("appended_at"), "origin": origin}), batch)
 
+    def tidy(self) -> None:
+        self.table.tidy()
+
 
 def business_master_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current row per business, by merging streamed ingests into a table started from the archive.
@@ -98,6 +101,9 @@ class Leaderboard(MicroBatchJob):
                 is_short = not board.where(F.col("is_marker") & (F.col("rank_no") <= ANSWER_SIZE)).isEmpty()
                 self._board.replace(self._cut(_contenders(self._businesses.read())) if is_short else board, batch)
 
+    def tidy(self) -> None:
+        self._businesses.tidy()
+
     def leaders(self) -> DataFrame:
         """The current top five of each type."""
         top = self._board.read().where(F.col("rank_no") <= ANSWER_SIZE)
@@ -149,7 +155,7 @@ class RatingDropAlerts(MicroBatchJob):
     def handle(self, messages: DataFrame, batch: str) -> None:
         earlier = self._last_seen.read(messages, before=batch)
         sightings = messages.withColumn("is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
-        in_order = Ordering.by_time(["place_link"], ARRIVAL)
+        in_order = Ordering.by_time(["place_link"], ARRIVAL, messages)
         compared = in_order.with_neighbours(sightings, F.struct("rating", "appended_at"))
         with cached(compared.where("is_new")) as new:
             alerts = new.where(F.round(F.col("previous.rating") - F.col("rating"), 6) >= self.drop).selectExpr(
@@ -162,6 +168,9 @@ class RatingDropAlerts(MicroBatchJob):
             self.alerts.append(alerts, batch)
             self._last_seen.upsert(new.where("next IS NULL"), batch)
 
+    def tidy(self) -> None:
+        self._last_seen.tidy()
+
 
 def rating_drop_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert whenever an ingest shows a business's rating down by half a point or more.

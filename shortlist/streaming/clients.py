@@ -2,19 +2,26 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.names import name_in_path
-from shortlist.functions.times import time_slot
-from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, PROBES
-from shortlist.operators.ordered import Ordering, session_slots
+from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, PROBES, REQUESTS
+from shortlist.operators.ordered import Ordering, session_slots, time_stretch
 from shortlist.operators.probing import with_clean_name
 from shortlist.operators.requests import route_messages
 from shortlist.operators.sketches import merge_frequent_items
 from shortlist.sources.commits import CommitTable
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.streaming.job import MAX_LAG, MicroBatchJob, both_streams, probe_stream, request_stream
+from shortlist.streaming.job import (
+    ONLY_TOPIC,
+    MicroBatchJob,
+    Progress,
+    WaitingJob,
+    both_streams,
+    probe_stream,
+    request_stream,
+)
 from shortlist.workspace import cached, scratch_folder
 
 RESEND_WINDOW = timedelta(seconds=60)
@@ -24,114 +31,112 @@ HOT_NAME_SHARE = 1_000
 N_NAME_COUNTERS = 2_000
 
 
-def _settled_until(rows: DataFrame, time: str, max_lag: timedelta) -> Column:
-    """The time before which no more messages are expected."""
-    return rows.select(F.max(time)).scalar() - F.lit(max_lag)
-
-
-class ResendFilter(MicroBatchJob):
+class ResendFilter(WaitingJob):
     """Copies a topic to ``folder`` without the retries of its producers.
 
     A retry has the client, send time and body of a message at most a minute before it, which may itself be
-    a retry. So the copies of one request form a session, and only its first message is kept.
+    a retry. So the copies of one request form a session, and only its first message is kept. A message is held
+    back until every partition has passed its time, since its original may lie in one that is behind.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_lag: timedelta = MAX_LAG):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        self.max_lag = max_lag
         self._recent = CommitTable(spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz")
+        self._held = CommitTable(spark, f"{folder}/held", f"{MESSAGE_DDL}, digest binary, is_original boolean")
         self.cleaned = CommitTable(spark, f"{folder}/cleaned", MESSAGE_DDL)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         request = F.to_json(F.struct("client_id", F.col("sent_at").cast("string"), F.sha2("msg_value", 256)))
-        return messages.withColumn("digest", F.unhex(F.sha2(request, 256)))
+        return messages.drop("topic").withColumn("digest", F.unhex(F.sha2(request, 256)))
 
-    def handle(self, messages: DataFrame, batch: str) -> None:
-        # Rows of earlier batches have no id, which also sorts them first among equal times.
-        sends = messages.select("digest", *ARRIVAL).unionByName(self._recent.read(batch), allowMissingColumns=True)
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        pending = messages.unionByName(self._held.read(batch).drop("commit_no", "is_original"))
+        # Settled rows have no id, which also sorts them first among equal times.
+        sends = pending.select("digest", *ARRIVAL).unionByName(self._recent.read(batch), allowMissingColumns=True)
         first = F.min(F.struct(*ARRIVAL)).alias("first")
-        with cached(session_slots(sends, ["digest"], "appended_at", RESEND_WINDOW, first)) as slots:
-            originals = slots.where("first_at = started_at").select("first.*")
-            self.cleaned.append(messages.join(originals, list(MESSAGE_ID), "left_semi"), batch)
-            settled_until = _settled_until(slots, "last_at", self.max_lag)
-            recent = slots.where(F.col("last_at") + F.lit(RESEND_WINDOW) >= settled_until)
-            self._recent.replace(recent.withColumnRenamed("last_at", "appended_at"), batch)
+        slots = session_slots(sends, ["digest"], "appended_at", RESEND_WINDOW, first)
+        originals = slots.where("first_at = started_at").select("first.msg_partition", "first.msg_offset")
+        time, reached = F.col("appended_at"), progress[ONLY_TOPIC]
+        with cached(pending.join(originals.withColumn("is_original", F.lit(True)), list(MESSAGE_ID), "left")) as judged:
+            self.cleaned.append(judged.where(F.col("is_original") & (time < reached)), batch)
+            self._held.replace(judged.where(time >= reached), batch)
+        latest = sends.where(time < reached).groupBy("digest").agg(F.max(time).alias("appended_at"))
+        self._recent.replace(latest.where(time + F.lit(RESEND_WINDOW) >= reached), batch)
+
+    def kept(self) -> DataFrame:
+        """The cleaned messages, and the held ones that are no retry by what has been seen so far."""
+        cleaned = self.cleaned.read().drop("commit_no")
+        return cleaned.union(self._held.read().where("is_original").select(cleaned.columns))
 
 
 def drop_resent_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Remove producer retries from the request stream, so that one request is stored and answered once.
 
-    The result lists the messages that were kept; their bodies are in the ``cleaned`` table of ``folder``.
+    The result lists the messages that are kept; their bodies go to the ``cleaned`` table of ``folder``. Given a
+    folder, the job can resume, and so still holds back the last messages. Otherwise the capture is complete.
     """
     job = ResendFilter(spark, folder or scratch_folder(spark, "resends"))
     job.catch_up(request_stream(Tables(spark, tables_dir)))
+    if not folder:
+        job.finish()
     n_bytes = F.length("msg_value").cast("long").alias("n_bytes")
-    return job.cleaned.read().select(*MESSAGE_ID, "appended_at", "client_id", n_bytes)
+    return job.kept().select(*MESSAGE_ID, "appended_at", "client_id", n_bytes)
 
 
-class FollowUps(MicroBatchJob):
+class FollowUps(WaitingJob):
     """Matches each probe with its client's first request for that dataset in the next ten minutes.
 
     A join on that interval would pair every probe of a busy client with all its requests. Walking both
-    topics backwards in time and remembering the last request seen gives each probe just the first.
+    topics backwards in time and remembering the last request seen gives each probe just the first. A probe waits
+    until the request topic has passed its match or its deadline, and a request until both topics have passed it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_lag: timedelta = MAX_LAG):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        self.max_lag = max_lag
-        message = "msg_partition bigint, msg_offset bigint"
-        self._waiting = CommitTable(
-            spark,
-            f"{folder}/waiting",
-            f"topic string, appended_at timestamp_ntz, {message}, client_id bigint, name string, route string",
-        )
-        self._settled = CommitTable(
-            spark,
-            f"{folder}/follow_ups",
-            f"{message}, follow_up string, request_partition bigint, request_offset bigint",
-        )
+        result = "msg_partition bigint, msg_offset bigint, follow_up string, request_partition bigint, request_offset bigint"
+        event = "topic string, appended_at timestamp_ntz, client_id bigint, name string, route string"
+        self._waiting = CommitTable(spark, f"{folder}/waiting", f"{result}, {event}")
+        self._settled = CommitTable(spark, f"{folder}/follow_ups", result)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_probe = F.col("topic") == PROBES
-        routed = route_messages(with_clean_name(messages.where("client_id IS NOT NULL"), where=is_probe))
+        routed = route_messages(with_clean_name(messages, where=is_probe))
         name = (
             F.when(is_probe, F.col("clean_name"))
             .when(F.col("is_valid"), F.col("dataset_name"))
             .otherwise(name_in_path(F.col("path")))
         )
         route = F.when(~is_probe, F.col("route"))
-        events = routed.select("topic", *ARRIVAL, "client_id", name.alias("name"), route.alias("route"))
-        return events.where("name IS NOT NULL")
-
-    def handle(self, messages: DataFrame, batch: str) -> None:
-        events = messages.unionByName(self._waiting.read(batch).drop("commit_no"))
-        time, is_probe = F.col("appended_at"), F.col("topic") == PROBES
-        backwards = Ordering(["client_id", "name"], [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)], time_slot(time))
-        deadline, settled_until = time + F.lit(FOLLOW_UP_WINDOW), _settled_until(events, "appended_at", self.max_lag)
-        may_be_followed = F.col("request").isNull() & (deadline >= settled_until)
+        return routed.select("topic", *ARRIVAL, "client_id", name.alias("name"), route.alias("route"))
+
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        events = messages.dropna(subset=["client_id", "name"]).union(self._waiting.read(batch).select(messages.columns))
+        time, is_probe, request = F.col("appended_at"), F.col("topic") == PROBES, F.col("request")
+        order = [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)]
+        backwards = Ordering(["client_id", "name"], order, time_stretch(events, "appended_at"))
+        deadline = time + F.lit(FOLLOW_UP_WINDOW)
+        may_change = F.coalesce(request["appended_at"], deadline) >= progress[REQUESTS]
+        may_follow = time >= F.least(progress[REQUESTS], progress[PROBES])
         matched = (
             backwards.with_latest(events, "request", F.when(~is_probe, F.struct(*ARRIVAL, "route")))
-            .withColumn("request", F.when(F.col("request.appended_at") <= deadline, F.col("request")))
-            .withColumn("must_wait", F.when(is_probe, may_be_followed).otherwise(time >= settled_until))
+            .withColumn("request", F.when(request["appended_at"] <= deadline, request))
+            .withColumns(
+                {
+                    "follow_up": F.coalesce(request["route"], F.lit("none")),
+                    "request_partition": request["msg_partition"],
+                    "request_offset": request["msg_offset"],
+                    "must_wait": F.when(is_probe, may_change).otherwise(may_follow),
+                }
+            )
         )
         with cached(matched):
-            self._settled.append(_as_follow_ups(matched.where(is_probe & ~F.col("must_wait")), F.col("request")), batch)
+            self._settled.append(matched.where(is_probe & ~F.col("must_wait")), batch)
             self._waiting.replace(matched.where("must_wait"), batch)
 
     def results(self) -> DataFrame:
-        """A row for every probe so far. Those that may still be followed up have ``none`` for now."""
-        probes = self._waiting.read().where(F.col("topic") == PROBES)
-        waiting = probes.select(*MESSAGE_ID, F.lit("none").alias("follow_up"))
-        return self._settled.read().drop("commit_no").unionByName(waiting, allowMissingColumns=True)
-
-
-def _as_follow_ups(probes: DataFrame, request: Column) -> DataFrame:
-    return probes.select(
-        *MESSAGE_ID,
-        F.coalesce(request["route"], F.lit("none")).alias("follow_up"),
-        request["msg_partition"].alias("request_partition"),
-        request["msg_offset"].alias("request_offset"),
-    )
+        """A row for every probe so far. Those that still wait have their match by what has been seen."""
+        settled = self._settled.read().drop("commit_no")
+        return settled.union(self._waiting.read().where(F.col("topic") == PROBES).select(settled.columns))
 
 
 def probe_follow_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

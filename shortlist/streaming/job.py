@@ -1,21 +1,27 @@
 """What the streaming jobs share: starting them, dropping repeated rows and making retries harmless."""
 
 from abc import ABC, abstractmethod
-from datetime import timedelta
+from collections.abc import Mapping
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.operators.messages import both_topics, distinct_messages
+from shortlist.functions.times import clock_time
+from shortlist.operators.messages import PROBES, REQUESTS, both_topics, distinct_messages
+from shortlist.session import configure
 from shortlist.sources.commits import CommitTable
-from shortlist.sources.tables import Tables
+from shortlist.sources.tables import MESSAGE_DDL, Tables
 from shortlist.sources.topics import FileTopic
-from shortlist.workspace import cached
+from shortlist.workspace import cached, scratch_scope
 
-# How far one partition or topic may fall behind another before jobs that combine them stop waiting.
-MAX_LAG = timedelta(minutes=10)
+# The name in ``Progress`` of a topic that is read alone.
+ONLY_TOPIC = ""
+# For each topic, a time before which all its messages have been seen.
+Progress = Mapping[str, Column]
 
+_TOPICS = (REQUESTS, PROBES, ONLY_TOPIC)
 _PARTITION = ["topic", "msg_partition"]
 _MARKS_DDL = "topic string, msg_partition bigint, top_offset bigint, last struct<time:timestamp_ntz,offset:bigint>"
 
@@ -35,32 +41,8 @@ def both_streams(tables: Tables) -> DataFrame:
     return both_topics(request_stream(tables), probe_stream(tables))
 
 
-def start_query(writer: DataStreamWriter, checkpoint: str, drain: bool) -> StreamingQuery:
-    """Start or resume a query. With ``drain`` it stops by itself after what is available now."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if drain else writer).start()
-
-
-class StreamJob(ABC):
-    """A job on a stream of messages that resumes from its checkpoint."""
-
-    @abstractmethod
-    def start(self, messages: DataFrame, drain: bool = False) -> list[StreamingQuery]:
-        """Start the job's queries. With ``drain`` they stop after what is available now."""
-
-    def catch_up(self, messages: DataFrame) -> None:
-        """Handle everything that is available now, and stop."""
-        queries = self.start(messages, drain=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
-
-class MicroBatchJob(StreamJob):
-    """A job that handles each micro-batch as a whole, and sees each message in only one.
+class MicroBatchJob(ABC):
+    """A job that handles each micro-batch as a whole, sees each message in only one, and resumes from a checkpoint.
 
     A partition delivers its messages in order, so a row at or before the last one seen there is a repeat,
     however late it comes. That takes one mark per partition and no state per message.
@@ -70,7 +52,7 @@ class MicroBatchJob(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str):
-        self.spark, self.checkpoint = spark, checkpoint
+        self.spark, self.checkpoint = configure(spark), checkpoint
         self._marks = CommitTable(spark, f"{checkpoint}/marks", _MARKS_DDL)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -81,25 +63,68 @@ class MicroBatchJob(StreamJob):
     def handle(self, messages: DataFrame, batch: str) -> None:
         """Process the prepared new messages of the batch with this name."""
 
-    def start(self, messages: DataFrame, drain: bool = False) -> list[StreamingQuery]:
-        return [start_query(messages.writeStream.foreachBatch(self._on_batch), f"{self.checkpoint}/query", drain)]
+    def tidy(self) -> None:
+        """Upkeep between batches, when nobody waits for a reply."""
+
+    def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
+        """Start or resume the job. With ``drain`` it stops by itself after what is available now."""
+        writer = messages.writeStream.foreachBatch(self._on_batch)
+        writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
+        return (writer.trigger(availableNow=True) if drain else writer).start()
+
+    def catch_up(self, messages: DataFrame) -> None:
+        """Handle everything that is available now, and stop."""
+        query = self.start(messages, drain=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, but the query's id then changes too.
         batch = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
-        marks = self._marks.read(before=batch).drop("commit_no")
-        position = F.struct(F.col("appended_at").alias("time"), F.col("msg_offset").alias("offset"))
-        is_repeat = (F.col("msg_offset") <= F.col("top_offset")) & (position <= F.col("last"))
+        is_repeat = (F.col("msg_offset") <= F.col("top_offset")) & (_position() <= F.col("last"))
         # The marks are one row per partition, whatever the traffic.
-        marked = _with_topic(rows).join(F.broadcast(marks), _PARTITION, "left")
-        unseen = marked.where(~is_repeat.eqNullSafe(True)).select(*rows.columns)
-
-        with cached(self.prepare(distinct_messages(unseen))) as messages:
+        marks = F.broadcast(self._marks.read(before=batch).drop("commit_no"))
+        unseen = _with_topic(rows).join(marks, _PARTITION, "left").where(~is_repeat.eqNullSafe(True))
+        new = self.prepare(distinct_messages(unseen.select(*rows.columns)))
+        with scratch_scope(self.spark), cached(new) as messages:
             self.handle(messages, batch)
-            reached = _with_topic(messages).select(*_PARTITION, "msg_offset", position)
-            latest = marks.union(reached).groupBy(*_PARTITION)
-            self._marks.replace(latest.agg(F.max("top_offset").alias("top_offset"), F.max("last").alias("last")), batch)
+            self._marks.replace(self._marks_after(messages, batch), batch)
+            self.tidy()
+
+    def _marks_after(self, messages: DataFrame, batch: str) -> DataFrame:
+        reached = _with_topic(messages).select(*_PARTITION, "msg_offset", _position())
+        latest = self._marks.read(before=batch).drop("commit_no").union(reached).groupBy(*_PARTITION)
+        return latest.agg(F.max("top_offset").alias("top_offset"), F.max("last").alias("last"))
+
+
+class WaitingJob(MicroBatchJob):
+    """A job whose results can still change while a topic or a partition is behind, and which waits for it.
+
+    A topic has come as far as its slowest partition, and nowhere before its first message. Nothing is given up
+    after some time: an idle partition makes state wait, and never makes a result wrong. To be heard of,
+    every message must pass ``prepare``.
+    """
+
+    @abstractmethod
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        """Take in a batch's new messages, and settle what ``progress``, which includes them, allows."""
+
+    def handle(self, messages: DataFrame, batch: str) -> None:
+        reached = dict(self._marks_after(messages, batch).groupBy("topic").agg(F.min("last.time")).collect())
+        self.advance(messages, {topic: clock_time(reached.get(topic, datetime.min)) for topic in _TOPICS}, batch)
+
+    def finish(self) -> None:
+        """Settle everything that still waits, because the topics have ended."""
+        nothing = self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet().limit(0)
+        with scratch_scope(self.spark):
+            self.advance(self.prepare(nothing), dict.fromkeys(_TOPICS, clock_time(datetime.max)), "end")
+
+
+def _position() -> Column:
+    return F.struct(F.col("appended_at").alias("time"), F.col("msg_offset").alias("offset"))
 
 
 def _with_topic(rows: DataFrame) -> DataFrame:
-    return rows if "topic" in rows.columns else rows.withColumn("topic", F.lit(""))
+    return rows if "topic" in rows.columns else rows.withColumn("topic", F.lit(ONLY_TOPIC))

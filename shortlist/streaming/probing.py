@@ -14,12 +14,12 @@ from shortlist.operators import probing, requests
 from shortlist.operators.answers import as_messages
 from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, PROBES, REQUESTS
 from shortlist.operators.outages import with_failure
-from shortlist.sources.commits import KeyedTable
+from shortlist.sources.commits import CommitTable, KeyedTable
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
-from shortlist.streaming.job import MicroBatchJob, both_streams, probe_stream
-from shortlist.workspace import meanwhile, scratch_folder
+from shortlist.streaming.job import MicroBatchJob, Progress, WaitingJob, both_streams, probe_stream
+from shortlist.workspace import cached, materialize, meanwhile, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,8 @@ class ProbeService(MicroBatchJob):
 
     def handle(self, messages: DataFrame, batch: str) -> None:
         try:
-            keys = self.lookup(messages)
+            # The listing is read here and now, so that a failure while reading it is caught too.
+            keys = materialize(self.lookup(messages).select("object_key"), "found-keys")
         except (PySparkException, Py4JJavaError, OSError) as error:
             log.warning("Listing the store failed in batch %s: %s", batch, error)
             failure = failure_status(F.lit(NOT_FOUND_CODE if _is_not_found(error) else None))
@@ -97,10 +98,11 @@ def probe_service(spark: SparkSession, tables_dir: str, folder: str | None = Non
     return replies.published(spark, "probe_key string").selectExpr(*MESSAGE_ID, "probe_key", "string(value) AS status")
 
 
-class LiveCache(MicroBatchJob):
+class LiveCache(WaitingJob):
     """Stores the ingests of both topics' stream and answers its probes, which see every earlier ingest.
 
-    ``listing`` holds the keys that were there before the first ingest.
+    ``listing`` holds the keys that were there before the first ingest. A probe is answered once no ingest that is
+    still to be read could change its answer.
     """
 
     def __init__(
@@ -108,36 +110,53 @@ class LiveCache(MicroBatchJob):
     ):
         super().__init__(spark, checkpoint)
         self.store, self.listing, self.replies = store, listing, replies
-        schema = "clean_name string, stored_since timestamp_ntz"
-        self._names = KeyedTable(spark, f"{checkpoint}/names", schema, "clean_name")
+        name = "clean_name string, stored_since timestamp_ntz"
+        self._names = KeyedTable(spark, f"{checkpoint}/names", name, "clean_name")
+        probe = "appended_at timestamp_ntz, msg_partition bigint, msg_offset bigint, status string"
+        self.waiting = CommitTable(spark, f"{checkpoint}/waiting", f"{probe}, {name}")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        topic = F.col("topic")
-        routed = requests.route_messages(probing.with_clean_name(messages, where=topic == PROBES))
-        wanted = routed.where((topic == PROBES) | ((topic == REQUESTS) & F.col("is_valid")))
-        return wanted.select("topic", *ARRIVAL, "clean_name", "dataset_name", "envelope")
+        is_probe = F.col("topic") == PROBES
+        routed = requests.route_messages(probing.with_clean_name(messages, where=is_probe))
+        envelope = F.when(~is_probe & F.col("is_valid"), F.col("envelope")).alias("envelope")
+        return routed.select("topic", *ARRIVAL, "clean_name", "dataset_name", envelope)
 
-    def handle(self, messages: DataFrame, batch: str) -> None:
-        ingests = messages.where(F.col("topic") == REQUESTS)
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        ingests = messages.where(F.col("envelope").isNotNull())
         probes = messages.where(F.col("topic") == PROBES).select(*ARRIVAL, "clean_name")
+        probes = probes.union(self.waiting.read(batch).select(probes.columns))
         listing = probing.keys_for(self.listing(), probes)
         with meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)):
             ingested = probing.ingested_names(ingests)
-            known = self._names.read(ingested, before=batch)
-            self._names.upsert(ingested.join(known, "clean_name", "left_anti"), batch)
+            firsts = ingested.union(self._names.read(ingested, before=batch)).groupBy("clean_name")
+            self._names.upsert(firsts.agg(F.min("stored_since").alias("stored_since")), batch)
             checked = probing.with_live_status(probes, listing, self._names.read(probes))
-        status = F.when(F.col("is_hit"), EXISTS).otherwise(NOT_EXIST)
-        self.replies.publish(as_messages(checked, status, "stored_since"), batch)
+
+        is_hit, since = F.col("is_hit"), F.col("stored_since")
+        needs_no_ingest = F.col("clean_name").isNull() | (is_hit & since.isNull())
+        is_final = needs_no_ingest | (F.coalesce(since, "appended_at") <= progress[REQUESTS])
+        with cached(checked.withColumn("status", F.when(is_hit, EXISTS).otherwise(NOT_EXIST))) as answered:
+            self.replies.publish(as_messages(answered.where(is_final), "status", "stored_since"), batch)
+            self.waiting.replace(answered.where(~is_final), batch)
+
+    def tidy(self) -> None:
+        self.store.tidy()
+        self._names.tidy()
 
 
 def probe_live_store(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Run the captured ingests and probes as one cache, in which a dataset exists once it has been stored.
 
     Each probe gets its ``status``. ``stored_since`` is the time of the ingest that made it a hit, if one did.
+    Given a ``folder``, the job can resume, so probes ahead of the request topic are listed with their answer so far
+    but aren't replied to yet. Otherwise the capture is complete, and all are.
     """
-    tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "cache")
-    store, replies = DatasetStore(spark, f"{folder}/store"), FileTopic(f"{folder}/replies")
-    cache = LiveCache(spark, store=store, listing=tables.objects, replies=replies, checkpoint=f"{folder}/checkpoint")
+    tables, work = Tables(spark, tables_dir), folder or scratch_folder(spark, "cache")
+    store, replies = DatasetStore(spark, f"{work}/store"), FileTopic(f"{work}/replies")
+    cache = LiveCache(spark, store=store, listing=tables.objects, replies=replies, checkpoint=f"{work}/checkpoint")
     cache.catch_up(both_streams(tables))
+    if not folder:
+        cache.finish()
     published = replies.published(spark, "stored_since timestamp_ntz")
-    return published.selectExpr(*MESSAGE_ID, "string(value) AS status", "stored_since")
+    answered = published.selectExpr(*MESSAGE_ID, "string(value) AS status", "stored_since")
+    return answered.union(cache.waiting.read().select(answered.columns))

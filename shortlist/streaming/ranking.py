@@ -60,7 +60,7 @@ class RankingService(MicroBatchJob):
         )
         with (
             meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)) as stored,
-            cached(answers.trace_requests(messages, self.store.path_root)) as traced,
+            cached(answers.trace_requests(messages, messages, self.store.path_root)) as traced,
             cached(answers.answer_requests(traced, requests.with_answer(ingests), targets)) as answered,
         ):
             self.quarantine.append(answers.as_rejects(answered), batch)
@@ -70,6 +70,9 @@ class RankingService(MicroBatchJob):
             stored.result()
             self.replies.publish(answers.as_messages(served, "reply", *provenance), batch)
 
+    def tidy(self) -> None:
+        self.store.tidy()
+
 
 def ranking_service(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Serve the captured request stream and list what became of each message, with its answer.

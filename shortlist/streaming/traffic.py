@@ -1,21 +1,20 @@
-"""Sessions and sliding windows over both topics, kept in Spark's state store under a watermark.
+"""Sessions and sliding windows over both topics.
 
-A session or window is appended to its table once the watermark has passed it. Those that are still open
-are read from the checkpoint, so a report is complete at any time.
+A session or window is appended to its table once no message can change it any more. Until then it is kept in a
+table of open ones, so a report is complete at any time, however far one topic is behind the other.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.functions.times import to_clock_time, to_instant
-from shortlist.operators.messages import MESSAGE_ID, PROBES
-from shortlist.sources.files import escape_glob, glob_descending
+from shortlist.functions.times import slot_start, time_slot
+from shortlist.operators.messages import ARRIVAL, PROBES, REQUESTS
+from shortlist.sources.commits import CommitTable
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.streaming.job import MAX_LAG, StreamJob, both_streams, start_query
-from shortlist.workspace import scratch_folder
+from shortlist.streaming.job import Progress, WaitingJob, both_streams
+from shortlist.workspace import cached, scratch_folder
 
 SESSION_GAP = timedelta(minutes=30)
 WINDOW_LENGTH = timedelta(hours=1)
@@ -23,65 +22,48 @@ WINDOW_SLIDE = timedelta(minutes=15)
 LATE_AFTER = timedelta(minutes=10)
 
 
-def _interval(length: timedelta) -> str:
-    return f"{int(length.total_seconds())} seconds"
-
-
-def _distinct_by(messages: DataFrame, time: Column, delay: timedelta) -> DataFrame:
-    """Each message once, with a watermark on its ``event_time``. A repeat behind the watermark is dropped."""
-    timed = messages.withColumn("event_time", to_instant(time)).withWatermark("event_time", _interval(delay))
-    return timed.dropDuplicates(["topic", *MESSAGE_ID, "event_time"])
-
-
-def _append_to(rows: DataFrame, folder: str, name: str, drain: bool) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
-    return start_query(writer, f"{folder}/checkpoint/{name}", drain)
-
-
-def _state(spark: SparkSession, folder: str, name: str, operator_id: int) -> DataFrame | None:
-    """The state of an operator, counted from the sink, or None before the first batch."""
-    checkpoint = f"{folder}/checkpoint/{name}"
-    if not any(glob_descending(spark, f"{escape_glob(checkpoint)}/commits/[0-9]*")):
-        return None
-    return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
-
-
-class ClientSessions(StreamJob):
+class ClientSessions(WaitingJob):
     """Cuts each client's messages on both topics into sessions, and appends closed ones to ``folder``."""
 
     SCHEMA = "client_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_probes bigint, n_requests bigint"
 
-    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP, max_lag: timedelta = MAX_LAG):
-        self.spark, self.folder, self.gap, self.max_lag = spark, folder, gap, max_lag
-
-    def start(self, messages: DataFrame, drain: bool = False) -> list[StreamingQuery]:
-        # Each task then merges its own rows into sessions first, so a busy client sends few to the shuffle.
-        self.spark.conf.set("spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition", "true")
-        known = messages.where("client_id IS NOT NULL").select("topic", *MESSAGE_ID, "client_id", "appended_at")
+    def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
+        super().__init__(spark, f"{folder}/checkpoint")
+        self.gap = gap
+        self._open = CommitTable(spark, f"{folder}/open", self.SCHEMA)
+        self._closed = CommitTable(spark, f"{folder}/sessions", self.SCHEMA)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return messages.select("topic", *ARRIVAL, "client_id")
+
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        # Messages within one gap's width always share a session, so the window sees few rows of a busy client.
+        time, topic = F.col("appended_at"), F.col("topic")
+        slots = messages.where("client_id IS NOT NULL").groupBy("client_id", time_slot(time, self.gap).alias("slot"))
+        parts = slots.agg(
+            F.min(time).alias("started_at"),
+            F.max(time).alias("ended_at"),
+            F.count_if(topic == PROBES).alias("n_probes"),
+            F.count_if(topic == REQUESTS).alias("n_requests"),
+        )
+        parts = parts.drop("slot").unionByName(self._open.read(batch).drop("commit_no"))
+        in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
+        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        start = F.when(F.col("started_at") <= reached + F.lit(self.gap), None).otherwise(F.col("started_at"))
         sessions = (
-            _distinct_by(known, F.col("appended_at"), self.max_lag)
-            .groupBy("client_id", F.session_window("event_time", _interval(self.gap)))
-            # The state names its columns after their functions, so each function may be used only once.
-            .agg(
-                F.min("appended_at").alias("min"),
-                F.max("appended_at").alias("max"),
-                F.count("*").alias("count"),
-                F.sum((F.col("topic") == PROBES).cast("long")).alias("sum"),
-            )
+            parts.withColumn("start", start)
+            .withColumn("start", F.max("start").over(in_order))
+            .groupBy("client_id", F.col("start").alias("started_at"))
+            .agg(F.max("ended_at").alias("ended_at"), *(F.sum(n).alias(n) for n in ("n_probes", "n_requests")))
         )
-        return [_append_to(_as_sessions(sessions), self.folder, "sessions", drain)]
+        is_closed = F.col("ended_at") + F.lit(self.gap) < F.least(progress[REQUESTS], progress[PROBES])
+        with cached(sessions):
+            self._closed.append(sessions.where(is_closed), batch)
+            self._open.replace(sessions.where(~is_closed), batch)
 
     def sessions(self) -> DataFrame:
         """All sessions so far, closed and open."""
-        closed = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/sessions")
-        state = _state(self.spark, self.folder, "sessions", 0)
-        return closed if state is None else closed.union(_as_sessions(state.select("value.*")))
-
-
-def _as_sessions(totals: DataFrame) -> DataFrame:
-    return totals.selectExpr(
-        "client_id", "min AS started_at", "max AS ended_at", "sum AS n_probes", "count - sum AS n_requests"
-    )
+        return self._closed.read().union(self._open.read()).drop("commit_no")
 
 
 def client_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -94,58 +76,63 @@ def client_sessions(spark: SparkSession, tables_dir: str, folder: str | None = N
     return job.sessions()
 
 
-class TrafficWindows(StreamJob):
+class TrafficWindows(WaitingJob):
     """Counts both topics in sliding windows of the senders' time, and appends closed ones to ``folder``.
 
-    A message is late by its own two times and not by the watermark, so batch boundaries don't matter.
+    A message is late by its own two times and not by when it is read, so batch boundaries don't matter.
     Late messages go to a table of their own.
     """
 
-    SCHEMA = "topic string, window_start timestamp_ntz, n_messages bigint, n_clients bigint, n_bytes bigint"
-
-    def __init__(self, spark: SparkSession, folder: str, max_lag: timedelta = MAX_LAG):
-        self.spark, self.folder, self.max_lag = spark, folder, max_lag
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, f"{folder}/checkpoint")
+        window = "topic string, window_start timestamp_ntz, n_messages bigint"
+        # Open windows are counted per client, which makes the distinct count exact without a set in one row.
+        self._open = CommitTable(spark, f"{folder}/open", f"{window}, client_id bigint, n_bytes bigint")
+        self._closed = CommitTable(spark, f"{folder}/windows", f"{window}, n_clients bigint, n_bytes bigint")
+        self._late = CommitTable(spark, f"{folder}/late", f"topic string, {MESSAGE_DDL}")
 
-    def start(self, messages: DataFrame, drain: bool = False) -> list[StreamingQuery]:
+    def prepare(self, messages: DataFrame) -> DataFrame:
         # A sender's clock that is absent or ahead gives way to the broker's.
-        sent_at = F.least("sent_at", "appended_at")
-        is_late = F.col("appended_at") > sent_at + F.lit(LATE_AFTER)
-        late = _distinct_by(messages.where(is_late), F.col("appended_at"), self.max_lag).drop("event_time")
-
-        on_time = messages.where(~is_late).withColumn("n_bytes", F.coalesce(F.length("msg_value"), F.lit(0)))
-        # Counting per client first makes the distinct count exact without a set of clients in one row.
-        per_client = (
-            _distinct_by(on_time.drop("msg_value"), sent_at, LATE_AFTER + self.max_lag)
-            .groupBy("topic", F.window("event_time", _interval(WINDOW_LENGTH), _interval(WINDOW_SLIDE)), "client_id")
-            .agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
+        event_time = F.least("sent_at", "appended_at")
+        is_late = F.col("appended_at") > event_time + F.lit(LATE_AFTER)
+        return messages.withColumns(
+            {
+                "slot": F.when(~is_late, time_slot(event_time, WINDOW_SLIDE)),
+                "n_bytes": F.coalesce(F.length("msg_value"), F.lit(0)).cast("long"),
+                "msg_value": F.when(is_late, F.col("msg_value")),
+            }
         )
-        return [
-            _append_to(_per_window(per_client), self.folder, "windows", drain),
-            _append_to(late, self.folder, "late", drain),
-        ]
+
+    def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        slot = F.col("slot")
+        self._late.append(messages.where(slot.isNull()), batch)
+        starts = F.explode(F.sequence(slot - (WINDOW_LENGTH // WINDOW_SLIDE - 1), slot))
+        counted = messages.withColumn("slot", starts).withColumn("n_messages", F.lit(1).cast("long"))
+        counted = counted.withColumn("window_start", slot_start(slot, WINDOW_SLIDE))
+        earlier = self._open.read(batch).drop("commit_no")
+        per_client = earlier.unionByName(counted.select(earlier.columns)).groupBy("topic", "window_start", "client_id")
+        per_client = per_client.agg(F.sum("n_messages").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
+        reached = F.when(F.col("topic") == PROBES, progress[PROBES]).otherwise(progress[REQUESTS])
+        is_closed = F.col("window_start") + F.lit(WINDOW_LENGTH + LATE_AFTER) <= reached
+        with cached(per_client):
+            self._closed.append(_per_window(per_client.where(is_closed)), batch)
+            self._open.replace(per_client.where(~is_closed), batch)
 
     def windows(self) -> DataFrame:
         """All windows so far, closed and open."""
-        closed = self.spark.read.schema(self.SCHEMA).parquet(f"{self.folder}/windows")
-        state = _state(self.spark, self.folder, "windows", 1)
-        if state is None:
-            return closed
-        per_client = state.selectExpr("key.*", "value.count AS n_messages", "value.sum AS n_bytes")
-        return closed.union(_per_window(per_client))
+        return self._closed.read().drop("commit_no").unionByName(_per_window(self._open.read()))
 
     def late_messages(self) -> DataFrame:
         """The messages that came too late for any window."""
-        return self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet(f"{self.folder}/late")
+        return self._late.read().drop("commit_no")
 
 
 def _per_window(per_client: DataFrame) -> DataFrame:
-    totals = per_client.groupBy("topic", "window").agg(
+    return per_client.groupBy("topic", "window_start").agg(
         F.sum("n_messages").alias("n_messages"),
         F.count("client_id").alias("n_clients"),
         F.sum("n_bytes").alias("n_bytes"),
     )
-    start = to_clock_time(F.col("window.start")).alias("window_start")
-    return totals.select("topic", start, "n_messages", "n_clients", "n_bytes")
 
 
 def request_traffic_windows(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

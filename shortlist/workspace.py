@@ -1,15 +1,22 @@
 """Intermediate results and how they are computed: scratch tables, caches, partitioning and concurrent writes."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from pathlib import Path
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.sources.files import remove_own_folder
+
+_scratch_owner: ContextVar[list[str] | None] = ContextVar("scratch_owner", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``.
@@ -24,7 +31,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shortlist-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    folder = f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    if (owned := _scratch_owner.get()) is not None:
+        owned.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Own the scratch folders that are named within a block, and delete them at its end.
+
+    A DataFrame that reads one of them has to be written or collected inside the block.
+    """
+    owned: list[str] = []
+    token = _scratch_owner.set(owned)
+    try:
+        yield
+    finally:
+        _scratch_owner.reset(token)
+        for folder in owned:
+            remove_own_folder(spark, folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -56,11 +82,19 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Fut
     it failed.
     """
     with ThreadPoolExecutor(1) as pool:
-        outcome = pool.submit(inheritable_thread_target(spark)(action))
+        outcome = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
         yield outcome
         outcome.result()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package from the folder it runs in, in case it isn't installed."""
+    root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment
+    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
+    if root not in folders:
+        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
+
+
 def fan_out(rows: DataFrame, *by: str) -> DataFrame:
     """Share out rows that are small but costly to expand, which Spark would merge into few tasks by size."""
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

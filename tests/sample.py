@@ -53,6 +53,11 @@ SCHEMAS = {
     },
     "store_objects": {"object_key": _TEXT, "size_bytes": pa.int64(), "last_modified": _TIME, "etag": _TEXT},
     "store_outages": {"outage_id": pa.int64(), "started_at": _TIME, "ended_at": _TIME, "error_code": _TEXT},
+    "directory_listings": {
+        **dict.fromkeys(("place_link", "name", "full_address", "website", "type", "phone_number"), _TEXT),
+        **dict.fromkeys(("latitude", "longitude"), pa.float64()),
+    },
+    "reviewed_pairs": {"link_a": _TEXT, "link_b": _TEXT, "same_business": pa.bool_(), "held_out": pa.bool_()},
 }
 
 NAMES = (
@@ -259,5 +264,16 @@ def deliveries(tables: dict[str, list[dict]], n: int, seed: int = 0) -> list[dic
     return parts
 
 
+def lagging_deliveries(tables: dict[str, list[dict]], leader: str) -> list[dict[str, list[dict]]]:
+    """Both topics in three parts. The ``leader`` comes alone at first, and then stays days ahead of the other."""
+    parts = [{}, {}, {}]
+    for topic in ("listing_requests", "probe_requests"):
+        rows = sorted(tables[topic], key=lambda row: (row["appended_at"], row["msg_partition"], row["msg_offset"]))
+        cuts = [len(rows) * share // 10 for share in ((0, 5, 10, 10) if topic == leader else (0, 0, 3, 10))]
+        for part, start, end in zip(parts, cuts, cuts[1:]):
+            part[topic] = rows[start:end]
+    return parts
+
+
 def _distinct(rows: list[dict]) -> list[dict]:
     return list({(row["msg_partition"], row["msg_offset"]): row for row in rows}.values())

@@ -10,10 +10,13 @@ from tests.compare import assert_matches_sql
 
 EXACT_JOBS = [job for job in JOBS if expected_sql(job)]
 RESUMABLE_JOBS = [job for job in EXACT_JOBS if ".streaming." in JOBS[job].__module__ and not job.endswith("_restart")]
+TWO_TOPIC_JOBS = ["client_sessions", "request_traffic_windows", "probe_follow_up", "probe_live_store"]
+LEADERS = {"requests_ahead": "listing_requests", "probes_ahead": "probe_requests"}
 CASES = [
     *(("generated", job) for job in EXACT_JOBS),
     *(("odd", job) for job in EXACT_JOBS),
     *(("odd_in_batches", job) for job in RESUMABLE_JOBS),
+    *((tables, job) for tables in LEADERS for job in TWO_TOPIC_JOBS),
 ]
 
 
@@ -23,14 +26,14 @@ def comparisons(request, spark, data_dir, odd_dir, tmp_path_factory):
     scratch = tmp_path_factory.mktemp("batches")
 
     def compare(tables: str, job: str) -> int:
-        if tables != "odd_in_batches":
+        if tables in ("generated", "odd"):
             tables_dir = odd_dir if tables == "odd" else str(data_dir / "sf0.001")
             return assert_matches_sql(JOBS[job](spark, tables_dir), expected_sql(job), tables_dir)
         content = sample.odd_tables(seed=2)
-        parts = sample.deliveries(content, 3)
+        parts = sample.lagging_deliveries(content, LEADERS[tables]) if tables in LEADERS else sample.deliveries(content, 3)
         for part in ({**content, **parts[0]}, *parts[1:]):
-            tables_dir = sample.write_tables(scratch / job / "tables", **part)
-            result = JOBS[job](spark, tables_dir, folder=str(scratch / job / "work"))
+            tables_dir = sample.write_tables(scratch / tables / job / "tables", **part)
+            result = JOBS[job](spark, tables_dir, folder=str(scratch / tables / job / "work"))
         return assert_matches_sql(result, expected_sql(job), tables_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.originalname == "test_job_matches_sql"]

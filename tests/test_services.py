@@ -92,7 +92,7 @@ def test_probes_see_the_current_listing_and_outlive_its_failures(spark, tmp_path
     lookup = in_listing(lambda: next(listings)())
     service = ProbeService(spark, lookup=lookup, replies=replies, checkpoint=f"{tmp_path}/ck")
     sample.write_tables(tmp_path, probe_requests=sample.messages(["a", ""]))
-    [query] = service.start(probe_stream(tables))
+    query = service.start(probe_stream(tables))
     try:
         query.processAllAvailable()
         sample.write_tables(tmp_path, store_objects=[{"object_key": "files/a.parquet/part-0"}])

@@ -16,7 +16,8 @@ from shortlist.plans import store_upkeep
 from shortlist.plans.serving import replay_folders
 from shortlist.sources import commits
 from shortlist.sources.commits import INITIAL_LOAD, CommitTable, KeyedTable
-from shortlist.sources.folders import list_objects, read_dataset_folders
+from shortlist.sources.folders import import_folders
+from shortlist.sources.listing import list_objects
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import ARCHIVED_FIELDS, Tables
 from shortlist.workspace import scratch_folder
@@ -59,17 +60,18 @@ def test_a_tag_commits_once_and_the_table_can_be_read_before_it(spark, tmp_path)
     assert len(table.superseded_folders()) == 2
 
 
-def test_a_long_history_remembers_its_initial_load_and_its_latest_tags(spark, tmp_path, monkeypatch):
+def test_a_long_history_remembers_tags_of_any_age(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(commits, "COMMITS_PER_PARENT", 2)
     table = CommitTable(spark, str(tmp_path), "id bigint")
     tags = [INITIAL_LOAD, *(f"batch-{number}" for number in range(1, 7))]
     for number, tag in enumerate(tags):
         table.append(spark.range(number, number + 1), tag)
-    for retried in (INITIAL_LOAD, "batch-5", "batch-6"):
+    for retried in tags:
         table.append(spark.range(99, 100), retried)
     assert ids(table.read()) == list(range(7))
     assert ids(table.read(before="batch-5")) == list(range(5))
-    assert len(list(tmp_path.iterdir())) == 4
+    assert ids(table.read(before="batch-1")) == [0]
+    assert len(list(tmp_path.glob("[0-9]*"))) == 4
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -81,11 +83,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert ids(table.read()) == [0, 1]
 
 
-def test_keyed_table_upserts_deletes_and_compacts_itself(spark, tmp_path):
+def test_keyed_table_upserts_deletes_and_compacts_when_tidied(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint, v string", "id", compact_after=3)
     table.upsert(spark.range(4).withColumn("v", F.lit("old")))
     table.delete(spark.range(1))
     table.upsert(spark.range(3, 5).withColumn("v", F.lit("new")), "last")
+    assert len(table.log.commits()) == 3
+    table.tidy()
     assert len(table.log.commits()) == 1
     assert dict(table.read().collect()) == {1: "old", 2: "old", 3: "new", 4: "new"}
     assert dict(table.read(spark.range(2, 5), before="last").collect()) == {2: "old", 3: "old"}
@@ -208,7 +212,7 @@ def test_a_folder_per_dataset_can_be_listed_and_imported(spark, tmp_path):
     assert all(isinstance(row.last_modified, datetime) and row.size_bytes > 0 for row in listing.collect())
 
     store = DatasetStore(spark, str(tmp_path / "store"))
-    store.put(read_dataset_folders(spark, str(tmp_path / "bucket" / "files")))
+    import_folders(spark, str(tmp_path / "bucket" / "files"), store)
     assert content(store) == {name: [f"{name} 2", f"{name} 10"] for name in names}
     assert {json.dumps(row.fields) for row in store.payloads().collect()} == {'{"status": "OK"}'}
 
@@ -224,10 +228,16 @@ def test_folders_whose_schemas_conflict_are_imported_together(spark, tmp_path):
         "failed": {"data": [{"code": 5}], "at": [sample.START]},
     }
     for name, columns in folders.items():
-        write_file(tmp_path / f"{name}.parquet" / "part-00000.parquet", **columns)
-    (tmp_path / "stray.txt").write_text("This file is made up for the test and isn't Parquet.")
+        write_file(tmp_path / "files" / f"{name}.parquet" / "part-00000.parquet", **columns)
+    write_file(tmp_path / "files" / "broken.parquet" / "part-00000.parquet", **folders["texts"])
+    (tmp_path / "files" / "empty.parquet").mkdir()
+    for junk in ("stray.txt", "texts.parquet/_SUCCESS", "broken.parquet/part-00001.parquet"):
+        (tmp_path / "files" / junk).write_text("This file is made up for the test and isn't Parquet.")
 
-    imported = read_dataset_folders(spark, str(tmp_path)).collect()
+    store = DatasetStore(spark, str(tmp_path / "store"))
+    report = {row[0]: row[1:] for row in import_folders(spark, str(tmp_path / "files"), store).collect()}
+    assert report == {**dict.fromkeys(folders, (1, "imported")), "broken": (2, "unreadable"), "empty": (0, "no_files")}
+    imported = store.payloads().collect()
     assert {row.dataset_name: (row.fields, row.data) for row in imported} == {
         "texts": ({"status": "OK"}, [{"name": "x", "rating": "4.5"}]),
         "numbers": ({"status": "200"}, [{"rating": "0.30000000000000004"}]),

@@ -1 +1 @@
-"""Jobs that learn from the listings and the traffic with MLlib."""
+"""Jobs that learn from the listings and the traffic."""

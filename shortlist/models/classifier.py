@@ -1,25 +1,38 @@
-"""Logistic regression on a few numeric columns."""
+"""Logistic regression on a few numeric columns, which starts from a belief and so works with any number of examples."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MIN_EXAMPLES = 5
+INTERCEPT = "intercept"
+MAX_STEPS = 30
 
 
-def fit_probability(examples: DataFrame, features: Sequence[str], penalty: float) -> Column | None:
-    """Learn the chance that the boolean ``label`` is true, as an expression over the non-null ``features``.
+def fit_probability(examples: DataFrame, belief: Mapping[str, float], firmness: float = 1.0) -> Column:
+    """Learn the chance that the boolean ``label`` is true, as an expression over some non-null columns.
 
-    Returns None if either outcome has too few examples to learn from.
+    ``belief`` has a weight for each of them and for the ``INTERCEPT``. Squared departures from it cost ``firmness``,
+    which matters less the more examples there are. Each step of Newton's method is one aggregation over them all.
     """
-    label = F.col("label")
-    if min(examples.agg(F.count_if(label), F.count_if(~label)).first()) < MIN_EXAMPLES:
-        return None
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(vectors.select("features", label.cast("double")))
-    terms = (float(weight) * F.col(feature) for weight, feature in zip(model.coefficients, features))
-    log_odds = sum(terms, F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    terms = ["1d" if name == INTERCEPT else name for name in belief]
+    upper = np.triu_indices(len(terms))
+    prior = np.array(list(belief.values()), float)
+
+    def chance(weights: np.ndarray) -> str:
+        return f"1 / (1 + exp(-({' + '.join(f'{float(w)!r}d * {term}' for w, term in zip(weights, terms))})))"
+
+    sums = [f"sum((chance - int(label)) * {term})" for term in terms]
+    sums += [f"sum(chance * (1 - chance) * {terms[a]} * {terms[b]})" for a, b in zip(*upper)]
+    weights = np.zeros(len(terms))
+    for _ in range(MAX_STEPS):
+        totals = examples.withColumn("chance", F.expr(chance(weights))).selectExpr(*sums).first()
+        slope, products = np.split(np.array([total or 0.0 for total in totals]), [len(terms)])
+        curvature = np.zeros((len(terms), len(terms)))
+        curvature[upper] = curvature.T[upper] = products
+        step = np.linalg.solve(curvature + firmness * np.eye(len(terms)), slope + firmness * (weights - prior))
+        weights = weights - step
+        if np.abs(step).max() < 0.05:
+            break
+    return F.expr(chance(weights))

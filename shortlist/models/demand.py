@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.times import clock_time
-from shortlist.models.classifier import fit_probability
+from shortlist.models.classifier import INTERCEPT, fit_probability
 from shortlist.operators.probing import named_probes
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
 HORIZON = timedelta(days=7)
 FEATURES = ("log_probes", "log_days")
-PENALTY = 0.001
+# Before any example, the odds of a return are believed to grow with the root of a name's probes and of its days.
+BELIEF = {INTERCEPT: -1.0, **dict.fromkeys(FEATURES, 0.5)}
 
 
 def _histories(probes: DataFrame, cutoff: datetime) -> DataFrame:
@@ -36,15 +37,10 @@ def predict_repeats(probes: DataFrame, start: datetime, cutoff: datetime) -> Dat
     """
     known = probes.where(F.col("appended_at") <= clock_time(cutoff))
     examples = materialize(_histories(known, cutoff - HORIZON), "examples")
-    learned = fit_probability(examples, FEATURES, PENALTY)
-    histories = _histories(probes, cutoff)
-    if learned is None:
-        # Too little has happened to learn from: assume that each name's days keep coming at their rate.
-        expected = F.col("n_days") * (HORIZON / max(cutoff - start, timedelta(days=1)))
-        return histories.withColumn("probability", expected / (1 + expected))
-    scale = F.log(F.lit(max(cutoff - HORIZON - start, timedelta(days=1)) / (cutoff - start)))
-    scaled = histories.withColumns({feature: F.col(feature) + scale for feature in FEATURES})
-    return scaled.withColumn("probability", learned)
+    earlier, now = (max(end - start, timedelta(days=1)) for end in (cutoff - HORIZON, cutoff))
+    scale = F.log(F.lit(earlier / now))
+    scaled = _histories(probes, cutoff).withColumns({feature: F.col(feature) + scale for feature in FEATURES})
+    return scaled.withColumn("probability", fit_probability(examples, BELIEF))
 
 
 def predict_repeat_probes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,25 +1,23 @@
 """Filling in what a listing lacks, from what its other fields say.
 
 Both models see only each business's latest record and learn only from the ``train`` split, so the ``test``
-split measures them fairly.
+split measures them fairly. What they learn stays in tables and is applied by joins, so there may be any number of
+types and tokens.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.functions.geo import is_located
 from shortlist.functions.records import VALID_RANGE, is_validly_rated
 from shortlist.functions.text import website_host, words
+from shortlist.operators.joins import skew_join
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
-# A model has at most this many weights per class, and this many classes, whatever the size of the data.
-MAX_VOCABULARY = 2**15
-MAX_TYPES = 250
-# A token's effect on the rating is shrunk as if this many more businesses with it had shown none.
+# Each token is taken to have been seen this often with every type.
+TYPE_SMOOTHING = 0.1
+# A value's effect on the rating is shrunk as if this many more businesses with it had shown none.
 RATING_PRIOR_ROWS = 10
 
 
@@ -28,39 +26,41 @@ def _split(label: Column) -> Column:
 
 
 def _tokens(**features: Column) -> Column:
-    """Arrays of values as one array of distinct ``feature=value`` tokens, which is never empty."""
+    """Arrays of values as one array of distinct ``feature=value`` tokens."""
 
     def tagged(feature: str, values: Column) -> Column:
         named = F.transform(values, lambda value: F.concat(F.lit(f"{feature}="), value.cast("string")))
         return F.coalesce(named, F.array())
 
-    tokens = F.concat(F.array(F.lit("any")), *(tagged(feature, values) for feature, values in features.items()))
-    return F.array_distinct(F.array_compact(tokens))
-
-
-def _fit_vocabulary(train: DataFrame, min_rows: int) -> CountVectorizerModel:
-    counter = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=MAX_VOCABULARY, minDF=min_rows)
-    return counter.fit(train)
+    return F.array_distinct(F.array_compact(F.concat(*(tagged(name, values) for name, values in features.items()))))
 
 
 def predict_types(businesses: DataFrame) -> DataFrame:
-    """Add ``split`` and ``predicted_type``, by naive Bayes on the words of the name and the subtypes."""
+    """Add ``split`` and ``predicted_type``, by naive Bayes on the words of the name and the subtypes.
+
+    A business chooses among the types that were seen with one of its tokens. Without any, it gets the commonest.
+    """
     name = words(F.col("name"))
     tokens = _tokens(word=name, last=F.array(F.try_element_at(name, F.lit(-1))), subtype=F.col("subtypes"))
     rows = materialize(businesses.withColumns({"split": _split(F.col("type")), "tokens": tokens}), "type-features")
     train = rows.where("split = 'train'")
-    commonest = train.groupBy("type").count().orderBy(F.desc("count"), "type").limit(MAX_TYPES).collect()
-    types = [row.type for row in commonest]
-    if len(types) < 2:
-        return rows.drop("tokens").withColumn("predicted_type", F.lit(types[0] if types else None).cast("string"))
-
-    vocabulary = _fit_vocabulary(train, min_rows=2)
-    indexer = StringIndexerModel.from_labels(types, "type", "label", handleInvalid="skip")
-    model = NaiveBayes(smoothing=0.1).fit(indexer.transform(vocabulary.transform(train)))
-    predicted = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types).transform(
-        model.transform(vocabulary.transform(rows))
-    )
-    return predicted.select(*businesses.columns, "split", "predicted_type")
+    types = train.groupBy("type").agg(F.count("*").alias("n_rows"), F.sum(F.size("tokens")).alias("n_tokens"))
+    counts = materialize(train.select("type", F.explode("tokens").alias("token")).groupBy("type", "token").count(), "counts")
+
+    # A token that a type never had adds the same to its score whichever it is, so only the others are joined.
+    vocabulary = counts.select("token").distinct()
+    unseen = F.log(TYPE_SMOOTHING / (F.col("n_tokens") + TYPE_SMOOTHING * vocabulary.count()))
+    held = rows.select("place_link", F.explode("tokens").alias("token"))
+    seen = skew_join(held, counts, ["token"], "inner", spread_by=["place_link"])
+    evidence = seen.groupBy("place_link", "type").agg(F.sum(F.log1p(F.col("count") / TYPE_SMOOTHING)).alias("gain"))
+    n_known = seen.groupBy("place_link").agg(F.count_distinct("token").alias("n_known"))
+    evidence = materialize(evidence.join(n_known, "place_link"), "evidence")
+    scored = skew_join(evidence, types, ["type"], "inner", spread_by=["place_link"])
+    score = F.round(F.log("n_rows") + F.col("n_known") * unseen + F.col("gain"), 9)
+    best = scored.groupBy("place_link").agg(F.max_by("type", F.struct(score, "type")).alias("best"))
+    commonest = types.select(F.max_by("type", F.struct("n_rows", "type"))).scalar()
+    predicted = F.coalesce("best", commonest).alias("predicted_type")
+    return rows.join(best, "place_link", "left").select(*businesses.columns, "split", predicted)
 
 
 def predict_missing_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,37 +73,29 @@ def predict_missing_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_ratings(businesses: DataFrame) -> DataFrame:
-    """Add ``split`` and ``predicted_rating``, by ridge regression on type, chain, area and the like."""
+    """Add ``split`` and ``predicted_rating``: the mean plus an effect for type, chain, area and the like.
+
+    Each effect is the shrunken mean of what those before it leave unexplained.
+    """
     rating, latitude, longitude = F.col("rating"), F.col("latitude"), F.col("longitude")
-    area = F.when(is_located(latitude, longitude), F.concat_ws(",", F.round(latitude), F.round(longitude)))
-    tokens = _tokens(
-        type=F.array(F.lower("type")),
-        trade=F.array(F.when(F.col("type").isNull(), F.try_element_at(words(F.col("name")), F.lit(-1)))),
-        host=F.array(website_host(F.col("website"))),
-        area=F.array(area),
-        verified=F.array("verified"),
-        reviews=F.array(F.floor(F.log1p(F.greatest("review_count", F.lit(0))) / 2)),
-    )
-    rated = businesses.withColumn("rating", F.when(is_validly_rated(rating), rating))
-    rows = materialize(rated.withColumns({"split": _split(rating), "tokens": tokens}), "rating-features")
-    train = rows.where("split = 'train'")
-    n_train, mean, spread = train.agg(F.count("*"), F.avg(rating), F.stddev_pop(rating)).first()
-    if not spread:
-        return rows.drop("tokens").withColumn("predicted_rating", F.lit(mean).cast("double"))
-
-    vocabulary = _fit_vocabulary(train, min_rows=2)
-    # MLlib averages the loss and divides the penalty by the label's spread.
-    regression = LinearRegression(
-        labelCol="rating",
-        regParam=RATING_PRIOR_ROWS * spread / n_train,
-        standardization=False,
-        solver="l-bfgs",
-        tol=1e-4,
-    )
-    predicted = regression.fit(vocabulary.transform(train)).transform(vocabulary.transform(rows))
+    features = {
+        "trade": F.coalesce(F.lower("type"), F.concat(F.lit("named "), F.try_element_at(words(F.col("name")), F.lit(-1)))),
+        "standing": F.concat_ws(",", "verified", F.floor(F.log1p(F.greatest("review_count", F.lit(0))) / 2)),
+        "area": F.when(is_located(latitude, longitude), F.concat_ws(",", F.round(latitude), F.round(longitude))),
+        "host": website_host(F.col("website")),
+    }
+    rated = businesses.withColumn("rating", F.when(is_validly_rated(rating), rating)).withColumn("split", _split(rating))
+    rows = materialize(rated.withColumns(features), "rating-features")
+    mean = rows.where("split = 'train'").agg(F.avg(rating)).first()[0]
+    rows = rows.withColumn("estimate", F.lit(mean).cast("double"))
+    for feature in features:
+        effect = F.sum(rating - F.col("estimate")) / (F.count("*") + RATING_PRIOR_ROWS)
+        effects = rows.where("split = 'train'").groupBy(feature).agg(effect.alias("effect"))
+        joined = skew_join(rows, effects, [feature], "left", spread_by=["place_link"])
+        rows = materialize(joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect"), "estimates")
     lowest, highest = (F.lit(float(bound)) for bound in VALID_RANGE["rating"])
-    on_scale = F.least(F.greatest("prediction", lowest), highest)
-    return predicted.select(*businesses.columns, "split", on_scale.alias("predicted_rating"))
+    on_scale = F.when(F.col("estimate").isNotNull(), F.least(F.greatest("estimate", lowest), highest))
+    return rows.select(*businesses.columns, "split", on_scale.alias("predicted_rating"))
 
 
 def predict_missing_rating(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Learning to link listings of one business whose names and addresses are only similar.
+"""Learning to link listings of one business whose names, addresses and phones are only similar.
 
-Nobody has labelled such pairs, but phones and websites label some of them: neighbours with one phone are
-one business, and neighbours that differ in both phone and website are two. A model learns from those how
-alike name, address and place must be, and then judges the pairs that phones say nothing about.
+A model learns from reviewers' verdicts how much each kind of agreement counts. It then judges candidate pairs, which
+come from two searches: listings close together whose texts overlap, and listings anywhere that share a phone, a
+website, an address or a name.
 """
 
 from fractions import Fraction
@@ -10,113 +10,135 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.geo import AXES
-from shortlist.functions.text import digits, website_host, words
-from shortlist.models.classifier import fit_probability
+from shortlist.functions.geo import AXES, is_located, position
+from shortlist.functions.text import digits, words
+from shortlist.models.classifier import INTERCEPT, fit_probability
 from shortlist.operators.components import connected_components
 from shortlist.operators.joins import skew_join
+from shortlist.operators.ordered import Ordering
 from shortlist.operators.similarity import overlapping_sets
-from shortlist.operators.spatial import grid_cell, locate, with_cells_in_reach
+from shortlist.operators.spatial import grid_cell, with_cells_in_reach
 from shortlist.sources.tables import Tables
 from shortlist.workspace import materialize
 
-MAX_DISTANCE_M = 250
-AREA_SIDE_M = 2_000
+NEARBY_M = 150
 COPY_SIDE_M = 50
 MIN_TEXT_OVERLAP = Fraction(2, 5)
-FEATURES = (
-    "name_overlap",
-    "name_spelling",
-    "address_overlap",
-    "address_spelling",
-    "has_addresses",
-    "same_type",
-    "distance",
-)
-PENALTY = 0.01
+LINK_FROM = 0.8
 # Phones are compared by their last digits, so that a country or area code may be missing.
 PHONE_DIGITS = 7
 
+# What each feature is believed to add to the log odds before any verdict is seen. A feature is 0 where unknown.
+BELIEF = {
+    INTERCEPT: -1.0,
+    "name_shared": 4.0,
+    "name_contained": 4.0,
+    "address_contained": 2.0,
+    "same_number": 1.5,
+    "other_number": -2.5,
+    "same_phone": 2.5,
+    "other_phone": -2.5,
+    "same_site": 1.0,
+    "other_site": -2.5,
+    "same_type": 0.5,
+    "other_type": -2.0,
+    "remoteness": -1.0,
+}
+
 
 def _listings(businesses: DataFrame) -> DataFrame:
-    """Located, named listings in comparable form. Exact copies in one spot share an ``original``."""
-    listings = locate(businesses).select(
+    """Listings in comparable form. Those that agree in everything, with an address and a spot, share an ``original``."""
+    latitude, longitude, address = F.col("latitude"), F.col("longitude"), words(F.col("full_address"))
+
+    def text(value: Column) -> Column:
+        return F.nullif(value, F.lit(""))
+
+    spot = {axis: F.when(is_located(latitude, longitude), value) for axis, value in position(latitude, longitude).items()}
+    listings = businesses.withColumns(spot).select(
         "place_link",
         *AXES,
-        F.array_join(words(F.col("name")), " ").alias("name"),
-        F.array_join(words(F.col("full_address")), " ").alias("address"),
-        F.nullif(F.right(digits(F.col("phone_number")), F.lit(PHONE_DIGITS)), F.lit("")).alias("phone"),
-        website_host(F.col("website")).alias("host"),
+        text(F.array_join(words(F.col("name")), "")).alias("name"),
+        text(F.array_join(F.sort_array(address), " ")).alias("address"),
+        F.get(F.filter(address, lambda word: word.rlike(r"^\d{1,4}$")), 0).alias("number"),
+        text(F.right(digits(F.col("phone_number")), F.lit(PHONE_DIGITS))).alias("phone"),
+        text(F.regexp_replace(F.lower(F.trim("website")), r"^(https?://)?(www\.)?|/+$", "")).alias("site"),
         F.lower("type").alias("type"),
-        grid_cell(COPY_SIDE_M).alias("spot"),
     )
-    named, copy = listings.where("name <> ''"), ["name", "address", "spot"]
-    originals = named.groupBy(*copy).agg(F.min("place_link").alias("original"))
-    return materialize(skew_join(named, originals, copy, "inner", spread_by=["place_link"]).drop("spot"), "listings")
+    whole = F.to_json(F.struct("name", "address", "phone", "site", "type", grid_cell(COPY_SIDE_M)))
+    is_complete = F.expr("name IS NOT NULL AND address IS NOT NULL AND x IS NOT NULL")
+    listings = materialize(listings.withColumn("copy", F.when(is_complete, whole).otherwise(F.col("place_link"))), "listings")
+    originals = listings.groupBy("copy").agg(F.min("place_link").alias("original"))
+    return materialize(skew_join(listings, originals, ["copy"], "inner", spread_by=["place_link"]).drop("copy"), "listings")
+
+
+def _trigrams(text: str) -> str:
+    return f"array_distinct(transform(sequence(1, length({text})), k -> substr(concat(' ', {text}, ' '), k, 3)))"
 
 
-def _candidate_pairs(listings: DataFrame) -> DataFrame:
-    """All pairs of nearby listings, as structs ``a`` and ``b``, that share enough of name and address.
+def candidate_pairs(listings: DataFrame) -> DataFrame:
+    """The pairs ``link_a`` < ``link_b`` that are worth judging.
 
-    Texts are compared only within an area. A listing near a border takes part on both sides of it.
+    Texts are compared only within a small cell; a listing near a border takes part on both sides. Those that share a
+    key are sorted by name and each meets the next two, so that a chain's phone makes linearly many pairs.
     """
-    trigrams = F.expr("transform(sequence(1, length(name)), start -> substr(concat(' ', name, ' '), start, 3))")
-    address_words = F.expr("transform(array_remove(split(address, ' '), ''), word -> concat('@', word))")
-    members = with_cells_in_reach(listings, AREA_SIDE_M, MAX_DISTANCE_M / 2).select(
-        F.struct("place_link", "cell").alias("set"), "cell", F.explode(F.concat(trigrams, address_words)).alias("token")
-    )
-    items = members.select(F.col("set").alias("name"), F.xxhash64("cell", "token").alias("item"))
-    similar = overlapping_sets(items, MIN_TEXT_OVERLAP)
-    links = similar.selectExpr("name_a.place_link AS link_a", "name_b.place_link AS link_b")
-    pairs = materialize(links.distinct(), "pairs")
+    placed = with_cells_in_reach(listings.where("x IS NOT NULL AND name IS NOT NULL"), 4 * NEARBY_M, NEARBY_M / 2)
+    tokens = F.expr(f"concat({_trigrams('name')}, coalesce(split(address, ' '), array()))")
+    members = placed.select(F.struct("place_link", "cell").alias("name"), "cell", F.explode(tokens).alias("token"))
+    similar = overlapping_sets(members.withColumn("item", F.xxhash64("cell", "token")), MIN_TEXT_OVERLAP)
+    nearby = similar.selectExpr("name_a.place_link AS a", "name_b.place_link AS b")
+
+    keys = "stack(4, 'phone', phone, 'site', site, 'address', address, 'name', name) AS (kind, key)"
+    keyed = listings.selectExpr("place_link", "concat_ws(' ', name, address) AS label", keys).dropna()
+    by_label = Ordering(["kind", "key"], ["label", "place_link"], F.expr("left(label, IF(kind = 'name', length(key), 0) + 3)"))
+    first = by_label.with_neighbours(keyed, F.col("place_link")).withColumnRenamed("next", "second")
+    both = by_label.with_neighbours(first.where("second IS NOT NULL"), F.col("second"))
+    sharing = both.select(F.col("place_link").alias("a"), F.explode(F.array("second", "next")).alias("b")).dropna()
+    return nearby.union(sharing).selectExpr("least(a, b) AS link_a", "greatest(a, b) AS link_b").distinct()
+
+
+def _with_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
+    """Add the features of ``BELIEF`` to the pairs whose links are both listed."""
+    pairs = materialize(pairs, "pairs")
+    kept = pairs.columns
     for side, other in ("ab", "ba"):
-        details = listings.select(F.col("place_link").alias(f"link_{side}"), F.struct("*").alias(side))
+        grams = (F.expr(_trigrams(field)).alias(f"{field}_grams") for field in ("name", "address"))
+        details = listings.select(F.col("place_link").alias(f"link_{side}"), F.struct("*", *grams).alias(side))
         pairs = skew_join(pairs, details, [f"link_{side}"], "inner", spread_by=[f"link_{other}"])
-    distance = F.sqrt(sum((F.col(f"a.{axis}") - F.col(f"b.{axis}")) ** 2 for axis in AXES))
-    return pairs.withColumn("distance", distance / MAX_DISTANCE_M).where("distance <= 1")
 
+    def overlap(field: str, size: str) -> str:
+        a, b = f"a.{field}_grams", f"b.{field}_grams"
+        return f"array_size(array_intersect({a}, {b})) / {size}(array_size({a}), array_size({b})) - 0.5d"
 
-def _likeness(field: str) -> dict[str, Column]:
-    """The share of the shorter text's words that the other has, and how few edits part them."""
-    a, b = F.col(f"a.{field}"), F.col(f"b.{field}")
-    words_a, words_b = (F.array_distinct(F.split(text, " ")) for text in (a, b))
-    measures = {
-        f"{field}_overlap": F.size(F.array_intersect(words_a, words_b)) / F.least(F.size(words_a), F.size(words_b)),
-        f"{field}_spelling": 1 - F.levenshtein(a, b) / F.greatest(F.length(a), F.length(b)),
+    distance = f"sqrt({' + '.join(f'pow(a.{axis} - b.{axis}, 2)' for axis in AXES)})"
+    features = {
+        "name_shared": overlap("name", "greatest"),
+        "name_contained": overlap("name", "least"),
+        "address_contained": overlap("address", "least"),
+        "remoteness": f"log(({distance} + 20) / 100)",
     }
-    return {name: F.when((a != "") & (b != ""), measure).otherwise(0.0) for name, measure in measures.items()}
-
-
-def score_pairs(listings: DataFrame) -> DataFrame:
-    """Candidate pairs with the ``label`` that phones and websites give, if any, and a ``probability``."""
-    pairs = _candidate_pairs(listings).withColumns(
-        {
-            **_likeness("name"),
-            **_likeness("address"),
-            "has_addresses": F.expr("double(a.address <> '' AND b.address <> '')"),
-            "same_type": F.expr("coalesce(double(a.type = b.type), 0.5d)"),
-            "label": F.expr(
-                "CASE WHEN a.phone = b.phone THEN true WHEN a.phone <> b.phone AND a.host <> b.host THEN false END"
-            ),
-        }
-    )
-    pairs = materialize(pairs.drop("a", "b"), "features")
-    probability = fit_probability(pairs.where("label IS NOT NULL"), FEATURES, PENALTY)
-    if probability is None:
-        # Too few pairs are labelled: ask for one name within the other, at one address.
-        probability = F.expr("name_overlap * IF(has_addresses = 1, address_overlap, 0.75)") ** 3
-    return pairs.withColumn("probability", probability)
+    for field in ("number", "phone", "site", "type"):
+        features |= {f"same_{field}": f"a.{field} = b.{field}", f"other_{field}": f"a.{field} <> b.{field}"}
+    values = (f"coalesce(double({value}), 0d) AS {name}" for name, value in features.items())
+    return materialize(pairs.selectExpr(*kept, *values), "features")
+
 
+def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each ``place_link`` with the smallest link of its business and the ``probability`` of its best match.
 
-def link_relistings(businesses: DataFrame) -> DataFrame:
-    """Each ``place_link`` with the smallest link of its business and the ``probability`` of its best match."""
+    ``reviews`` has ``link_a``, ``link_b`` and ``same_business``. A pair that has a verdict keeps it.
+    """
     listings = _listings(businesses)
-    copies = listings.where("place_link <> original").selectExpr(
-        "place_link AS a", "original AS b", "1d AS probability"
-    )
-    scored = score_pairs(listings.where("place_link = original").drop("original"))
-    pairs = copies.union(scored.select("link_a", "link_b", "probability"))
-    groups = connected_components(pairs.where("probability >= 0.5"))
+    ends = F.least("link_a", "link_b").alias("link_a"), F.greatest("link_a", "link_b").alias("link_b")
+    votes = reviews.select(*ends, "same_business").groupBy("link_a", "link_b")
+    verdicts = votes.agg(F.avg(F.col("same_business").cast("int")).alias("share")).where("share <> 0.5")
+    candidates = candidate_pairs(listings.where("place_link = original"))
+    labelled = candidates.join(verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label"), ["link_a", "link_b"], "full")
+    scored = _with_features(labelled, listings)
+    probability = F.coalesce(F.col("label").cast("double"), fit_probability(scored.dropna(subset="label"), BELIEF))
+
+    copies = listings.where("place_link <> original").selectExpr("place_link AS a", "original AS b", "1d AS probability")
+    pairs = copies.union(scored.select("link_a", "link_b", probability))
+    groups = connected_components(pairs.where(F.col("probability") >= LINK_FROM))
     best = pairs.select(F.explode(F.array("a", "b")).alias("place_link"), "probability").groupBy("place_link")
     return (
         businesses.select("place_link", "name")
@@ -127,9 +149,14 @@ def link_relistings(businesses: DataFrame) -> DataFrame:
 
 
 def match_relisted_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Link the listings of one business even where names, addresses and phones are only similar.
+    """Link the listings of one business, in the archive and the directory, even where they are only similar.
 
-    There is a row for every business. ``probability`` is null for one without a look-alike nearby.
+    There is a row for every link. ``probability`` is null for one without a look-alike. Verdicts that are held out
+    take no part, so they measure the result fairly.
     """
-    fields = ("name", "full_address", "phone_number", "website", "type", "latitude", "longitude")
-    return link_relistings(materialize(Tables(spark, tables_dir).businesses(*fields), "businesses"))
+    tables = Tables(spark, tables_dir)
+    directory = tables.directory()
+    archived = tables.businesses(*directory.columns).select(directory.columns)
+    typed_in = directory.join(archived, "place_link", "left_anti").dropDuplicates(["place_link"])
+    businesses = materialize(archived.unionByName(typed_in), "businesses")
+    return link_relistings(businesses, tables.reviews().where("NOT held_out"))

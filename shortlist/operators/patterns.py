@@ -1,7 +1,7 @@
 """Matching of paths against patterns in which ``*`` stands for any run of characters but ``/``.
 
 Each pattern is compared only with the paths that share its rarest *anchor*: a literal piece at a known
-place, such as a whole segment or the first eight characters of one.
+place, such as a whole segment or the first eight characters of one, or a few characters anywhere in one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from shortlist.workspace import fan_out, materialize
 
 # Few lengths keep the anchors of a path few; a pattern uses those that its literal pieces reach.
 ANCHOR_LENGTHS = (4, 8, 12, 16, 24, 32)
+INNER_LENGTHS = (2, 4, 8)
 
 
 def pattern_regex(pattern: Column) -> Column:
@@ -33,13 +34,23 @@ def _anchors(text: Column, is_pattern: bool) -> Column:
         for kind, piece in enumerate(pieces):
             anchor = F.xxhash64(depth, index, F.lit(kind), piece)
             anchors.append(F.when(~piece.contains("*"), anchor) if is_pattern else anchor)
-        return F.array(*anchors)
+        return F.concat(F.array(*anchors), *(inside(segment, index, length) for length in INNER_LENGTHS))
 
-    return F.array_append(F.array_compact(F.flatten(F.transform(segments, of_segment))), F.xxhash64(depth))
+    def inside(segment: Column, index: Column, length: int) -> Column:
+        pieces = F.regexp_extract_all(segment, F.lit(f"(?s)(?=({'[^*]' if is_pattern else '.'}{{{length}}}))"), 1)
+        return F.transform(pieces, lambda piece: F.xxhash64(depth, index, F.lit(-1), piece))
+
+    anchors = F.array_compact(F.flatten(F.transform(segments, of_segment)))
+    return F.array_distinct(F.array_append(anchors, F.xxhash64(depth)))
 
 
 def match_patterns(patterns: DataFrame, paths: DataFrame) -> DataFrame:
     """Every ``pattern`` with every ``path`` that it matches whole. Both inputs are distinct."""
+    return candidate_matches(patterns, paths).where(F.regexp_like("path", "regex")).select("pattern", "path")
+
+
+def candidate_matches(patterns: DataFrame, paths: DataFrame) -> DataFrame:
+    """Every ``pattern``, with its ``regex``, and every ``path`` that has its rarest anchor."""
     wanted = patterns.select("pattern", F.explode(_anchors(F.col("pattern"), True)).alias("anchor"))
     wanted = materialize(wanted, "anchors")
     offered = fan_out(paths, "path").select("path", F.explode(_anchors(F.col("path"), False)).alias("anchor"))
@@ -49,5 +60,4 @@ def match_patterns(patterns: DataFrame, paths: DataFrame) -> DataFrame:
     rarest = top_k(rated, ["pattern"], [F.asc_nulls_first("count"), "anchor"], 1).select(
         "anchor", "pattern", pattern_regex(F.col("pattern")).alias("regex")
     )
-    pairs = skew_join(offered, materialize(rarest, "patterns"), ["anchor"], "inner", spread_by=["path"])
-    return pairs.where(F.regexp_like("path", "regex")).select("pattern", "path")
+    return skew_join(offered, materialize(rarest, "patterns"), ["anchor"], "inner", spread_by=["path"])

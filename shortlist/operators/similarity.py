@@ -13,7 +13,7 @@ from shortlist.workspace import fan_out, materialize
 _QUERY_LACKS_ONE = -1
 _QUERY_HAS_EXTRA = -2
 
-# Sets are cut by a hash of their items into as many pieces as leave the largest with about this many in each.
+# A pair of sets is cut by a hash of their items into pieces that leave the larger with at most about this many.
 ITEMS_PER_PIECE = 1_000
 
 
@@ -129,15 +129,23 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def set_pieces(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``items`` of each ``name`` in every ``piece``, for each ``n_pieces`` that one of its candidate pairs has."""
+    cuts = candidates.select(F.explode(F.array("small", "large")).alias("name"), "n_pieces").distinct()
+    cut = skew_join(members, cuts, ["name"], "inner", spread_by=["item"])
+    piece = F.pmod(F.xxhash64("item"), "n_pieces").alias("piece")
+    return cut.groupBy("name", "n_pieces", piece).agg(F.collect_list("item").alias("items"))
+
+
 def _verified(candidates: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
     """Count each candidate pair's shared items, piece by piece so that no large set is gathered in one place."""
-    candidates = materialize(candidates, "candidates")
-    largest = candidates.agg(F.max("n_large")).first()[0] or 0
-    piece = F.pmod(F.xxhash64("item"), F.lit(largest // ITEMS_PER_PIECE + 1)).alias("piece")
-    pieces = members.groupBy("name", piece).agg(F.collect_list("item").alias("items"))
-    small, large = (pieces.toDF(side, "piece", f"{side}_items") for side in ("small", "large"))
+    # Similar sets are of similar size, so with powers of two a set is cut in very few ways.
+    n_pieces = F.expr(f"shiftleft(1L, int(ceil(log2(greatest(n_large / {ITEMS_PER_PIECE}, 1)))))")
+    columns, candidates = candidates.columns, materialize(candidates.withColumn("n_pieces", n_pieces), "candidates")
+    pieces = materialize(set_pieces(candidates, members), "pieces")
+    small, large = (pieces.toDF(side, "n_pieces", "piece", f"{side}_items") for side in ("small", "large"))
 
-    paired = skew_join(small, candidates, ["small"], "inner", spread_by=["piece"], rows_per_salt=100)
+    paired = skew_join(small, candidates, ["small", "n_pieces"], "inner", spread_by=["piece"], rows_per_salt=100)
     n_shared = F.sum(F.size(F.array_intersect("small_items", "large_items"))).alias("n_shared")
-    counted = paired.join(large, ["large", "piece"]).groupBy(*candidates.columns).agg(n_shared)
+    counted = paired.join(large, ["large", "n_pieces", "piece"]).groupBy(*columns).agg(n_shared)
     return counted.where(f"n_shared >= {_at_least(threshold, '(n_small + n_large - n_shared)')}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm import corpus, exact_copies, mixing, near_copies, quality_classifier, queries, tokens
-from shortlist.workspace import materialize
+from shortlist.workspace import scratch_folder, scratch_scope, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read by the next."""
+    """Apply the stages to the folder's ``documents``.
+
+    Each result is written as Parquet and read by the next stage. A stage's other tables are deleted when it ends.
+    """
     docs = corpus.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            docs = write_table(stage(spark, docs, sf_dir), folder)
     return docs

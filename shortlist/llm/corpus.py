@@ -1,8 +1,6 @@
 """What the corpus operators share: their tables, a few columns, and ways to hand batches to Python tasks."""
 
-import os
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.workspace import share_package
+
 DOCUMENTS_DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Stands for a missing id wherever ids are joined or ordered, so such rows come after all others.
 LAST_ID = 2**63 - 1
@@ -66,14 +66,6 @@ def keep_once(docs: DataFrame, kept: DataFrame, key: Column) -> DataFrame:
     return once.select("row.*")
 
 
-def share_package(spark: SparkSession) -> None:
-    """Let Python tasks import this package from the folder it runs in, in case it isn't installed."""
-    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    if root not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, root])
-
-
 def slices(batch: pa.RecordBatch | pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:
     """A batch in parts of about ``max_bytes``, to bound the memory of a step whatever Spark's batches hold."""
     n_rows = max(1, len(batch) * max_bytes // max(1, batch.nbytes))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
 from shortlist.llm.label_model import sigmoid
-from shortlist.workspace import materialize
+from shortlist.workspace import materialize, share_package
 
 ACCEPT_FROM = 0.7
 # The penalty on squared weights, for each trusted document and in units of each feature's spread.
@@ -86,12 +86,12 @@ class QualityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``score``, from 0 to 1. A null text, or one without words, scores 0."""
-        corpus.share_package(docs.sparkSession)
+        share_package(docs.sparkSession)
         return docs.withColumn("score", self._score())
 
     def accepted(self, docs: DataFrame, threshold: float = ACCEPT_FROM) -> DataFrame:
         """The rows that score at least ``threshold``, unchanged."""
-        corpus.share_package(docs.sparkSession)
+        share_package(docs.sparkSession)
         return docs.where(self._score() >= threshold)
 
     def _score(self) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
 from shortlist.llm.bpe import Vocabulary, halves
+from shortlist.workspace import share_package
 
 PART_BYTES = 64 << 10
 
@@ -84,7 +85,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def decoded(ids: pa.Array) -> pa.Array:
         return _load(definition.value).decode(ids)
 
-    corpus.share_package(encoded.sparkSession)
+    share_package(encoded.sparkSession)
     return encoded.withColumn("decoded", decoded(F.col("ids").cast("array<int>")))
 
 

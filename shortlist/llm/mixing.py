@@ -28,7 +28,8 @@ MAX_PERIOD = 20_000
 class Mixture:
     """Whole-number ``weights`` of named sources, and one, ``others``, that all other sources and a null one share.
 
-    The mixture ends after ``n_documents``, or, if that is None, just before a source first runs out.
+    Each source gives its share of ``n_documents``, rounded up, or all that it has. If that is None, the mixture ends
+    just before a source first runs out.
     """
 
     weights: Mapping[str, int]
@@ -97,7 +98,10 @@ def interleave(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE,
     placed = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["lane", "turn"], "left")
     slot = F.expr(f"block div share * {period} + slot")
     position = slot * block_size + F.col("rank") % block_size
-    end = _first_gap(turns, mixture, sizes, block_size) if mixture.n_documents is None else mixture.n_documents
+    if mixture.n_documents is None:
+        is_taken = position < _first_gap(turns, mixture, sizes, block_size)
+    else:
+        is_taken = F.col("rank") * period < F.col("share").cast("long") * mixture.n_documents
     added = {
         "weight": F.col("share") / period,
         "block": F.col("block"),
@@ -105,7 +109,7 @@ def interleave(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE,
         "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
         "slot": slot,
         "position": position,
-        "in_mixture": F.coalesce(position < end, F.lit(False)),
+        "in_mixture": F.coalesce(is_taken, F.lit(False)),
     }
     own = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in added]
     return placed.select(*own, *(column.alias(name) for name, column in added.items()))

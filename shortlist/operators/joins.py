@@ -45,6 +45,8 @@ def skew_join(
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
+        # A row that matches nothing keeps the plan the same whether or not any key is frequent.
+        .union(facts.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL)", "1"))
     )
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:

@@ -29,7 +29,7 @@ from shortlist.workspace import materialize
 
 # Rows of one frequent key that a task is given at most, about, and the side of a tile.
 ROWS_PER_TASK = 250
-TILE_ROWS = 1_000
+TILE_ROWS = 400
 TILED_ROWS_PER_TASK = 20_000
 BITMAP_BITS = 8_192
 

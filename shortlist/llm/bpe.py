@@ -75,7 +75,8 @@ class Vocabulary:
         for left, right, merged in zip(lefts, rights, self._merged):
             self._widths[merged] = self._widths[left] + self._widths[right]
 
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_model = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        steps = Tokenizer.from_str(json.dumps(without_model))
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._plain_words = _plain_pattern(spec)
         self._plain_lines = self._plain_words and regex.compile(rf"\n|{self._plain_words.pattern}")
@@ -102,7 +103,8 @@ class Vocabulary:
     def _spell_stretches(self, stretches: pa.Array) -> pa.Array:
         """The spellings of texts without ASCII white space. The plain ones are spelled together, one to a line."""
         lines = b"\n".join(stretches.view(pa.binary()).to_pylist()).decode("utf-8", "replace")
-        spelled = _in_symbols(" ".join([*self._plain_lines.findall(lines.lower()), ""])).split(_SYMBOL_OF_BYTE[10] + " ")
+        words = " ".join([*self._plain_lines.findall(lines.lower()), ""])
+        spelled = _in_symbols(words).split(_in_symbols("\n "))
         if _NOT_PLAIN.search(lines) or self._added.search(lines):
             for k, line in enumerate(lines.split("\n")):
                 if _NOT_PLAIN.search(line) or self._added.search(line):
@@ -142,7 +144,7 @@ class Vocabulary:
         return before + after, self._join(left, head, right, tail, end) if head else np.append(left, right)
 
     def _join(self, left: np.ndarray, head: str, right: np.ndarray, tail: str, end: str) -> np.ndarray:
-        """Join ids across a word of which ``head`` ends the left side, and ``tail`` with its ``end`` begins the right."""
+        """Join ids across a cut word: ``head`` ends the left side, and ``tail`` with its ``end`` begins the right."""
         reach = 2
         while True:
             n_left, from_head = self._within(left[::-1][:reach], len(head))

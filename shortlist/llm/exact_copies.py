@@ -82,7 +82,8 @@ class DigestIndex:
             row = [key[0].as_py(), live.table.tobytes(), list(live.keys), sorted(hits)]
             return pa.table([[value] for value in row], schema=_SHARD)
 
-        arrivals = corpus.map_batches(digests.select("digest").dropna(), by_shard, "bucket bigint, digest array<binary>")
+        known = digests.select("digest").dropna()
+        arrivals = corpus.map_batches(known, by_shard, "bucket bigint, digest array<binary>")
         return shards.groupBy("bucket").cogroup(arrivals.groupBy("bucket")).applyInArrow(in_shard, _SHARD_DDL)
 
 
@@ -93,7 +94,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
     other. Repeated rows each count, and get the same result. Other columns are ignored, and an empty table gives
     an empty result.
     """
-    rows = docs.select(corpus.ordered_id().alias("id"), text_digest().alias("digest"), corpus.text_bytes().alias("data"))
+    rows = docs.select(corpus.ordered_id(), text_digest(), corpus.text_bytes()).toDF("id", "digest", "data")
     digests = materialize(rows.select("id", "digest"), "digests")
     _, hits = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
 

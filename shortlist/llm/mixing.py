@@ -91,7 +91,7 @@ def interleave(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE,
     offsets = with_offsets(keyed.groupBy("lane", "stretch").count(), ["lane"], "stretch")
     in_stretch = Window.partitionBy("lane", "stretch").orderBy("key", "row.doc_id")
     ranked = keyed.withColumn("rank", F.row_number().over(in_stretch) - 1).join(offsets, ["lane", "stretch"])
-    ranked = ranked.withColumns({"rank": F.col("rank") + F.col("offset"), "share": F.lit(mixture.shares)[F.col("lane")]})
+    ranked = ranked.withColumns({"rank": F.expr("offset + rank"), "share": F.lit(mixture.shares)[F.col("lane")]})
 
     blocks = ranked.withColumn("block", F.expr(f"IF(share > 0, rank div {block_size}, NULL)"))
     turns = F.broadcast(pfair_period(docs.sparkSession, mixture.shares))

@@ -34,6 +34,7 @@ TILED_ROWS_PER_TASK = 20_000
 BITMAP_BITS = 8_192
 
 _SIGNED_DDL = "id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
+_BITMAP_DDL = "id bigint, n int, bitmap binary"
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,7 @@ def _unsettled_pairs(members: DataFrame, groups: DataFrame, contents: DataFrame,
     open_members = _join(grouped, mixed.where("n_rows > 0"), "band", "id", members.groupBy("band").count())
     open_members = materialize(open_members, "open-members")
     open_texts = contents.join(open_members, "id", "left_semi")
-    bitmaps = corpus.map_batches(open_texts, partial(_bitmaps, width=similarity.shingle_words), "id bigint, n int, bitmap binary")
+    bitmaps = corpus.map_batches(open_texts, partial(_bitmaps, width=similarity.shingle_words), _BITMAP_DDL)
     described = materialize(open_members.join(bitmaps, "id"), "open-members")
 
     def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:

@@ -36,7 +36,8 @@ _NUMBER_FORMS = {
     "ssn": re.compile(r"(?<![0-9])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9])"),
     "address": re.compile(r"(?<![0-9.])[0-9]{1,5}(?: [A-Z][a-z]{1,20}){2,4}\b"),
 }
-_NAME = re.compile(r"[A-Z](?<!\w[A-Z])[a-zà-ÿ]{1,20}+(?: [A-Z]\.)?(?= ([A-Z][a-zà-ÿ]{1,20}(?:-[A-Z][a-zà-ÿ]{1,20})?)\b)")
+_SMALL = "[a-zà-ÿ]{1,20}+"
+_NAME = re.compile(rf"[A-Z](?<!\w[A-Z]){_SMALL}(?: [A-Z]\.)?(?= ([A-Z]{_SMALL}(?:-[A-Z]{_SMALL})?)\b)")
 
 # How each kind is usually written.
 _USUAL_LAYOUTS = {
@@ -76,7 +77,7 @@ _CUES = {
     "address": r"lives? at|address|ship to|deliver to",
 }
 _PERSONAL_CUES = {kind: re.compile(rf"\b(?:{cue})(?!\w)", re.IGNORECASE) for kind, cue in _CUES.items()}
-_OTHER_CUE = re.compile(r"\b(?:version|order|invoice|isbn|serial|tracking|sku|part|ref|build)\b\D{0,12}$", re.IGNORECASE)
+_OTHER_CUE = re.compile(r"(?i)\b(?:version|order|invoice|isbn|serial|tracking|sku|part|ref|build)\b\D{0,12}$")
 _CONTEXT_LENGTH = 32
 
 _DIGIT = re.compile(r"[0-9]")

@@ -79,7 +79,7 @@ def language_references(docs: DataFrame) -> dict[str | None, Reference]:
     classes = {row["lang"]: _shares(row["medians"]) for row in largest.limit(MAX_REFERENCES + 1).collect()}
     references = {None: Reference(classes.pop(None, _shares([0] * _N_CLASSES)), {})}
 
-    words = texts.where(F.col("lang").isin(list(classes))).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    words = texts.where(F.col("lang").isin(list(classes))).withColumn("word", F.explode(_words(F.col("text"))))
     short_word = F.when(F.length("word") <= COMMON_WORD_LETTERS, F.col("word")).alias("word")
     counts = materialize(words.groupBy("lang", short_word).count(), "word-counts")
     n_words = dict(counts.groupBy("lang").sum("count").collect())
@@ -121,6 +121,7 @@ def apply_rules(
 
     words, hashes, classes, reference = map(F.col, ("words", "hashes", "classes", "reference"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
+    word_counts = _word_counts(hashes, _hashes(reference["words"]))
     rows = rows.withColumns(
         {
             "n_words": F.size(words).cast("long"),
@@ -128,11 +129,8 @@ def apply_rules(
             "n_symbols": classes[list(_CHARACTER_CLASSES).index("symbol")],
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": _n_repeated(words, hashes).cast("long"),
-            "character_distance": let(classes, lambda counts: jensen_shannon(counts, reference["characters"])),
-            "word_distance": F.when(
-                F.size(reference["words"]) > 0,
-                let(_word_counts(hashes, _hashes(reference["words"])), lambda counts: jensen_shannon(counts, reference["shares"])),
-            ),
+            "character_distance": jensen_shannon(classes, reference["characters"]),
+            "word_distance": F.when(F.size(reference["words"]) > 0, jensen_shannon(word_counts, reference["shares"])),
         }
     )
     n_words = F.col("n_words")
@@ -156,12 +154,17 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     def bits(p: Column, q: Column) -> Column:
         return F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
 
-    def distance(total: Column) -> Column:
-        terms = F.zip_with(counts, shares, lambda n, q: bits(n / total, q) + bits(q, n / total))
-        divergence = F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2
+    def distance(histogram: Column) -> Column:
+        total = F.aggregate(histogram, F.lit(0).cast("long"), _add)
+        own = let(total, lambda n_all: F.transform(histogram, lambda n: F.try_divide(n, n_all)))
+        divergence = F.aggregate(F.zip_with(own, shares, lambda p, q: bits(p, q) + bits(q, p)), F.lit(0.0), _add) / 2
         return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
-    return let(F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b), distance)
+    return let(counts, distance)
+
+
+def _add(a: Column, b: Column) -> Column:
+    return a + b
 
 
 def _words(text: Column) -> Column:
@@ -229,7 +232,7 @@ def _n_repeated(words: Column, hashes: Column) -> Column:
 
     def covered(repeated: Column) -> Column:
         gaps = F.transform(repeated, lambda start, k: F.least(F.get(repeated, k + 1) - start, F.lit(WINDOW_WORDS)))
-        return F.aggregate(gaps, F.lit(0), lambda a, b: a + b)
+        return F.aggregate(gaps, F.lit(0), _add)
 
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)

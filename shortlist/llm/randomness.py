@@ -43,7 +43,7 @@ def battery(token: str, encoding: str) -> list[float]:
     n, size, counts = len(token), len(_VALUES[encoding]), Counter(token)
     by_symbol = sum(count**2 for count in counts.values()) * size / n - n
     classes = ENCODINGS[encoding]
-    by_class = sum(sum(counts[symbol] for symbol in members) ** 2 * size / (n * len(members)) for members in classes) - n
+    by_class = sum(sum(map(counts.__getitem__, members)) ** 2 / len(members) for members in classes) * size / n - n
 
     centred = [_VALUES[encoding][symbol] - (size - 1) / 2 for symbol in token]
     products = [a * b for a, b in zip(centred, centred[1:])]

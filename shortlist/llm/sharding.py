@@ -35,13 +35,13 @@ def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes
     scattered = docs.select(F.pmod(key, F.lit(n_buckets)).alias("bucket"), key.alias("key"), F.struct("*").alias("row"))
     offsets = with_offsets(scattered.groupBy("bucket").count(), [], "bucket")
     # Shuffling first keeps the scanning tasks from holding rows for a partial aggregate.
-    buckets = scattered.repartition("bucket").groupBy("bucket").agg(F.collect_list(F.struct("key", "row")).alias("rows"))
+    buckets = scattered.repartition("bucket").groupBy("bucket").agg(F.expr("collect_list(struct(key, row)) AS rows"))
 
     def shuffled(rows: Column) -> Column:
         # Rows arrive in any order, so the shuffle starts from that of their keys.
         by_key = F.sort_array(F.transform(rows, lambda row, k: F.struct(row["key"].alias("key"), k.alias("k"))))["k"]
         order = fisher_yates(F.size(rows).cast("long"), F.xxhash64(F.lit(seed), "bucket"))
-        return let(by_key, lambda start: F.transform(order, lambda k: rows[start[k.cast("int")]]["row"]))
+        return let(by_key, lambda start: F.transform(order, lambda k: rows[start[k]]["row"]))
 
     placed = buckets.join(offsets, "bucket").select("offset", F.posexplode(shuffled(F.col("rows"))).alias("k", "row"))
     placed = placed.withColumn("shard", F.expr(f"int((offset + k) * {n_shards} div {max(n_rows, 1)})"))
@@ -84,9 +84,9 @@ def fisher_yates(n: Column, seed: Column) -> Column:
         own_places = F.filter(visits, lambda x: x["place"] == x["step"])
         hops = F.transform(own_places, lambda x: F.coalesce(x["before"], x["step"]))
         doublings = F.sequence(F.lit(0), F.log2(n).cast("int"))
-        brought = F.aggregate(doublings, hops, lambda to, _: F.transform(to, lambda step: to[step.cast("int")]))
+        brought = F.aggregate(doublings, hops, lambda to, _: F.transform(to, lambda step: to[step]))
         drawn = F.sort_array(F.filter(visits, lambda x: x["place"] == draw(x["step"])))
-        return let(brought, lambda to: F.transform(drawn, lambda x: F.coalesce(to[x["before"].cast("int")], x["place"])))
+        return let(brought, lambda to: F.transform(drawn, lambda x: F.coalesce(to[x["before"]], x["place"])))
 
     # Every step visits its own place and the drawn one. Sorted by place and step, each visit has its forerunner next.
     visits = F.array_union(F.transform(steps, lambda i: draw(i) * n + i), F.transform(steps, lambda i: i * n + i))

@@ -16,17 +16,17 @@ from shortlist.workspace import materialize
 # Kind, start and end in code points, whether the span is certain, and its pattern, which is null if it has none.
 Span = tuple[str, int, int, bool, int | None]
 
-_SPANS = pa.list_(pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool", "pattern": "int32"}))
+_SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool", "pattern": "int32"})
 _SCANNED_DDL = "doc_id bigint, spans array<struct<kind:string,start:int,end:int,is_base:boolean,pattern:int>>"
 
 
 def find_spans(
     docs: DataFrame, scan: Callable[[str], list[Span]], accept: Callable[[dict[int, int]], Iterable[int]]
 ) -> DataFrame:
-    """For each row its ``doc_id`` and ``spans``, in the order of ``scan``: ``kind``, ``start``, ``end``, ``is_base``."""
+    """For each row its ``doc_id`` and ``spans`` in the order of ``scan``, without their patterns."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
-        spans = pa.array([scan(text) for text in corpus.decoded(batch["data"])], _SPANS)
+        spans = pa.array([scan(text) for text in corpus.decoded(batch["data"])], pa.list_(_SPAN))
         return pa.record_batch([batch["doc_id"], spans], ["doc_id", "spans"])
 
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("data"))

@@ -62,7 +62,8 @@ def encode(docs: DataFrame, vocabulary: str, with_decoded: bool = False, part_by
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
         for (doc_id, _, n_rows), parts in groupby(rows, lambda row: [value.as_py() for value in row[:3]]):
-            ids = _load(definition.value).concatenate([(part[-2].as_py(), part[-1].values.to_numpy()) for part in parts])
+            encoded = [(edges.as_py(), own.values.to_numpy()) for *_, edges, own in parts]
+            ids = _load(definition.value).concatenate(encoded)
             yield from [result(pa.array([doc_id], pa.int64()), pa.array([ids], pa.list_(pa.int32())))] * n_rows
 
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("data"))

@@ -8,10 +8,11 @@ _SYLLABLES = "ba co di fu ge ha ji ko lu me na po qui ra so tu ve wo".split()
 
 def words(seed: int, n: int) -> list[str]:
     chooser = random.Random(seed)
-    return [
-        chooser.choice(_COMMON) if chooser.random() < 0.3 else "".join(chooser.choices(_SYLLABLES, k=chooser.randint(2, 4)))
-        for _ in range(n)
-    ]
+
+    def rare_word() -> str:
+        return "".join(chooser.choices(_SYLLABLES, k=chooser.randint(2, 4)))
+
+    return [chooser.choice(_COMMON) if chooser.random() < 0.3 else rare_word() for _ in range(n)]
 
 
 def prose(seed: int, n_words: int = 120) -> str:

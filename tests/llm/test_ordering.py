@@ -14,7 +14,8 @@ ODD_ROWS = [(None, None, None), (None, None, None), (1, "", "a"), (1, "", "a"),
 
 
 def assert_native(result):
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", result._jdf.queryExecution().executedPlan().toString())
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("shares", [[1], [0, 7, 2, 1], [97, 1, 1, 1, 1, 1, 1], [5, 13, 29, 2, 41, 3]])

@@ -62,7 +62,8 @@ def test_rules_on_odd_rows(table):
     docs = [(k, text, None, "xx") for k, text in enumerate(texts)]
     docs += [(100 + k, prose(k, 300), None, "xx") for k in range(30)]
     docs += [(200, junk(0), None, "xx"), (201, junk(1), None, None), (202, prose(50, 300), None, "unknown")]
-    docs += [(203, " ".join(word for word in words(7, 600) if len(word) > 4), None, "xx"), (None, prose(51), None, None)]
+    docs += [(203, " ".join(word for word in words(7, 600) if len(word) > 4), None, "xx")]
+    docs += [(None, prose(51), None, None)]
     rows = table([*docs, docs[-2]])
     references = language_references(rows)
     assert set(references) == {None, "xx"} and {"the", "of"} < set(references["xx"].words)

@@ -44,7 +44,8 @@ def test_very_long_runs_take_linear_time(unit):
 
 
 def test_chi_squared_tail():
-    tails = [randomness.chi_squared_tail(*case) for case in [(3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63), (0, 5)]]
+    cases = [(3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63), (0, 5)]
+    tails = [randomness.chi_squared_tail(*case) for case in cases]
     assert tails == pytest.approx([0.05, 0.05, 0.05, 0.05, 1], abs=1e-4)
 
 
@@ -111,7 +112,8 @@ def test_weak_labelers_add_personal_data_and_leave_look_alikes(table):
 
 
 @pytest.mark.parametrize(
-    ("job", "plain"), [(queries.secret_spans, brute_force.base_secrets), (queries.personal_data_spans, brute_force.base_personal_data)]
+    ("job", "plain"),
+    [(queries.secret_spans, brute_force.base_secrets), (queries.personal_data_spans, brute_force.base_personal_data)],
 )
 def test_generated_documents(spark, generated_dir, generated, job, plain):
     found = {row.doc_id: row for row in job(spark, generated_dir).collect()}

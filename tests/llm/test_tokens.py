@@ -13,6 +13,7 @@ from tests.llm.prose import prose
 
 PARTS = ["a", "aa", "the", "ing", " ", "  ", "\n", "'s", "'", "É", "é", "Σ", "İ", "😀", "7", "!", "\x1c", "\xa0"]
 PARTS += ["<|endoftext|>", "<|startoftext|>", "<|", "</w>", "\x00", "日本", "’", ""]
+TEXTS = st.lists(st.one_of(st.sampled_from(PARTS), st.characters(codec="utf-8")), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -29,7 +30,7 @@ def assert_same(pair, texts: list[str]):
     assert ours.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
 
 
-@given(st.lists(st.one_of(st.sampled_from(PARTS), st.characters(codec="utf-8")), max_size=25).map("".join), st.integers(1, 9))
+@given(TEXTS, st.integers(1, 9))
 @settings(max_examples=150, deadline=None)
 def test_any_text_cut_anywhere_gives_the_ids_of_the_whole(pair, text, size):
     assert_same(pair, [text, "", text[::-1]])
@@ -53,8 +54,8 @@ def test_long_documents_are_encoded_in_parts(table, vocabularies):
     path = str(vocabularies / queries.VOCABULARY)
     library = Tokenizer.from_file(path)
     long = prose(0, 3_000)
-    docs = [(1, long), (1, long), (1, prose(1, 900)), (None, long), (2, "o" * 5_001), (3, None), (4, ""), (5, " " * 900)]
-    docs += [(6, "Short one."), (6, "Short one.")]
+    docs = [(1, long), (1, long), (1, prose(1, 900)), (None, long), (2, "o" * 5_001), (3, None)]
+    docs += [(4, ""), (5, " " * 900), (6, "Short one."), (6, "Short one.")]
     encoded = tokens.encode(table(docs), path, with_decoded=True, part_bytes=300)
     expected = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in docs]
     rows = encoded.collect()

@@ -160,7 +160,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--store", required=True)
     compact.add_argument("--keep-days", type=float, help="keep the versions that were replaced within so many days")
 
-    keys = command("index-keys", _index_keys, "start an index for probes from a bucket; follow key-index keeps it current")
+    keys = command("index-keys", _index_keys, "start an index for probes, which follow key-index keeps current")
     keys.add_argument("--bucket", required=True)
     keys.add_argument("--index", required=True)
 

@@ -45,7 +45,7 @@ def predict_types(businesses: DataFrame) -> DataFrame:
     rows = materialize(businesses.withColumns({"split": _split(F.col("type")), "tokens": tokens}), "type-features")
     train = rows.where("split = 'train'")
     types = train.groupBy("type").agg(F.count("*").alias("n_rows"), F.sum(F.size("tokens")).alias("n_tokens"))
-    counts = materialize(train.select("type", F.explode("tokens").alias("token")).groupBy("type", "token").count(), "counts")
+    counts = materialize(train.withColumn("token", F.explode("tokens")).groupBy("type", "token").count(), "counts")
 
     # A token that a type never had adds the same to its score whichever it is, so only the others are joined.
     vocabulary = counts.select("token").distinct()
@@ -78,21 +78,23 @@ def predict_ratings(businesses: DataFrame) -> DataFrame:
     Each effect is the shrunken mean of what those before it leave unexplained.
     """
     rating, latitude, longitude = F.col("rating"), F.col("latitude"), F.col("longitude")
+    last_word = F.try_element_at(words(F.col("name")), F.lit(-1))
     features = {
-        "trade": F.coalesce(F.lower("type"), F.concat(F.lit("named "), F.try_element_at(words(F.col("name")), F.lit(-1)))),
+        "trade": F.coalesce(F.lower("type"), F.concat(F.lit("named "), last_word)),
         "standing": F.concat_ws(",", "verified", F.floor(F.log1p(F.greatest("review_count", F.lit(0))) / 2)),
         "area": F.when(is_located(latitude, longitude), F.concat_ws(",", F.round(latitude), F.round(longitude))),
         "host": website_host(F.col("website")),
     }
-    rated = businesses.withColumn("rating", F.when(is_validly_rated(rating), rating)).withColumn("split", _split(rating))
-    rows = materialize(rated.withColumns(features), "rating-features")
+    rated = businesses.withColumn("rating", F.when(is_validly_rated(rating), rating))
+    rows = materialize(rated.withColumns({"split": _split(rating), **features}), "rating-features")
     mean = rows.where("split = 'train'").agg(F.avg(rating)).first()[0]
     rows = rows.withColumn("estimate", F.lit(mean).cast("double"))
     for feature in features:
         effect = F.sum(rating - F.col("estimate")) / (F.count("*") + RATING_PRIOR_ROWS)
         effects = rows.where("split = 'train'").groupBy(feature).agg(effect.alias("effect"))
         joined = skew_join(rows, effects, [feature], "left", spread_by=["place_link"])
-        rows = materialize(joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)")).drop("effect"), "estimates")
+        improved = joined.withColumn("estimate", F.expr("estimate + coalesce(effect, 0)"))
+        rows = materialize(improved.drop("effect"), "estimates")
     lowest, highest = (F.lit(float(bound)) for bound in VALID_RANGE["rating"])
     on_scale = F.when(F.col("estimate").isNotNull(), F.least(F.greatest("estimate", lowest), highest))
     return rows.select(*businesses.columns, "split", on_scale.alias("predicted_rating"))

@@ -47,13 +47,14 @@ BELIEF = {
 
 
 def _listings(businesses: DataFrame) -> DataFrame:
-    """Listings in comparable form. Those that agree in everything, with an address and a spot, share an ``original``."""
+    """Listings in comparable form. Complete ones that agree in everything share an ``original``."""
     latitude, longitude, address = F.col("latitude"), F.col("longitude"), words(F.col("full_address"))
 
     def text(value: Column) -> Column:
         return F.nullif(value, F.lit(""))
 
-    spot = {axis: F.when(is_located(latitude, longitude), value) for axis, value in position(latitude, longitude).items()}
+    has_spot = is_located(latitude, longitude)
+    spot = {axis: F.when(has_spot, value) for axis, value in position(latitude, longitude).items()}
     listings = businesses.withColumns(spot).select(
         "place_link",
         *AXES,
@@ -66,9 +67,11 @@ def _listings(businesses: DataFrame) -> DataFrame:
     )
     whole = F.to_json(F.struct("name", "address", "phone", "site", "type", grid_cell(COPY_SIDE_M)))
     is_complete = F.expr("name IS NOT NULL AND address IS NOT NULL AND x IS NOT NULL")
-    listings = materialize(listings.withColumn("copy", F.when(is_complete, whole).otherwise(F.col("place_link"))), "listings")
+    copy = F.when(is_complete, whole).otherwise(F.col("place_link"))
+    listings = materialize(listings.withColumn("copy", copy), "listings")
     originals = listings.groupBy("copy").agg(F.min("place_link").alias("original"))
-    return materialize(skew_join(listings, originals, ["copy"], "inner", spread_by=["place_link"]).drop("copy"), "listings")
+    folded = skew_join(listings, originals, ["copy"], "inner", spread_by=["place_link"])
+    return materialize(folded.drop("copy"), "listings")
 
 
 def _trigrams(text: str) -> str:
@@ -89,7 +92,8 @@ def candidate_pairs(listings: DataFrame) -> DataFrame:
 
     keys = "stack(4, 'phone', phone, 'site', site, 'address', address, 'name', name) AS (kind, key)"
     keyed = listings.selectExpr("place_link", "concat_ws(' ', name, address) AS label", keys).dropna()
-    by_label = Ordering(["kind", "key"], ["label", "place_link"], F.expr("left(label, IF(kind = 'name', length(key), 0) + 3)"))
+    initials = F.expr("left(label, IF(kind = 'name', length(key), 0) + 3)")
+    by_label = Ordering(["kind", "key"], ["label", "place_link"], initials)
     first = by_label.with_neighbours(keyed, F.col("place_link")).withColumnRenamed("next", "second")
     both = by_label.with_neighbours(first.where("second IS NOT NULL"), F.col("second"))
     sharing = both.select(F.col("place_link").alias("a"), F.explode(F.array("second", "next")).alias("b")).dropna()
@@ -132,12 +136,12 @@ def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     votes = reviews.select(*ends, "same_business").groupBy("link_a", "link_b")
     verdicts = votes.agg(F.avg(F.col("same_business").cast("int")).alias("share")).where("share <> 0.5")
     candidates = candidate_pairs(listings.where("place_link = original"))
-    labelled = candidates.join(verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label"), ["link_a", "link_b"], "full")
-    scored = _with_features(labelled, listings)
+    labels = verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label")
+    scored = _with_features(candidates.join(labels, ["link_a", "link_b"], "full"), listings)
     probability = F.coalesce(F.col("label").cast("double"), fit_probability(scored.dropna(subset="label"), BELIEF))
 
-    copies = listings.where("place_link <> original").selectExpr("place_link AS a", "original AS b", "1d AS probability")
-    pairs = copies.union(scored.select("link_a", "link_b", probability))
+    copies = listings.where("place_link <> original").selectExpr("place_link", "original", "1d")
+    pairs = copies.union(scored.select("link_a", "link_b", probability)).toDF("a", "b", "probability")
     groups = connected_components(pairs.where(F.col("probability") >= LINK_FROM))
     best = pairs.select(F.explode(F.array("a", "b")).alias("place_link"), "probability").groupBy("place_link")
     return (

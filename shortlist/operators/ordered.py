@@ -31,7 +31,7 @@ def time_stretch(rows: DataFrame, time: str) -> Column:
     cuts = F.from_json(F.lit(quantiles or "[]"), "array<bigint>")
     # A binary search for the number of cuts that lie before the time.
     steps = F.lit([1 << bit for bit in reversed(range(n_stretches.bit_length()))])
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(cuts, n + step - 1) < micros, n + step).otherwise(n))
+    return F.aggregate(steps, F.lit(0), lambda n, k: F.when(F.get(cuts, n + k - 1) < micros, n + k).otherwise(n))
 
 
 @dataclass(frozen=True)

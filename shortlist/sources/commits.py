@@ -116,7 +116,8 @@ class CommitTable:
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag holds only letters, digits, - and _, not {tag!r}.")
         notes = glob_descending(self.spark, f"{escape_glob(self.root)}/{_TAGS}/{tag}/*")
-        return next(self._newest_first((self._parent_of(int(_name_of(note).split(".")[0])) for note in notes), tag), None)
+        parents = (self._parent_of(int(_name_of(note).split(".")[0])) for note in notes)
+        return next(self._newest_first(parents, tag), None)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> Commit:
         if done := self._find(tag):

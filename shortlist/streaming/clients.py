@@ -93,7 +93,8 @@ class FollowUps(WaitingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        result = "msg_partition bigint, msg_offset bigint, follow_up string, request_partition bigint, request_offset bigint"
+        message = "msg_partition bigint, msg_offset bigint"
+        result = f"{message}, follow_up string, request_partition bigint, request_offset bigint"
         event = "topic string, appended_at timestamp_ntz, client_id bigint, name string, route string"
         self._waiting = CommitTable(spark, f"{folder}/waiting", f"{result}, {event}")
         self._settled = CommitTable(spark, f"{folder}/follow_ups", result)

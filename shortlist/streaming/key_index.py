@@ -63,7 +63,7 @@ def _entries_of(keys: DataFrame) -> DataFrame:
 
 
 def _totals(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("probe_key").agg(F.sum("n_keys").alias("n_keys"), F.max("last_written").alias("last_written"))
+    return entries.groupBy("probe_key").agg(F.sum("n_keys"), F.max("last_written")).toDF(*entries.columns)
 
 
 def probe_key_index(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -30,7 +30,8 @@ def comparisons(request, spark, data_dir, odd_dir, tmp_path_factory):
             tables_dir = odd_dir if tables == "odd" else str(data_dir / "sf0.001")
             return assert_matches_sql(JOBS[job](spark, tables_dir), expected_sql(job), tables_dir)
         content = sample.odd_tables(seed=2)
-        parts = sample.lagging_deliveries(content, LEADERS[tables]) if tables in LEADERS else sample.deliveries(content, 3)
+        leader = LEADERS.get(tables)
+        parts = sample.lagging_deliveries(content, leader) if leader else sample.deliveries(content, 3)
         for part in ({**content, **parts[0]}, *parts[1:]):
             tables_dir = sample.write_tables(scratch / tables / job / "tables", **part)
             result = JOBS[job](spark, tables_dir, folder=str(scratch / tables / job / "work"))

@@ -131,7 +131,7 @@ def test_a_vacuum_frees_files_once_and_leaves_what_another_run_wrote(spark, tmp_
     day = 86_400
     bodies = [sample.envelope("a", *[{}] * n) for n in (1, 2, 3)]
     requests = [sample.messages([body], offset)[0] for body, offset in zip(bodies, (0, day, 8 * day))]
-    stored = [{"row_id": k, "dataset_name": name, "written_at": sample.START, "data": []} for k, name in enumerate("ab")]
+    stored = [{"row_id": ord(name), "dataset_name": name, "written_at": sample.START, "data": []} for name in "ab"]
     tables_dir = sample.write_tables(tmp_path / "tables", listing_requests=requests, stored_payloads=stored)
     root = tmp_path / "store"
     # Version 1 was replaced exactly at the cutoff, and stays.

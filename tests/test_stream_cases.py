@@ -37,7 +37,8 @@ def run(spark, tmp_path):
 
 
 def test_a_session_survives_exactly_half_an_hour_and_is_joined_by_a_lagging_topic(run):
-    probes = [message(0, 0), message(1, 60), message(2, 90 + MICROSECOND), message(3, 300), message(4, 301, client_id=None)]
+    probes = [message(0, 0), message(1, 60), message(2, 90 + MICROSECOND), message(3, 300)]
+    probes.append(message(4, 301, client_id=None))
     rows = run("client_sessions", (probes, [message(0, -100)]), ([], [message(1, 30), message(2, 400)]))
     assert rows == [
         (1, at(-100), at(-100), 0, 1),
@@ -89,10 +90,12 @@ def test_an_original_in_a_lagging_partition_wins_over_its_retries(run, spark, tm
 
 def test_an_index_counts_each_key_once_across_batches(run, tmp_path):
     listed = ["files/a.parquet/", "files/a.parquet.bak", "files/b.parquet.parquet/x", "archive/a.parquet"]
-    sample.write_tables(tmp_path / "tables", store_objects=[{"object_key": key, "last_modified": at(1)} for key in listed])
+    objects = [{"object_key": key, "last_modified": at(1)} for key in listed]
+    sample.write_tables(tmp_path / "tables", store_objects=objects)
     new = sample.envelope("c", {})
     probes = [message(0, 0, " 'a'.parquet"), message(1, 0, "c"), message(2, 0, "A")]
-    assert run("probe_key_index", (probes, [message(0, 2, new)]), ([], [message(1, 3, new), message(2, 4, INGEST)])) == [
+    later = [message(1, 3, new), message(2, 4, INGEST)]
+    assert run("probe_key_index", (probes, [message(0, 2, new)]), ([], later)) == [
         ("files/a.parquet", 2, at(4), 1),
         ("files/b.parquet", 1, at(1), 0),
         ("files/b.parquet.parquet", 1, at(1), 0),

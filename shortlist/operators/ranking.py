@@ -91,15 +91,19 @@ def collect_ranked(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*keys).agg(in_order["record"].alias("best"))
 
 
-def count_records() -> Column:
-    """The aggregate ``n_records`` over payload rows."""
-    return F.coalesce(F.sum(F.array_size("data")), F.lit(0)).alias("n_records")
+def count_records(size: Column | None = None) -> Column:
+    """The aggregate ``n_records`` over payload rows, from their ``data`` or else from a ``size`` that each has."""
+    return F.coalesce(F.sum(F.array_size("data") if size is None else size), F.lit(0)).alias("n_records")
 
 
-def summarise_payloads(payloads: DataFrame, key: str, row_order: Sequence[str], *aggregates: Column) -> DataFrame:
-    """One row per key with what a replay needs: ``has_data``, ``n_records``, ``best`` and ``aggregates``."""
-    totals = payloads.groupBy(key).agg(
-        F.bool_or(F.col("data").isNotNull()).alias("has_data"), count_records(), *aggregates
-    )
+def summarise_payloads(
+    payloads: DataFrame, key: str, row_order: Sequence[str], *aggregates: Column, size: Column | None = None
+) -> DataFrame:
+    """One row per key with what a replay needs: ``has_data``, ``n_records``, ``best`` and ``aggregates``.
+
+    With ``size``, a row's number of records or null if it has no ``data``, only the ranking reads the records.
+    """
+    size = F.array_size("data") if size is None else size
+    totals = payloads.groupBy(key).agg(F.bool_or(size.isNotNull()).alias("has_data"), count_records(size), *aggregates)
     best = collect_ranked(top_rated(payloads, [key], row_order), [key])
     return totals.join(best, key, "left").withColumn("best", F.coalesce("best", F.array()))

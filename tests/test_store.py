@@ -109,6 +109,14 @@ def test_datasets_are_replaced_whole_and_compaction_drops_old_versions(spark, tm
     assert sorted(row.object_key for row in store.listing().collect()) == ["files/a.parquet/", "files/b.parquet/"]
 
 
+def test_commits_that_hold_no_current_version_are_not_read(spark, tmp_path):
+    store = DatasetStore(spark, str(tmp_path))
+    for version in ("old", "older", "new"):
+        store.put(payloads(spark, a=[version]), version)
+    assert content(store) == {"a": ["new"]}
+    assert all(".new." in file for file in store.payloads().inputFiles() if "/payloads/" in file)
+
+
 def test_the_keys_for_some_probes_answer_them_like_the_whole_listing(spark, tmp_path):
     store = DatasetStore(spark, str(tmp_path))
     store.put(payloads(spark, **{name: [name] for name in (*sample.NAMES, "z.parquet.bak", "gone.parquet")}))

@@ -216,10 +216,20 @@ def _word_counts(words: Column, common: Column) -> Column:
     return let(common, counts)
 
 
+def _window_hashes(hashes: Column, width: int) -> Column:
+    """For each word a hash of the ``width`` words from it on, or of as many as are left, made from two halves."""
+    if width == 1:
+        return hashes
+
+    def joined(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(hashes, width - width // 2), joined)
+
+
 def _n_repeated(words: Column, hashes: Column) -> Column:
     """The number of words in windows that occur twice. Hashes only spare the texts that have none the sorting."""
     starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    window_hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(hashes, start, WINDOW_WORDS)))
 
     def window_at(start: Column) -> Column:
         return F.struct(F.array_join(F.slice(words, start, WINDOW_WORDS), " ").alias("text"), start.alias("start"))
@@ -236,6 +246,6 @@ def _n_repeated(words: Column, hashes: Column) -> Column:
 
     return (
         F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(F.size(F.array_distinct(window_hashes)) > F.size(words) - WINDOW_WORDS, 0)
+        .when(F.size(F.array_distinct(_window_hashes(hashes, WINDOW_WORDS))) == F.size(words), 0)
         .otherwise(let(let(F.sort_array(F.transform(starts, window_at)), repeated_starts), covered))
     )

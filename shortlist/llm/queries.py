@@ -76,8 +76,8 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each document its place in an evenly interleaved mixture in which large sources are damped."""
-    docs = corpus.read_documents(spark, tables_dir)
-    return mixing.interleave(docs, mixing.damped_mixture(docs)).drop("text", "lang", "n_chars")
+    docs = corpus.read_documents(spark, tables_dir).select("doc_id", "source")
+    return mixing.interleave(docs, mixing.damped_mixture(docs))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

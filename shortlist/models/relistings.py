@@ -1,6 +1,6 @@
 """Learning to link listings of one business whose names, addresses and phones are only similar.
 
-A model learns from reviewers' verdicts how much each kind of agreement counts. It then judges candidate pairs, which
+A model learns from hand-made verdicts how much each kind of agreement counts. It then judges candidate pairs, which
 come from two searches: listings close together whose texts overlap, and listings anywhere that share a phone, a
 website, an address or a name.
 """

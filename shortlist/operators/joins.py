@@ -41,12 +41,13 @@ def skew_join(
     key_hash = F.xxhash64(*on).alias("_key_hash")
     counted = facts.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
     hot_keys = F.broadcast(
-        counted.where(F.col("count") > rows_per_salt)
+        counted.where((F.col("count") > rows_per_salt) & (F.col("_key_hash") != 0))
         .orderBy(F.desc("count"), "_key_hash")
         .limit(MAX_HOT_KEYS)
         .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
-        # A row that matches nothing keeps the plan the same whether or not any key is frequent.
-        .union(facts.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL)", "1"))
+        # A row that salts nothing keeps the plan the same whether or not any key is frequent. A null key would be
+        # filtered out.
+        .union(facts.sparkSession.range(1, numPartitions=1).selectExpr("0L", "1"))
     )
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shortlist.models.classifier import INTERCEPT, fit_probability
 from shortlist.models.listings import predict_types
 from shortlist.operators import similarity
 from shortlist.operators.answers import with_source_ingest
+from shortlist.operators.joins import skew_join
 from shortlist.operators.ordered import time_stretch
 from shortlist.operators.patterns import candidate_matches, match_patterns
 from shortlist.operators.probing import keys_for
@@ -42,6 +43,13 @@ def test_one_name_in_one_minute_is_spread_and_replays_see_the_earlier_ingest(spa
     assert sources == dict.fromkeys(range(6_000)) | {k: k - (k - 500) % 1_000 for k in has_path}
 
 
+def test_a_salted_join_has_the_same_plan_without_a_frequent_key(spark):
+    joined = skew_join(spark.range(50), spark.range(20), ["id"], "inner", spread_by=["id"])
+    assert len(joined.collect()) == 20
+    final = joined._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert final.count("BroadcastHashJoin [_key_hash") == 2
+
+
 def test_every_one_of_many_types_can_be_predicted(spark):
     businesses = spark.range(1_200).selectExpr(
         "concat('link/', id, '/', IF(id < 400, 0, 9)) AS place_link",

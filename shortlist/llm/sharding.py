@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from shortlist.llm import corpus
 from shortlist.llm.corpus import let
 from shortlist.llm.numbering import with_offsets
+from shortlist.workspace import fan_out, materialize
 
 N_SHARDS = 8
 BUCKET_BYTES = 2 << 20
 # What a row is taken to need in memory beside its text.
 ROW_OVERHEAD = 200
+# Copies of a much repeated row are written out again in runs of this many.
+COPIES_PER_RUN = 10_000
 
 
 def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
@@ -23,16 +26,22 @@ def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes
 
     The order depends on the seed, the rows and the number of buckets, and not on how rows are partitioned or tasks
     retried. Equal texts are scattered like any others. Null ids and texts count like any other, and repeated rows
-    take a slot each. An empty table stays empty.
+    take a slot each; where they would overfill a bucket, each copy is scattered by itself. An empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
     size = F.octet_length(corpus.whole_text()).cast("long") + ROW_OVERHEAD
-    n_rows, n_bytes = docs.select(F.count("*"), F.sum(size)).first()
-    n_buckets = max(4 * corpus.shuffle_partitions(docs.sparkSession), (n_bytes or 0) // bucket_bytes)
-
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    scattered = docs.select(F.pmod(key, F.lit(n_buckets)).alias("bucket"), key.alias("key"), F.struct("*").alias("row"))
+    keyed = docs.select(
+        F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), size.alias("size"), F.struct("*").alias("row")
+    )
+    totals = materialize(keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("size").alias("size")), "key-sizes")
+    is_crowded = (F.col("n") > 1) & (F.col("size") > bucket_bytes)
+    n_rows, n_bytes, has_crowds = totals.select(F.sum("n"), F.sum("size"), F.max(is_crowded)).na.fill(0).first()
+    n_buckets = max(4 * corpus.shuffle_partitions(docs.sparkSession), n_bytes // bucket_bytes)
+    if has_crowds:
+        keyed = _with_own_keys(keyed, materialize(totals.where(is_crowded).select("key"), "crowded-keys"))
+
+    scattered = keyed.select(F.pmod("key", F.lit(n_buckets)).alias("bucket"), "key", "row")
     offsets = with_offsets(scattered.groupBy("bucket").count(), [], "bucket")
     # Shuffling first keeps the scanning tasks from holding rows for a partial aggregate.
     buckets = scattered.repartition("bucket").groupBy("bucket").agg(F.expr("collect_list(struct(key, row)) AS rows"))
@@ -50,6 +59,21 @@ def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes
     return placed.select(*own, "shard", slot.alias("slot"))
 
 
+def _with_own_keys(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The rows with their ``key``, of which those with a ``crowded`` one get a new one each.
+
+    Equal rows are counted and written out again with their numbers. Numbering them as they come would differ when a
+    task is retried.
+    """
+    folded = keyed.join(crowded, "key", "left_semi").groupBy("key", "row").count()
+    folded = folded.withColumn("key", F.xxhash64("key", F.col("row").cast("string")))
+    runs = folded.withColumn("first", F.expr(f"explode(sequence(0L, count - 1, {COPIES_PER_RUN}L))"))
+    numbers = F.expr(f"explode(sequence(first, least(first + {COPIES_PER_RUN}, count) - 1))")
+    copies = fan_out(runs, "key", "first").withColumn("copy", numbers)
+    others = keyed.join(crowded, "key", "left_anti").select("key", "row")
+    return others.union(copies.select(F.xxhash64("key", "copy"), "row"))
+
+
 def write_shards(docs: DataFrame, path: str, n_shards: int = N_SHARDS, seed: int = 0) -> DataFrame:
     """Write ``shard``'s result as Parquet in a folder for each shard, and return it as read back.
 

@@ -100,3 +100,19 @@ def test_generated_documents(spark, generated_dir, generated):
     assert mixture.where("release <= slot AND slot < deadline").count() == len(generated)
     sizes = {row.doc_id: row["size"] for row in queries.shuffled_shards(spark, generated_dir).collect()}
     assert sizes == {doc_id: len(text.encode()) + 1 for doc_id, text in generated}
+
+
+def test_a_much_repeated_row_is_scattered_over_all_shards(spark):
+    ordinary = spark.range(2_000).selectExpr("id AS doc_id", "string(id) AS text", "map('k', 0L) AS extra")
+    repeated = spark.range(24_000).selectExpr("bigint(NULL) AS doc_id", "'same' AS text", "map('k', id % 2) AS extra")
+    docs = ordinary.union(repeated)
+
+    def places(rows):
+        return sorted((row.shard, row.slot, row.text, row.extra["k"]) for row in shard(rows).collect())
+
+    placed = places(docs)
+    assert [place[:2] for place in placed] == [(number, slot) for number in range(8) for slot in range(3_250)]
+    assert sorted(place[2:] for place in placed) == sorted((row.text, row.extra["k"]) for row in docs.collect())
+    # In one bucket, the copies would fill most shards alone.
+    assert all(180 < sum(place[0] == number and place[2] != "same" for place in placed) < 320 for number in range(8))
+    assert places(docs.repartition(5)) == placed

@@ -6,9 +6,12 @@ whole block ahead of its share or behind it: Baruah, Cohen, Plaxton and Varvel,
 
 With whole-number weights the schedule repeats after as many slots as they add up to. One period is worked out, and
 every block finds its slot from that by a join, so nothing runs in sequence over the corpus.
+
+The period is dealt to *lanes*. Sources of equal weight can share one, by taking its turns in rotation, each from its
+own *seat*. A turn's window then lies inside that of the block which takes it, so the bound holds for every source,
+however many there are.
 """
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -17,11 +20,15 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
 from shortlist.llm.numbering import with_offsets
+from shortlist.operators.ordered import Ordering
+from shortlist.workspace import materialize
 
 BLOCK_SIZE = 4
 ROWS_PER_STRETCH = 100_000
 # The period is one row's work and is broadcast, so it is bounded. It sets how finely weights can be given.
 MAX_PERIOD = 20_000
+# Weights that are rounded up to so many binary digits have few different values, and so need few lanes.
+WEIGHT_BITS = 6
 
 
 @dataclass(frozen=True)
@@ -45,68 +52,123 @@ class Mixture:
         """The weight of each *lane*: first that of the others, then one for each named source."""
         return [self.others, *self.weights.values()]
 
-    def lane(self) -> Column:
-        """The place in ``shares`` of a row's ``source``."""
+    def queue(self) -> Column:
+        """What rows that are counted together have in common: the place in ``shares`` of their ``source``."""
         names = F.array(*map(F.lit, self.weights)).cast("array<string>")
         return F.coalesce(F.array_position(names, F.col("source").cast("string")), F.lit(0)).cast("int")
 
+    def seated(self, queues: DataFrame) -> DataFrame:
+        """Add each ``queue``'s ``lane``, which it has to itself."""
+        return queues.withColumns({"lane": F.col("queue"), "seat": F.lit(0), "n_seats": F.lit(1)})
+
+
+@dataclass(frozen=True)
+class DampedMixture:
+    """A table of ``sources`` with the ``target`` that each gives and its seat, and the ``shares`` of their lanes.
+
+    ``others`` is how many slots of a period go to the sources that aren't among the largest. The first lane has no
+    share, and is for sources that the table lacks.
+    """
 
-def damped_mixture(docs: DataFrame, power: float = 0.5, n_named: int = 500, period: int = 2_000) -> Mixture:
-    """Target weights that keep a large source from dominating, and that repeat no document.
+    sources: DataFrame
+    shares: list[int]
+    others: int
+
+    @staticmethod
+    def queue() -> Column:
+        """A row's ``source`` as a key that is never null."""
+        return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
+
+    def seated(self, queues: DataFrame) -> DataFrame:
+        """Add each ``queue``'s ``target``, its ``lane``, and its ``seat`` among the ``n_seats`` there."""
+        return queues.join(self.sources, "queue", "left").fillna({"target": 0, "lane": 0, "seat": 0, "n_seats": 1})
+
+
+def damped_mixture(docs: DataFrame, power: float = 0.5, n_named: int = 500, period: int = 2_000) -> DampedMixture:
+    """Targets that keep a large source from dominating, and that repeat no document.
 
     A source of at most the mean size is taken whole. A larger one gives the mean times its ratio to the mean to
-    this ``power``. The ``n_named`` largest sources have a weight of their own, and the rest share one.
+    this ``power``, rounded up. A null source is one like any other.
+
+    ``n_named`` and ``period`` shape only the order. Each source is paced by its target in blocks, which beyond the
+    ``n_named`` largest is rounded up by at most a 32nd. Those of one pace share a lane, which gets its part of
+    ``period`` slots, rounded up.
     """
-    sizes = docs.groupBy(F.col("source").cast("string").alias("source")).count()
-    named = dict(sizes.dropna().orderBy(F.desc("count"), "source").limit(n_named).collect())
-    counts = [docs.count() - sum(named.values()), *named.values()]
-    if not sum(counts):
-        return Mixture({}, others=1)
-    mean = sum(counts) / sum(count > 0 for count in counts)
-    targets = [min(count, mean * (count / mean) ** power) for count in counts]
-    # Rounded down, no source runs out early, unless it is too small to earn even one slot of a period.
-    per_slot = sum(targets) / period
-    others, *weights = (max(math.floor(target / per_slot + 1e-9), target > 0) for target in targets)
-    return Mixture(dict(zip(named, weights)), others, round((others + sum(weights)) * per_slot))
-
-
-def interleave(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+    if not 0 < period <= MAX_PERIOD:
+        raise ValueError(f"The period must be between 1 and {MAX_PERIOD}.")
+    sizes = materialize(docs.groupBy(DampedMixture.queue().alias("queue")).count(), "source-sizes")
+    count = F.col("count")
+    mean = sizes.select(F.avg(count)).first()[0] or 1.0
+    damped = F.least(count, F.ceil(mean * F.pow(count / mean, power) - 1e-9))
+    targets = sizes.select("queue", F.when(count <= mean, count).otherwise(damped).alias("target"))
+    targets = targets.withColumn("n_blocks", F.expr(f"(target + {BLOCK_SIZE - 1}) div {BLOCK_SIZE}"))
+
+    largest = targets.select("n_blocks").orderBy(F.desc("n_blocks")).take(n_named + 1)
+    exact_above = largest[-1][0] if len(largest) > n_named else 0
+    step = f"shiftleft(1L, greatest(length(bin(n_blocks)) - {WEIGHT_BITS}, 0))"
+    rounded_up = f"least((n_blocks + {step} - 1) div {step} * {step}, {exact_above})"
+    paced = targets.withColumn("pace", F.expr(f"IF(n_blocks > {exact_above}, n_blocks, {rounded_up})"))
+    lanes = sorted(paced.groupBy("pace").count().collect(), reverse=True)
+    n_blocks = sum(pace * n_sources for pace, n_sources in lanes)
+    shares = [-(-pace * n_sources * period // n_blocks) for pace, n_sources in lanes]
+    # Where a lane got more than its part, empty seats keep its sources from running out early.
+    seats = [share * n_blocks // (pace * period) for (pace, _), share in zip(lanes, shares)]
+
+    def of_lane(values: list[int]) -> Column:
+        return F.lit([0, *values]).cast("array<bigint>")[F.col("lane")]
+
+    paces = F.lit([0, *(pace for pace, _ in lanes)]).cast("array<bigint>")
+    paced = paced.withColumns({"lane": F.array_position(paces, F.col("pace")) - 1, "key": F.xxhash64("queue")})
+    in_lane = Ordering(["lane"], ["key", "queue"], F.shiftright("key", 54))
+    numbered = in_lane.with_running_sum(paced, "number", F.lit(1))
+    numbered = numbered.withColumns({"n_seats": of_lane(seats), "n_sources": of_lane([n for _, n in lanes])})
+    seat = "CAST(number - 1 AS decimal(19)) * n_seats div n_sources AS seat"
+    sources = materialize(numbered.selectExpr("queue", "target", "int(lane) AS lane", seat, "n_seats"), "sources")
+    others = sum(share for (pace, _), share in zip(lanes, shares) if pace <= exact_above)
+    return DampedMixture(sources, [0, *shares] if lanes else [0, 1], others)
+
+
+def interleave(
+    docs: DataFrame, mixture: Mixture | DampedMixture, block_size: int = BLOCK_SIZE, seed: int = 0
+) -> DataFrame:
     """Every row of ``docs`` with its place in the mixture.
 
     Adds or replaces ``weight`` (its source's share), ``block`` (counted within the source, of ``block_size``
     documents in a seeded order), that block's ``release``, ``deadline`` and ``slot``, the row's ``position``, and
-    ``in_mixture``, which is false past the mixture's end. A source of weight 0 has nulls and is never in it. A source
-    that runs out before the end leaves its positions empty.
+    ``in_mixture``, which is false past the mixture's end or the source's target. A source of weight 0 has nulls and is
+    never in it. A source that runs out before the end leaves its positions empty, and so does an empty seat.
 
     Null ids and texts count like any other, and repeated rows take a position each. An empty table stays empty.
     """
     period = sum(mixture.shares)
     keyed = docs.select(
-        mixture.lane().alias("lane"), F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct("*").alias("row")
+        mixture.queue().alias("queue"), F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct("*").alias("row")
     )
-    sizes = dict(keyed.groupBy("lane").count().collect())
-    # A lane is ranked in stretches of its keys, so that a large one is shared among tasks.
-    n_stretches = max(4 * corpus.shuffle_partitions(docs.sparkSession), sum(sizes.values()) // ROWS_PER_STRETCH)
+    # A queue is ranked in stretches of its keys, so that a large one is shared among tasks.
+    n_stretches = max(4 * corpus.shuffle_partitions(docs.sparkSession), docs.count() // ROWS_PER_STRETCH)
     keyed = keyed.withColumn("stretch", F.shiftright("key", 64 - n_stretches.bit_length()))
-    offsets = with_offsets(keyed.groupBy("lane", "stretch").count(), ["lane"], "stretch")
-    in_stretch = Window.partitionBy("lane", "stretch").orderBy("key", "row.doc_id")
-    ranked = keyed.withColumn("rank", F.row_number().over(in_stretch) - 1).join(offsets, ["lane", "stretch"])
+    offsets = mixture.seated(with_offsets(keyed.groupBy("queue", "stretch").count(), ["queue"], "stretch"))
+    in_stretch = Window.partitionBy("queue", "stretch").orderBy("key", "row.doc_id")
+    ranked = keyed.withColumn("rank", F.row_number().over(in_stretch) - 1).join(offsets, ["queue", "stretch"])
     ranked = ranked.withColumns({"rank": F.expr("offset + rank"), "share": F.lit(mixture.shares)[F.col("lane")]})
 
     blocks = ranked.withColumn("block", F.expr(f"IF(share > 0, rank div {block_size}, NULL)"))
     turns = F.broadcast(pfair_period(docs.sparkSession, mixture.shares))
-    placed = blocks.withColumn("turn", F.expr("block % share")).join(turns, ["lane", "turn"], "left")
-    slot = F.expr(f"block div share * {period} + slot")
+    lane_turn = "(block * n_seats + seat)"
+    placed = blocks.withColumn("turn", F.expr(f"{lane_turn} % share")).join(turns, ["lane", "turn"], "left")
+    slot = F.expr(f"{lane_turn} div share * {period} + slot")
     position = slot * block_size + F.col("rank") % block_size
-    if mixture.n_documents is None:
-        is_taken = position < _first_gap(turns, mixture, sizes, block_size)
+    if isinstance(mixture, DampedMixture):
+        is_taken = F.col("rank") < F.col("target")
+    elif mixture.n_documents is None:
+        is_taken = position < _first_gap(turns, mixture, dict(keyed.groupBy("queue").count().collect()), block_size)
     else:
         is_taken = F.col("rank") * period < F.col("share").cast("long") * mixture.n_documents
     added = {
-        "weight": F.col("share") / period,
+        "weight": F.col("share") / period / F.col("n_seats"),
         "block": F.col("block"),
-        "release": F.expr(f"block * {period} div share"),
-        "deadline": F.expr(f"((block + 1) * {period} + share - 1) div share"),
+        "release": F.expr(f"block * n_seats * {period} div share"),
+        "deadline": F.expr(f"((block + 1) * n_seats * {period} + share - 1) div share"),
         "slot": slot,
         "position": position,
         "in_mixture": F.coalesce(is_taken, F.lit(False)),
@@ -115,7 +177,7 @@ def interleave(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE,
     return placed.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
-def mix(docs: DataFrame, mixture: Mixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture | DampedMixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that ``interleave`` puts in the mixture, unchanged and in its order."""
     placed = interleave(docs.select("doc_id", "source", F.struct("*").alias("row")), mixture, block_size, seed)
     return placed.where("in_mixture").orderBy("position").select("row.*")

@@ -1,5 +1,6 @@
 """Mixing and sharding, which give every row a place."""
 
+import math
 import re
 from collections import Counter
 
@@ -53,6 +54,23 @@ def test_a_large_source_is_damped_and_small_ones_are_kept(table):
     assert damped_mixture(docs, n_named=1).others > 0
 
 
+def test_each_of_thousands_of_sources_has_its_own_target_and_schedule(table):
+    sizes = {f"host{k}": 1 + k % 9 for k in range(2_000)} | {f"site{k}": 260 + 7 * k for k in range(12)}
+    sizes |= {"hot": 9_000, None: 3, "": 2}
+    docs = table([(k, None, source) for k, source in enumerate(Counter(sizes).elements())])
+    mean = sum(sizes.values()) / len(sizes)
+    targets = {source: min(size, math.ceil((size * mean) ** 0.5)) for source, size in sizes.items()}
+    for mixture in (damped_mixture(docs), damped_mixture(docs, n_named=1, period=7)):
+        rows = interleave(docs, mixture).collect()
+        assert Counter(row.source for row in rows if row.in_mixture) == targets
+        assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
+        assert len({(row.source, row.block) for row in rows}) == sum(math.ceil(size / 4) for size in sizes.values())
+        assert sum({row.source: row.weight for row in rows}.values()) <= 1 + 1e-9
+        for row in rows:
+            assert row.release <= row.slot < row.deadline
+            assert row.block - 1e-9 < (row.slot + 1) * row.weight and row.slot * row.weight < row.block + 1 + 1e-9
+
+
 def test_odd_rows_are_mixed(table):
     docs = table(ODD_ROWS)
     assert sorted(row.position for row in interleave(docs, Mixture({"a": 2, "b": 1}, 2), 1).collect()) == [*range(5)]

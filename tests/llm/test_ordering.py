@@ -71,6 +71,15 @@ def test_each_of_thousands_of_sources_has_its_own_target_and_schedule(table):
             assert row.block - 1e-9 < (row.slot + 1) * row.weight and row.slot * row.weight < row.block + 1 + 1e-9
 
 
+@pytest.mark.parametrize("n_hot", [0, 8_000])
+def test_sources_up_to_the_mean_lose_nothing_to_rounding(table, n_hot):
+    sources = [f"s{k}" for k in range(401)] * 40 + ["hot"] * n_hot
+    docs = table([(k, None, source) for k, source in enumerate(sources)])
+    counts = Counter(row.source for row in mix(docs, damped_mixture(docs)).collect())
+    assert counts.pop("hot", 0) == math.ceil((n_hot * len(sources) / 402) ** 0.5)
+    assert counts == {f"s{k}": 40 for k in range(401)}
+
+
 def test_odd_rows_are_mixed(table):
     docs = table(ODD_ROWS)
     assert sorted(row.position for row in interleave(docs, Mixture({"a": 2, "b": 1}, 2), 1).collect()) == [*range(5)]

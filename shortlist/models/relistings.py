@@ -15,11 +15,10 @@ from shortlist.functions.text import digits, words
 from shortlist.models.classifier import INTERCEPT, fit_probability
 from shortlist.operators.components import connected_components
 from shortlist.operators.joins import skew_join
-from shortlist.operators.ordered import Ordering
 from shortlist.operators.similarity import overlapping_sets
 from shortlist.operators.spatial import grid_cell, with_cells_in_reach
 from shortlist.sources.tables import Tables
-from shortlist.workspace import materialize
+from shortlist.workspace import fan_out, materialize
 
 NEARBY_M = 150
 COPY_SIDE_M = 50
@@ -27,6 +26,8 @@ MIN_TEXT_OVERLAP = Fraction(2, 5)
 LINK_FROM = 0.8
 # Phones are compared by their last digits, so that a country or area code may be missing.
 PHONE_DIGITS = 7
+# The listings that share a key are compared with it in strips of about this many, which go to different tasks.
+LISTINGS_PER_STRIP = 200
 
 # What each feature is believed to add to the log odds before any verdict is seen. A feature is 0 where unknown.
 BELIEF = {
@@ -78,26 +79,56 @@ def _trigrams(text: str) -> str:
     return f"array_distinct(transform(sequence(1, length({text})), k -> substr(concat(' ', {text}, ' '), k, 3)))"
 
 
-def candidate_pairs(listings: DataFrame) -> DataFrame:
-    """The pairs ``link_a`` < ``link_b`` that are worth judging.
+def candidate_pairs(
+    listings: DataFrame, probability: Column | None = None, settled: DataFrame | None = None
+) -> DataFrame:
+    """The pairs ``link_a`` < ``link_b`` that are worth keeping, apart from the ``settled`` ones.
 
-    Texts are compared only within a small cell; a listing near a border takes part on both sides. Those that share a
-    key are sorted by name and each meets the next two, so that a chain's phone makes linearly many pairs.
+    Texts are compared only within a small cell; a listing near a border takes part on both sides. All pairs that share
+    a key are judged by ``probability``, by default that of ``BELIEF``. Those stay that are links or a listing's best
+    match to either side, so a chain's phone takes quadratically many comparisons but leaves linearly many pairs.
     """
     placed = with_cells_in_reach(listings.where("x IS NOT NULL AND name IS NOT NULL"), 4 * NEARBY_M, NEARBY_M / 2)
     tokens = F.expr(f"concat({_trigrams('name')}, coalesce(split(address, ' '), array()))")
     members = placed.select(F.struct("place_link", "cell").alias("name"), "cell", F.explode(tokens).alias("token"))
     similar = overlapping_sets(members.withColumn("item", F.xxhash64("cell", "token")), MIN_TEXT_OVERLAP)
-    nearby = similar.selectExpr("name_a.place_link AS a", "name_b.place_link AS b")
+    ends = "name_a.place_link", "name_b.place_link"
+    nearby = similar.select(F.least(*ends).alias("link_a"), F.greatest(*ends).alias("link_b"))
+
+    if probability is None:
+        log_odds = sum(weight if name == INTERCEPT else weight * F.col(name) for name, weight in BELIEF.items())
+        probability = 1 / (1 + F.exp(-log_odds))
+    sharing = _sharing_a_key(listings).select(probability.alias("probability"), "link_a", "link_b")
+    if settled is not None:
+        nearby, sharing = (pairs.join(settled, ["link_a", "link_b"], "left_anti") for pairs in (nearby, sharing))
+    # A pair competes with the others of each of its listings. A link also stands alone, and so always stays.
+    contests = F.expr(f"stack(2, IF(probability >= {LINK_FROM}d, link_a, NULL), link_b, link_a, NULL) AS (a, b)")
+    entries = sharing.withColumn("pair", F.struct("probability", "link_a", "link_b")).select("pair", contests)
+    best = entries.groupBy("a", "b").agg(F.max("pair").alias("pair"))
+    return nearby.union(best.select("pair.link_a", "pair.link_b")).distinct()
+
+
+def _sharing_a_key(listings: DataFrame) -> DataFrame:
+    """Every pair ``link_a`` < ``link_b`` with its features, once for each phone, site, address or name it shares."""
+    keys = F.expr("stack(4, 'phone', phone, 'site', site, 'address', address, 'name', name) AS (kind, key)")
+    keyed = listings.withColumn("details", _details()).select("place_link", "details", keys).where("key IS NOT NULL")
+    a, b = (keyed.toDF(f"link_{side}", side, "kind", "key") for side in "ab")
+    counts = keyed.groupBy("kind", "key").count()
+    pairs = skew_join(
+        fan_out(a, "link_a"),
+        b,
+        ["kind", "key"],
+        "inner",
+        spread_by=["link_a"],
+        rows_per_salt=LISTINGS_PER_STRIP,
+        counts=counts,
+    )
+    return pairs.where("link_a < link_b").selectExpr("link_a", "link_b", *_features(listings))
+
 
-    keys = "stack(4, 'phone', phone, 'site', site, 'address', address, 'name', name) AS (kind, key)"
-    keyed = listings.selectExpr("place_link", "concat_ws(' ', name, address) AS label", keys).dropna()
-    initials = F.expr("left(label, IF(kind = 'name', length(key), 0) + 3)")
-    by_label = Ordering(["kind", "key"], ["label", "place_link"], initials)
-    first = by_label.with_neighbours(keyed, F.col("place_link")).withColumnRenamed("next", "second")
-    both = by_label.with_neighbours(first.where("second IS NOT NULL"), F.col("second"))
-    sharing = both.select(F.col("place_link").alias("a"), F.explode(F.array("second", "next")).alias("b")).dropna()
-    return nearby.union(sharing).selectExpr("least(a, b) AS link_a", "greatest(a, b) AS link_b").distinct()
+def _details() -> Column:
+    """What the features need to know of a listing."""
+    return F.struct("*", *(F.expr(_trigrams(field)).alias(f"{field}_grams") for field in ("name", "address")))
 
 
 def _with_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
@@ -105,9 +136,13 @@ def _with_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "pairs")
     kept = pairs.columns
     for side, other in ("ab", "ba"):
-        grams = (F.expr(_trigrams(field)).alias(f"{field}_grams") for field in ("name", "address"))
-        details = listings.select(F.col("place_link").alias(f"link_{side}"), F.struct("*", *grams).alias(side))
+        details = listings.select(F.col("place_link").alias(f"link_{side}"), _details().alias(side))
         pairs = skew_join(pairs, details, [f"link_{side}"], "inner", spread_by=[f"link_{other}"])
+    return materialize(pairs.selectExpr(*kept, *_features(listings)), "features")
+
+
+def _features(listings: DataFrame) -> list[str]:
+    """SQL for the features of ``BELIEF``, over the details ``a`` and ``b``. A field that is absent is unknown."""
 
     def overlap(field: str, size: str) -> str:
         a, b = f"a.{field}_grams", f"b.{field}_grams"
@@ -121,9 +156,9 @@ def _with_features(pairs: DataFrame, listings: DataFrame) -> DataFrame:
         "remoteness": f"log(({distance} + 20) / 100)",
     }
     for field in ("number", "phone", "site", "type"):
-        features |= {f"same_{field}": f"a.{field} = b.{field}", f"other_{field}": f"a.{field} <> b.{field}"}
-    values = (f"coalesce(double({value}), 0d) AS {name}" for name, value in features.items())
-    return materialize(pairs.selectExpr(*kept, *values), "features")
+        is_same = f"a.{field} = b.{field}" if field in listings.columns else "boolean(NULL)"
+        features |= {f"same_{field}": is_same, f"other_{field}": f"NOT ({is_same})"}
+    return [f"coalesce(double({value}), 0d) AS {name}" for name, value in features.items()]
 
 
 def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -135,13 +170,13 @@ def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     ends = F.least("link_a", "link_b").alias("link_a"), F.greatest("link_a", "link_b").alias("link_b")
     votes = reviews.select(*ends, "same_business").groupBy("link_a", "link_b")
     verdicts = votes.agg(F.avg(F.col("same_business").cast("int")).alias("share")).where("share <> 0.5")
-    candidates = candidate_pairs(listings.where("place_link = original"))
-    labels = verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label")
-    scored = _with_features(candidates.join(labels, ["link_a", "link_b"], "full"), listings)
-    probability = F.coalesce(F.col("label").cast("double"), fit_probability(scored.dropna(subset="label"), BELIEF))
+    examples = _with_features(verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label"), listings)
+    probability = fit_probability(examples, BELIEF)
+    settled = examples.select("link_a", "link_b", F.col("label").cast("double"))
+    scored = _with_features(candidate_pairs(listings.where("place_link = original"), probability, settled), listings)
 
     copies = listings.where("place_link <> original").selectExpr("place_link", "original", "1d")
-    pairs = copies.union(scored.select("link_a", "link_b", probability)).toDF("a", "b", "probability")
+    pairs = copies.union(settled).union(scored.select("link_a", "link_b", probability)).toDF("a", "b", "probability")
     groups = connected_components(pairs.where(F.col("probability") >= LINK_FROM))
     best = pairs.select(F.explode(F.array("a", "b")).alias("place_link"), "probability").groupBy("place_link")
     return (

@@ -95,6 +95,21 @@ def test_a_chain_in_a_dense_district_makes_linearly_many_candidates(spark):
     assert 899 <= relistings.candidate_pairs(listings).count() <= 3 * 900
 
 
+def test_a_relisting_is_found_however_many_others_share_its_phone(spark):
+    """Made-up shops of one owner, none of them located. All others sort between a shop and its two relistings."""
+    shops = spark.range(450).selectExpr("string(id)", "concat('m', md5(string(id)))", "concat(id, ' High Street')")
+    relisted = spark.sql(
+        """VALUES ('first', 'Alder Bakery', '700 Mill Road'), ('second', 'The Alder Bakery', '700 Mill Rd'),
+                  ('third', 'Your Alder Bakery', '700 Mill Road West')"""
+    )
+    businesses = shops.union(relisted).toDF("place_link", "name", "full_address")
+    businesses = businesses.withColumns({name: F.lit(None).cast("double") for name in ("latitude", "longitude")})
+    businesses = businesses.withColumns({"phone_number": F.lit("5550100"), "website": F.lit(""), "type": F.lit("Shop")})
+    reviews = spark.range(0).selectExpr("'' AS link_a", "'' AS link_b", "true AS same_business")
+    groups = dict(relistings.link_relistings(businesses, reviews).select("place_link", "group_link").collect())
+    assert groups == {str(k): str(k) for k in range(450)} | dict.fromkeys(("first", "second", "third"), "first")
+
+
 def test_relistings_are_precise_on_held_out_verdicts(spark, data_dir):
     tables_dir = str(data_dir / "sf0.01")
     groups = dict(JOBS["match_relisted_businesses"](spark, tables_dir).select("place_link", "group_link").collect())

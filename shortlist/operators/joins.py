@@ -1,11 +1,12 @@
 """Joins for lopsided data: keys that are very frequent, and lookups of few keys in a large table."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Only this many keys are split, so the list that is broadcast is at most 12 bytes times this number.
+# Only this many keys are split, so the list of their hashes in a plan is at most 8 bytes times this number.
 # Any other key holds less than the inverse share of the rows, which is no skew.
 MAX_HOT_KEYS = 10_000
 # Salts are hashed to tasks, and only many of them per task even out. This bounds the list that one row expands to.
@@ -33,32 +34,36 @@ def skew_join(
     straight from an aggregation. ``how`` is inner, left, left_semi or left_anti, and the key columns must
     have the same types on both sides.
 
-    The keys of ``facts`` are read twice, so cache or materialize facts that are costly to compute, or
-    pass ``counts``, which has a row with the ``count`` of each key.
+    The keys of ``facts`` are counted right away, and without a frequent one the join is a plain one. So cache or
+    materialize facts that are costly to compute, or pass ``counts``, which has a row with the ``count`` of each key.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Copying rows of the table would change the result of a {how} join.")
     key_hash = F.xxhash64(*on).alias("_key_hash")
     counted = facts.groupBy(key_hash).count() if counts is None else counts.select(key_hash, "count")
-    hot_keys = F.broadcast(
-        counted.where((F.col("count") > rows_per_salt) & (F.col("_key_hash") != 0))
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_key_hash", f"int(least(ceil(count / {rows_per_salt}), {MAX_SALTS})) AS _salts")
-        # A row that salts nothing keeps the plan the same whether or not any key is frequent. A null key would be
-        # filtered out.
-        .union(facts.sparkSession.range(1, numPartitions=1).selectExpr("0L", "1"))
-    )
+    frequent = counted.where(F.col("count") > rows_per_salt).orderBy(F.desc("count"), "_key_hash")
+    # Numbers of salts are rounded up to powers of two, so a few set lookups find a row's own.
+    keys_by_salts = defaultdict(list)
+    for hot_hash, count in frequent.take(MAX_HOT_KEYS):
+        keys_by_salts[min(1 << ((count - 1) // rows_per_salt).bit_length(), MAX_SALTS)].append(f"{hot_hash}L")
+    if not keys_by_salts:
+        return facts.join(table, list(on), how)
+    cases = " ".join(f"WHEN _key_hash IN ({', '.join(keys)}) THEN {n}" for n, keys in keys_by_salts.items())
+    n_salts = f"CASE {cases} ELSE 1 END"
 
     def with_salt(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.select("*", key_hash).join(hot_keys, "_key_hash", "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_key_hash", "_salts")
+        return rows.select("*", key_hash).withColumn("_salt", F.expr(salt)).drop("_key_hash")
 
-    salted = with_salt(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1)))")
-    copied = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salted = with_salt(facts, f"int(pmod(xxhash64({', '.join(spread_by)}), {n_salts}))")
+    copied = with_salt(table, f"explode(sequence(0, {n_salts} - 1))")
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A stored table of a number or two per row, marked for broadcast if counting shows that it is small enough."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
 def narrow_to(rows: DataFrame, row_hash: str, keys: DataFrame) -> DataFrame:
     """Drop, without a shuffle, rows that can't match ``keys``, a table of one column. Some others may stay.
 

@@ -43,11 +43,11 @@ def test_one_name_in_one_minute_is_spread_and_replays_see_the_earlier_ingest(spa
     assert sources == dict.fromkeys(range(6_000)) | {k: k - (k - 500) % 1_000 for k in has_path}
 
 
-def test_a_salted_join_has_the_same_plan_without_a_frequent_key(spark):
-    joined = skew_join(spark.range(50), spark.range(20), ["id"], "inner", spread_by=["id"])
-    assert len(joined.collect()) == 20
-    final = joined._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-    assert final.count("BroadcastHashJoin [_key_hash") == 2
+def test_a_join_is_salted_only_if_a_key_is_frequent(spark):
+    facts, table = spark.range(90).selectExpr("IF(id < 30, 0, id) AS key", "id"), spark.range(40).toDF("key")
+    plain, salted = (skew_join(facts, table, ["key"], "inner", spread_by=["id"], rows_per_salt=n) for n in (30, 4))
+    assert sorted(plain.collect()) == sorted(salted.collect()) == sorted(facts.join(table, "key").collect())
+    assert ["_salt" in rows._jdf.queryExecution().analyzed().toString() for rows in (plain, salted)] == [False, True]
 
 
 def test_every_one_of_many_types_can_be_predicted(spark):

@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.workspace import share_package
+from shortlist.operators.joins import broadcast_if_few
+from shortlist.operators.ranking import top_k
+from shortlist.workspace import materialize, share_package
 
 DOCUMENTS_DDL = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Stands for a missing id wherever ids are joined or ordered, so such rows come after all others.
@@ -28,6 +30,17 @@ def read_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
 
 
+def read_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``conversations`` of a folder, with a row for each turn."""
+    reader = spark.read.schema("conv_id bigint, turn bigint, role string, text string")
+    return reader.parquet(f"{tables_dir.rstrip('/')}/conversations.parquet")
+
+
+def read_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``embeddings`` of a folder."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet").select("vec_id", "embedding")
+
+
 def whole_text() -> Column:
     """The ``text``, empty where it is null."""
     return F.coalesce(F.col("text"), F.lit(""))
@@ -58,12 +71,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keep_once(docs: DataFrame, kept: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs`` that ``kept`` names by ``doc_id`` and by their value of ``key``; repeated rows once."""
+def keep_once(docs: DataFrame, verdicts: DataFrame, key: Column) -> DataFrame:
+    """The rows of ``docs`` that are ``kept`` by ``verdicts``, which has each row's ``doc_id`` and value of ``key``.
+
+    Of rows that agree in both, the one stays whose columns sort first as text. Only rows that share their id are
+    compared for that, and while few ids are affected, all others stay where they lie.
+    """
+    verdicts = verdicts.select(ordered_id().alias("id"), "key", "kept")
+    per_id = verdicts.groupBy("id").agg(F.count("*").alias("n_rows"), F.bool_or("kept").alias("kept"))
+    affected = materialize(per_id.where("n_rows > 1 OR NOT kept"), "affected-ids")
     rows = docs.select(ordered_id().alias("id"), key.alias("key"), F.struct("*").alias("row"))
-    wanted = kept.select(ordered_id().alias("id"), "key")
-    once = rows.join(wanted, ["id", "key"], "left_semi").dropDuplicates(["id", "key"])
-    return once.select("row.*")
+    untouched = rows.join(broadcast_if_few(affected.select("id")), "id", "left_anti").select("row.*")
+    shared = affected.where("kept").select("id")
+    if shared.isEmpty():
+        return untouched
+    rivals = rows.join(broadcast_if_few(shared), "id", "left_semi")
+    firsts = top_k(rivals, ["id", "key"], [F.col("row").cast("string")], 1)
+    return untouched.union(firsts.join(verdicts.where("kept"), ["id", "key"], "left_semi").select("row.*"))
 
 
 def slices(batch: pa.RecordBatch | pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch | pa.Array]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
 from shortlist.llm.cuckoo import CuckooFilter
-from shortlist.operators.joins import skew_join
+from shortlist.operators.joins import broadcast_if_few, skew_join
 from shortlist.workspace import materialize
 
 DIGESTS_PER_SHARD = 200_000
@@ -91,32 +91,37 @@ def find_copies(docs: DataFrame) -> DataFrame:
     """For each row its ``doc_id`` and ``digest``, and its group of equal texts: ``keep_id``, ``group_size``, ``kept``.
 
     The largest id of a group stays. A null text equals an empty one, and a null id stays only if its group has no
-    other. Repeated rows each count, and get the same result. Other columns are ignored, and an empty table gives
-    an empty result.
+    other. Texts of any length are compared whole. Repeated rows each count, and get the same result. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    rows = docs.select(corpus.ordered_id(), text_digest(), corpus.text_bytes()).toDF("id", "digest", "data")
-    digests = materialize(rows.select("id", "digest"), "digests")
+    rows = docs.select(F.col("doc_id").cast("long"), corpus.ordered_id(), text_digest(), corpus.text_bytes())
+    rows = rows.toDF("doc_id", "id", "digest", "data")
+    digests = materialize(rows.drop("data"), "digests")
     _, hits = DigestIndex.empty(docs.sparkSession, digests.count()).insert(digests)
 
     suspects = skew_join(digests, hits, ["digest"], "left_semi", spread_by=["id"], rows_per_salt=COPIES_PER_TASK)
-    contents = materialize(rows.join(suspects, ["id", "digest"], "left_semi"), "contents")
-    groups = contents.groupBy("digest", "data").agg(
-        F.max(corpus.original_id("id")).alias("keep_id"), F.count("*").alias("group_size")
+    suspects = materialize(suspects.select("id"), "suspects")
+    contents = materialize(rows.join(broadcast_if_few(suspects), "id", "left_semi"), "contents")
+    groups = contents.groupBy("digest", "data").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("count"))
+    groups = materialize(groups, "groups")
+    verified = skew_join(
+        contents, groups, ["digest", "data"], "inner", spread_by=["id"], rows_per_salt=COPIES_PER_TASK, counts=groups
     )
-    verified = skew_join(contents, groups, ["digest", "data"], "inner", spread_by=["id"], rows_per_salt=COPIES_PER_TASK)
 
-    doc_id = corpus.original_id("id")
-    keep_id = F.when(F.col("group_size").isNull(), doc_id).otherwise(F.col("keep_id"))
-    return digests.join(verified.drop("data").dropDuplicates(["id", "digest"]), ["id", "digest"], "left").select(
-        doc_id.alias("doc_id"),
+    keep_id = F.when(F.col("count").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    verdicts = verified.select("id", "digest", "keep_id", "count").distinct()
+    return digests.join(verdicts, ["id", "digest"], "left").select(
+        "doc_id",
         "digest",
         keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        doc_id.eqNullSafe(keep_id).alias("kept"),
+        F.coalesce("count", F.lit(1)).alias("group_size"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
     )
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each text, unchanged: the one that ``find_copies`` keeps."""
-    kept = find_copies(docs).where("kept").withColumnRenamed("digest", "key")
-    return corpus.keep_once(docs, kept, text_digest())
+    """One row of ``docs`` for each text, unchanged: the one that ``find_copies`` keeps.
+
+    Of rows that tie in id and text, the one stays whose columns sort first as text.
+    """
+    return corpus.keep_once(docs, find_copies(docs).withColumnRenamed("digest", "key"), text_digest())

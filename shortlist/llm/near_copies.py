@@ -4,13 +4,16 @@ Documents with equal sets of shingles are folded into one first. The others are
 of their signatures, but a band's bucket is never expanded into all its pairs:
 
 1. Each member is compared with the bucket's first. That settles a group of near copies in linear work.
-2. Where a bucket still holds several groups, the members outside its largest are compared with those of other
-   groups, in tiles of bounded size. A bitmap of each set bounds their similarity from above, so a pair leaves its
-   tile only if it is at the threshold or very near.
+2. Where a bucket still holds several groups, their members meet in tiles of bounded size, and a bitmap of each set
+   rules out nearly all pairs below the threshold. Each group proposes two of the pairs that are left, which are
+   verified and merge most groups.
+3. Members that even then have a possible partner in another group take their texts to their tiles. There pairs are
+   verified only while their groups are apart, and only the links that join two groups come out.
 
-So the groups are those that verifying every candidate pair would give.
+So the groups are those that verifying every candidate pair would give, and no table lists the pairs of a group.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache, partial
@@ -24,17 +27,20 @@ from xxhash import xxh3_128_digest
 from shortlist.llm import corpus
 from shortlist.llm.superminhash import shingle_hashes, shingle_set, signatures
 from shortlist.llm.union_find import roots
-from shortlist.operators.joins import skew_join
+from shortlist.operators.joins import broadcast_if_few, skew_join
 from shortlist.workspace import materialize
 
 # Rows of one frequent key that a task is given at most, about, and the side of a tile.
 ROWS_PER_TASK = 250
 TILE_ROWS = 400
 TILED_ROWS_PER_TASK = 20_000
-BITMAP_BITS = 8_192
+# A long text counts as one more row of a tile for each so many shingles, which bounds a tile's bytes.
+SHINGLES_PER_ROW = 4_096
 
-_SIGNED_DDL = "id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
+_SIGNED_DDL = "doc_id bigint, id bigint, text_hash bigint, n_shingles bigint, set_digest binary, bands array<bigint>"
 _BITMAP_DDL = "id bigint, n int, bitmap binary"
+_SCREENED_DDL = "tile bigint, side int, id bigint, group bigint, distance double, nearest bigint, earliest bigint"
+_LINKS_DDL = "a bigint, b bigint"
 
 
 @dataclass(frozen=True)
@@ -42,13 +48,15 @@ class Similarity:
     """When documents are linked: their sets of ``shingle_words``-word shingles have this Jaccard ``threshold``.
 
     With the default bands, a pair right at 0.8 shares none with a chance of 3 in a million, and one at 0.85 with 7
-    in a billion. A lower threshold needs shorter bands or more of them.
+    in a billion. A lower threshold needs shorter bands or more of them. ``bitmap_bits``, a multiple of 64, only
+    decides how many pairs are ruled out without their texts.
     """
 
     shingle_words: int = 5
     threshold: Fraction = Fraction(4, 5)
     n_bands: int = 32
     band_size: int = 5
+    bitmap_bits: int = 8_192
 
     @property
     def n_slots(self) -> int:
@@ -60,50 +68,57 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """For each row ``doc_id``, ``text_hash``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, and that document is kept. A text without words, or a
-    null one, is linked with nothing. Rows that share an id are one document, which has the links of each of its
-    texts; so are the rows without an id, and they come last. Other columns are ignored, and an empty table gives an
-    empty result.
+    null one, is linked with nothing, and one of any length is compared whole. Rows that share an id are one
+    document, which has the links of each of its texts; so are the rows without an id, and they come last. Other
+    columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(corpus.ordered_id().alias("id"), corpus.text_bytes().alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long"), corpus.ordered_id(), corpus.text_bytes())
+    texts = texts.toDF("doc_id", "id", "data")
     hashed = texts.withColumn("text_hash", F.xxhash64("data"))
     signed = materialize(corpus.map_batches(hashed, partial(_sign, similarity=similarity), _SIGNED_DDL), "signatures")
 
     worded = signed.where("n_shingles > 0")
-    firsts = worded.groupBy("set_digest").agg(F.min("id").alias("first"))
-    folded = materialize(_join(worded.select("id", "set_digest"), firsts, "set_digest", "id"), "equal-sets")
-    distinct = worded.join(folded.where("id = first"), ["id", "set_digest"], "left_semi")
-
-    banded = materialize(distinct.select("id", "bands"), "bands").select("id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("size")).where("size > 1")
-    buckets = materialize(buckets, "buckets")
-    members = materialize(_join(banded, buckets, "band", "id", buckets.withColumnRenamed("size", "count")), "members")
-    contents = materialize(texts.join(members, "id", "left_semi"), "contents")
-
-    stars = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    stars = materialize(stars, "pairs")
-    equal = folded.select(F.col("first").alias("a"), F.col("id").alias("b"))
-    groups = roots(_verified(stars, contents, similarity).union(equal), ROWS_PER_TASK)
-
-    rest = _unsettled_pairs(members.where("size > 2 AND id <> pivot"), groups, contents, similarity)
-    rest = materialize(rest.join(stars, ["a", "b"], "left_anti"), "pairs")
-    links = materialize(_verified(rest, contents, similarity), "links")
-    if not links.isEmpty():
-        groups = roots(links.union(groups), ROWS_PER_TASK)
-
-    grouped = signed.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    return grouped.withColumn("group", F.coalesce("root", "id")).select(
-        corpus.original_id("id").alias("doc_id"),
-        "text_hash",
-        "n_shingles",
-        corpus.original_id("group").alias("component_id"),
-        F.col("root").isNull().alias("kept"),
-    )
+    firsts = worded.groupBy("set_digest").agg(F.min("id").alias("first"), F.count("*").alias("count"))
+    firsts = materialize(firsts.where("count > 1"), "equal-sets")
+    folded = _join(worded.select("id", "set_digest"), firsts, "set_digest", "id", firsts).where("id <> first")
+    folded = materialize(folded, "folded")
+    distinct = worded.join(folded, ["id", "set_digest"], "left_anti")
+    load = F.expr(f"int(1 + n_shingles div {SHINGLES_PER_ROW})").alias("load")
+    distinct = materialize(distinct.select("id", load, "bands"), "bands")
+
+    banded = distinct.select("id", "load", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("count"))
+    buckets = materialize(buckets.where("count > 1"), "buckets")
+    members = materialize(_join(banded, buckets, "band", "id", buckets), "members")
+    contents = materialize(_among(texts.select("id", "data"), members), "contents")
+
+    stars = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))
+    groups = roots(_verified(stars, contents, similarity).union(folded.select("first", "id")), ROWS_PER_TASK)
+    tiles = _tiles(members.where("count > 2 AND id <> pivot"), buckets, groups)
+    groups = _merged_in_tiles(tiles, groups, contents, similarity)
+
+    is_first = F.col("group") == F.col("id")
+    component_id = F.when(is_first, F.col("doc_id")).otherwise(F.col("group")).alias("component_id")
+    return _with_group(signed, groups).select("doc_id", "text_hash", "n_shingles", component_id, is_first.alias("kept"))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` that ``find_near_copies`` keeps, unchanged; repeated rows once."""
-    kept = find_near_copies(docs, similarity).where("kept").withColumnRenamed("text_hash", "key")
-    return corpus.keep_once(docs, kept, F.xxhash64(corpus.text_bytes()))
+    """The rows of ``docs`` that ``find_near_copies`` keeps, unchanged.
+
+    Of rows that tie in id and text, the one stays whose columns sort first as text.
+    """
+    verdicts = find_near_copies(docs, similarity).withColumnRenamed("text_hash", "key")
+    return corpus.keep_once(docs, verdicts, F.xxhash64(corpus.text_bytes()))
+
+
+def _among(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``id`` is wanted. Unless very many are, no text is shuffled."""
+    return texts.join(broadcast_if_few(materialize(wanted.select("id").distinct(), "ids")), "id", "left_semi")
+
+
+def _with_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = rows.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    return grouped.withColumn("group", F.coalesce("root", "id")).drop("root")
 
 
 def _join(facts: DataFrame, table: DataFrame, key: str, spread_by: str, counts: DataFrame | None = None) -> DataFrame:
@@ -119,6 +134,7 @@ def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
         bands = corpus.scramble(bands) ^ slots[:, row :: similarity.band_size]
     offsets = np.arange(0, bands.size + 1, similarity.n_bands, np.int32)
     columns = {
+        "doc_id": batch["doc_id"],
         "id": batch["id"],
         "text_hash": batch["text_hash"],
         "n_shingles": pa.array(map(len, sets), pa.int64()),
@@ -128,79 +144,146 @@ def _sign(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
+def _is_link(left: set, right: set, threshold: Fraction) -> bool:
+    n_common = len(left & right)
+    return n_common > 0 and n_common >= threshold * (len(left) + len(right) - n_common)
+
+
 def _verified(pairs: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of ``a`` and ``b`` whose whole sets of shingles reach the threshold."""
+    """The distinct pairs of ``a`` and ``b`` whose whole sets of shingles reach the threshold."""
 
     def confirm(batch: pa.RecordBatch) -> pa.RecordBatch:
         shingles = lru_cache(4)(partial(shingle_set, width=similarity.shingle_words))
-        is_link = []
-        for left, right in zip(map(shingles, batch["left"].to_pylist()), map(shingles, batch["right"].to_pylist())):
-            n_common = len(left & right)
-            is_link.append(n_common > 0 and n_common >= similarity.threshold * (len(left) + len(right) - n_common))
+        sets = zip(map(shingles, batch["left"].to_pylist()), map(shingles, batch["right"].to_pylist()))
+        is_link = [_is_link(left, right, similarity.threshold) for left, right in sets]
         return batch.select(["a", "b"]).filter(pa.array(is_link, pa.bool_()))
 
-    with_left = _join(pairs, contents.select(F.col("id").alias("a"), F.col("data").alias("left")), "a", "b")
-    rights = contents.select(F.col("id").alias("b"), F.col("data").alias("right"))
-    both = _join(with_left, rights, "b", "a", pairs.groupBy("b").count())
-    return corpus.map_batches(both, confirm, "a bigint, b bigint")
+    pairs = materialize(pairs.distinct(), "pairs")
+    with_left = _join(pairs, contents.toDF("a", "left"), "a", "b")
+    both = _join(with_left, contents.toDF("b", "right"), "b", "a", pairs.groupBy("b").count())
+    return corpus.map_batches(both, confirm, _LINKS_DDL)
 
 
-def _unsettled_pairs(members: DataFrame, groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that share a bucket but no group yet, and whose sizes and bitmaps allow a link."""
-    grouped = members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-    grouped = grouped.select("band", "id", F.coalesce("root", "id").alias("group"))
-    sizes = grouped.groupBy("band", "group").count().groupBy("band")
-    mixed = sizes.agg(F.sum("count").alias("size"), F.max(F.struct("count", "group")).alias("main")).selectExpr(
+def _tiles(members: DataFrame, buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Rows of ``tile``, ``side`` and ``id`` in which any two members of a bucket meet whose groups differ.
+
+    Members are cut into strips, and a tile holds two of these on sides 1 and -1, or one on side 0. The largest
+    group of a large bucket has strips of its own, which needn't meet each other.
+    """
+    grouped = _with_group(members.select("band", "id", "load"), groups)
+    loads = grouped.groupBy("band", "group").agg(F.sum("load").alias("load")).groupBy("band")
+    mixed = loads.agg(F.sum("load").alias("load"), F.max(F.struct("load", "group")).alias("main")).selectExpr(
         "band",
         "main.group AS main",
-        f"ceil(size / {TILE_ROWS}) AS n_columns",
-        f"ceil((size - main.count) / {TILE_ROWS}) AS n_rows",
+        f"ceil((load - main.load) / {TILE_ROWS}) AS n_strips",
+        f"IF(load > {TILE_ROWS}, ceil(main.load / {TILE_ROWS}), 0) AS n_main_strips",
     )
-    open_members = _join(grouped, mixed.where("n_rows > 0"), "band", "id", members.groupBy("band").count())
-    open_members = materialize(open_members, "open-members")
-    open_texts = contents.join(open_members, "id", "left_semi")
-    bitmaps = corpus.map_batches(open_texts, partial(_bitmaps, width=similarity.shingle_words), _BITMAP_DDL)
-    described = materialize(open_members.join(bitmaps, "id"), "open-members")
-
-    def tiled(rows: DataFrame, own: str, across: str) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s")).withColumn(
-            across, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"n_{across}s") - 1))
-        )
-        tile = F.xxhash64("band", "row", "column").alias("tile")
-        return placed.select(tile, F.lit(own == "row").alias("is_row"), "id", "group", "n", "bitmap")
-
-    tiles = tiled(described.where("group <> main"), "row", "column").union(tiled(described, "column", "row"))
-    n_rows = described.select(F.sum(F.col("n_rows") + F.col("n_columns"))).first()[0] or 0
-    n_tasks = max(8 * corpus.shuffle_partitions(members.sparkSession), n_rows // TILED_ROWS_PER_TASK)
-    by_task = tiles.withColumn("task", F.pmod("tile", F.lit(n_tasks))).groupBy("task")
-    return by_task.applyInArrow(lambda rows: _close_pairs(rows, similarity.threshold), "a bigint, b bigint").distinct()
-
-
-def _bitmaps(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    is_apart = "group = main AND n_main_strips > 0"
+    placed = _join(grouped, mixed.where("n_strips > 0"), "band", "id", buckets).selectExpr(
+        "band",
+        "id",
+        f"IF({is_apart}, n_strips + pmod(xxhash64(id), n_main_strips), pmod(xxhash64(id), n_strips)) AS strip",
+        f"n_strips + IF({is_apart}, 0, n_main_strips) AS n_met",
+    )
+    met = materialize(placed, "strips").withColumn("other", F.expr("explode(sequence(0L, n_met - 1))"))
+    tile = F.xxhash64("band", F.least("strip", "other"), F.greatest("strip", "other"))
+    return met.select(tile.alias("tile"), F.expr("int(signum(strip - other)) AS side"), "id")
+
+
+def _merged_in_tiles(tiles: DataFrame, groups: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``groups`` after every link between members that meet in a tile has joined theirs."""
+    if tiles.isEmpty():
+        return groups
+    describe = partial(_bitmaps, similarity=similarity)
+    bitmaps = materialize(corpus.map_batches(_among(contents, tiles), describe, _BITMAP_DDL), "bitmaps")
+
+    def screened(members: DataFrame, known: DataFrame) -> DataFrame:
+        n_tasks = max(8 * corpus.shuffle_partitions(members.sparkSession), members.count() // TILED_ROWS_PER_TASK)
+        described = members.select("tile", "side", "id").join(_with_group(bitmaps, known), "id")
+        by_task = described.withColumn("task", F.pmod("tile", F.lit(n_tasks))).groupBy("task")
+        return materialize(by_task.applyInArrow(lambda rows: _screen(rows, similarity), _SCREENED_DDL), "contested")
+
+    contested = screened(tiles, groups)
+    if contested.isEmpty():
+        return groups
+    groups = roots(_verified(_proposals(contested), contents, similarity).union(groups), ROWS_PER_TASK)
+    contested = screened(contested, groups)
+    if contested.isEmpty():
+        return groups
+    with_texts = contested.select("tile", "side", "id", "group").distinct().join(contents, "id")
+    links = with_texts.groupBy("tile").applyInArrow(lambda rows: _spanning_links(rows, similarity), _LINKS_DDL)
+    return roots(links.union(groups), ROWS_PER_TASK)
+
+
+def _proposals(contested: DataFrame) -> DataFrame:
+    """Two pairs for each group: the likeliest to hold, and that with the smallest id, on which many groups agree."""
+    nearest = F.min(F.struct("distance", "nearest", "id")).alias("x")
+    earliest = F.min(F.struct("earliest", "id")).alias("y")
+    best = contested.dropna().groupBy("group").agg(nearest, earliest)
+    pairs = best.selectExpr("stack(2, x.id, x.nearest, y.id, y.earliest) AS (id, partner)")
+    return pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b"))
+
+
+def _bitmaps(batch: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     """Each set's size, and a bitmap in which every shingle has flipped one bit."""
-    sets = shingle_hashes(batch["data"], width)
-    places = ((corpus.scramble(members) % np.uint64(BITMAP_BITS)).astype(np.int64) for members in sets)
-    bitmaps = [np.packbits(np.bincount(own, minlength=BITMAP_BITS) & 1).tobytes() for own in places]
+    sets, n_bits = shingle_hashes(batch["data"], similarity.shingle_words), similarity.bitmap_bits
+    places = ((corpus.scramble(members) % np.uint64(n_bits)).astype(np.int64) for members in sets)
+    bitmaps = [np.packbits(np.bincount(own, minlength=n_bits) & 1).tobytes() for own in places]
     return pa.record_batch({"id": batch["id"], "n": pa.array(map(len, sets), pa.int32()), "bitmap": bitmaps})
 
 
-def _close_pairs(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    """The pairs of some tiles that could reach the threshold.
+def _possible_partners(
+    rows: pa.Table, groups: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Rows outside their tile's largest group, each with the rows of other groups that could reach the threshold
+    with it, and about how far these are from it. ``rows`` are sorted by tile, and ``groups`` may change meanwhile.
 
     Two sets differ in at least as many shingles as their bitmaps do in bits, and as their sizes are apart: Sandes,
     Teodoro and Melo, "Bitmap Filter" (2020). So no link is lost here.
     """
-    rows = rows.sort_by("tile")
-    tile, is_row, ids, groups, sizes = (rows[name].to_numpy() for name in ("tile", "is_row", "id", "group", "n"))
+    tile, sides, sizes = (rows[name].to_numpy().astype(np.int64) for name in ("tile", "side", "n"))
     bitmaps = np.frombuffer(b"".join(rows["bitmap"].to_pylist()), np.uint64).reshape(len(rows), -1)
     slack = (1 - threshold) / (1 + threshold)
-    pairs = set()
     for members in np.split(np.arange(len(rows)), np.flatnonzero(tile[1:] != tile[:-1]) + 1):
-        columns = members[~is_row[members]]
-        for x in members[is_row[members]]:
-            allowed = (sizes[columns].astype(np.int64) + sizes[x]) * slack.numerator // slack.denominator
-            fits = (groups[columns] != groups[x]) & (np.abs(sizes[columns] - sizes[x]) <= allowed)
-            others = columns[fits]
-            others = others[np.bitwise_count(bitmaps[others] ^ bitmaps[x]).sum(axis=1) <= allowed[fits]]
-            pairs.update(zip(np.minimum(ids[others], ids[x]).tolist(), np.maximum(ids[others], ids[x]).tolist()))
-    return pa.table([pa.array([pair[k] for pair in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+        labels, counts = np.unique(groups[members], return_counts=True)
+        for x in members[groups[members] != labels[counts.argmax()]]:
+            others = members[(sides[members] == -sides[x]) & (groups[members] != groups[x])]
+            n_flipped = np.bitwise_count(bitmaps[others] ^ bitmaps[x]).sum(axis=1, dtype=np.int64)
+            apart, total = np.maximum(n_flipped, np.abs(sizes[others] - sizes[x])), sizes[others] + sizes[x]
+            fits = (apart * slack.denominator <= total * slack.numerator) & (total > 0)
+            if fits.any():
+                yield x, others[fits], apart[fits] / total[fits]
+
+
+def _screen(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    """The rows of some tiles that could have a link there, with their ``nearest`` and ``earliest`` such partner.
+
+    Those of a tile's largest group name no partner, since the other end of each of their pairs does.
+    """
+    rows = rows.sort_by([("tile", "ascending"), ("id", "ascending")])
+    ids, is_contested = rows["id"].to_pylist(), np.zeros(len(rows), bool)
+    distance, nearest, earliest = ([None] * len(rows) for _ in range(3))
+    for x, others, distances in _possible_partners(rows, rows["group"].to_numpy(), similarity.threshold):
+        is_contested[x] = is_contested[others] = True
+        distance[x], nearest[x], earliest[x] = distances.min(), ids[others[distances.argmin()]], ids[others[0]]
+    columns = {name: rows[name] for name in ("tile", "side", "id", "group")} | {
+        "distance": pa.array(distance, pa.float64()),
+        "nearest": pa.array(nearest, pa.int64()),
+        "earliest": pa.array(earliest, pa.int64()),
+    }
+    return pa.table(columns).filter(is_contested)
+
+
+def _spanning_links(rows: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links between the groups of one tile, verified on whole texts: just enough to join those that are linked."""
+    parts = (part for batch in rows.to_batches() for part in corpus.slices(batch))
+    described = pa.Table.from_batches([_bitmaps(part, similarity) for part in parts])
+    rows = rows.append_column("n", described["n"]).append_column("bitmap", described["bitmap"])
+    shingles = lru_cache(8)(lambda k: shingle_set(rows["data"][k].as_py(), similarity.shingle_words))
+    groups, links = rows["group"].to_numpy().copy(), []
+    for x, others, distances in _possible_partners(rows, groups, similarity.threshold):
+        for y in others[distances.argsort()]:
+            if groups[x] != groups[y] and _is_link(shingles(x), shingles(y), similarity.threshold):
+                links.append((groups[x], groups[y]))
+                groups[groups == groups[y]] = groups[x]
+    return pa.table([pa.array([link[k] for link in links], pa.int64()) for k in (0, 1)], ["a", "b"])

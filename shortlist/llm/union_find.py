@@ -1,27 +1,41 @@
 """Union-find over more links than one machine holds."""
 
+from collections.abc import Iterator
+from itertools import islice
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm import corpus
 from shortlist.operators.joins import skew_join
-from shortlist.workspace import materialize
+from shortlist.workspace import materialize, share_package
+
+LINKS_PER_TASK = 100_000
 
 _LINKS_DDL = "node bigint, root bigint"
 
 
-def roots(links: DataFrame, rows_per_task: int = 10_000) -> DataFrame:
+def roots(links: DataFrame, rows_per_task: int = 10_000, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links between the numbers ``a`` and ``b``, each ``node`` with the smallest ``root`` that it can reach.
 
     Roots themselves have no row. In each pass, the links of a node meet in one task, whose union-find joins their
     trees; between passes every path is halved by a join. So long chains take logarithmically many passes, and the
-    members of a large group never gather in one task.
+    members of a large group never gather in one task. The more links a task sees, the fewer passes are needed, so
+    each is given about ``links_per_task``.
     """
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
+        while some := list(islice(pairs, 2 * links_per_task)):
+            yield _united(some)
+
+    share_package(links.sparkSession)
     forest = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    forest = materialize(forest, "links")
+    n_tasks = forest.count() // links_per_task + 1
     while True:
-        united = corpus.map_batches(forest.repartition("node").sortWithinPartitions("node"), _unite, _LINKS_DDL)
-        forest = materialize(united.distinct(), "forest")
+        by_node = forest.repartition("node").coalesce(n_tasks).sortWithinPartitions("node")
+        forest = materialize(by_node.mapInArrow(unite, _LINKS_DDL).distinct().coalesce(n_tasks), "forest")
         roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)").groupBy("node")
         if roles.agg(F.sum("is_child").alias("up"), F.count("*").alias("n")).where("up > 0 AND n > 1").isEmpty():
             return forest
@@ -30,8 +44,8 @@ def roots(links: DataFrame, rows_per_task: int = 10_000) -> DataFrame:
         forest = halved.select("node", F.coalesce("above", "root").alias("root"))
 
 
-def _unite(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The same trees as a batch of links has, with every node hung directly under the smallest."""
+def _united(links: list[tuple[int, int]]) -> pa.RecordBatch:
+    """The same trees as some links have, with every node hung directly under the smallest."""
     parents: dict[int, int] = {}
 
     def find(node: int) -> int:
@@ -40,7 +54,7 @@ def _unite(batch: pa.RecordBatch) -> pa.RecordBatch:
             node = parents[node]
         return node
 
-    for a, b in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+    for a, b in links:
         low, high = sorted((find(a), find(b)))
         if low != high:
             parents[high] = low

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shortlist.llm import near_copies, queries, superminhash
 from shortlist.llm.corpus import scramble
@@ -47,7 +48,8 @@ def test_union_find_joins_long_chains_and_large_stars(spark):
     links = [*zip(nodes, nodes[1:]), *((2_000 + k, 5_000) for k in range(300)), (7_000, 7_000)]
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    found = dict(roots(session.createDataFrame(links, "a bigint, b bigint"), rows_per_task=50).collect())
+    table = session.createDataFrame(links, "a bigint, b bigint")
+    found = dict(roots(table, rows_per_task=50, links_per_task=250).collect())
     expected = dict.fromkeys(nodes, min(nodes)) | dict.fromkeys([*range(2_000, 2_300), 5_000], 2_000)
     assert found == {node: root for node, root in expected.items() if node != root}
 
@@ -68,6 +70,44 @@ def test_groups_equal_those_of_all_pairs(table, monkeypatch):
     assert {row.doc_id: row.n_shingles for row in rows} == {k: len(brute_force.shingles(text, 2)) for k, text in docs}
 
 
+@pytest.mark.parametrize(("width", "n_edits", "bitmap_bits"), [(2, 13, 8_192), (5, 6, 8_192), (2, 13, 64)])
+def test_texts_right_at_the_threshold_lose_no_link(table, monkeypatch, width, n_edits, bitmap_bits):
+    """Only a few pairs of these are links. With tiny bitmaps nearly all proposals fail, and the tiles must decide."""
+    monkeypatch.setattr(near_copies, "TILE_ROWS", 30)
+    docs = [(k, edited(prose(0, 400), k, n_edits)) for k in range(120)]
+    expected = brute_force.components(docs, width)
+    assert 1 < len(set(expected.values())) < 110
+    found = find_near_copies(table(docs), Similarity(shingle_words=width, bitmap_bits=bitmap_bits))
+    assert dict(found.select("doc_id", "component_id").collect()) == expected
+
+
+def test_pairs_grow_in_proportion_to_a_group(table, monkeypatch):
+    verified, n_pairs = near_copies._verified, []
+
+    def counting(pairs, *others):
+        n_pairs.append(pairs.distinct().count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(near_copies, "_verified", counting)
+    for n in (250, 500, 1_000):
+        find_near_copies(table([(k, edited(prose(0, 400), k, 13)) for k in range(n)]), Similarity(shingle_words=2))
+        with_firsts, proposed = n_pairs[-2:]
+        assert with_firsts <= Similarity().n_bands * n and proposed <= 2 * n
+
+
+def test_a_tile_gives_only_the_links_that_span_its_groups():
+    ids = list(range(200))
+    texts = [edited(prose(0, 400), k, 2).encode() for k in ids]
+    tile = pa.table({"tile": [0] * 200, "side": [0] * 200, "id": ids, "group": ids, "data": texts})
+    assert len(near_copies._spanning_links(tile, Similarity())) == 199
+
+
+def test_ties_and_the_largest_id(table):
+    docs = table([(1, prose(1), "b"), (1, prose(1), "a"), (1, prose(1), "c"), (2**63 - 1, prose(2), "a")], 3)
+    assert sorted(drop_near_copies(docs).select("doc_id", "source").collect()) == [(1, "a"), (2**63 - 1, "a")]
+    assert find_near_copies(docs).where("doc_id = component_id").count() == 4
+
+
 def test_dropping_keeps_rows_unchanged_and_copes_with_odd_ones(table):
     a, b = prose(1, 300), prose(2, 300)
     docs = table([(1, a), (1, a), (2, edited(a, 0, 2)), (None, a), (3, b), (4, None), (5, None)])

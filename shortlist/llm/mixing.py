@@ -4,12 +4,9 @@ Each source is cut into blocks. With a share ``w``, its block ``k`` is released
 ``ceil((k + 1) / w)``. Every slot goes to the released block with the earliest deadline. Then no source is ever a
 whole block ahead of its share or behind it: Baruah, Cohen, Plaxton and Varvel, "Proportionate Progress" (1996).
 
-With whole-number weights the schedule repeats after as many slots as they add up to. One period is worked out, and
-every block finds its slot from that by a join, so nothing runs in sequence over the corpus.
-
-The period is dealt to *lanes*. Sources of equal weight can share one, by taking its turns in rotation, each from its
-own *seat*. A turn's window then lies inside that of the block which takes it, so the bound holds for every source,
-however many there are.
+Weights are whole numbers and are never rounded. The schedule repeats after as many slots as they add up to, which
+may be the whole corpus. That period is worked out in parallel (see ``deadlines``), for any number of sources, and
+every block finds its slot from it by a join.
 """
 
 from collections.abc import Mapping
@@ -19,16 +16,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
+from shortlist.llm.deadlines import assign_slots
 from shortlist.llm.numbering import with_offsets
-from shortlist.operators.ordered import Ordering
-from shortlist.workspace import materialize
+from shortlist.operators.ordered import with_position
+from shortlist.workspace import fan_out, materialize
 
-BLOCK_SIZE = 4
+BLOCK_SIZE = 1
 ROWS_PER_STRETCH = 100_000
-# The period is one row's work and is broadcast, so it is bounded. It sets how finely weights can be given.
-MAX_PERIOD = 20_000
-# Weights that are rounded up to so many binary digits have few different values, and so need few lanes.
-WEIGHT_BITS = 6
+# A large source's turns are written out in runs of this many.
+TURNS_PER_RUN = 10_000
+# A period of up to so many slots is broadcast. In a longer one, no slot's key is frequent.
+MAX_BROADCAST_PERIOD = 20_000
 
 
 @dataclass(frozen=True)
@@ -36,7 +34,7 @@ class Mixture:
     """Whole-number ``weights`` of named sources, and one, ``others``, that all other sources and a null one share.
 
     Each source gives its share of ``n_documents``, rounded up, or all that it has. If that is None, the mixture ends
-    just before a source first runs out.
+    just before a source first runs out. Of equal deadlines the others' goes first, and then they go as named.
     """
 
     weights: Mapping[str, int]
@@ -44,131 +42,101 @@ class Mixture:
     n_documents: int | None = None
 
     def __post_init__(self):
-        if min(self.shares) < 0 or not 0 < sum(self.shares) <= MAX_PERIOD:
-            raise ValueError(f"Weights can't be negative, and must add up to between 1 and {MAX_PERIOD}.")
+        if min(self._shares) < 0 or not sum(self._shares):
+            raise ValueError("Weights can't be negative, and one must be positive.")
 
     @property
-    def shares(self) -> list[int]:
-        """The weight of each *lane*: first that of the others, then one for each named source."""
+    def _shares(self) -> list[int]:
         return [self.others, *self.weights.values()]
 
     def queue(self) -> Column:
-        """What rows that are counted together have in common: the place in ``shares`` of their ``source``."""
+        """What rows that are counted together have in common: their ``source``'s place among the names, or 0."""
         names = F.array(*map(F.lit, self.weights)).cast("array<string>")
         return F.coalesce(F.array_position(names, F.col("source").cast("string")), F.lit(0)).cast("int")
 
-    def seated(self, queues: DataFrame) -> DataFrame:
-        """Add each ``queue``'s ``lane``, which it has to itself."""
-        return queues.withColumns({"lane": F.col("queue"), "seat": F.lit(0), "n_seats": F.lit(1)})
+    def queues(self, spark: SparkSession, block_size: int) -> DataFrame:
+        """Each ``queue`` with its ``share`` of a period's slots, and the ``target`` number of its rows, if any."""
+        period, n = sum(self._shares), self.n_documents
+        targets = ["NULL" if n is None else -(-share * n // period) for share in self._shares]
+        rows = (f"({k}, {share}L, bigint({target}))" for k, (share, target) in enumerate(zip(self._shares, targets)))
+        return spark.sql(f"VALUES {', '.join(rows)} AS (queue, share, target)")
 
 
 @dataclass(frozen=True)
-class DampedMixture:
-    """A table of ``sources`` with the ``target`` that each gives and its seat, and the ``shares`` of their lanes.
+class TargetMixture:
+    """A table of any number of ``sources``, each with the ``target`` number of rows that it gives.
 
-    ``others`` is how many slots of a period go to the sources that aren't among the largest. The first lane has no
-    share, and is for sources that the table lacks.
+    The targets are the weights, so all sources end together. Equal deadlines go by the sources' names, null first.
     """
 
     sources: DataFrame
-    shares: list[int]
-    others: int
 
     @staticmethod
     def queue() -> Column:
         """A row's ``source`` as a key that is never null."""
         return F.coalesce(F.concat(F.lit(":"), F.col("source").cast("string")), F.lit(""))
 
-    def seated(self, queues: DataFrame) -> DataFrame:
-        """Add each ``queue``'s ``target``, its ``lane``, and its ``seat`` among the ``n_seats`` there."""
-        return queues.join(self.sources, "queue", "left").fillna({"target": 0, "lane": 0, "seat": 0, "n_seats": 1})
+    def queues(self, spark: SparkSession, block_size: int) -> DataFrame:
+        """Each ``queue`` with its ``target`` and its ``share`` of a period's slots: one for each block begun."""
+        share = F.expr(f"(target + {block_size - 1}) div {block_size}")
+        return self.sources.select(self.queue().alias("queue"), share.alias("share"), "target")
 
 
-def damped_mixture(docs: DataFrame, power: float = 0.5, n_named: int = 500, period: int = 2_000) -> DampedMixture:
+def damped_mixture(docs: DataFrame, power: float = 0.5) -> TargetMixture:
     """Targets that keep a large source from dominating, and that repeat no document.
 
     A source of at most the mean size is taken whole. A larger one gives the mean times its ratio to the mean to
     this ``power``, rounded up. A null source is one like any other.
-
-    ``n_named`` and ``period`` shape only the order. Each source is paced by its target in blocks, which beyond the
-    ``n_named`` largest is rounded up by at most a 32nd. Those of one pace share a lane, which gets its part of
-    ``period`` slots, rounded up.
     """
-    if not 0 < period <= MAX_PERIOD:
-        raise ValueError(f"The period must be between 1 and {MAX_PERIOD}.")
-    sizes = materialize(docs.groupBy(DampedMixture.queue().alias("queue")).count(), "source-sizes")
-    count = F.col("count")
+    sizes, count = materialize(docs.groupBy("source").count(), "source-sizes"), F.col("count")
     mean = sizes.select(F.avg(count)).first()[0] or 1.0
     damped = F.least(count, F.ceil(mean * F.pow(count / mean, power) - 1e-9))
-    targets = sizes.select("queue", F.when(count <= mean, count).otherwise(damped).alias("target"))
-    targets = targets.withColumn("n_blocks", F.expr(f"(target + {BLOCK_SIZE - 1}) div {BLOCK_SIZE}"))
-
-    largest = targets.select("n_blocks").orderBy(F.desc("n_blocks")).take(n_named + 1)
-    exact_above = largest[-1][0] if len(largest) > n_named else 0
-    step = f"shiftleft(1L, greatest(length(bin(n_blocks)) - {WEIGHT_BITS}, 0))"
-    rounded_up = f"least((n_blocks + {step} - 1) div {step} * {step}, {exact_above})"
-    paced = targets.withColumn("pace", F.expr(f"IF(n_blocks > {exact_above}, n_blocks, {rounded_up})"))
-    lanes = sorted(paced.groupBy("pace").count().collect(), reverse=True)
-    n_blocks = sum(pace * n_sources for pace, n_sources in lanes)
-    shares = [-(-pace * n_sources * period // n_blocks) for pace, n_sources in lanes]
-    # Where a lane got more than its part, empty seats keep its sources from running out early.
-    seats = [share * n_blocks // (pace * period) for (pace, _), share in zip(lanes, shares)]
-
-    def of_lane(values: list[int]) -> Column:
-        return F.lit([0, *values]).cast("array<bigint>")[F.col("lane")]
-
-    paces = F.lit([0, *(pace for pace, _ in lanes)]).cast("array<bigint>")
-    paced = paced.withColumns({"lane": F.array_position(paces, F.col("pace")) - 1, "key": F.xxhash64("queue")})
-    in_lane = Ordering(["lane"], ["key", "queue"], F.shiftright("key", 54))
-    numbered = in_lane.with_running_sum(paced, "number", F.lit(1))
-    numbered = numbered.withColumns({"n_seats": of_lane(seats), "n_sources": of_lane([n for _, n in lanes])})
-    seat = "CAST(number - 1 AS decimal(19)) * n_seats div n_sources AS seat"
-    sources = materialize(numbered.selectExpr("queue", "target", "int(lane) AS lane", seat, "n_seats"), "sources")
-    others = sum(share for (pace, _), share in zip(lanes, shares) if pace <= exact_above)
-    return DampedMixture(sources, [0, *shares] if lanes else [0, 1], others)
+    return TargetMixture(sizes.select("source", F.when(count <= mean, count).otherwise(damped).alias("target")))
 
 
 def interleave(
-    docs: DataFrame, mixture: Mixture | DampedMixture, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, mixture: Mixture | TargetMixture, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """Every row of ``docs`` with its place in the mixture.
 
     Adds or replaces ``weight`` (its source's share), ``block`` (counted within the source, of ``block_size``
     documents in a seeded order), that block's ``release``, ``deadline`` and ``slot``, the row's ``position``, and
     ``in_mixture``, which is false past the mixture's end or the source's target. A source of weight 0 has nulls and is
-    never in it. A source that runs out before the end leaves its positions empty, and so does an empty seat.
+    never in it. A source that runs out before the end, or within a block, leaves its positions empty.
 
-    Null ids and texts count like any other, and repeated rows take a position each. An empty table stays empty.
+    Null ids and texts count like any other, and a text's length plays no part. Repeated rows take a position each,
+    and rows that share an id are ordered by a hash of all their columns. An empty table stays empty.
     """
-    period = sum(mixture.shares)
-    keyed = docs.select(
-        mixture.queue().alias("queue"), F.xxhash64(F.lit(seed), "doc_id").alias("key"), F.struct("*").alias("row")
-    )
+    spark = docs.sparkSession
+    queues = mixture.queues(spark, block_size)
+    period, n_targets = queues.select(F.sum("share"), F.count("target")).na.fill(0).first()
+    turns = materialize(pfair_period(queues, period), "turns")
+
+    keyed = docs.select(mixture.queue(), F.xxhash64(F.lit(seed), "doc_id"), F.struct("*")).toDF("queue", "key", "row")
     # A queue is ranked in stretches of its keys, so that a large one is shared among tasks.
-    n_stretches = max(4 * corpus.shuffle_partitions(docs.sparkSession), docs.count() // ROWS_PER_STRETCH)
+    n_stretches = max(4 * corpus.shuffle_partitions(spark), docs.count() // ROWS_PER_STRETCH)
     keyed = keyed.withColumn("stretch", F.shiftright("key", 64 - n_stretches.bit_length()))
-    offsets = mixture.seated(with_offsets(keyed.groupBy("queue", "stretch").count(), ["queue"], "stretch"))
-    in_stretch = Window.partitionBy("queue", "stretch").orderBy("key", "row.doc_id")
+    offsets = with_offsets(keyed.groupBy("queue", "stretch").count(), ["queue"], "stretch")
+    offsets = offsets.join(queues, "queue", "left").fillna(0, "share")
+    in_stretch = Window.partitionBy("queue", "stretch").orderBy("key", F.xxhash64(F.col("row").cast("string")))
     ranked = keyed.withColumn("rank", F.row_number().over(in_stretch) - 1).join(offsets, ["queue", "stretch"])
-    ranked = ranked.withColumns({"rank": F.expr("offset + rank"), "share": F.lit(mixture.shares)[F.col("lane")]})
+    ranked = ranked.withColumn("rank", F.expr("offset + rank"))
 
     blocks = ranked.withColumn("block", F.expr(f"IF(share > 0, rank div {block_size}, NULL)"))
-    turns = F.broadcast(pfair_period(docs.sparkSession, mixture.shares))
-    lane_turn = "(block * n_seats + seat)"
-    placed = blocks.withColumn("turn", F.expr(f"{lane_turn} % share")).join(turns, ["lane", "turn"], "left")
-    slot = F.expr(f"{lane_turn} div share * {period} + slot")
+    # Rows without a block get turns that match nothing, and that differ, unlike nulls.
+    blocks = blocks.withColumn("turn", F.expr("coalesce(block % share, -1 - rank)"))
+    placed = blocks.join(F.broadcast(turns) if period <= MAX_BROADCAST_PERIOD else turns, ["queue", "turn"], "left")
+    slot = F.expr(f"block div share * {period} + slot")
     position = slot * block_size + F.col("rank") % block_size
-    if isinstance(mixture, DampedMixture):
+    if n_targets or not period:
         is_taken = F.col("rank") < F.col("target")
-    elif mixture.n_documents is None:
-        is_taken = position < _first_gap(turns, mixture, dict(keyed.groupBy("queue").count().collect()), block_size)
     else:
-        is_taken = F.col("rank") * period < F.col("share").cast("long") * mixture.n_documents
+        sizes = queues.join(keyed.groupBy("queue").count(), "queue", "left").fillna(0, "count")
+        is_taken = position < _first_gap(turns, sizes, period, block_size)
     added = {
-        "weight": F.col("share") / period / F.col("n_seats"),
+        "weight": F.col("share") / max(period, 1),
         "block": F.col("block"),
-        "release": F.expr(f"block * n_seats * {period} div share"),
-        "deadline": F.expr(f"((block + 1) * n_seats * {period} + share - 1) div share"),
+        **_window("block", period),
         "slot": slot,
         "position": position,
         "in_mixture": F.coalesce(is_taken, F.lit(False)),
@@ -177,40 +145,34 @@ def interleave(
     return placed.select(*own, *(column.alias(name) for name, column in added.items()))
 
 
-def mix(docs: DataFrame, mixture: Mixture | DampedMixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, mixture: Mixture | TargetMixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that ``interleave`` puts in the mixture, unchanged and in its order."""
     placed = interleave(docs.select("doc_id", "source", F.struct("*").alias("row")), mixture, block_size, seed)
     return placed.where("in_mixture").orderBy("position").select("row.*")
 
 
-def pfair_period(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """One period of the schedule: the ``slot`` of each ``lane``'s each ``turn``. Ties go to the earlier lane."""
-    period = sum(shares)
-    released = f"share > 0 AND bigint(state.done[lane]) * {period} div share <= slot"
-    deadline = f"(bigint(state.done[lane] + 1) * {period} + share - 1) div share"
-    next_lane = f"array_min(transform(shares, (share, lane) -> IF({released}, ({deadline} AS due, lane), NULL))).lane"
-    order = f"""
-        aggregate(
-            sequence(0, {period - 1}),
-            (transform(shares, share -> 0) AS done, CAST(array() AS array<int>) AS lanes),
-            (state, slot) -> transform(array({next_lane}), chosen -> (
-                transform(state.done, (n, lane) -> n + int(lane = chosen)) AS done,
-                concat(state.lanes, array(chosen)) AS lanes
-            ))[0]
-        ).lanes"""
-    slots = spark.range(1, numPartitions=1).select(F.lit(shares).alias("shares"))
-    slots = slots.select(F.posexplode(F.expr(order)).alias("slot", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("slot")).cast("long") - 1)
-
-
-def _first_gap(turns: DataFrame, mixture: Mixture, sizes: dict[int, int], block_size: int) -> int:
-    """The first position whose lane has no document left."""
-    shares = mixture.shares
-    lanes = turns.withColumns(
-        {
-            "size": F.lit([sizes.get(lane, 0) for lane in range(len(shares))])[F.col("lane")].cast("long"),
-            "share": F.lit(shares)[F.col("lane")],
-        }
-    ).where(f"turn = size div {block_size} % share")
-    gap = f"(size div {block_size} div share * {sum(shares)} + slot) * {block_size} + size % {block_size}"
-    return lanes.select(F.min(F.expr(gap))).first()[0]
+def pfair_period(queues: DataFrame, period: int) -> DataFrame:
+    """The ``slot`` of each ``queue``'s each ``turn``, for shares that add up to ``period``.
+
+    Of equal deadlines, that of the smaller queue goes first.
+    """
+    firsts = F.expr(f"explode(sequence(0L, share - 1, {TURNS_PER_RUN}L))")
+    runs = fan_out(queues.where("share > 0").withColumn("first", firsts), "queue", "first")
+    turns = runs.withColumn("turn", F.expr(f"explode(sequence(first, least(first + {TURNS_PER_RUN}, share) - 1))"))
+    timed = turns.withColumns(_window("turn", period)).select("queue", "turn", "release", "deadline")
+    jobs = with_position(timed, "urgency", [F.col("deadline"), F.col("queue")])
+    jobs = materialize(jobs.withColumn("urgency", F.col("urgency") - 1), "jobs")
+    return jobs.join(assign_slots(jobs, period), "urgency").select("slot", "queue", "turn")
+
+
+def _window(block: str, period: int) -> dict[str, Column]:
+    """The ``release`` and ``deadline`` of a block. The products can outgrow 64 bits."""
+    start = f"CAST({block} AS decimal(19)) * {period}"
+    return {"release": F.expr(f"{start} div share"), "deadline": F.expr(f"({start} + {period - 1} + share) div share")}
+
+
+def _first_gap(turns: DataFrame, sizes: DataFrame, period: int, block_size: int) -> int:
+    """The first position whose queue has no document left of its ``count``."""
+    missing = turns.join(sizes.withColumn("turn", F.expr(f"try_mod(count div {block_size}, share)")), ["queue", "turn"])
+    gap = f"(count div {block_size} div share * {period} + slot) * {block_size} + count % {block_size}"
+    return missing.select(F.min(F.expr(gap))).first()[0]

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.operators.joins import broadcast_if_few
 from shortlist.operators.ordered import Ordering
+from shortlist.workspace import materialize
 
 
 def with_offsets(counts: DataFrame, keys: Sequence[str], stretch: str) -> DataFrame:
@@ -13,3 +16,22 @@ def with_offsets(counts: DataFrame, keys: Sequence[str], stretch: str) -> DataFr
     ordering = Ordering(keys, [stretch], F.shiftright(stretch, 10))
     summed = ordering.with_running_sum(counts, "offset", F.col("count"))
     return summed.select(*keys, stretch, (F.col("offset") - F.col("count")).alias("offset"))
+
+
+def with_stored_position(stored: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of a Parquet table, with each row's ``position``, from 0, in the order in which it was written.
+
+    Spark numbers the files of a sorted table in order, but reads them in any. Rows that don't come straight from
+    files have no such order, and their position is null.
+    """
+    try:
+        place = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.select(*columns, F.lit(None).cast("long").alias("position"))
+    rows = stored.select(F.struct(*columns), place["file_name"], place["row_index"]).toDF("row", "name", "k")
+    number = F.coalesce(F.regexp_extract("name", r"^part-(\d+)", 1).try_cast("long"), F.lit(0))
+    files = rows.groupBy("name").count().withColumn("number", number)
+    files = Ordering([], ["number", "name"], F.shiftright("number", 10)).with_running_sum(files, "end", F.col("count"))
+    offsets = materialize(files.selectExpr("xxhash64(name) AS file", "end - count AS offset"), "file-offsets")
+    placed = rows.withColumn("file", F.xxhash64("name")).join(broadcast_if_few(offsets), "file")
+    return placed.selectExpr("row.*", "offset + k AS position")

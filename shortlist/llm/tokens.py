@@ -6,7 +6,7 @@ the whole.
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
@@ -23,30 +23,35 @@ from shortlist.workspace import share_package
 
 PART_BYTES = 64 << 10
 
-_PART_DDL = "doc_id bigint, text_hash bigint, n_rows bigint, part int"
-
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def encode(docs: DataFrame, vocabulary: str, with_decoded: bool = False, part_bytes: int = PART_BYTES) -> DataFrame:
+def encode(
+    docs: DataFrame, vocabulary: str, with_decoded: bool = False, part_bytes: int = PART_BYTES, keep: Sequence[str] = ()
+) -> DataFrame:
     """For each row its ``doc_id`` and ``ids`` by the ``tokenizer.json`` at ``vocabulary``; no ids are added or cut.
 
     ``with_decoded`` adds ``decoded``, as ``decode`` would, without a second trip to Python. Only the process that
     starts the job needs the file. A null text has no ids. Every row gets a result, also a repeated one or one
-    without an id, and an empty table gives none. Other columns are ignored.
+    without an id, and an empty table gives none. Long texts come out last, so name a column that orders the rows
+    in ``keep``. Other columns are ignored.
     """
     definition = _broadcast(docs, vocabulary)
-    result_ddl = "doc_id bigint, ids array<int>" + ", decoded string" * with_decoded
+    label = F.struct(F.col("doc_id").cast("long").alias("doc_id"), *keep).alias("label")
+    texts = docs.select(label, corpus.text_bytes().alias("data"))
+    label_ddl = f"label {texts.schema['label'].dataType.simpleString()}"
+    part_ddl = f"{label_ddl}, text_hash bigint, n_rows bigint, part int"
+    result_ddl = f"{label_ddl}, ids array<int>" + ", decoded string" * with_decoded
 
-    def result(doc_ids: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
+    def result(labels: pa.Array, ids: pa.ListArray) -> pa.RecordBatch:
         decoded = {"decoded": _load(definition.value).decode(ids)} if with_decoded else {}
-        return pa.record_batch({"doc_id": doc_ids, "ids": ids} | decoded)
+        return pa.record_batch({"label": labels, "ids": ids} | decoded)
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return result(batch["doc_id"], _load(definition.value).encode(batch["data"]))
+        return result(batch["label"], _load(definition.value).encode(batch["data"]))
 
     def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = [halves(_load(definition.value).spell(text), part_bytes) for text in corpus.decoded(batch["data"])]
@@ -61,21 +66,20 @@ def encode(docs: DataFrame, vocabulary: str, with_decoded: bool = False, part_by
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.columns))
-        for (doc_id, _, n_rows), parts in groupby(rows, lambda row: [value.as_py() for value in row[:3]]):
+        for (own_label, _, n_rows), parts in groupby(rows, lambda row: row[:3]):
             encoded = [(edges.as_py(), own.values.to_numpy()) for *_, edges, own in parts]
             ids = _load(definition.value).concatenate(encoded)
-            yield from [result(pa.array([doc_id], pa.int64()), pa.array([ids], pa.list_(pa.int32())))] * n_rows
+            yield from [result(pa.repeat(own_label, 1), pa.array([ids], pa.list_(pa.int32())))] * n_rows.as_py()
 
-    texts = docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("data"))
     is_long = F.length("data") > part_bytes
-    long_texts = texts.where(is_long).groupBy("doc_id", "data").agg(F.count("*").alias("n_rows"))
-    long_texts = long_texts.select("doc_id", F.xxhash64("data").alias("text_hash"), "n_rows", "data")
-    parts = corpus.map_batches(long_texts, cut, f"{_PART_DDL}, spelling string")
-    parts = parts.repartition("doc_id", "text_hash", "part")
-    parts = corpus.map_batches(parts, encode_parts, f"{_PART_DDL}, edges string, ids array<int>")
-    gathered = parts.repartition("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "part")
+    long_texts = texts.where(is_long).groupBy("label", "data").agg(F.count("*").alias("n_rows"))
+    long_texts = long_texts.select("label", F.xxhash64("data").alias("text_hash"), "n_rows", "data")
+    parts = corpus.map_batches(long_texts, cut, f"{part_ddl}, spelling string")
+    parts = parts.repartition("label", "text_hash", "part")
+    parts = corpus.map_batches(parts, encode_parts, f"{part_ddl}, edges string, ids array<int>")
+    gathered = parts.repartition("label", "text_hash").sortWithinPartitions("label", "text_hash", "part")
     short = corpus.map_batches(texts.where(~is_long), whole, result_ddl)
-    return short.union(gathered.mapInArrow(join, result_ddl))
+    return short.union(gathered.mapInArrow(join, result_ddl)).select("label.*", *short.columns[1:])
 
 
 def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:

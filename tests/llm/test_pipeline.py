@@ -1,8 +1,10 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shortlist.llm import corpus
+from shortlist.llm import corpus, mixing
 from shortlist.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.prose import prose
@@ -31,3 +33,24 @@ def test_odd_rows_without_labels(spark, tmp_path):
     nothing = pa.array([], pa.int64())
     pq.write_table(pa.table({"doc_id": nothing, "quality": nothing}), tmp_path / "labels.parquet")
     assert {row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, None}
+
+
+def test_the_order_of_the_mixture_reaches_the_token_ids(spark, table, generated_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(k, prose(k, 20_000 if k % 100 == 7 else 10 + k % 50), "abcab"[k % 5]) for k in range(300)]
+    docs = session.createDataFrame(table(rows).toArrow())
+    mixed = materialize(corpus_pipeline.mix_sources(session, docs, generated_dir), "mixed")
+    encoded = corpus_pipeline.encode_tokens(session, mixed, generated_dir)
+    placed = mixing.interleave(docs, mixing.damped_mixture(docs)).where("in_mixture")
+    assert len(mixed.inputFiles()) > 1 and not mixed.where("length(text) > 65536").isEmpty()
+    assert dict(encoded.select("doc_id", "position").collect()) == dict(placed.select("doc_id", "position").collect())
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_clashing_columns_and_an_empty_table(spark, table, generated_dir, generated, name, stage):
+    docs = table([(doc_id, text, "a", "en") for doc_id, text in generated[:200]]).withColumn("position", F.lit("extra"))
+    result, nothing = stage(spark, docs, generated_dir), stage(spark, materialize(docs.limit(0), name), generated_dir)
+    assert result.count() > 100 and nothing.isEmpty() and nothing.dtypes == result.dtypes
+    if name != corpus_pipeline.STAGES[-1][0]:
+        assert result.columns == docs.columns and result.exceptAll(docs).isEmpty()

@@ -1,41 +1,60 @@
 """From raw documents to token ids: filter, deduplicate exactly and nearly, mix the sources, and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return them with their columns
-unchanged. The operators' docstrings say what becomes of nulls, repeated rows and empty tables.
+unchanged, whatever further ones they have. Texts of any length are read whole, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm import corpus, exact_copies, mixing, near_copies, quality_classifier, queries, tokens
+from shortlist.llm.numbering import with_stored_position
 from shortlist.workspace import scratch_folder, scratch_scope, write_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier rejects that has learned from the folder's trusted documents."""
+    """Drop what a classifier rejects that has learned from the folder's trusted documents.
+
+    A row is judged by its text alone, a null one as empty, so repeated rows stay or go together.
+    """
     return quality_classifier.fit_quality(docs, queries.trusted_documents(spark, sf_dir)).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document for each text."""
+    """Keep one document for each text: that with the largest id, and of ties the row that sorts first as text.
+
+    A null text equals an empty one, and a row without an id stays only if its text has no other.
+    """
     return exact_copies.drop_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    That is the one with the smallest id, null last, and of ties the row that sorts first as text. Texts without
+    words, and null ones, are in no group and stay.
+    """
     return near_copies.drop_near_copies(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources in order, leaving out what a large one has beyond its target weight."""
+    """Interleave the sources in order, leaving out what a large one has beyond its target weight.
+
+    A null source is one like any other, and repeated rows take a place each.
+    """
     return mixing.mix(docs, mixing.damped_mixture(docs))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``ids``, with their number and a digest of the text that they decode to."""
-    encoded = tokens.encode(docs, tokens.vocabulary_path(queries.VOCABULARY), with_decoded=True)
+    """Each document's ``ids``, with their number and a digest of the text that they decode to.
+
+    ``position`` is its place in the stored mixture, and so the order in which to train. Every row gets a result,
+    also a repeated one, and a null text has no ids.
+    """
+    placed, vocabulary = with_stored_position(docs, "doc_id", "text"), tokens.vocabulary_path(queries.VOCABULARY)
+    encoded = tokens.encode(placed, vocabulary, with_decoded=True, keep=["position"])
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"), "position")
 
 
 STAGES = [

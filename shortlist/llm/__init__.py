@@ -1,5 +1,5 @@
 """Operators that turn a table of documents into training data: filters, deduplication, scans, mixing and tokens.
 
-Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text``. A null text is an empty one.
+Most take a DataFrame with an integer ``doc_id`` and a string ``text``; others work on chat turns or on vectors.
 Nothing else in the library imports this package.
 """

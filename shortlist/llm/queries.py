@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.llm import (
     corpus,
     exact_copies,
+    merkle,
     mixing,
     near_copies,
     personal_data,
@@ -19,7 +20,9 @@ from shortlist.llm import (
     sharding,
     tokens,
 )
+from shortlist.llm.prefix_trie import PrefixTrie
 from shortlist.llm.spans import span_report
+from shortlist.llm.vector_search import BitSlicedIndex
 from shortlist.workspace import scratch_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -32,6 +35,20 @@ FROM documents
 WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
+# What ``nearest_vectors`` returns for vectors of one length.
+NEAREST_VECTORS_SQL = """
+WITH quantised AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS components FROM embeddings
+    WHERE len(embedding) = len([x FOR x IN embedding IF isfinite(x)])
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank, vec_id, score
+FROM (
+    SELECT q.vec_id AS query_id, v.vec_id, list_dot_product(q.components, v.components)::BIGINT AS score
+    FROM quantised q JOIN quantised v ON q.vec_id % 100 = 0 AND q.vec_id <> v.vec_id
+)
+QUALIFY rank <= 10
+"""
+
 
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels are kept back for measuring."""
@@ -123,3 +140,21 @@ def shuffled_shards(spark: SparkSession, tables_dir: str, folder: str | None = N
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """A trie's nodes by smallest member and depth, with a digest in place of the conversations that end there."""
+    nodes = trie.nodes.join(trie.end_digests(), "node", "left").drop("node", "parent")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
+def manifest_report(manifest: DataFrame) -> DataFrame:
+    """A manifest with a digest in place of each proof."""
+    proof = F.sha2(merkle.proof_siblings(F.col("proof")), 256).alias("proof_sha256")
+    return manifest.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vector whose id is a multiple of 100, find the ten others with the largest inner products."""
+    vectors = corpus.read_embeddings(spark, tables_dir)
+    return BitSlicedIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0))

@@ -1,8 +1,12 @@
 """The plainest way to compute what the operators should return, for tables that fit in one process."""
 
+import hashlib
+import math
 import re
+import unicodedata
 from collections import Counter
 from itertools import combinations
+from statistics import median
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -73,3 +77,119 @@ def text_measures(text: str | None) -> tuple[int, int, int, int, int]:
     repeated = {k + offset for k, window in enumerate(windows) if counts[window] > 1 for offset in range(8)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+
+
+def divergence_verdicts(docs: list[tuple[str | None, str]]) -> list[tuple[float, float | None, bool]]:
+    """For pairs of a language and a text with words: the distances of characters and of words, and the verdict."""
+
+    def class_of(character: str) -> int:
+        category = unicodedata.category(character)
+        tests = [not WORD.match(character), category in ("Ll", "Lo", "Lm") or category[0] == "M", category[0] == "L"]
+        return [*tests, category[0] == "N", character in "#*$%&|<>", category[0] == "P", True].index(True)
+
+    def distance(*histograms: list[float]) -> float:
+        p, q = ([count / sum(histogram) for count in histogram] for histogram in histograms)
+        return max(0, sum(a * math.log2(2 * a / (a + b)) / 2 for a, b in zip(p + q, q + p) if a)) ** 0.5
+
+    def binned(counts: Counter, common: list[str]) -> list[int]:
+        return [*(counts[word] for word in common), counts.total() - sum(counts[word] for word in common)]
+
+    classes = [[counts[k] for k in range(7)] for counts in (Counter(map(class_of, text)) for _, text in docs)]
+    shares, vocabularies = {}, {}
+    for (lang, text), own in zip(docs, classes):
+        for key in {lang, None}:
+            shares.setdefault(key, []).append([round(count / len(text) + 1e-12, 4) for count in own])
+        vocabularies.setdefault(lang, Counter()).update(WORD.findall(text))
+    verdicts = []
+    for (lang, text), own in zip(docs, classes):
+        known, (n_words, *_, n_repeated) = vocabularies[lang], text_measures(text)
+        common = sorted((x for x in known if len(x) <= 5 and x.isalpha()), key=lambda word: (-known[word], word))[:20]
+        by_characters = distance(own, [median(column) for column in zip(*shares[lang])])
+        by_words = lang and distance(binned(Counter(WORD.findall(text)), common), binned(known, common))
+        noise = 3 / (8 * math.log(2)) * (1 / n_words + bool(lang) / known.total())
+        is_odd = by_characters**2 > 0.15**2 + 6 * noise or n_words >= 50 and (by_words or 0) ** 2 > 0.2**2 + 20 * noise
+        verdicts.append((by_characters, by_words, n_words >= 20 and n_repeated <= 0.3 * n_words and not is_odd))
+    return verdicts
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def trie_nodes(chats: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """Smallest member, depth, the parent's smallest member, members, children, leaves, savings and digest of ends."""
+
+    def new_node(parent: dict | None, depth: int, text: str) -> dict:
+        return {"parent": parent, "depth": depth, "text": text, "members": [], "ends": [], "children": {}}
+
+    nodes = [new_node(None, 0, "")] if chats else []
+    for conv_id, turns in sorted(chats.items()):
+        node = nodes[0]
+        node["members"].append(conv_id)
+        for depth, turn in enumerate(turns, 1):
+            if turn not in node["children"]:
+                nodes.append(new_node(node, depth, turn[1]))
+                node["children"][turn] = nodes[-1]
+            node = node["children"][turn]
+            node["members"].append(conv_id)
+        node["ends"].append(str(conv_id))
+    rows = []
+    for node in reversed(nodes):
+        members, children, parent = node["members"], node["children"].values(), node["parent"]
+        node["leaves"] = sum(child["leaves"] for child in children) or 1
+        node["saved"] = (len(members) - 1) * len(node["text"]) + sum(child["saved"] for child in children)
+        counts = len(members), len(children), node["leaves"], node["saved"]
+        ends = sha256(",".join(node["ends"]))
+        rows.append((members[0], node["depth"], parent and parent["members"][0], *counts, ends))
+    return sorted(rows)
+
+
+def merkle_tree(leaves: list[str], arity: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The top, and for each leaf the siblings to its left and right on every level."""
+    level, places, paths = leaves, range(len(leaves)), [[] for _ in leaves]
+    while len(level) > 1:
+        for path, place in zip(paths, places):
+            first = place - place % arity
+            path.append(("".join(level[first:place]), "".join(level[place + 1 : first + arity])))
+        level = [sha256("".join(level[k : k + arity])) for k in range(0, len(level), arity)]
+        places = [place // arity for place in places]
+    return level[0], paths
+
+
+def manifest(docs: list[tuple], arity: int) -> list[tuple]:
+    """For rows of id, source, language, length, text and received text: the columns of ``manifest_report``."""
+
+    def leaf(*values) -> str:
+        return sha256("".join("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+    sources = {}
+    for doc_id, source, lang, n_chars, text, received in docs:
+        leaves = (leaf(doc_id, source, lang, n_chars, version) for version in (text, received))
+        in_order = source is not None, (source or "").encode()
+        sources.setdefault(in_order, []).append((doc_id is not None, doc_id, *leaves))
+    members = [sorted(own) for _, own in sorted(sources.items())]
+    trees = [merkle_tree([member[2] for member in own], arity) for own in members]
+    root, upper_paths = merkle_tree([subroot for subroot, _ in trees], arity)
+    rows = []
+    for own, (subroot, paths), upper in zip(members, trees, upper_paths):
+        for (_, doc_id, digest, folded), path in zip(own, paths):
+            for left, right in path + upper:
+                folded = sha256(left + folded + right)
+            proof = sha256("".join(left + right for left, right in path + upper))
+            rows.append((doc_id, digest, subroot, root, proof, folded, folded == root))
+    return rows
+
+
+def best_products(vectors: list[tuple], asked: list[tuple], k: int) -> list[tuple[int, int, int, int]]:
+    """Query, rank, id and score of the ``k`` largest inner products of quantised vectors."""
+
+    def quantised(rows: list[tuple]) -> list[tuple[int, list[int]]]:
+        whole = (row for row in rows if None not in row and all(x is not None and math.isfinite(x) for x in row[1]))
+        return [(vec_id, [math.floor(1_024 * x) for x in vector]) for vec_id, vector in whole]
+
+    result, candidates = [], quantised(vectors)
+    for query_id, query in quantised(asked):
+        others = (row for row in candidates if row[0] != query_id)
+        costs = sorted((-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in others)
+        result += [(query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(costs[:k], 1)]
+    return sorted(result)

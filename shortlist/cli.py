@@ -3,16 +3,18 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.functions.names import KEY_PREFIX, STORE_ROOT
 from shortlist.jobs import JOBS
-from shortlist.operators.messages import both_topics
+from shortlist.operators.messages import PROBES, REQUESTS
 from shortlist.session import build_session
+from shortlist.sources.backup import export_envelopes, restore_envelopes
 from shortlist.sources.folders import ParquetFolders, import_folders
-from shortlist.sources.listing import list_objects
+from shortlist.sources.listing import IndexedListing, list_objects
 from shortlist.sources.store import ArchiveIndex, DatasetStore, payloads_of_table
 from shortlist.sources.tables import OUTAGE_DDL, Tables
 from shortlist.sources.topics import open_topic
@@ -20,8 +22,9 @@ from shortlist.streaming.businesses import BusinessMaster, Leaderboard, RatingDr
 from shortlist.streaming.clients import FollowUps, HotNames, ResendFilter
 from shortlist.streaming.job import MicroBatchJob
 from shortlist.streaming.key_index import KeyIndex
-from shortlist.streaming.probing import ProbeService, in_listing
+from shortlist.streaming.probing import Lookup, ProbeService, in_listing
 from shortlist.streaming.ranking import RankingService
+from shortlist.streaming.redrive import ProbeRedrive
 from shortlist.streaming.traffic import ClientSessions, TrafficWindows
 from shortlist.workspace import scratch_scope
 
@@ -37,6 +40,8 @@ FOLLOWERS = {
     "sessions": (ClientSessions, ["requests", "probes"]),
     "traffic": (TrafficWindows, ["requests", "probes"]),
 }
+TOPIC_NAMES = {"requests": REQUESTS, "probes": PROBES}
+MANIFEST_HELP = "a Parquet table of object_key values that adds empty and hidden objects to a listing"
 TOPIC_HELP = "kafka://SERVERS/TOPIC, or a folder of Parquet files"
 
 
@@ -48,14 +53,25 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    return spark.read.parquet(args.manifest) if args.manifest else None
+
+
 def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
     store = DatasetStore(spark, args.store)
     if args.folders:
-        import_folders(spark, args.folders, store).where("outcome <> 'imported'").show(100, truncate=False)
+        report = import_folders(spark, args.folders, store, manifest=_manifest(spark, args))
+        report.where("outcome <> 'imported'").show(100, truncate=False)
+    elif args.export:
+        restore_envelopes(spark, args.export, store)
     else:
         store.put(payloads_of_table(Tables(spark, args.tables).stored_payloads()))
 
 
+def _export_store(spark: SparkSession, args: argparse.Namespace) -> None:
+    export_envelopes(DatasetStore(spark, args.store), args.output)
+
+
 def _compact_store(spark: SparkSession, args: argparse.Namespace) -> None:
     store = DatasetStore(spark, args.store)
     if args.keep_days is None:
@@ -66,7 +82,7 @@ def _compact_store(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _index_keys(spark: SparkSession, args: argparse.Namespace) -> None:
-    KeyIndex(spark, args.index).load(list_objects(spark, args.bucket, KEY_PREFIX))
+    KeyIndex(spark, args.index).load(list_objects(spark, args.bucket, KEY_PREFIX, _manifest(spark, args)))
 
 
 def _index_archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,21 +116,21 @@ def _serve_rankings(spark: SparkSession, args: argparse.Namespace) -> None:
     _serve(spark, args, service, _stream(spark, args, args.source))
 
 
-def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
-    def listing() -> DataFrame:
-        if args.inventory:
-            return spark.read.schema("object_key string").parquet(args.inventory)
-        return list_objects(spark, args.bucket, KEY_PREFIX)
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> Lookup:
+    if args.bucket:
+        return in_listing(lambda: list_objects(spark, args.bucket, KEY_PREFIX, _manifest(spark, args)))
+    if args.inventory:
+        return IndexedListing(spark, args.inventory, f"{args.checkpoint}/index").keys_for
+    return (DatasetStore(spark, args.store) if args.store else KeyIndex(spark, args.key_index)).keys_for
+
 
+def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
     def outages() -> DataFrame:
         return spark.read.schema(OUTAGE_DDL).parquet(args.outages)
 
-    lookup = in_listing(listing)
-    if args.store or args.key_index:
-        lookup = (DatasetStore(spark, args.store) if args.store else KeyIndex(spark, args.key_index)).keys_for
-    service = ProbeService(
+    service = args.service(
         spark,
-        lookup=lookup,
+        lookup=_lookup(spark, args),
         outages=outages if args.outages else None,
         replies=open_topic(args.replies),
         checkpoint=args.checkpoint,
@@ -123,9 +139,11 @@ def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    job, topics = FOLLOWERS[args.table]
-    streams = [_stream(spark, args, getattr(args, topic)) for topic in topics]
-    _serve(spark, args, job(spark, args.folder), both_topics(*streams) if len(streams) == 2 else streams[0])
+    kind, options = FOLLOWERS[args.table]
+    lag = {} if args.max_lag is None else {"max_lag": timedelta(seconds=args.max_lag)}
+    topics = {TOPIC_NAMES[option]: replace(open_topic(getattr(args, option)), **lag) for option in options}
+    job = kind(spark, args.folder)
+    _serve(spark, args, job, job.subscribe(topics, args.start, args.batch_size))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -155,13 +173,20 @@ def build_parser() -> argparse.ArgumentParser:
     origin = load.add_mutually_exclusive_group(required=True)
     origin.add_argument("--tables", help="a folder with the stored_payloads table")
     origin.add_argument("--folders", help="a folder with one NAME.parquet folder per dataset")
+    origin.add_argument("--export", help="a folder written by export-store")
+    load.add_argument("--manifest", help=MANIFEST_HELP)
+
+    export = command("export-store", _export_store, "back up a store as one ingest envelope per dataset")
+    export.add_argument("--store", required=True)
+    export.add_argument("--output", required=True, help="a new folder for the envelopes")
 
-    compact = command("compact-store", _compact_store, "pack a store and print the folders it no longer reads")
+    compact = command("compact-store", _compact_store, "pack a store and print the paths it no longer reads")
     compact.add_argument("--store", required=True)
     compact.add_argument("--keep-days", type=float, help="keep the versions that were replaced within so many days")
 
     keys = command("index-keys", _index_keys, "start an index for probes, which follow key-index keeps current")
     keys.add_argument("--bucket", required=True)
+    keys.add_argument("--manifest", help=MANIFEST_HELP)
     keys.add_argument("--index", required=True)
 
     index = command("index-archive", _index_archive, "index archived snapshots so that they can be replayed")
@@ -170,7 +195,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     rankings = command("serve-rankings", _serve_rankings, "answer ingests and replays", is_stream=True)
     probes = command("serve-probes", _serve_probes, "answer probes", is_stream=True)
-    for service in (rankings, probes):
+    redrive = command("redrive-probes", _serve_probes, "answer failed probes once the store is back", is_stream=True)
+    for service in (rankings, probes, redrive):
         service.add_argument("--source", required=True, help=TOPIC_HELP)
         service.add_argument("--replies", required=True, help=TOPIC_HELP)
         service.add_argument("--checkpoint", required=True)
@@ -179,18 +205,23 @@ def build_parser() -> argparse.ArgumentParser:
     rankings.add_argument("--path-root", default=STORE_ROOT, help="what clients write before /NAME.parquet")
     rankings.add_argument("--archive-index", help="a folder written by index-archive")
     rankings.add_argument("--replay-root", action="append", help="a folder whose Parquet files may be replayed")
-    listing = probes.add_mutually_exclusive_group(required=True)
-    listing.add_argument("--store", help="look names up in this store")
-    listing.add_argument("--key-index", help="look names up in a folder written by index-keys")
-    listing.add_argument("--inventory", help="look names up in a Parquet table with an object_key column")
-    listing.add_argument("--bucket", help=f"look names up by listing {KEY_PREFIX} in this bucket or folder")
-    probes.add_argument("--outages", help="a Parquet table of periods in which lookups fail")
+    for service, kind in ((probes, ProbeService), (redrive, ProbeRedrive)):
+        service.set_defaults(service=kind)
+        listing = service.add_mutually_exclusive_group(required=True)
+        listing.add_argument("--store", help="look names up in this store")
+        listing.add_argument("--key-index", help="look names up in a folder written by index-keys")
+        listing.add_argument("--inventory", help="index a Parquet table with an object_key column, and follow it")
+        listing.add_argument("--bucket", help=f"look names up by listing {KEY_PREFIX} in this bucket or folder")
+        service.add_argument("--manifest", help=MANIFEST_HELP)
+        periods = "a Parquet table of periods in which lookups fail"
+        service.add_argument("--outages", required=service is redrive, help=periods)
 
     follow = command("follow", _follow, "keep a table up to date from the topics", is_stream=True)
     follow.add_argument("table", choices=FOLLOWERS)
     follow.add_argument("--requests", help=TOPIC_HELP)
     follow.add_argument("--probes", help=TOPIC_HELP)
     follow.add_argument("--folder", required=True, help="where the table and its checkpoint are kept")
+    follow.add_argument("--max-lag", type=float, help="the seconds by which a message may show up after a newer one")
     return parser
 
 

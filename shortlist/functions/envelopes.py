@@ -44,7 +44,7 @@ def envelope_name(envelope: Column, text: Column) -> Column:
 
 
 def payload_rows(envelope: Column, row_type: str) -> Column:
-    """An envelope's payload rows cast to ``row_type``, a struct or map type.
+    """An envelope's payload rows cast to ``row_type``, a struct, map or variant type.
 
     An object is one row and an array gives its elements; anything else gives null. Whatever doesn't fit
     its part of the type becomes null.
@@ -72,17 +72,22 @@ def page_sizes(envelope: Column) -> Column:
     return F.transform(payload_rows(envelope, "struct<data:array<boolean>>")["data"], F.array_size)
 
 
-def stored_row(row: Column) -> list[Column]:
-    """A payload row, given as a map of variants, in the store's form: ``fields`` and ``data``, all as text.
+def as_text_columns(payload: Column) -> dict[str, Column]:
+    """A view of a payload row, a variant, with every value as text: its records in ``data``, the rest in ``fields``.
 
     A ``data`` value that is no array stays among the fields.
     """
-    lacks_records = row["data"].try_cast("array<boolean>").isNull()
-    fields = F.map_filter(row, lambda key, _: (key != "data") | lacks_records)
-    return [
-        fields.try_cast("map<string,string>").alias("fields"),
-        row["data"].try_cast("array<map<string,string>>").alias("data"),
-    ]
+    row = payload.try_cast("map<string,variant>")
+    fields = F.map_filter(row, lambda key, value: (key != "data") | value.try_cast("array<boolean>").isNull())
+    return {
+        "fields": fields.try_cast("map<string,string>"),
+        "data": F.try_variant_get(payload, "$.data", "array<map<string,string>>"),
+    }
+
+
+def text_records(payload: Column, fields: Sequence[str]) -> Column:
+    """The ``data`` array of a payload row, a variant, as structs of text; null if it has none."""
+    return F.try_variant_get(payload, "$.data", f"array<struct<{','.join(f'{field}:string' for field in fields)}>>")
 
 
 def json_type(value: Column) -> Column:

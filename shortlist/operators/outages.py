@@ -1,11 +1,14 @@
 """Matching of probes with the store outages that cover them, through a join on the hour and a salt."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shortlist.functions.replies import ERROR, NOT_EXIST, failure_status
 from shortlist.functions.times import slot_start, time_slot
 from shortlist.operators.messages import MESSAGE_ID
+from shortlist.operators.ordered import Ordering
 
 
 def outage_hours(outages: DataFrame, probes: DataFrame) -> DataFrame:
@@ -13,6 +16,11 @@ def outage_hours(outages: DataFrame, probes: DataFrame) -> DataFrame:
 
     Only the hours from the first to the last of ``probes`` are kept, which also bounds an open outage.
     """
+    failure = failure_status(F.col("error_code")).alias("failure")
+    return _by_hour(outages.select("outage_id", "started_at", "ended_at", failure), probes)
+
+
+def _by_hour(periods: DataFrame, probes: DataFrame) -> DataFrame:
     hours = time_slot(F.col("appended_at"))
     earliest, latest = probes.agg(F.min(hours), F.max(hours)).first()
     if earliest is None:
@@ -21,14 +29,9 @@ def outage_hours(outages: DataFrame, probes: DataFrame) -> DataFrame:
     last = F.least(time_slot(F.col("ended_at")), F.lit(latest))
     hour = F.col("hour")
     return (
-        outages.withColumn("hour", F.explode(F.when(first <= last, F.sequence(first, last))))
-        .select(
-            "outage_id",
-            "hour",
-            F.greatest("started_at", slot_start(hour)).alias("started_at"),
-            F.least("ended_at", slot_start(hour + 1)).alias("ended_at"),
-            failure_status(F.col("error_code")).alias("failure"),
-        )
+        periods.withColumn("hour", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("started_at", F.greatest("started_at", slot_start(hour)))
+        .withColumn("ended_at", F.least("ended_at", slot_start(hour + 1)))
         .where("started_at < ended_at")
     )
 
@@ -64,3 +67,20 @@ def with_failure(probes: DataFrame, outages: DataFrame) -> DataFrame:
     )
     periods = edges.select("hour", "started_at", F.lead("started_at").over(in_order).alias("ended_at"), failure)
     return join_covering(probes, periods.where("failure IS NOT NULL AND started_at < ended_at"), "left")
+
+
+def downtimes(outages: DataFrame) -> DataFrame:
+    """The longest periods in which lookups fail with an error: outages that overlap or touch become one."""
+    errors = outages.where(failure_status(F.col("error_code")) == ERROR)
+    edges = errors.where("ended_at IS NULL OR ended_at > started_at")
+    edges = edges.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (time, step)").dropna()
+    steps = edges.groupBy("time").agg(F.sum("step").alias("step")).where("step <> 0")
+    in_order = Ordering([], ["time"], time_slot(F.col("time"), timedelta(days=1)))
+    turns = in_order.with_running_sum(steps, "n_open", F.col("step")).where("n_open IN (0, step)")
+    starts = in_order.with_neighbours(turns, F.col("time")).where("n_open > 0")
+    return starts.selectExpr("time AS started_at", "next AS ended_at")
+
+
+def failed_probes(probes: DataFrame, periods: DataFrame, how: str = "inner") -> DataFrame:
+    """Join probes to the ``downtimes`` that cover them, and add ``due_at``: when that ends, or null if it doesn't."""
+    return join_covering(probes, _by_hour(periods.withColumn("due_at", F.col("ended_at")), probes), how)

@@ -90,16 +90,11 @@ def latest_payloads(ingests: DataFrame) -> DataFrame:
 
 
 def all_payloads(ingests: DataFrame) -> DataFrame:
-    """The whole payload of every ingest, as rows for the dataset store."""
+    """The whole payload of every ingest, as rows for the dataset store. Each also has its view as text."""
     rows = ingests.select(
-        *ARRIVAL,
         "dataset_name",
-        F.posexplode(envelopes.payload_rows(F.col("envelope"), "map<string,variant>")).alias("row_pos", "row"),
-    )
-    return rows.select(
-        "dataset_name",
-        "row_pos",
         F.col("appended_at").alias("written_at"),
         *(F.col(column).alias(column.replace("msg_", "source_")) for column in MESSAGE_ID),
-        *envelopes.stored_row(F.col("row")),
+        F.posexplode(envelopes.payload_rows(F.col("envelope"), "variant")).alias("row_pos", "payload"),
     )
+    return rows.withColumns(envelopes.as_text_columns(F.col("payload")))

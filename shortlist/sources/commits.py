@@ -2,20 +2,18 @@
 
 Each commit is a new folder, which counts once an empty ``.done`` file lies beside it. Nothing is
 overwritten: a failed write leaves a folder that is ignored, and the table can be read as it was before any
-commit until ``release`` is called. A table has one writer at a time.
+commit until ``release`` or ``tidy`` is called. A table has one writer at a time, which deletes only what it wrote.
 """
 
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.operators.joins import narrow_to
-from shortlist.operators.ranking import last_per_key
-from shortlist.sources.files import escape_glob, glob_descending, remove_own_folder, touch
+from shortlist.sources.files import escape_glob, exists, glob_descending, remove_own, touch
 
 # The tag of a table's first content, so that a job that resumes doesn't load it again.
 INITIAL_LOAD = "initial"
@@ -48,14 +46,17 @@ def _name_of(folder: str) -> str:
 class CommitTable:
     """A table to which rows are appended, or whose content is replaced, once per tag."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str | None = None):
-        """Without a ``schema`` the table takes what it is given, and can't be read while it is empty."""
-        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+    def __init__(self, spark: SparkSession, root: str, schema: str | None = None, partition_by: Sequence[str] = ()):
+        """Without a ``schema`` the table takes what it is given, and can't be read while it is empty.
+
+        With ``partition_by``, a commit has a folder for each value of those columns, and is read by its ``parts``.
+        """
+        self.spark, self.root, self.schema, self.partition_by = spark, root.rstrip("/"), schema, partition_by
         self._written: set[str] = set()
 
     def commits(self, before: str | None = None) -> list[Commit]:
         """The commits that make up the table now, or just before that of the tag ``before``."""
-        end = self._find(before) if before else None
+        end = self.find(before) if before else None
         live = []
         for commit in self._newest_first():
             if end is None or commit.number < end.number:
@@ -82,10 +83,14 @@ class CommitTable:
         """Make these rows the whole table, unless this tag was already committed."""
         return self._commit(rows, "replace", tag or new_tag())
 
+    def superseded(self) -> list[Commit]:
+        """The commits that the table no longer reads."""
+        live = set(self.commits())
+        return [commit for commit in self._newest_first() if commit not in live]
+
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads. Remove them once no reader or retry can need them."""
-        live = set(self.commits())
-        return [commit.folder for commit in self._newest_first() if commit not in live]
+        return [commit.folder for commit in self.superseded()]
 
     def release(self) -> list[str]:
         """Delete the superseded folders that this object wrote, and return those that others did.
@@ -95,8 +100,39 @@ class CommitTable:
         superseded = self.superseded_folders()
         for folder in superseded:
             if _name_of(folder) in self._written:
-                remove_own_folder(self.spark, folder)
-        return [folder for folder in superseded if any(glob_descending(self.spark, escape_glob(folder)))]
+                remove_own(self.spark, folder)
+        return [folder for folder in superseded if exists(self.spark, folder)]
+
+    def tidy(self, batch: str | None = None) -> None:
+        """Forget what was superseded before a batch, or by now. For state, whose earlier batches never come again."""
+        needed = self.commits(before=batch)
+        for commit in list(self._newest_first()):
+            if needed and commit.number < needed[0].number:
+                self.forget(commit)
+
+    def forget(self, commit: Commit) -> None:
+        """Delete a commit, if this object wrote it, and unless it is the initial load also the memory of its tag."""
+        if _name_of(commit.folder) in self._written:
+            if commit.tag != INITIAL_LOAD:
+                remove_own(self.spark, commit.folder + _DONE)
+                notes = f"{self.root}/{_TAGS}/{commit.tag}"
+                is_only_attempt = len(list(glob_descending(self.spark, f"{escape_glob(notes)}/*"))) == 1
+                remove_own(self.spark, notes if is_only_attempt else f"{notes}/{_name_of(commit.folder)}")
+            remove_own(self.spark, commit.folder)
+            self._written.remove(_name_of(commit.folder))
+
+    def parts(self, commit: Commit) -> list[str]:
+        """The data files or the partition folders of a commit."""
+        return list(glob_descending(self.spark, f"{escape_glob(commit.folder)}/[^_.]*"))
+
+    def release_parts(self, commit: Commit, is_unused: Callable[[str], bool]) -> list[str]:
+        """Delete the ``parts`` whose names pass a test, if this object wrote the commit, and else return them."""
+        unused = [part for part in self.parts(commit) if is_unused(_name_of(part))]
+        if _name_of(commit.folder) not in self._written:
+            return unused
+        for part in unused:
+            remove_own(self.spark, part)
+        return []
 
     def _parent_of(self, number: int) -> str:
         return f"{self.root}/{number // COMMITS_PER_PARENT:08d}"
@@ -111,7 +147,7 @@ class CommitTable:
                 number, kind, own_tag, _ = _name_of(folder).split(".")
                 yield Commit(int(number), kind, own_tag, folder)
 
-    def _find(self, tag: str) -> Commit | None:
+    def find(self, tag: str) -> Commit | None:
         """A tag's commit, of any age. Each attempt notes under its tag in which parent it writes."""
         if not re.fullmatch(r"[\w-]+", tag):
             raise ValueError(f"A tag holds only letters, digits, - and _, not {tag!r}.")
@@ -120,7 +156,7 @@ class CommitTable:
         return next(self._newest_first(parents, tag), None)
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> Commit:
-        if done := self._find(tag):
+        if done := self.find(tag):
             return done
         newest = next(self._newest_first(), None)
         number = newest.number + 1 if newest else 0
@@ -128,56 +164,8 @@ class CommitTable:
         numbered = rows.withColumn("commit_no", F.lit(number).cast("long"))
         if self.schema:
             numbered = numbered.to(self.scan([]).schema)
-        numbered.write.parquet(folder)
+        numbered.write.parquet(folder, partitionBy=list(self.partition_by))
         self._written.add(_name_of(folder))
         touch(self.spark, f"{self.root}/{_TAGS}/{tag}/{_name_of(folder)}")
         touch(self.spark, folder + _DONE)
         return Commit(number, kind, tag, folder)
-
-
-class KeyedTable:
-    """A table with one row per key. An upsert writes only its own rows, and reads take the newest."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: str, key: str, compact_after: int = 100):
-        """``tidy`` merges the table's commits once there are ``compact_after`` of them."""
-        self.key, self.compact_after = key, compact_after
-        self.log = CommitTable(spark, root, f"{schema}, key_hash bigint, is_deleted boolean")
-
-    def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
-        """The current rows, or those just before a tag; only those of ``keys`` if given."""
-        commits = self.log.commits(before)
-        rows = self.log.scan(commits)
-        if commits and keys is not None:
-            wanted = keys.select(self.key)
-            rows = narrow_to(rows, "key_hash", wanted).join(wanted.distinct(), self.key, "left_semi")
-        if len(commits) > 1:
-            rows = last_per_key(rows, [self.key], ["commit_no"])
-        return rows.where(~F.col("is_deleted")).drop("key_hash", "is_deleted", "commit_no")
-
-    def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Insert or replace rows, of which each key has at most one."""
-        self._append(self._marked(rows, is_deleted=False), tag)
-
-    def delete(self, keys: DataFrame, tag: str | None = None) -> None:
-        """Remove the rows of some distinct keys."""
-        self._append(self._marked(keys.select(self.key), is_deleted=True), tag)
-
-    def tidy(self) -> None:
-        """Compact the table if that is due. Call it where nobody waits, such as between batches."""
-        if len(self.log.commits()) >= self.compact_after:
-            self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one commit."""
-        self.load(self.read())
-
-    def load(self, rows: DataFrame, tag: str | None = None) -> None:
-        """Make these rows the whole table, laid out such that each key can be in only one page of one file."""
-        marked = self._marked(rows, is_deleted=False)
-        self.log.replace(marked.repartitionByRange("key_hash").sortWithinPartitions("key_hash"), tag)
-
-    def _marked(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
-        return rows.withColumns({"key_hash": F.xxhash64(self.key), "is_deleted": F.lit(is_deleted)})
-
-    def _append(self, rows: DataFrame, tag: str | None) -> None:
-        self.log.append(rows.sortWithinPartitions("key_hash"), tag)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -22,15 +23,27 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    """When a file was last written, by the clock of its storage."""
+    file_system, location = _locate(spark, path)
+    return datetime.fromtimestamp(file_system.getFileStatus(location).getModificationTime() / 1_000, UTC)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file. An existing one is an error."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
 
 
-def remove_own_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder with its content. Only for one that this run has named and written itself."""
-    file_system, location = _locate(spark, folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file, or a folder with its content. Only for one that this run has written itself."""
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 

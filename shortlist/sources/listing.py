@@ -1,132 +1,98 @@
-"""Listing folders and reading Parquet footers inside tasks, so that no single process visits every path.
+"""What a bucket holds: listed by Spark's own file source, or looked up in an index of a stored listing.
 
-Tasks reach storage through Arrow's file systems, which take credentials and endpoints from the executors'
-environment and not from Spark's Hadoop settings.
+Spark lists with the session's file systems and credentials, and shares the folders of a wide level out among tasks.
+It doesn't show empty files, empty folders or names that start with ``_`` or a dot, so these come from a manifest.
 """
 
-import hashlib
-import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
-
 import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from shortlist.sources.files import qualified
-from shortlist.workspace import fan_out, share_package
-
-_OBJECT_DDL = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
-_GLOB_PART = re.compile(r"\\(.)|\[\^?[^\]]+\]|[*?{},]|.", re.DOTALL)
-
-
-class Storage:
-    """The file system of a qualified address. Its methods take and return such addresses."""
-
-    def __init__(self, address: str):
-        self._outer = re.match(r"\w+:(//[^/]*)?", address)[0]
-        self._files, self._inner = LocalFileSystem(), ""
-        if not address.startswith("file:"):
-            self._files, base = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", self._outer) + "/")
-            self._inner = base.rstrip("/")
-
-    def _path(self, address: str) -> str:
-        return self._inner + address.removeprefix(self._outer)
-
-    def info(self, address: str) -> FileInfo:
-        """What lies at an address."""
-        return self._files.get_file_info(self._path(address))
-
-    def children(self, folder: str, recursive: bool = False) -> dict[str, FileInfo]:
-        """The files and folders in a folder; none if it doesn't exist."""
-        found = self._files.get_file_info(FileSelector(self._path(folder), allow_not_found=True, recursive=recursive))
-        return {self._outer + info.path.removeprefix(self._inner): info for info in found}
-
-    def write(self, address: str, content: bytes | None) -> None:
-        """Create a file, or with None a folder."""
-        self._files.create_dir(self._path(address if content is None else address.rpartition("/")[0]))
-        if content is not None:
-            with self._files.open_output_stream(self._path(address), compression=None) as file:
-                file.write(content)
-
-    def layout(self, file: str, columns: Sequence[str] | None = None) -> str | None:
-        """A name that files share if ``columns``, by default all, have the same types. None if it isn't Parquet."""
-        try:
-            with self._files.open_input_file(self._path(file)) as opened:
-                schema = pq.ParquetFile(opened).schema
-        except (pa.ArrowException, OSError):
-            return None
-        wanted = [leaf for leaf in schema if columns is None or leaf.path.partition(".")[0] in columns]
-        types = [(leaf.path, leaf.physical_type, str(leaf.logical_type), leaf.max_repetition_level) for leaf in wanted]
-        return hashlib.sha256(repr(types).encode()).hexdigest()
-
-    def data_files(self, root: str, pattern: str) -> list[str]:
-        """The visible files at a path below ``root``, which is a file, a folder or a glob pattern."""
-        literal = f"{root}/{pattern}".rstrip("/")
-        found = {literal: self.info(literal)}
-        if found[literal].type == FileType.NotFound and re.search(r"[*?\[{\\]", pattern):
-            found = {root: self.info(root)}
-            for segment in filter(None, pattern.split("/")):
-                folders = [folder for folder, info in found.items() if info.type == FileType.Directory]
-                found = {path: info for folder in folders for path, info in self._matching(folder, segment).items()}
-        files = [path for path, info in found.items() if info.is_file and info.base_name[0] not in "_."]
-        for folder in (path for path, info in found.items() if info.type == FileType.Directory):
-            inside = self.children(folder, recursive=True).items()
-            files += [path for path, info in inside if info.is_file and not re.search("/[_.]", path[len(folder) :])]
-        return files
-
-    def _matching(self, folder: str, segment: str) -> dict[str, FileInfo]:
-        if not re.search(r"[*?\[{\\]", segment):
-            return {f"{folder}/{segment}": self.info(f"{folder}/{segment}")}
-        operators = {"*": ".*", "?": ".", "{": "(?:", "}": ")", ",": "|" if "{" in segment else ","}
-        parts = _GLOB_PART.finditer(re.sub(r"\*+", "*", segment))
-        translated = (operators.get(m[0]) or (m[0] if m[0][0] == "[" else re.escape(m[1] or m[0])) for m in parts)
-        try:
-            names = re.compile("".join(translated), re.DOTALL)
-        except re.error:
-            return {}
-        return {path: info for path, info in self.children(folder).items() if names.fullmatch(info.base_name)}
-
-
-def in_tasks(rows: DataFrame, visit: Callable[..., Iterable[tuple]], ddl: str) -> DataFrame:
-    """The rows that ``visit`` yields for the values of each row. Visits wait on storage, so they are spread evenly."""
-    struct = StructType.fromDDL(ddl)
-    schema = to_arrow_schema(struct)
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (out for batch in batches for row in zip(*batch.to_pydict().values()) for out in visit(*row))
-        while chunk := list(islice(found, 10_000)):
-            yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    share_package(rows.sparkSession)
-    return fan_out(rows, rows.columns[0]).mapInArrow(each, struct)
-
-
-def list_objects(spark: SparkSession, bucket: str, prefix: str = "") -> DataFrame:
-    """List the objects under a folder of a bucket; keys are relative to the bucket, and a missing folder has none.
-
-    One task lists the folder itself, and the others share out what lies below its entries. Empty and hidden files
-    are listed too, and an empty folder as a key that ends in ``/``.
+
+from shortlist.functions.names import SUFFIX, object_key
+from shortlist.functions.times import to_clock_time
+from shortlist.operators.probing import listed_names
+from shortlist.sources.commits import CommitTable
+from shortlist.sources.files import escape_glob, exists, glob_descending, qualified
+from shortlist.sources.keyed import ROWS_PER_PARTITION, KeyedTable
+
+
+def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
+    """The files at or below what some glob patterns match; each must match something.
+
+    A row has the ``file`` in the form of ``qualified``, the ``uri`` by which Spark's scans name it, ``size_bytes``,
+    ``last_modified`` and ``content``. A file is opened only if its content is used.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(patterns))
+    return files.select(
+        F.col("path").alias("file"),
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("length").alias("size_bytes"),
+        to_clock_time(F.col("modificationTime")).alias("last_modified"),
+        "content",
+    )
+
+
+def patterns_below(spark: SparkSession, folder: str) -> list[str]:
+    """Patterns for a folder, and for the datasets in it that Spark would take for hidden. A missing one has none."""
+    hidden = f"{escape_glob(folder)}/{{,[_.]*}}{SUFFIX}"
+    return [escape_glob(folder), *[hidden] * any(glob_descending(spark, hidden))] if exists(spark, folder) else []
+
+
+def list_objects(spark: SparkSession, bucket: str, prefix: str = "", manifest: DataFrame | None = None) -> DataFrame:
+    """The ``object_key``, relative to a bucket, ``size_bytes`` and ``last_modified`` of the objects under a folder.
+
+    ``manifest`` is a table of the bucket's keys, such as its inventory report. Those of them that Spark can't show are
+    added, with the other two columns as far as it has them. For all others it may be out of date.
     """
     root = qualified(spark, bucket).rstrip("/") + "/"
+    files = list_files(spark, *patterns_below(spark, (root + prefix).rstrip("/")))
+    listed = files.select(F.substr("file", F.lit(len(root) + 1)).alias("object_key"), "size_bytes", "last_modified")
+    if manifest is None:
+        return listed
+    key = F.col("object_key")
+    is_invisible = key.rlike(r"(^|/)[_.]|/\z") | (F.col("size_bytes") == 0)
+    unseen = manifest.to(listed.schema.toNullable()).where(key.startswith(prefix) & is_invisible)
+    return listed.union(unseen.join(listed.where(is_invisible), "object_key", "left_anti"))
+
+
+class IndexedListing:
+    """Answers probes from an index, in ``folder``, of the Parquet table of ``object_key`` values at ``path``.
+
+    Each lookup first compares the names, sizes and times of the table's files with those that were indexed, and opens
+    none if they agree. The keys of new files are added to the index. It is built anew if a file has changed or gone.
+    """
 
-    def entries(folder: str) -> Iterator[tuple]:
-        return ((address,) for address in Storage(root).children(folder))
-
-    def objects(entry: str) -> Iterator[tuple]:
-        storage = Storage(root)
-        found = {entry: storage.info(entry)}
-        if not found[entry].is_file:
-            found |= storage.children(entry, recursive=True)
-        parents = {address.rpartition("/")[0] for address in found}
-        for address, info in found.items():
-            if address not in parents and info.type != FileType.NotFound:
-                key = address.removeprefix(root) + "/" * (not info.is_file)
-                yield key, info.size or 0, info.mtime_ns and info.mtime_ns // 1_000
-
-    top = spark.range(1).select(F.lit((root + prefix).rstrip("/")).alias("folder"))
-    return in_tasks(in_tasks(top, entries, "entry string"), objects, _OBJECT_DDL)
+    def __init__(self, spark: SparkSession, path: str, folder: str, rows_per_partition: int = ROWS_PER_PARTITION):
+        self.spark, self.path = spark, path
+        self.names = KeyedTable(
+            spark, f"{folder}/names", "clean_name string", "clean_name", rows_per_partition=rows_per_partition
+        )
+        self._files = CommitTable(spark, f"{folder}/files", "file string, stamp bigint")
+        self._stamps: dict[str, int] | None = None
+
+    def keys_for(self, probes: DataFrame) -> DataFrame:
+        """A listing that answers some ``clean_name`` values as the whole current one would."""
+        self.refresh()
+        return self.names.read(probes).select(object_key(F.col("clean_name")).alias("object_key"))
+
+    def refresh(self) -> None:
+        """Bring the index up to date."""
+        files = list_files(self.spark, escape_glob(self.path))
+        stamps = dict(files.select("file", F.xxhash64("size_bytes", "last_modified")).collect())
+        if self._stamps is None and self._files.commits():
+            self._stamps = dict(self._files.read().select("file", "stamp").collect())
+        if stamps == self._stamps:
+            return
+        if self._stamps and self._stamps.items() <= stamps.items():
+            self.names.upsert(self._names_in(stamps.keys() - self._stamps.keys()))
+            self.names.compact()
+        else:
+            self.names.load(self._names_in(set(stamps)))
+        columns = {"file": pa.array(list(stamps), pa.string()), "stamp": pa.array(stamps.values(), pa.int64())}
+        self._files.replace(self.spark.createDataFrame(pa.table(columns)).coalesce(1))
+        self._stamps = stamps
+        self._files.tidy()
+        self.names.release()
+
+    def _names_in(self, files: set[str]) -> DataFrame:
+        return listed_names(self.spark.read.schema("object_key string").parquet(*map(escape_glob, sorted(files))))

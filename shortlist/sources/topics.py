@@ -1,8 +1,9 @@
 """Topics to read messages from and publish replies to: in Kafka, or as a folder of Parquet files."""
 
+from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
-from typing import Protocol
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple, Protocol
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from shortlist.sources.tables import MESSAGE_DDL
 
 EARLIEST = "earliest"
 LATEST = "latest"
+REPLY_DDL = "key binary, value binary, msg_partition bigint, msg_offset bigint"
 
 
 class ReplySink(Protocol):
@@ -24,9 +26,38 @@ class ReplySink(Protocol):
         """Send the replies of one batch: rows with a binary ``key`` and ``value``."""
 
 
+class Ends(NamedTuple):
+    """Where a topic ends: every message appended before ``time`` lies at or before its partition's last offset."""
+
+    time: datetime
+    last_offsets: dict[int, int]
+
+
+class Topic(Protocol):
+    """Where messages come from."""
+
+    def stream(self, spark: SparkSession, start: str | None = None, batch_size: int | None = None) -> DataFrame:
+        """The messages from ``start`` on."""
+
+    def start_time(self, start: str | None = None) -> datetime:
+        """The time before which a stream that starts so skips all messages."""
+
+    def ends(self, spark: SparkSession, since: datetime) -> Ends:
+        """Where the topic ends now. Partitions without a message from ``since`` on are left out."""
+
+
 def _utc(start: str) -> datetime:
+    """A time as a UTC clock time, which it is taken to be if it has no zone."""
     time = datetime.fromisoformat(start)
-    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+    return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _millis(time: datetime) -> int:
+    return (time.replace(tzinfo=None) - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -44,11 +75,15 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic whose timestamps are set by the broker. Needs Spark's Kafka connector."""
+    """A Kafka topic whose timestamps are set by the broker. Needs Spark's Kafka connector.
+
+    ``max_lag`` is the longest that a message takes to become readable, plus the most that a broker's clock is behind.
+    """
 
     servers: str
     name: str
     options: dict[str, str] = field(default_factory=dict)
+    max_lag: timedelta = timedelta(seconds=30)
 
     def reader_options(self, start: str | None = None, batch_size: int | None = None) -> dict[str, str]:
         """The connector's options. Offsets that the broker has lost are skipped and don't stop the stream."""
@@ -61,7 +96,7 @@ class KafkaTopic:
         if start in (None, EARLIEST, LATEST):
             options["startingOffsets"] = start or LATEST
         else:
-            options["startingTimestamp"] = str(int(_utc(start).timestamp() * 1000))
+            options["startingTimestamp"] = str(_millis(_utc(start)))
             options["startingOffsetsByTimestampStrategy"] = LATEST
         if batch_size:
             options["maxOffsetsPerTrigger"] = str(batch_size)
@@ -75,17 +110,44 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.reader_options(start, batch_size))
         return from_kafka_records(reader.load())
 
+    def start_time(self, start: str | None = None) -> datetime:
+        """The time before which a stream that starts so skips all messages."""
+        return _now() if start in (None, LATEST) else datetime.min if start == EARLIEST else _utc(start)
+
+    def ends(self, spark: SparkSession, since: datetime) -> Ends:
+        """Ask the brokers for the partitions and their end offsets, through the connector's own client."""
+        kafka, options = spark._jvm.org.apache.kafka, self.reader_options()
+        settings = {key.removeprefix("kafka."): value for key, value in options.items() if key.startswith("kafka.")}
+        as_bytes = kafka.common.serialization.ByteArrayDeserializer()
+        with closing(kafka.clients.consumer.KafkaConsumer(settings, as_bytes, as_bytes)) as client:
+            time = _now() - self.max_lag
+            numbers = [info.partition() for info in client.partitionsFor(self.name)]
+            partitions = {number: kafka.common.TopicPartition(self.name, number) for number in numbers}
+            ends = client.endOffsets(list(partitions.values()))
+            # A smaller number would reach the JVM as an int and not as a long.
+            recent = client.offsetsForTimes(dict.fromkeys(partitions.values(), max(_millis(since), 2**31)))
+            return Ends(time, {number: ends[own] - 1 for number, own in partitions.items() if recent[own] is not None})
+
     def publish(self, replies: DataFrame, batch: str) -> None:
-        """Send replies from the executors. A retry may send one again, with the same key and value."""
+        """Send replies from the executors. A task that is retried may send one again, with the same key and value."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
         replies.select("key", "value").write.format("kafka").options(**options).save()
 
+    def delivered(self, spark: SparkSession, since: datetime) -> DataFrame:
+        """The ``key`` and ``value`` of the replies from some time on."""
+        options = self.reader_options(since.isoformat())
+        return spark.read.format("kafka").options(**options).load().select("key", "value")
+
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A Parquet file or folder. Files must arrive in the order of their messages."""
+    """A Parquet file or folder, to which files are added in the order of their messages.
+
+    Each partition must keep that order. Across partitions, a message may come up to ``max_lag`` after a newer one.
+    """
 
     path: str
+    max_lag: timedelta = timedelta(0)
 
     def stream(self, spark: SparkSession, start: str | None = None, batch_size: int | None = None) -> DataFrame:
         """The messages from ``start`` on, ``earliest`` (the default) or a UTC time.
@@ -104,14 +166,25 @@ class FileTopic:
             return messages
         return messages.where(F.col("appended_at") >= clock_time(_utc(start)))
 
+    def start_time(self, start: str | None = None) -> datetime:
+        """The time before which a stream that starts so skips all messages."""
+        return datetime.min if start in (None, EARLIEST, LATEST) else _utc(start)
+
+    def ends(self, spark: SparkSession, since: datetime) -> Ends:
+        """Look at the files that are there now, read by the stream or not. Older row groups are skipped."""
+        messages = spark.read.schema(MESSAGE_DDL).parquet(escape_glob(self.path))
+        recent = messages.where(F.col("appended_at") >= clock_time(since)).groupBy("msg_partition")
+        lasts = recent.agg(F.max("msg_offset"), F.max("appended_at")).collect()
+        time = max((newest - self.max_lag for *_, newest in lasts), default=datetime.min)
+        return Ends(time, {partition: offset for partition, offset, _ in lasts})
+
     def publish(self, replies: DataFrame, batch: str) -> None:
         """Append replies with all their columns, exactly once per batch."""
         CommitTable(replies.sparkSession, self.path).append(replies, batch)
 
     def published(self, spark: SparkSession, details: str) -> DataFrame:
         """All replies so far: key, value, message id and the further columns of the DDL ``details``."""
-        schema = f"key binary, value binary, msg_partition bigint, msg_offset bigint, {details}"
-        return CommitTable(spark, self.path, schema).read().drop("commit_no")
+        return CommitTable(spark, self.path, f"{REPLY_DDL}, {details}").read().drop("commit_no")
 
 
 def open_topic(location: str) -> KafkaTopic | FileTopic:

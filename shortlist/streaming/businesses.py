@@ -10,7 +10,8 @@ from shortlist.operators.messages import ARRIVAL, MESSAGE_ID
 from shortlist.operators.ordered import Ordering
 from shortlist.operators.ranking import by_rating_and_reviews, last_per_key, top_k
 from shortlist.operators.requests import ingest_records, route_messages
-from shortlist.sources.commits import INITIAL_LOAD, CommitTable, KeyedTable
+from shortlist.sources.commits import INITIAL_LOAD, CommitTable
+from shortlist.sources.keyed import KeyedTable
 from shortlist.sources.tables import Tables
 from shortlist.streaming.job import MicroBatchJob, request_stream
 from shortlist.workspace import cached, scratch_folder
@@ -40,7 +41,7 @@ class BusinessMaster(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
         schema = f"{FIELDS_DDL}, seen_at timestamp_ntz, origin string, {_ARRIVAL_DDL}"
-        self.table = KeyedTable(spark, f"{folder}/master", schema, "place_link")
+        self.table = self.keep(KeyedTable(spark, f"{folder}/master", schema, "place_link"))
 
     def load(self, archived: DataFrame) -> None:
         """Start the table from the latest archived records. A second call does nothing."""
@@ -55,9 +56,6 @@ class BusinessMaster(MicroBatchJob):
         rows = _newer_than_known(messages, self.table, batch)
         self.table.upsert(rows.withColumns({"seen_at": F.col("appended_at"), "origin": origin}), batch)
 
-    def tidy(self) -> None:
-        self.table.tidy()
-
 
 def business_master_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Keep one current row per business, by merging streamed ingests into a table started from the archive.
@@ -83,8 +81,8 @@ class Leaderboard(MicroBatchJob):
         super().__init__(spark, f"{folder}/checkpoint")
         self.n_kept = ANSWER_SIZE + reserve_size
         entry = f"type string, place_link string, name string, rating double, review_count double, {_ARRIVAL_DDL}"
-        self._businesses = KeyedTable(spark, f"{folder}/businesses", entry, "place_link")
-        self._board = CommitTable(spark, f"{folder}/leaderboard", f"{entry}, rank_no int, is_marker boolean")
+        self._businesses = self.keep(KeyedTable(spark, f"{folder}/businesses", entry, "place_link"))
+        self._board = self.keep(CommitTable(spark, f"{folder}/leaderboard", f"{entry}, rank_no int, is_marker boolean"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         records = _business_records(messages, ("type", "place_link", "name", "rating", "review_count"))
@@ -101,9 +99,6 @@ class Leaderboard(MicroBatchJob):
                 is_short = not board.where(F.col("is_marker") & (F.col("rank_no") <= ANSWER_SIZE)).isEmpty()
                 self._board.replace(self._cut(_contenders(self._businesses.read())) if is_short else board, batch)
 
-    def tidy(self) -> None:
-        self._businesses.tidy()
-
     def leaders(self) -> DataFrame:
         """The current top five of each type."""
         top = self._board.read().where(F.col("rank_no") <= ANSWER_SIZE)
@@ -138,9 +133,8 @@ class RatingDropAlerts(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, drop: float = ALERT_DROP):
         super().__init__(spark, f"{folder}/checkpoint")
         self.drop = drop
-        self._last_seen = KeyedTable(
-            spark, f"{folder}/last_seen", f"place_link string, rating double, {_ARRIVAL_DDL}", "place_link"
-        )
+        sighting = f"place_link string, rating double, {_ARRIVAL_DDL}"
+        self._last_seen = self.keep(KeyedTable(spark, f"{folder}/last_seen", sighting, "place_link"))
         self.alerts = CommitTable(
             spark,
             f"{folder}/alerts",
@@ -168,9 +162,6 @@ class RatingDropAlerts(MicroBatchJob):
             self.alerts.append(alerts, batch)
             self._last_seen.upsert(new.where("next IS NULL"), batch)
 
-    def tidy(self) -> None:
-        self._last_seen.tidy()
-
 
 def rating_drop_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Raise an alert whenever an ingest shows a business's rating down by half a point or more.

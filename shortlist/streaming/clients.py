@@ -12,16 +12,9 @@ from shortlist.operators.probing import with_clean_name
 from shortlist.operators.requests import route_messages
 from shortlist.operators.sketches import merge_frequent_items
 from shortlist.sources.commits import CommitTable
+from shortlist.sources.queue import TimedQueue
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.streaming.job import (
-    ONLY_TOPIC,
-    MicroBatchJob,
-    Progress,
-    WaitingJob,
-    both_streams,
-    probe_stream,
-    request_stream,
-)
+from shortlist.streaming.job import CAPTURE_LAG, ONLY_TOPIC, MicroBatchJob, Progress, WaitingJob, captured, probe_stream
 from shortlist.workspace import cached, scratch_folder
 
 RESEND_WINDOW = timedelta(seconds=60)
@@ -41,8 +34,8 @@ class ResendFilter(WaitingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
-        self._recent = CommitTable(spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz")
-        self._held = CommitTable(spark, f"{folder}/held", f"{MESSAGE_DDL}, digest binary, is_original boolean")
+        self._recent = self.keep(CommitTable(spark, f"{folder}/recent", "digest binary, appended_at timestamp_ntz"))
+        self._held = self.keep(TimedQueue(spark, f"{folder}/held", f"{MESSAGE_DDL}, digest binary", "appended_at"))
         self.cleaned = CommitTable(spark, f"{folder}/cleaned", MESSAGE_DDL)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -50,33 +43,40 @@ class ResendFilter(WaitingJob):
         return messages.drop("topic").withColumn("digest", F.unhex(F.sha2(request, 256)))
 
     def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
-        pending = messages.unionByName(self._held.read(batch).drop("commit_no", "is_original"))
-        # Settled rows have no id, which also sorts them first among equal times.
-        sends = pending.select("digest", *ARRIVAL).unionByName(self._recent.read(batch), allowMissingColumns=True)
-        first = F.min(F.struct(*ARRIVAL)).alias("first")
-        slots = session_slots(sends, ["digest"], "appended_at", RESEND_WINDOW, first)
-        originals = slots.where("first_at = started_at").select("first.msg_partition", "first.msg_offset")
-        time, reached = F.col("appended_at"), progress[ONLY_TOPIC]
-        with cached(pending.join(originals.withColumn("is_original", F.lit(True)), list(MESSAGE_ID), "left")) as judged:
-            self.cleaned.append(judged.where(F.col("is_original") & (time < reached)), batch)
-            self._held.replace(judged.where(time >= reached), batch)
-        latest = sends.where(time < reached).groupBy("digest").agg(F.max(time).alias("appended_at"))
-        self._recent.replace(latest.where(time + F.lit(RESEND_WINDOW) >= reached), batch)
+        span, time = progress[ONLY_TOPIC], F.col("appended_at")
+        self._held.hold(messages, span, batch)
+        due, recent = messages.where(time < span.end).unionByName(self._held.within(span)), self._recent.read(batch)
+        self.cleaned.append(_originals(due, recent), batch)
+        latest = recent.select("digest", time).union(due.select("digest", time)).groupBy("digest")
+        latest = latest.agg(F.max(time).alias("appended_at"))
+        self._recent.replace(latest.where(time + F.lit(RESEND_WINDOW) >= span.end), batch)
 
     def kept(self) -> DataFrame:
         """The cleaned messages, and the held ones that are no retry by what has been seen so far."""
-        cleaned = self.cleaned.read().drop("commit_no")
-        return cleaned.union(self._held.read().where("is_original").select(cleaned.columns))
+        cleaned, held = self.cleaned.read().drop("commit_no"), self._held.within(self.progress()[ONLY_TOPIC].rest())
+        return cleaned.union(_originals(held, self._recent.read()).select(cleaned.columns))
 
 
-def drop_resent_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def _originals(messages: DataFrame, recent: DataFrame) -> DataFrame:
+    """The messages that are no retry of another of them, nor of one whose ``digest`` was ``recent``."""
+    # Settled rows have no id, which also sorts them first among equal times.
+    sends = messages.select("digest", *ARRIVAL).unionByName(recent, allowMissingColumns=True)
+    slots = session_slots(sends, ["digest"], "appended_at", RESEND_WINDOW, F.min(F.struct(*ARRIVAL)).alias("first"))
+    firsts = slots.where("first_at = started_at").select("first.msg_partition", "first.msg_offset")
+    return messages.join(firsts, list(MESSAGE_ID), "left_semi")
+
+
+def drop_resent_requests(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_lag: timedelta = CAPTURE_LAG
+) -> DataFrame:
     """Remove producer retries from the request stream, so that one request is stored and answered once.
 
     The result lists the messages that are kept; their bodies go to the ``cleaned`` table of ``folder``. Given a
-    folder, the job can resume, and so still holds back the last messages. Otherwise the capture is complete.
+    folder, the job can resume, and so still holds back the last messages; ``max_lag`` is as for ``FileTopic``.
+    Otherwise the capture is complete.
     """
     job = ResendFilter(spark, folder or scratch_folder(spark, "resends"))
-    job.catch_up(request_stream(Tables(spark, tables_dir)))
+    job.catch_up(job.subscribe(captured(Tables(spark, tables_dir), max_lag, REQUESTS)))
     if not folder:
         job.finish()
     n_bytes = F.length("msg_value").cast("long").alias("n_bytes")
@@ -96,7 +96,7 @@ class FollowUps(WaitingJob):
         message = "msg_partition bigint, msg_offset bigint"
         result = f"{message}, follow_up string, request_partition bigint, request_offset bigint"
         event = "topic string, appended_at timestamp_ntz, client_id bigint, name string, route string"
-        self._waiting = CommitTable(spark, f"{folder}/waiting", f"{result}, {event}")
+        self._waiting = self.keep(CommitTable(spark, f"{folder}/waiting", f"{result}, {event}"))
         self._settled = CommitTable(spark, f"{folder}/follow_ups", result)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -116,8 +116,8 @@ class FollowUps(WaitingJob):
         order = [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)]
         backwards = Ordering(["client_id", "name"], order, time_stretch(events, "appended_at"))
         deadline = time + F.lit(FOLLOW_UP_WINDOW)
-        may_change = F.coalesce(request["appended_at"], deadline) >= progress[REQUESTS]
-        may_follow = time >= F.least(progress[REQUESTS], progress[PROBES])
+        may_change = F.coalesce(request["appended_at"], deadline) >= progress[REQUESTS].end
+        may_follow = time >= F.least(progress[REQUESTS].end, progress[PROBES].end)
         matched = (
             backwards.with_latest(events, "request", F.when(~is_probe, F.struct(*ARRIVAL, "route")))
             .withColumn("request", F.when(request["appended_at"] <= deadline, request))
@@ -146,7 +146,7 @@ def probe_follow_up(spark: SparkSession, tables_dir: str, folder: str | None = N
     ``follow_up`` is ``ingest``, ``replay`` or ``none``. Probes without a client or a name are left out.
     """
     job = FollowUps(spark, folder or scratch_folder(spark, "follow-ups"))
-    job.catch_up(both_streams(Tables(spark, tables_dir)))
+    job.catch_up(job.subscribe(captured(Tables(spark, tables_dir), CAPTURE_LAG, REQUESTS, PROBES)))
     return job.results()
 
 
@@ -156,8 +156,8 @@ class HotNames(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, n_counters: int = N_NAME_COUNTERS):
         super().__init__(spark, f"{folder}/checkpoint")
         self.n_counters = n_counters
-        self._counters = CommitTable(spark, f"{folder}/counters", "clean_name string, n bigint")
-        self._total = CommitTable(spark, f"{folder}/total", "n bigint")
+        self._counters = self.keep(CommitTable(spark, f"{folder}/counters", "clean_name string, n bigint"))
+        self._total = self.keep(CommitTable(spark, f"{folder}/total", "n bigint"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return with_clean_name(messages).where("clean_name IS NOT NULL").select(*ARRIVAL, "clean_name")

@@ -1,6 +1,9 @@
 """Recovery drills: the services are stopped on purpose, and must neither lose nor repeat a reply."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +12,17 @@ from pyspark.sql import functions as F
 from shortlist.functions.replies import records_in_reply
 from shortlist.operators.messages import MESSAGE_ID
 from shortlist.plans.store_upkeep import load_store
+from shortlist.sources.outbox import ReplyFolder
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
-from shortlist.streaming.job import request_stream
-from shortlist.streaming.probing import ProbeService, in_listing
+from shortlist.streaming.job import probe_stream, request_stream
+from shortlist.streaming.probing import ProbeService, in_indexed_objects
 from shortlist.streaming.ranking import RankingService
+from shortlist.streaming.redrive import ProbeRedrive
 from shortlist.workspace import scratch_folder
 
 FIRST_STOP = "2025-03-17 00:00:00"
+PENDING = "pending"
 
 
 @dataclass
@@ -41,6 +47,33 @@ class _BrokenSink:
         raise ConnectionError(f"The drill cuts off the replies of batch {batch}.")
 
 
+@dataclass
+class _LostReceipt:
+    """Publishes to a folder, but fails right after the first time, so that the job can't know that it has."""
+
+    folder: ReplyFolder
+    was_reached: bool = False
+
+    def publish(self, replies: DataFrame, batch: str) -> None:
+        self.folder.publish(replies, batch)
+        if not self.was_reached:
+            self.was_reached = True
+            raise ConnectionError(f"The drill loses the receipt for the replies of batch {batch}.")
+
+    def delivered(self, spark: SparkSession, since: datetime) -> DataFrame:
+        return self.folder.delivered(spark, since)
+
+
+@contextmanager
+def _failure_of(sink: _BrokenSink | _LostReceipt) -> Iterator[None]:
+    """Outlive the failure that a drill's sink causes, but none before it."""
+    try:
+        yield
+    except StreamingQueryException:
+        if not sink.was_reached:
+            raise
+
+
 def probe_service_restart(
     spark: SparkSession, tables_dir: str, folder: str | None = None, first_stop: str = FIRST_STOP
 ) -> DataFrame:
@@ -56,7 +89,7 @@ def probe_service_restart(
             tables.probes().where(arrivals).write.mode("append").parquet(topic.path)
         service = ProbeService(
             spark,
-            lookup=in_listing(tables.objects),
+            lookup=in_indexed_objects(tables, folder),
             replies=_NumberedRun(replies, run_no),
             checkpoint=f"{folder}/checkpoint",
         )
@@ -78,14 +111,30 @@ def ranking_service_restart(spark: SparkSession, tables_dir: str, folder: str |
         )
         service.catch_up(request_stream(tables))
 
-    broken = _BrokenSink()
-    try:
+    with _failure_of(broken := _BrokenSink()):
         serve(broken)
-    except StreamingQueryException:
-        if not broken.was_reached:
-            raise
     serve(replies)
 
     provenance = "dataset_name string, source_partition bigint, source_offset bigint, n_records bigint"
     best_rating = F.get(records_in_reply(F.col("value").cast("string")), 0)["rating"]
     return replies.published(spark, provenance).withColumn("best_rating", best_rating).drop("key", "value")
+
+
+def failed_probe_redrive(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Queue the probes whose lookup failed, and answer each exactly once when the store is back.
+
+    The job is failed right after it has first published, and restarted from its checkpoint. Every queued probe shows
+    when it was ``due_at``, its ``status``, which is ``pending`` while it waits, and how many replies the output holds
+    for it, although that would keep duplicates. Given the same ``folder`` again, the job resumes.
+    """
+    tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "redrive")
+    sink = _LostReceipt(ReplyFolder(f"{folder}/replies"))
+    lookup = in_indexed_objects(tables, folder)
+    job = ProbeRedrive(spark, lookup=lookup, outages=tables.outages, replies=sink, checkpoint=f"{folder}/checkpoint")
+    with _failure_of(sink):
+        job.catch_up(probe_stream(tables))
+    job.catch_up(probe_stream(tables))
+
+    replies = sink.folder.published(spark, "due_at timestamp_ntz").withColumn("status", F.col("value").cast("string"))
+    answered = replies.groupBy(*MESSAGE_ID, "due_at", "status").agg(F.count("*").alias("n_replies"))
+    return answered.union(job.pending().select(*MESSAGE_ID, "due_at", F.lit(PENDING), F.lit(0)))

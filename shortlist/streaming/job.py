@@ -1,39 +1,59 @@
-"""What the streaming jobs share: starting them, dropping repeated rows and making retries harmless."""
+"""What the streaming jobs share: starting them, dropping repeated rows, harmless retries and bounded state."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
+from typing import Protocol, TypeVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shortlist.functions.times import clock_time
 from shortlist.operators.messages import PROBES, REQUESTS, both_topics, distinct_messages
 from shortlist.session import configure
 from shortlist.sources.commits import CommitTable
+from shortlist.sources.outbox import Outbox
+from shortlist.sources.queue import Span
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.sources.topics import FileTopic
+from shortlist.sources.topics import Ends, FileTopic, ReplySink, Topic
 from shortlist.workspace import cached, scratch_scope
 
-# The name in ``Progress`` of a topic that is read alone.
+# The name of a topic that is read alone.
 ONLY_TOPIC = ""
-# For each topic, a time before which all its messages have been seen.
-Progress = Mapping[str, Column]
+# For each topic the times that a batch settles. All its messages before their end have been seen.
+Progress = Mapping[str, Span]
+# How much later than a newer message an older one may still be added to a captured topic.
+CAPTURE_LAG = timedelta(days=1)
 
 _TOPICS = (REQUESTS, PROBES, ONLY_TOPIC)
 _PARTITION = ["topic", "msg_partition"]
 _MARKS_DDL = "topic string, msg_partition bigint, top_offset bigint, last struct<time:timestamp_ntz,offset:bigint>"
 
 
+class State(Protocol):
+    """Something that a job keeps between batches."""
+
+    def tidy(self, batch: str | None = None) -> None:
+        """Free what not even a retry of this batch would read. Without a batch, none can come again."""
+
+
+Kept = TypeVar("Kept", bound=State)
+
+
+def captured(tables: Tables, max_lag: timedelta, *names: str) -> dict[str, FileTopic]:
+    """Captured topics by name."""
+    return {name: FileTopic(tables.path(name), max_lag) for name in names}
+
+
 def request_stream(tables: Tables) -> DataFrame:
     """The captured request topic as a stream."""
-    return FileTopic(tables.path("listing_requests")).stream(tables.spark)
+    return FileTopic(tables.path(REQUESTS)).stream(tables.spark)
 
 
 def probe_stream(tables: Tables) -> DataFrame:
     """The captured probe topic as a stream."""
-    return FileTopic(tables.path("probe_requests")).stream(tables.spark)
+    return FileTopic(tables.path(PROBES)).stream(tables.spark)
 
 
 def both_streams(tables: Tables) -> DataFrame:
@@ -53,7 +73,28 @@ class MicroBatchJob(ABC):
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark, self.checkpoint = configure(spark), checkpoint
-        self._marks = CommitTable(spark, f"{checkpoint}/marks", _MARKS_DDL)
+        self._kept: list[State] = []
+        self._topics: dict[str, tuple[Topic, datetime]] = {}
+        self._marks = self.keep(CommitTable(spark, f"{checkpoint}/marks", _MARKS_DDL))
+
+    def keep(self, state: Kept) -> Kept:
+        """Have some state tidied between batches, when nobody waits for a reply."""
+        self._kept.append(state)
+        return state
+
+    def sending_once(self, replies: ReplySink) -> ReplySink:
+        """A sink to which a retried batch sends nothing twice. A file topic sees to that itself."""
+        is_safe = isinstance(replies, FileTopic)
+        return replies if is_safe else self.keep(Outbox(self.spark, replies, f"{self.checkpoint}/outbox"))
+
+    def subscribe(
+        self, topics: Mapping[str, Topic], start: str | None = None, batch_size: int | None = None
+    ) -> DataFrame:
+        """The stream of one topic, or of both by their names. The job may then ask them where they end."""
+        named = topics if len(topics) > 1 else {ONLY_TOPIC: topic for topic in topics.values()}
+        self._topics = {name: (topic, topic.start_time(start)) for name, topic in named.items()}
+        streams = {name: topic.stream(self.spark, start, batch_size) for name, topic in named.items()}
+        return both_topics(streams[REQUESTS], streams[PROBES]) if len(topics) > 1 else streams[ONLY_TOPIC]
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """The rows and columns that ``handle`` needs; they are cached. Arrival columns must be kept."""
@@ -63,9 +104,6 @@ class MicroBatchJob(ABC):
     def handle(self, messages: DataFrame, batch: str) -> None:
         """Process the prepared new messages of the batch with this name."""
 
-    def tidy(self) -> None:
-        """Upkeep between batches, when nobody waits for a reply."""
-
     def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
         """Start or resume the job. With ``drain`` it stops by itself after what is available now."""
         writer = messages.writeStream.foreachBatch(self._on_batch)
@@ -79,6 +117,9 @@ class MicroBatchJob(ABC):
             query.awaitTermination()
         finally:
             query.stop()
+        # A batch reports its progress once it is saved. One that was stopped before that will come again.
+        if query.lastProgress and self._marks.commits()[-1].tag == f"{query.id}-{query.lastProgress.batchId}":
+            self._tidy(None)
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, but the query's id then changes too.
@@ -91,7 +132,11 @@ class MicroBatchJob(ABC):
         with scratch_scope(self.spark), cached(new) as messages:
             self.handle(messages, batch)
             self._marks.replace(self._marks_after(messages, batch), batch)
-            self.tidy()
+            self._tidy(batch)
+
+    def _tidy(self, batch: str | None) -> None:
+        for state in self._kept:
+            state.tidy(batch)
 
     def _marks_after(self, messages: DataFrame, batch: str) -> DataFrame:
         reached = _with_topic(messages).select(*_PARTITION, "msg_offset", _position())
@@ -102,24 +147,62 @@ class MicroBatchJob(ABC):
 class WaitingJob(MicroBatchJob):
     """A job whose results can still change while a topic or a partition is behind, and which waits for it.
 
-    A topic has come as far as its slowest partition, and nowhere before its first message. Nothing is given up
-    after some time: an idle partition makes state wait, and never makes a result wrong. To be heard of,
-    every message must pass ``prepare``.
+    A topic has come as far as its slowest partition. One that the job has subscribed to says where its partitions
+    end: a partition that has been read to its end holds nothing back, however long it has been idle, and one with
+    unread messages is waited for, even before its first. Of any other stream only the messages are known, and an idle
+    partition is waited for too. To be heard of, every message must pass ``prepare``.
     """
 
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        super().__init__(spark, checkpoint)
+        self._spans = self.keep(CommitTable(spark, f"{checkpoint}/spans", "topic string, span array<string>"))
+
     @abstractmethod
     def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
         """Take in a batch's new messages, and settle what ``progress``, which includes them, allows."""
 
+    def reached(self, name: str, marks: Mapping[int, Row], since: datetime) -> datetime:
+        """A time before which a topic's messages have all been seen, from the marks of its partitions."""
+        topic, start = self._topics.get(name, (None, since))
+        ends = topic.ends(self.spark, max(since, start)) if topic else Ends(datetime.min, {})
+        if ends.last_offsets.keys() - marks.keys():
+            return since
+
+        def of_partition(number: int, mark: Row) -> datetime:
+            is_behind = mark.top_offset < ends.last_offsets.get(number, mark.top_offset)
+            return mark.last.time if is_behind else max(mark.last.time, ends.time)
+
+        return min((of_partition(*item) for item in marks.items()), default=ends.time)
+
+    def progress(self) -> Progress:
+        """What the last batch settled."""
+        stored = self._spans.read().collect() if self._spans.commits() else []
+        spans = {row.topic: Span(*map(datetime.fromisoformat, row.span)) for row in stored}
+        return dict.fromkeys(_TOPICS, Span()) | spans
+
     def handle(self, messages: DataFrame, batch: str) -> None:
-        reached = dict(self._marks_after(messages, batch).groupBy("topic").agg(F.min("last.time")).collect())
-        self.advance(messages, {topic: clock_time(reached.get(topic, datetime.min)) for topic in _TOPICS}, batch)
+        marks, progress = self._marks_after(messages, batch).collect(), {}
+        for name, (_, since) in self.progress().items():
+            own = {mark.msg_partition: mark for mark in marks if mark.topic == name}
+            progress[name] = Span(since, max(since, self.reached(name, own, since)))
+        self._settle(messages, progress, batch)
 
     def finish(self) -> None:
         """Settle everything that still waits, because the topics have ended."""
         nothing = self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet().limit(0)
         with scratch_scope(self.spark):
-            self.advance(self.prepare(nothing), dict.fromkeys(_TOPICS, clock_time(datetime.max)), "end")
+            self._settle(self.prepare(nothing), {name: span.rest() for name, span in self.progress().items()}, "end")
+            self._tidy("end")
+
+    def _settle(self, messages: DataFrame, progress: Progress, batch: str) -> None:
+        """Advance by the spans of a batch's first attempt. The topics may have grown since that failed."""
+        if self._spans.find(batch):
+            progress = self.progress()
+        else:
+            spans = [[time.isoformat() for time in span] for span in progress.values()]
+            rows = self.spark.createDataFrame(pa.table({"topic": list(progress), "span": spans}))
+            self._spans.replace(rows.coalesce(1), batch)
+        self.advance(messages, progress, batch)
 
 
 def _position() -> Column:

@@ -7,7 +7,8 @@ from shortlist.functions.names import SUFFIX, folder_key, names_matching, object
 from shortlist.functions.replies import EXISTS
 from shortlist.operators.messages import ARRIVAL
 from shortlist.operators.requests import route_messages
-from shortlist.sources.commits import INITIAL_LOAD, KeyedTable
+from shortlist.sources.commits import INITIAL_LOAD
+from shortlist.sources.keyed import ROWS_PER_PARTITION, KeyedTable
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic
 from shortlist.streaming.job import MicroBatchJob, probe_stream, request_stream
@@ -18,16 +19,19 @@ from shortlist.workspace import scratch_folder
 class KeyIndex(MicroBatchJob):
     """Keeps a row for each prefix of a held key that a probe can ask for, and follows the ingest stream.
 
-    Rows lie sorted by a stored hash, so a lookup reads only the pages that can hold its names. A batch adds a small
-    commit with the rows that it changes.
+    Rows lie in hash partitions of about ``rows_per_partition``, and a lookup reads only those that can hold its names.
+    A batch adds a small commit with the rows that it changes, which is later merged into just their partitions.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_partition: int = ROWS_PER_PARTITION):
         super().__init__(spark, f"{folder}/checkpoint")
-        schema = "probe_key string, n_keys bigint, last_written timestamp_ntz"
-        self.entries = KeyedTable(spark, f"{folder}/entries", schema, "probe_key")
+
+        def table(name: str, schema: str, key: str) -> KeyedTable:
+            return self.keep(KeyedTable(spark, f"{folder}/{name}", schema, key, rows_per_partition=rows_per_partition))
+
+        self.entries = table("entries", "probe_key string, n_keys bigint, last_written timestamp_ntz", "probe_key")
         # The held keys that an ingest could bring again, so that none is counted twice.
-        self._folders = KeyedTable(spark, f"{folder}/folders", "object_key string", "object_key")
+        self._folders = table("folders", "object_key string", "object_key")
 
     def load(self, objects: DataFrame) -> None:
         """Start the index from a listing. A second call does nothing."""
@@ -47,10 +51,6 @@ class KeyIndex(MicroBatchJob):
         self.entries.upsert(_totals(added.unionByName(self.entries.read(added, before=batch))), batch)
         self._folders.upsert(keys.where("n_keys = 1").select("object_key"), batch)
 
-    def tidy(self) -> None:
-        self.entries.tidy()
-        self._folders.tidy()
-
     def keys_for(self, probes: DataFrame) -> DataFrame:
         """A listing that answers some ``clean_name`` values as the whole store would."""
         wanted = probes.select(object_key(F.col("clean_name")).alias("probe_key"))

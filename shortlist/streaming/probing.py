@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,11 +15,13 @@ from shortlist.operators import probing, requests
 from shortlist.operators.answers import as_messages
 from shortlist.operators.messages import ARRIVAL, MESSAGE_ID, PROBES, REQUESTS
 from shortlist.operators.outages import with_failure
-from shortlist.sources.commits import CommitTable, KeyedTable
+from shortlist.sources.keyed import KeyedTable
+from shortlist.sources.listing import IndexedListing
+from shortlist.sources.queue import TimedQueue
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
-from shortlist.streaming.job import MicroBatchJob, Progress, WaitingJob, both_streams, probe_stream
+from shortlist.streaming.job import CAPTURE_LAG, MicroBatchJob, Progress, WaitingJob, captured, probe_stream
 from shortlist.workspace import cached, materialize, meanwhile, scratch_folder
 
 log = logging.getLogger(__name__)
@@ -30,10 +33,15 @@ Lookup = Callable[[DataFrame], DataFrame]
 
 
 def in_listing(listing: Reader) -> Lookup:
-    """Look probes up in a table with an ``object_key`` column."""
+    """Look probes up by scanning a table with an ``object_key`` column. For a stored one, an index is cheaper."""
     return lambda probes: probing.keys_for(listing(), probes)
 
 
+def in_indexed_objects(tables: Tables, folder: str) -> Lookup:
+    """Look probes up in an index, kept in ``folder``, that follows the ``store_objects`` table."""
+    return IndexedListing(tables.spark, tables.path("store_objects"), f"{folder}/index").keys_for
+
+
 class ProbeService(MicroBatchJob):
     """Replies ``exists``, ``not exist`` or ``error`` to each probe, from one ``lookup`` per batch.
 
@@ -51,7 +59,7 @@ class ProbeService(MicroBatchJob):
         outages: Reader | None = None,
     ):
         super().__init__(spark, checkpoint)
-        self.lookup, self.outages, self.replies = lookup, outages, replies
+        self.lookup, self.outages, self.replies = lookup, outages, self.sending_once(replies)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return probing.with_clean_name(messages).select(*ARRIVAL, "clean_name")
@@ -83,13 +91,13 @@ def _is_not_found(error: Exception) -> bool:
 def probe_service(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Serve the captured probe stream and list each message's key and status.
 
-    ``folder`` receives the replies and the checkpoint; given the same one again, the job resumes.
+    ``folder`` receives the replies, the checkpoint and an index of the listing; given it again, the job resumes.
     """
     tables, folder = Tables(spark, tables_dir), folder or scratch_folder(spark, "probes")
     replies = FileTopic(f"{folder}/replies")
     service = ProbeService(
         spark,
-        lookup=in_listing(tables.objects),
+        lookup=in_indexed_objects(tables, folder),
         outages=tables.outages,
         replies=replies,
         checkpoint=f"{folder}/checkpoint",
@@ -101,19 +109,20 @@ def probe_service(spark: SparkSession, tables_dir: str, folder: str | None = Non
 class LiveCache(WaitingJob):
     """Stores the ingests of both topics' stream and answers its probes, which see every earlier ingest.
 
-    ``listing`` holds the keys that were there before the first ingest. A probe is answered once no ingest that is
-    still to be read could change its answer.
+    ``lookup`` finds the keys that were there before the first ingest. A probe is answered at once if no ingest that is
+    still to be read could change its answer, and otherwise when the request topic has reached its time.
     """
 
     def __init__(
-        self, spark: SparkSession, *, store: DatasetStore, listing: Reader, replies: ReplySink, checkpoint: str
+        self, spark: SparkSession, *, store: DatasetStore, lookup: Lookup, replies: ReplySink, checkpoint: str
     ):
         super().__init__(spark, checkpoint)
-        self.store, self.listing, self.replies = store, listing, replies
+        self.store, self.lookup, self.replies = self.keep(store), lookup, self.sending_once(replies)
         name = "clean_name string, stored_since timestamp_ntz"
-        self._names = KeyedTable(spark, f"{checkpoint}/names", name, "clean_name")
-        probe = "appended_at timestamp_ntz, msg_partition bigint, msg_offset bigint, status string"
-        self.waiting = CommitTable(spark, f"{checkpoint}/waiting", f"{probe}, {name}")
+        self._names = self.keep(KeyedTable(spark, f"{checkpoint}/names", name, "clean_name"))
+        probe = "appended_at timestamp_ntz, msg_partition bigint, msg_offset bigint, clean_name string"
+        waiting = TimedQueue(spark, f"{checkpoint}/waiting", f"{probe}, sees_up_to timestamp_ntz", "sees_up_to")
+        self._waiting = self.keep(waiting)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         is_probe = F.col("topic") == PROBES
@@ -122,41 +131,46 @@ class LiveCache(WaitingJob):
         return routed.select("topic", *ARRIVAL, "clean_name", "dataset_name", envelope)
 
     def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
-        ingests = messages.where(F.col("envelope").isNotNull())
+        span, ingests = progress[REQUESTS], messages.where(F.col("envelope").isNotNull())
         probes = messages.where(F.col("topic") == PROBES).select(*ARRIVAL, "clean_name")
-        probes = probes.union(self.waiting.read(batch).select(probes.columns))
-        listing = probing.keys_for(self.listing(), probes)
         with meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)):
             ingested = probing.ingested_names(ingests)
             firsts = ingested.union(self._names.read(ingested, before=batch)).groupBy("clean_name")
             self._names.upsert(firsts.agg(F.min("stored_since").alias("stored_since")), batch)
-            checked = probing.with_live_status(probes, listing, self._names.read(probes))
+            checked = self._with_status(probes.union(self._waiting.within(span).select(probes.columns)))
 
-        is_hit, since = F.col("is_hit"), F.col("stored_since")
-        needs_no_ingest = F.col("clean_name").isNull() | (is_hit & since.isNull())
-        is_final = needs_no_ingest | (F.coalesce(since, "appended_at") <= progress[REQUESTS])
-        with cached(checked.withColumn("status", F.when(is_hit, EXISTS).otherwise(NOT_EXIST))) as answered:
+        since = F.col("stored_since")
+        needs_no_ingest = F.col("clean_name").isNull() | (F.col("is_hit") & since.isNull())
+        is_final = needs_no_ingest | (F.coalesce(since, "appended_at") <= span.end)
+        with cached(checked.withColumn("sees_up_to", F.expr("appended_at - INTERVAL 1 MICROSECOND"))) as answered:
+            self._waiting.hold(answered.where(~is_final), span, batch)
             self.replies.publish(as_messages(answered.where(is_final), "status", "stored_since"), batch)
-            self.waiting.replace(answered.where(~is_final), batch)
 
-    def tidy(self) -> None:
-        self.store.tidy()
-        self._names.tidy()
+    def waiting(self) -> DataFrame:
+        """The probes that haven't been replied to, with their ``status`` by what has been read so far."""
+        return self._with_status(self._waiting.within(self.progress()[REQUESTS].rest()))
+
+    def _with_status(self, probes: DataFrame) -> DataFrame:
+        checked = probing.with_live_status(probes, self.lookup(probes), self._names.read(probes))
+        return checked.withColumn("status", F.when(F.col("is_hit"), EXISTS).otherwise(NOT_EXIST))
 
 
-def probe_live_store(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+def probe_live_store(
+    spark: SparkSession, tables_dir: str, folder: str | None = None, max_lag: timedelta = CAPTURE_LAG
+) -> DataFrame:
     """Run the captured ingests and probes as one cache, in which a dataset exists once it has been stored.
 
     Each probe gets its ``status``. ``stored_since`` is the time of the ingest that made it a hit, if one did.
     Given a ``folder``, the job can resume, so probes ahead of the request topic are listed with their answer so far
-    but aren't replied to yet. Otherwise the capture is complete, and all are.
+    but aren't replied to yet; ``max_lag`` is as for ``FileTopic``. Otherwise the capture is complete, and all are.
     """
     tables, work = Tables(spark, tables_dir), folder or scratch_folder(spark, "cache")
     store, replies = DatasetStore(spark, f"{work}/store"), FileTopic(f"{work}/replies")
-    cache = LiveCache(spark, store=store, listing=tables.objects, replies=replies, checkpoint=f"{work}/checkpoint")
-    cache.catch_up(both_streams(tables))
+    lookup = in_indexed_objects(tables, work)
+    cache = LiveCache(spark, store=store, lookup=lookup, replies=replies, checkpoint=f"{work}/checkpoint")
+    cache.catch_up(cache.subscribe(captured(tables, max_lag, REQUESTS, PROBES)))
     if not folder:
         cache.finish()
     published = replies.published(spark, "stored_since timestamp_ntz")
     answered = published.selectExpr(*MESSAGE_ID, "string(value) AS status", "stored_since")
-    return answered.union(cache.waiting.read().select(answered.columns))
+    return answered.union(cache.waiting().select(answered.columns)) if folder else answered

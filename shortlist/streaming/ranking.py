@@ -47,7 +47,7 @@ class RankingService(MicroBatchJob):
         archives: Sequence[Archive] = (),
     ):
         super().__init__(spark, checkpoint)
-        self.store, self.replies, self.archives = store, replies, archives
+        self.store, self.replies, self.archives = self.keep(store), self.sending_once(replies), archives
         self.quarantine = CommitTable(spark, quarantine, QUARANTINE_DDL)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -70,9 +70,6 @@ class RankingService(MicroBatchJob):
             stored.result()
             self.replies.publish(answers.as_messages(served, "reply", *provenance), batch)
 
-    def tidy(self) -> None:
-        self.store.tidy()
-
 
 def ranking_service(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Serve the captured request stream and list what became of each message, with its answer.

@@ -13,7 +13,7 @@ from shortlist.functions.times import slot_start, time_slot
 from shortlist.operators.messages import ARRIVAL, PROBES, REQUESTS
 from shortlist.sources.commits import CommitTable
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.streaming.job import Progress, WaitingJob, both_streams
+from shortlist.streaming.job import CAPTURE_LAG, Progress, WaitingJob, captured
 from shortlist.workspace import cached, scratch_folder
 
 SESSION_GAP = timedelta(minutes=30)
@@ -30,7 +30,7 @@ class ClientSessions(WaitingJob):
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, f"{folder}/checkpoint")
         self.gap = gap
-        self._open = CommitTable(spark, f"{folder}/open", self.SCHEMA)
+        self._open = self.keep(CommitTable(spark, f"{folder}/open", self.SCHEMA))
         self._closed = CommitTable(spark, f"{folder}/sessions", self.SCHEMA)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ class ClientSessions(WaitingJob):
             .groupBy("client_id", F.col("start").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), *(F.sum(n).alias(n) for n in ("n_probes", "n_requests")))
         )
-        is_closed = F.col("ended_at") + F.lit(self.gap) < F.least(progress[REQUESTS], progress[PROBES])
+        is_closed = F.col("ended_at") + F.lit(self.gap) < F.least(progress[REQUESTS].end, progress[PROBES].end)
         with cached(sessions):
             self._closed.append(sessions.where(is_closed), batch)
             self._open.replace(sessions.where(~is_closed), batch)
@@ -72,7 +72,7 @@ def client_sessions(spark: SparkSession, tables_dir: str, folder: str | None = N
     More than half an hour of silence ends a session. Messages without a client are left out.
     """
     job = ClientSessions(spark, folder or scratch_folder(spark, "sessions"))
-    job.catch_up(both_streams(Tables(spark, tables_dir)))
+    job.catch_up(job.subscribe(captured(Tables(spark, tables_dir), CAPTURE_LAG, REQUESTS, PROBES)))
     return job.sessions()
 
 
@@ -87,7 +87,7 @@ class TrafficWindows(WaitingJob):
         super().__init__(spark, f"{folder}/checkpoint")
         window = "topic string, window_start timestamp_ntz, n_messages bigint"
         # Open windows are counted per client, which makes the distinct count exact without a set in one row.
-        self._open = CommitTable(spark, f"{folder}/open", f"{window}, client_id bigint, n_bytes bigint")
+        self._open = self.keep(CommitTable(spark, f"{folder}/open", f"{window}, client_id bigint, n_bytes bigint"))
         self._closed = CommitTable(spark, f"{folder}/windows", f"{window}, n_clients bigint, n_bytes bigint")
         self._late = CommitTable(spark, f"{folder}/late", f"topic string, {MESSAGE_DDL}")
 
@@ -112,7 +112,7 @@ class TrafficWindows(WaitingJob):
         earlier = self._open.read(batch).drop("commit_no")
         per_client = earlier.unionByName(counted.select(earlier.columns)).groupBy("topic", "window_start", "client_id")
         per_client = per_client.agg(F.sum("n_messages").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
-        reached = F.when(F.col("topic") == PROBES, progress[PROBES]).otherwise(progress[REQUESTS])
+        reached = F.when(F.col("topic") == PROBES, progress[PROBES].end).otherwise(progress[REQUESTS].end)
         is_closed = F.col("window_start") + F.lit(WINDOW_LENGTH + LATE_AFTER) <= reached
         with cached(per_client):
             self._closed.append(_per_window(per_client.where(is_closed)), batch)
@@ -141,5 +141,5 @@ def request_traffic_windows(spark: SparkSession, tables_dir: str, folder: str |
     A message is late if the broker took it more than ten minutes after its sender did.
     """
     job = TrafficWindows(spark, folder or scratch_folder(spark, "traffic"))
-    job.catch_up(both_streams(Tables(spark, tables_dir)))
+    job.catch_up(job.subscribe(captured(Tables(spark, tables_dir), CAPTURE_LAG, REQUESTS, PROBES)))
     return job.windows()

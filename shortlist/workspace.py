@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.sources.files import remove_own_folder
+from shortlist.sources.files import remove_own
 
 _scratch_owner: ContextVar[list[str] | None] = ContextVar("scratch_owner", default=None)
 
@@ -50,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_owner.reset(token)
         for folder in owned:
-            remove_own_folder(spark, folder)
+            remove_own(spark, folder)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

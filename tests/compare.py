@@ -34,6 +34,11 @@ def _parsed_reply(reply: str) -> list:
     ]
 
 
+def canonical_json(text: str) -> str:
+    """JSON with sorted keys and one spelling for each number, which still differs from a text or a truth value."""
+    return json.dumps(json.loads(text, parse_int=float, parse_float=lambda digits: float(digits) + 0.0), sort_keys=True)
+
+
 def _sort_key(value) -> tuple:
     if isinstance(value, list | tuple):
         return (2, [_sort_key(item) for item in value])
@@ -41,7 +46,8 @@ def _sort_key(value) -> tuple:
 
 
 def _in_order(rows: list, columns: list[str]) -> list[list]:
-    plain = [[_parsed_reply(value) if name == "reply" else value for name, value in zip(columns, row)] for row in rows]
+    parsers = {"reply": _parsed_reply, "envelope": canonical_json}
+    plain = [[parsers[name](value) if name in parsers else value for name, value in zip(columns, row)] for row in rows]
     return sorted(plain, key=_sort_key)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shortlist.jobs import JOBS
 from shortlist.operators import joins
 from shortlist.operators.ranking import top_rated
-from shortlist.sources.commits import KeyedTable
+from shortlist.sources.keyed import KeyedTable
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.workspace import fan_out

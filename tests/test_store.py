@@ -15,8 +15,9 @@ from shortlist.operators.probing import keys_for, with_file_status
 from shortlist.plans import store_upkeep
 from shortlist.plans.serving import replay_folders
 from shortlist.sources import commits
-from shortlist.sources.commits import INITIAL_LOAD, CommitTable, KeyedTable
+from shortlist.sources.commits import INITIAL_LOAD, CommitTable
 from shortlist.sources.folders import import_folders
+from shortlist.sources.keyed import KeyedTable
 from shortlist.sources.listing import list_objects
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import ARCHIVED_FIELDS, Tables
@@ -243,7 +244,9 @@ def test_folders_whose_schemas_conflict_are_imported_together(spark, tmp_path):
         (tmp_path / "files" / junk).write_text("This file is made up for the test and isn't Parquet.")
 
     store = DatasetStore(spark, str(tmp_path / "store"))
-    report = {row[0]: row[1:] for row in import_folders(spark, str(tmp_path / "files"), store).collect()}
+    manifest = spark.createDataFrame(pa.table({"object_key": ["empty.parquet/", "texts.parquet/_SUCCESS"]}))
+    outcomes = import_folders(spark, str(tmp_path / "files"), store, manifest=manifest)
+    report = {row[0]: row[1:] for row in outcomes.collect()}
     assert report == {**dict.fromkeys(folders, (1, "imported")), "broken": (2, "unreadable"), "empty": (0, "no_files")}
     imported = store.payloads().collect()
     assert {row.dataset_name: (row.fields, row.data) for row in imported} == {

@@ -66,6 +66,7 @@ def _load_store(spark: SparkSession, args: argparse.Namespace) -> None:
         restore_envelopes(spark, args.export, store)
     else:
         store.put(payloads_of_table(Tables(spark, args.tables).stored_payloads()))
+    store.tidy()
 
 
 def _export_store(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def modified_at(spark: SparkSession, path: str) -> datetime:
     """When a file was last written, by the clock of its storage."""
     file_system, location = _locate(spark, path)

@@ -8,7 +8,7 @@ Updates are appended to a log, which lookups read too. Compaction merges the log
 and leaves all others where they lie. The new directory then replaces the log in one commit.
 """
 
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from shortlist.operators.joins import broadcast_if_few, narrow_to
 from shortlist.operators.ranking import last_per_key
 from shortlist.sources.commits import Commit, CommitTable, new_tag
-from shortlist.sources.files import escape_glob, exists, remove_own
+from shortlist.sources.files import escape_glob, exists, remove_own, total_bytes
 from shortlist.workspace import cached
 
 ROWS_PER_PARTITION = 10_000
+# Every lookup reads the log, so one that a bulk update has made this large is merged at once.
+MAX_LOG_BYTES = 64 << 20
 
 # A partition's number is a 1 followed by the bits that its hashes start with, so 1 holds them all.
 _DIRECTORY = ["part", "written_by"]
@@ -42,24 +44,33 @@ class KeyedTable:
         key: str,
         compact_after: int = 100,
         rows_per_partition: int = ROWS_PER_PARTITION,
+        stem: str | None = None,
     ):
-        """``tidy`` compacts the table once its log has ``compact_after`` updates."""
-        self.spark, self.key = spark, key
+        """``tidy`` compacts the table once its log has ``compact_after`` updates.
+
+        ``stem`` is SQL for the part of a key that is hashed, by default all of it. Rows of one stem lie together.
+        """
+        self.spark, self.key, self.stem = spark, key, stem or key
         self.compact_after, self.rows_per_partition = compact_after, rows_per_partition
         self._row_ddl = f"{schema}, key_hash bigint, is_deleted boolean"
         self.log = CommitTable(spark, root, f"{self._row_ddl}, part bigint, written_by string")
         self._own_writes: set[str] = set()
         self._depths = lru_cache(2)(self._read_depths)
+        self._bytes_in = lru_cache(compact_after)(partial(total_bytes, spark))
 
     def read(self, keys: DataFrame | None = None, before: str | None = None) -> DataFrame:
         """The current rows, or those just before a tag; only those of ``keys`` if given."""
+        rows = self.read_stems(keys, before)
+        return rows if keys is None else rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
+
+    def read_stems(self, keys: DataFrame | None, before: str | None = None) -> DataFrame:
+        """Like ``read``, but with every row that shares its stem with one of ``keys``, and perhaps some others."""
         base, updates = self._state(before)
         rows = self._scan_updates(updates)
         if base:
             rows = rows.union(self._scan(self._directory(base) if keys is None else self._holding(base, keys)))
         if keys is not None and (base or updates):
-            wanted = keys.select(self.key)
-            rows = narrow_to(rows, "key_hash", wanted).join(wanted.distinct(), self.key, "left_semi")
+            rows = narrow_to(rows, "key_hash", keys.selectExpr(f"{self.stem} AS stem"))
         return self._current(rows, bool(base) + len(updates)).drop("key_hash", "is_deleted")
 
     def upsert(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -98,10 +109,11 @@ class KeyedTable:
     def tidy(self, batch: str | None = None) -> None:
         """Compact the table if that is due. Call it where nobody waits, such as between batches.
 
-        What the last compaction superseded is deleted only now, long after any retry or reader has needed it. Given
+        What the last compaction superseded is deleted only now, when no retry or reader still needs it. Given
         the ``batch`` of a stream, whose earlier ones never come again, their tags are forgotten too.
         """
-        if len(self._state()[1]) >= self.compact_after:
+        _, updates = self._state()
+        if len(updates) >= self.compact_after or sum(self._bytes_in(x.folder) for x in updates) > MAX_LOG_BYTES:
             self.release()
             if batch:
                 self.log.tidy()
@@ -130,7 +142,7 @@ class KeyedTable:
         """The directory's rows for the partitions in which some keys would lie."""
         if self._depths(base) == [0]:
             return self._directory(base)
-        parts = keys.select(F.xxhash64(self.key).alias("key_hash")).select(self._candidates(base).alias("part"))
+        parts = keys.select(F.xxhash64(F.expr(self.stem)).alias("key_hash")).select(self._candidates(base).alias("part"))
         return self._directory(base).join(parts.distinct(), "part", "left_semi")
 
     def _folder(self, written_by: str, part: int | None = None) -> str:
@@ -150,7 +162,7 @@ class KeyedTable:
         return newest.where("NOT is_deleted").drop("commit_no")
 
     def _marked(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
-        return rows.withColumns({"key_hash": F.xxhash64(self.key), "is_deleted": F.lit(is_deleted)})
+        return rows.withColumns({"key_hash": F.xxhash64(F.expr(self.stem)), "is_deleted": F.lit(is_deleted)})
 
     def _split_bits(self, n_rows: int | str) -> str:
         """SQL for the number of further bits that bring a partition of so many rows down to size."""

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from shortlist.sources import keyed
 from shortlist.sources.keyed import KeyedTable
 from shortlist.sources.listing import IndexedListing
 from shortlist.streaming.probing import probe_service
@@ -96,6 +97,16 @@ def test_a_growing_table_splits_its_partitions_and_keeps_no_old_ones(spark, tmp_
     assert max(pq.read_metadata(file).num_rows for file in stored_partitions(tmp_path)) <= 30
 
 
+def test_a_bulk_update_is_merged_without_waiting_for_more(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LOG_BYTES", 100_000)
+    table = KeyedTable(spark, str(tmp_path), "id bigint", "id")
+    for n_rows, kinds in ((10, ["append"]), (40_000, ["replace"])):
+        table.upsert(spark.range(n_rows))
+        table.tidy()
+        assert [commit.kind for commit in table.log.commits()] == kinds
+    assert len(scanned_partitions(table.read(spark.range(1)))) == 1 < len(stored_partitions(tmp_path))
+
+
 def test_an_index_follows_its_listing_and_leaves_an_unchanged_one_closed(spark, tmp_path, monkeypatch):
     listing, asked = tmp_path / "listing", spark.sql("VALUES 'a', 'b', 'c', NULL AS (clean_name)")
     listing.mkdir()

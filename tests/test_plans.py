@@ -72,9 +72,8 @@ def test_probes_cut_the_catalog_down_before_it_is_shuffled(spark, tmp_path, monk
     keys = store.keys_for(spark.createDataFrame([("a",), ("d",), (None,)], "clean_name string"))
     # The plan lists each step after its inputs, so this is what happens between each scan and its window.
     first_steps = re.findall(r"\) Scan parquet \n(.*?)\) Window", plan_of(keys), re.DOTALL)
-    assert len(first_steps) == 2
+    assert len(first_steps) == 1
     assert re.search(r"In\(key_hash|Left keys \[1\]: \[key_hash", first_steps[0])
-    assert "StringContains(dataset_name" in first_steps[1]
     assert sorted(row.object_key for row in keys.collect()) == ["files/a.parquet/", "files/a.parquet/x.parquet/"]
 
 

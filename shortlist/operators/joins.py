@@ -1,7 +1,7 @@
 """Joins for lopsided data: keys that are very frequent, and lookups of few keys in a large table."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,7 +60,7 @@ def skew_join(
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A stored table of a number or two per row, marked for broadcast if counting shows that it is small enough."""
+    """A stored table of a few numbers per row, marked for broadcast if counting shows that it is small enough."""
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
@@ -70,12 +70,17 @@ def narrow_to(rows: DataFrame, row_hash: str, keys: DataFrame) -> DataFrame:
     ``row_hash`` is SQL for the ``xxhash64`` of a row's key. If that is a stored column, a filter for few
     keys reaches Parquet and skips pages. With too many keys to broadcast, all rows stay.
     """
+    return key_filter(keys)(rows, row_hash)
+
+
+def key_filter(keys: DataFrame) -> Callable[[DataFrame, str], DataFrame]:
+    """``narrow_to`` for several tables, with the keys looked at only once."""
     hashes = keys.dropna().select(F.xxhash64(*keys.columns).alias("_key_hash")).distinct()
     listed = [f"{row[0]}L" for row in hashes.take(MAX_LISTED_KEYS + 1)]
     if not listed:
-        return rows.limit(0)
+        return lambda rows, row_hash: rows.limit(0)
     if len(listed) <= MAX_LISTED_KEYS:
-        return rows.where(f"{row_hash} IN ({', '.join(listed)})")
+        return lambda rows, row_hash: rows.where(f"{row_hash} IN ({', '.join(listed)})")
     if hashes.count() <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(hashes), F.expr(f"{row_hash} = _key_hash"), "left_semi")
-    return rows
+        return lambda rows, row_hash: rows.join(F.broadcast(hashes), F.expr(f"{row_hash} = _key_hash"), "left_semi")
+    return lambda rows, row_hash: rows

@@ -9,7 +9,7 @@ from shortlist.functions import replies
 from shortlist.functions.names import dataset_path
 from shortlist.functions.records import ANSWER_SIZE, FIELDS, parse_number
 from shortlist.operators import answers, requests
-from shortlist.operators.joins import narrow_to, skew_join
+from shortlist.operators.joins import key_filter, skew_join
 from shortlist.operators.messages import MESSAGE_ID, distinct_messages
 from shortlist.operators.patterns import match_patterns
 from shortlist.operators.probing import with_file_status
@@ -100,11 +100,11 @@ def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     replays = distinct_messages(tables.routed_requests().where(F.col("route") == requests.REPLAY))
     replays = materialize(replays.select(*answers.REQUEST_COLUMNS), "replays")
     # Only the targets that are asked for are ranked, and each of them once.
-    asked = replays.select("path")
+    only_asked = key_filter(replays.select("path"))
     stored = tables.stored_payloads().withColumn("path", dataset_path(F.col("dataset_name")))
     targets = answers.first_found(
-        answers.dataset_targets(narrow_to(stored, "xxhash64(path)", asked)),
-        answers.snapshot_targets(narrow_to(tables.snapshots(), "xxhash64(file_path)", asked)),
+        answers.dataset_targets(only_asked(stored, "xxhash64(path)")),
+        answers.snapshot_targets(only_asked(tables.snapshots(), "xxhash64(file_path)")),
     ).select("path", "has_data", "best", replies.answer_rows(F.col("best")).alias("rows"))
     matched = skew_join(replays, targets, ["path"], "left", spread_by=MESSAGE_ID)
     with cached(matched.withColumn("reason", answers.rejection_reason(F.col("has_data")))) as judged:

@@ -2,18 +2,20 @@
 
 A language's reference is two histograms: of its classes of characters, and of its commonest words with one bin
 for all other words. A document is held against both by Jensen-Shannon distance. Short texts stray further by
-chance alone, so each comparison needs a minimum length and allows for the rest.
+chance alone, so each comparison needs a minimum length and allows for the rest. It allows likewise for a reference
+that rests on little text, so every language has one, however rare it is.
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.llm import corpus
 from shortlist.llm.corpus import let
+from shortlist.operators.joins import skew_join
+from shortlist.operators.ranking import top_k
 from shortlist.workspace import materialize
 
 MIN_WORDS = 20
@@ -23,10 +25,8 @@ MAX_REPEATED_PERCENT = 30
 # A language's common words are its most frequent ones of up to so many letters.
 N_COMMON_WORDS = 20
 COMMON_WORD_LETTERS = 5
-# A language has a reference of its own from this many words on, if it is among this many of the largest. The
-# others are held against the characters of all languages together, and have no common words.
-MIN_REFERENCE_WORDS = 5_000
-MAX_REFERENCES = 300
+# Up to so many references, of under a kilobyte each, are broadcast. More are joined by a shuffle.
+MAX_BROADCAST_REFERENCES = 20_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Each class is counted and taken out in turn. What is left at the end is a class too.
@@ -48,9 +48,10 @@ class Limit:
     distance: float
     min_words: int
 
-    def is_exceeded(self, distance: Column, n_words: Column, n_bins: int) -> Column:
+    def is_exceeded(self, distance: Column, n_words: Column, n_reference_words: Column, n_bins: int) -> Column:
         """Whether a distance is too large, beyond three times the divergence that so few words give by chance."""
-        by_chance = (n_bins - 1) / (8 * math.log(2)) / F.greatest(n_words, F.lit(1))
+        scarcity = 1 / F.greatest(n_words, F.lit(1)) + F.coalesce(F.try_divide(F.lit(1), n_reference_words), F.lit(0))
+        by_chance = (n_bins - 1) / (8 * math.log(2)) * scarcity
         is_far = distance * distance > self.distance**2 + 3 * by_chance
         return F.coalesce((n_words >= self.min_words) & is_far, F.lit(False))
 
@@ -59,43 +60,50 @@ CHARACTER_LIMIT = Limit(distance=0.15, min_words=20)
 WORD_LIMIT = Limit(distance=0.2, min_words=50)
 
 
-@dataclass(frozen=True)
-class Reference:
-    """The shares of the character classes, and those of the common words among all words."""
-
-    characters: list[float]
-    words: Mapping[str, float]
+def language_references(docs: DataFrame) -> DataFrame:
+    """A table with the reference of each ``lang`` that has words in ``docs``, and under null that of all together.
 
-
-def language_references(docs: DataFrame) -> dict[str | None, Reference]:
-    """The reference of each ``lang`` over all ``docs``, and under None the one for any other language."""
+    ``characters`` are the shares of the character classes. ``shares`` are those of the common ``words`` among all
+    ``n_reference_words``, and last that of the other words.
+    """
     texts = docs.select(F.col("lang").cast("string"), corpus.whole_text().alias("text"))
     shares = F.transform("classes", lambda count: F.round(count / F.length("text"), 4))
     shares = _with_class_counts(texts.where("text <> ''")).select("lang", shares.alias("shares"))
     # Medians ignore the junk in a corpus. Rounded shares have few values, so the exact ones take bounded memory.
     medians = F.array(*(F.median(F.col("shares")[k]) for k in range(_N_CLASSES))).alias("medians")
-    typical = shares.rollup("lang").agg(medians, F.grouping("lang").alias("is_all"), F.count("*").alias("count"))
-    largest = typical.where("is_all = 1 OR lang IS NOT NULL").orderBy(F.desc("is_all"), F.desc("count"), "lang")
-    classes = {row["lang"]: _shares(row["medians"]) for row in largest.limit(MAX_REFERENCES + 1).collect()}
-    references = {None: Reference(classes.pop(None, _shares([0] * _N_CLASSES)), {})}
+    typical = shares.rollup("lang").agg(medians, F.grouping("lang").alias("is_all"))
+    total = F.aggregate("medians", F.lit(0.0), _add)
+    characters = F.transform("medians", lambda share: F.coalesce(F.try_divide(share, total), F.lit(1 / _N_CLASSES)))
 
-    words = texts.where(F.col("lang").isin(list(classes))).withColumn("word", F.explode(_words(F.col("text"))))
+    words = texts.where("lang IS NOT NULL").withColumn("word", F.explode(_words(F.col("text"))))
     short_word = F.when(F.length("word") <= COMMON_WORD_LETTERS, F.col("word")).alias("word")
     counts = materialize(words.groupBy("lang", short_word).count(), "word-counts")
-    n_words = dict(counts.groupBy("lang").sum("count").collect())
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.where(F.col("word").rlike(r"^\p{L}+$")).withColumn("rank", rank)
-    common = sorted(common.where(F.col("rank") <= N_COMMON_WORDS).collect())
-    for lang, total in sorted(n_words.items()):
-        if total >= MIN_REFERENCE_WORDS:
-            shares = {row["word"]: row["count"] / total for row in common if row["lang"] == lang}
-            references[lang] = Reference(classes[lang], shares)
-    return references
+    sizes = counts.groupBy("lang").agg(F.sum("count").alias("n_reference_words"))
+    common = top_k(counts.where(F.col("word").rlike(r"^\p{L}+\z")), ["lang"], [F.desc("count"), "word"], N_COMMON_WORDS)
+    common = common.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
+
+    known = typical.join(sizes.join(common, "lang", "left"), "lang", "left")
+    known = known.where("is_all = 1 OR n_reference_words > 0")
+    n_words, n_common = F.col("n_reference_words"), F.aggregate("common.count", F.lit(0).cast("long"), _add)
+    word_shares = F.transform(F.array_append("common.count", n_words - n_common), lambda count: count / n_words)
+    references = known.select("lang", n_words, characters, "common.word", word_shares)
+    return materialize(references.toDF("lang", "n_reference_words", "characters", "words", "shares"), "references")
+
+
+def _with_references(rows: DataFrame, references: DataFrame) -> DataFrame:
+    """Add each row's reference, with its words as ``common`` hashes. Without one, it gets the characters of all."""
+    named = references.withColumn("common", _hashes(F.col("words"))).drop("words").where("lang IS NOT NULL")
+    if named.count() <= MAX_BROADCAST_REFERENCES:
+        joined = rows.join(F.broadcast(named), "lang", "left")
+    else:
+        joined = skew_join(rows, named, ["lang"], "left", spread_by=["string(row)"])
+    overall = references.where("lang IS NULL").select("characters").scalar()
+    return joined.withColumn("characters", F.coalesce("characters", overall))
 
 
 def apply_rules(
     docs: DataFrame,
-    references: Mapping[str | None, Reference],
+    references: DataFrame,
     character_limit: Limit = CHARACTER_LIMIT,
     word_limit: Limit = WORD_LIMIT,
 ) -> DataFrame:
@@ -106,22 +114,16 @@ def apply_rules(
     ``character_distance`` and ``word_distance``. ``base_failed`` says that a text is too short or too repetitive.
 
     A null text has no words and fails, and its distances are null. A null or unknown ``lang`` is judged by its
-    characters alone. Each row is judged by itself, so null ids, repeated rows and an empty table need no care.
+    characters alone. Each row is judged by itself and whole, so very long texts, null ids, repeated rows and an empty
+    table need no care.
     """
-    named = {lang: reference for lang, reference in references.items() if lang is not None}
-    chosen = F.array_position(F.array(*map(F.lit, named)).cast("array<string>"), F.col("lang").cast("string"))
-    table = F.array(*(_as_struct(reference) for reference in (references[None], *named.values())))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        corpus.whole_text().alias("text"),
-        table[F.coalesce(chosen, F.lit(0)).cast("int")].alias("reference"),
-    )
+    rows = docs.select(F.struct("*").alias("row"), corpus.whole_text().alias("text"), F.col("lang").cast("string"))
+    rows = _with_references(rows, references)
     rows = _with_class_counts(rows).withColumn("words", _words(F.col("text")))
     rows = rows.withColumn("hashes", _hashes(F.col("words")))
 
-    words, hashes, classes, reference = map(F.col, ("words", "hashes", "classes", "reference"))
+    words, hashes, classes, common = map(F.col, ("words", "hashes", "classes", "common"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD))
-    word_counts = _word_counts(hashes, _hashes(reference["words"]))
     rows = rows.withColumns(
         {
             "n_words": F.size(words).cast("long"),
@@ -129,22 +131,23 @@ def apply_rules(
             "n_symbols": classes[list(_CHARACTER_CLASSES).index("symbol")],
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
             "n_repeat_words": _n_repeated(words, hashes).cast("long"),
-            "character_distance": jensen_shannon(classes, reference["characters"]),
-            "word_distance": F.when(F.size(reference["words"]) > 0, jensen_shannon(word_counts, reference["shares"])),
+            "character_distance": jensen_shannon(classes, F.col("characters")),
+            "word_distance": F.when(common.isNotNull(), jensen_shannon(_word_counts(hashes, common), F.col("shares"))),
         }
     )
-    n_words = F.col("n_words")
+    n_words, n_known = F.col("n_words"), F.col("n_reference_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
-    odd_characters = character_limit.is_exceeded(F.col("character_distance"), n_words, _N_CLASSES)
-    odd_words = word_limit.is_exceeded(F.col("word_distance"), n_words, N_COMMON_WORDS + 1)
+    odd_characters = character_limit.is_exceeded(F.col("character_distance"), n_words, n_known, _N_CLASSES)
+    odd_words = word_limit.is_exceeded(F.col("word_distance"), n_words, n_known, N_COMMON_WORDS + 1)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measures += ["character_distance", "word_distance"]
-    own = [name for name in docs.columns if name.lower() not in (*measures, "base_failed", "kept")]
+    distances = ["character_distance", "word_distance"]
+    own = [name for name in docs.columns if name.lower() not in (*measures, "base_failed", "kept", *distances)]
     return rows.select(
         *(F.col("row")[name].alias(name) for name in own),
         *measures,
         base_failed.alias("base_failed"),
         (~(base_failed | odd_characters | odd_words)).alias("kept"),
+        *distances,
     )
 
 
@@ -158,7 +161,7 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
         total = F.aggregate(histogram, F.lit(0).cast("long"), _add)
         own = let(total, lambda n_all: F.transform(histogram, lambda n: F.try_divide(n, n_all)))
         divergence = F.aggregate(F.zip_with(own, shares, lambda p, q: bits(p, q) + bits(q, p)), F.lit(0.0), _add) / 2
-        return F.when(total > 0, F.sqrt(F.greatest(divergence, F.lit(0.0))))
+        return F.when((total > 0) & shares.isNotNull(), F.sqrt(F.greatest(divergence, F.lit(0.0))))
 
     return let(counts, distance)
 
@@ -171,19 +174,6 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _shares(counts: list[float]) -> list[float]:
-    return [count / sum(counts) if sum(counts) else 1 / len(counts) for count in counts]
-
-
-def _as_struct(reference: Reference) -> Column:
-    shares = [*reference.words.values(), max(0.0, 1 - sum(reference.words.values()))]
-    return F.struct(
-        F.lit(reference.characters).alias("characters"),
-        F.array(*map(F.lit, reference.words)).cast("array<string>").alias("words"),
-        F.lit([float(share) for share in shares]).alias("shares"),
-    )
-
-
 def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 

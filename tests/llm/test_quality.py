@@ -1,10 +1,12 @@
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.llm import queries
-from shortlist.llm.quality_classifier import fit_quality
+from shortlist.llm import quality_rules, queries
+from shortlist.llm.quality_classifier import RIDGE, fit_quality, text_features
 from shortlist.llm.quality_rules import apply_rules, jensen_shannon, language_references
 from tests.llm import brute_force
 from tests.llm.prose import prose, words
@@ -33,6 +35,27 @@ def test_the_prior_and_the_classes_are_learned_without_a_bad_example(table):
     assert model.accepted(rows).where("doc_id < 1000").count() == 701
 
 
+def test_the_fit_reaches_the_risk_that_plain_descent_does(table):
+    texts, prior = [prose(k) if k < 210 else junk(k) for k in range(300)], 0.7
+    model = fit_quality(table(list(enumerate(texts))), table([(k, None) for k in range(100)]), prior)
+    features = text_features(pa.array([text.encode() for text in texts])).astype(float)
+    penalty = np.append(1e-3, features.var(axis=0)[1:] + 1e-2) * RIDGE / 100
+
+    def risk_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        margins = features @ weights
+        as_bad, slopes = np.logaddexp(0, margins), features / (1 + np.exp(-margins))[:, None]
+        bad_risk = as_bad.mean() - prior * as_bad[:100].mean()
+        risk = prior * (as_bad - margins)[:100].mean() + max(bad_risk, 0) + penalty @ weights**2 / 2
+        slope = prior * (slopes - features)[:100].mean(axis=0) + penalty * weights
+        return risk, slope + (bad_risk > 0) * (slopes.mean(axis=0) - prior * slopes[:100].mean(axis=0))
+
+    weights, lowest = np.zeros(features.shape[1]), np.inf
+    for step in range(20_000):
+        risk, slope = risk_and_slope(weights)
+        weights, lowest = weights - slope * 2 / (1 + step / 2_000), min(lowest, risk)
+    assert risk_and_slope(model.weights)[0] == pytest.approx(lowest, abs=2e-3)
+
+
 def test_without_trusted_documents_nothing_with_words_is_rejected(table):
     docs = table([(1, junk(1)), (2, "")])
     assert [row.doc_id for row in fit_quality(docs, table([])).accepted(docs).collect()] == [1]
@@ -66,7 +89,8 @@ def test_rules_on_odd_rows(table):
     docs += [(None, prose(51), None, None)]
     rows = table([*docs, docs[-2]])
     references = language_references(rows)
-    assert set(references) == {None, "xx"} and {"the", "of"} < set(references["xx"].words)
+    common = dict(references.select("lang", "words").collect())
+    assert set(common) == {None, "xx", "unknown"} and {"the", "of"} < set(common["xx"])
 
     judged = apply_rules(rows, references).collect()
     assert len(judged) == len(docs) + 1 and judged[0]["words"] == "extra"
@@ -79,6 +103,21 @@ def test_rules_on_odd_rows(table):
     assert apply_rules(table([]), language_references(table([]))).count() == 0
 
 
+@pytest.mark.parametrize("most_broadcast", [1_000, 10])
+def test_hundreds_of_languages_are_judged_alike_however_thin(table, monkeypatch, most_broadcast):
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_REFERENCES", most_broadcast)
+    uncommon = " ".join(word for word in words(7, 300) if len(word) > 4)
+    texts = [(f"l{k}", prose(40 * k + n, 60)) for k in range(320) for n in range(1 + k % 4 + 25 * (k % 40 == 0))]
+    texts += [(f"l{k}", text) for k in range(0, 320, 5) for text in (uncommon, junk(k))] + [(None, junk(0))]
+    rows = table([(k, text, None, lang) for k, (lang, text) in enumerate(texts)])
+    judged = apply_rules(rows, language_references(rows)).sort("doc_id")
+    expected = brute_force.divergence_verdicts(texts)
+    verdicts = judged.select("character_distance", "word_distance", "kept").collect()
+    for found, wanted in zip(verdicts, expected, strict=True):
+        assert tuple(found) == pytest.approx(wanted, abs=1e-4)
+    assert {verdict[2] for (_, text), verdict in zip(texts, expected) if text == uncommon} == {True, False}
+
+
 def test_rules_on_generated_documents(spark, generated_dir, generated, quality):
     result = queries.rule_verdicts(spark, generated_dir)
     assert "Python" not in result._jdf.queryExecution().executedPlan().toString()

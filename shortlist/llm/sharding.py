@@ -15,6 +15,7 @@ from shortlist.workspace import fan_out, materialize
 
 N_SHARDS = 8
 BUCKET_BYTES = 2 << 20
+BUCKETS_PER_TASK = 32
 # What a row is taken to need in memory beside its text.
 ROW_OVERHEAD = 200
 # Copies of a much repeated row are written out again in runs of this many.
@@ -26,7 +27,8 @@ def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes
 
     The order depends on the seed, the rows and the number of buckets, and not on how rows are partitioned or tasks
     retried. Equal texts are scattered like any others. Null ids and texts count like any other, and repeated rows
-    take a slot each; where they would overfill a bucket, each copy is scattered by itself. An empty table stays empty.
+    take a slot each; where they would overfill a bucket, each copy is scattered by itself. Rows that tie in id and text
+    are ordered by a hash of their other columns. A text of any length stays whole, and an empty table stays empty.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -43,8 +45,11 @@ def shard(docs: DataFrame, n_shards: int = N_SHARDS, seed: int = 0, bucket_bytes
 
     scattered = keyed.select(F.pmod("key", F.lit(n_buckets)).alias("bucket"), "key", "row")
     offsets = with_offsets(scattered.groupBy("bucket").count(), [], "bucket")
+    others = [F.col("row")[name].cast("string") for name in docs.columns if name.lower() != "text"]
+    entry = F.struct(F.struct("key", F.xxhash64(F.array(*others).cast("string"))).alias("key"), "row")
+    n_tasks = max(corpus.shuffle_partitions(docs.sparkSession), n_buckets // BUCKETS_PER_TASK)
     # Shuffling first keeps the scanning tasks from holding rows for a partial aggregate.
-    buckets = scattered.repartition("bucket").groupBy("bucket").agg(F.expr("collect_list(struct(key, row)) AS rows"))
+    buckets = scattered.repartition(n_tasks, "bucket").groupBy("bucket").agg(F.collect_list(entry).alias("rows"))
 
     def shuffled(rows: Column) -> Column:
         # Rows arrive in any order, so the shuffle starts from that of their keys.

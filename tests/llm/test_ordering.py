@@ -1,13 +1,16 @@
 """Mixing and sharding, which give every row a place."""
 
+import heapq
 import math
+import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shortlist.llm import queries
+from shortlist.llm import deadlines, queries
 from shortlist.llm.mixing import Mixture, damped_mixture, interleave, mix, pfair_period
 from shortlist.llm.sharding import fisher_yates, shard, write_shards
 
@@ -19,16 +22,50 @@ def assert_native(result):
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
 
 
+def schedule(spark, shares: list[int]) -> list[tuple[int, int, int]]:
+    queues = spark.range(1).select(F.posexplode(F.lit(shares).cast("array<bigint>")).alias("queue", "share"))
+    return sorted(pfair_period(queues, sum(shares)).collect())
+
+
+def earliest_deadline_loop(shares: list[int]) -> list[tuple[int, int, int]]:
+    period, released, waiting, order = sum(shares), {}, [], []
+    for queue, share in enumerate(shares):
+        for turn in range(share):
+            released.setdefault(turn * period // share, []).append((-(-(turn + 1) * period // share), queue, turn))
+    for slot in range(period):
+        for block in released.get(slot, ()):
+            heapq.heappush(waiting, block)
+        order.append((slot, *heapq.heappop(waiting)[1:]))
+    return order
+
+
 @pytest.mark.parametrize("shares", [[1], [0, 7, 2, 1], [97, 1, 1, 1, 1, 1, 1], [5, 13, 29, 2, 41, 3]])
 def test_no_source_is_ever_a_whole_block_off_its_share(spark, shares):
     period, done = sum(shares), Counter()
-    for slot, lane, turn in sorted(pfair_period(spark, shares).collect()):
+    for slot, lane, turn in schedule(spark, shares):
         assert turn == done[lane]
         done[lane] += 1
         assert all(abs(done[k] * period - share * (slot + 1)) < period for k, share in enumerate(shares))
     assert [done[k] for k in range(len(shares))] == shares
 
 
+def test_the_schedule_is_that_of_a_plain_loop(spark, monkeypatch):
+    monkeypatch.setattr(deadlines, "STRETCH_SLOTS", 100)
+    chooser = random.Random(0)
+    shares = [5_000, *(int(chooser.paretovariate(1.1)) for _ in range(900)), 1_777]
+    assert schedule(spark, shares) == earliest_deadline_loop(shares)
+
+
+def test_every_prefix_of_a_long_mixture_is_within_one_document_of_the_targets(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "concat('s', int(sqrt(pmod(xxhash64(id), 400)))) AS source")
+    mixture = damped_mixture(docs)
+    emitted = mix(docs, mixture).toArrow()["source"].to_numpy()
+    for source, target in mixture.sources.collect():
+        counts = np.cumsum(emitted == source)
+        assert counts[-1] == target
+        assert np.abs(counts * len(emitted) - target * np.arange(1, len(emitted) + 1)).max() < len(emitted)
+
+
 def test_blocks_run_between_release_and_deadline_until_a_source_runs_out(table):
     sources = ["a"] * 400 + ["b"] * 100 + ["c"] * 31 + ["unweighted", None]
     docs = table([(k, None, source) for k, source in enumerate(sources)])
@@ -51,7 +88,6 @@ def test_a_large_source_is_damped_and_small_ones_are_kept(table):
     docs = table([(k, None, "hot" if k < 1_600 else f"s{k % 8}") for k in range(2_400)])
     counts = Counter(row.source for row in mix(docs, damped_mixture(docs)).collect())
     assert counts.pop("hot") == pytest.approx((1_600 * 2_400 / 9) ** 0.5, abs=6) and min(counts.values()) >= 96
-    assert damped_mixture(docs, n_named=1).others > 0
 
 
 def test_each_of_thousands_of_sources_has_its_own_target_and_schedule(table):
@@ -60,12 +96,12 @@ def test_each_of_thousands_of_sources_has_its_own_target_and_schedule(table):
     docs = table([(k, None, source) for k, source in enumerate(Counter(sizes).elements())])
     mean = sum(sizes.values()) / len(sizes)
     targets = {source: min(size, math.ceil((size * mean) ** 0.5)) for source, size in sizes.items()}
-    for mixture in (damped_mixture(docs), damped_mixture(docs, n_named=1, period=7)):
-        rows = interleave(docs, mixture).collect()
+    for block_size in (1, 4):
+        rows = interleave(docs, damped_mixture(docs), block_size).collect()
         assert Counter(row.source for row in rows if row.in_mixture) == targets
         assert len({row.position for row in rows}) == len(rows) == sum(sizes.values())
-        assert len({(row.source, row.block) for row in rows}) == sum(math.ceil(size / 4) for size in sizes.values())
-        assert sum({row.source: row.weight for row in rows}.values()) <= 1 + 1e-9
+        assert len({(row.source, row.block) for row in rows}) == sum(-(-size // block_size) for size in sizes.values())
+        assert sum({row.source: row.weight for row in rows}.values()) == pytest.approx(1)
         for row in rows:
             assert row.release <= row.slot < row.deadline
             assert row.block - 1e-9 < (row.slot + 1) * row.weight and row.slot * row.weight < row.block + 1 + 1e-9
@@ -88,6 +124,12 @@ def test_odd_rows_are_mixed(table):
         Mixture({"a": 0})
 
 
+def test_rows_that_share_an_id_are_mixed_alike_however_they_arrive(table):
+    rows = [(k % 3 or None, f"text {k}", "a") for k in range(30)]
+    first, second = (mix(docs, Mixture({"a": 1})).collect() for docs in (table(rows), table(rows[::-1], 5)))
+    assert len(first) == 30 and first == second
+
+
 def test_the_traced_shuffle_equals_swapping_in_place(spark):
     cases = spark.range(1, 80).select((F.col("id") ** 1.5).cast("long").alias("n"), F.col("id").alias("seed"))
     draws = F.expr("transform(sequence(0L, n - 1), step -> pmod(xxhash64(seed, step), step + 1))")
@@ -112,6 +154,27 @@ def test_shards_are_even_gapless_and_repeatable(table):
     assert len({first[k][0] for k in range(60)}) == 8
 
 
+def test_shards_are_the_buckets_shuffled_in_place_and_laid_end_to_end(spark, table):
+    docs = table([(k, f"text {k % 7}") for k in range(500)])
+    n_buckets, keys = 4 * int(spark.conf.get("spark.sql.shuffle.partitions")), "xxhash64(0, doc_id, text)"
+    keyed = sorted(docs.selectExpr(keys, "doc_id").collect())
+    steps = spark.range(n_buckets * 500).selectExpr("id div 500 AS bucket", "id % 500 AS step")
+    draws = dict(steps.selectExpr("(bucket, step)", "pmod(xxhash64(xxhash64(0, bucket), step), step + 1)").collect())
+    order = []
+    for bucket in range(n_buckets):
+        ids = [doc_id for key, doc_id in keyed if key % n_buckets == bucket]
+        for step in reversed(range(len(ids))):
+            ids[step], ids[draws[bucket, step]] = ids[draws[bucket, step]], ids[step]
+        order += ids
+    assert [row.doc_id for row in shard(docs).sort("shard", "slot").collect()] == order
+
+
+def test_rows_that_tie_in_id_and_text_are_sharded_alike_however_they_arrive(table):
+    rows = [(1, "same", f"source {k}") for k in range(30)]
+    first, second = (shard(docs).sort("shard", "slot").collect() for docs in (table(rows), table(rows[::-1], 5)))
+    assert len(first) == 30 and first == second
+
+
 def test_odd_rows_are_written_whole(table, tmp_path):
     docs = table(ODD_ROWS).withColumn("tags", F.create_map(F.lit("k"), F.lit(1)))
     rows = write_shards(docs, str(tmp_path / "odd"), n_shards=3).collect()

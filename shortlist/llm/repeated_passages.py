@@ -5,7 +5,8 @@ out such that equal windows always meet:
 
 1. A window's *anchor* is the smallest hash of any third of it. Neighbouring windows mostly have the same one, and
    together they form a *piece*. Only anchors are shuffled, to learn which pieces can repeat at all.
-2. Those pieces are dealt out by anchor. Equal pieces are folded into their first, before the shuffle and after.
+2. Those pieces are dealt out by anchor. Equal pieces are folded into their first, so that copies
+   fill no bucket. The pieces of a crowded anchor are dealt out by window instead.
 3. Each bucket builds the Burrows-Wheeler transform of its pieces, and expands intervals until the minimum length
    is reached (see ``bwt``). Of windows that are still together then, all but the earliest are removed.
 
@@ -20,7 +21,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -80,10 +81,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     n_bytes = texts.select(F.sum(F.length("data"))).first()[0] or 0
     n_buckets = max(4 * corpus.shuffle_partitions(spark), n_bytes // BUCKET_BYTES)
 
+    def by_bucket(rows: DataFrame) -> GroupedData:
+        return rows.repartition(n_buckets // 4, "bucket").groupBy("bucket")
+
     anchors = corpus.map_batches(
         texts, partial(_anchors, length=min_length, n_buckets=n_buckets), _ANCHORS_DDL, BUCKET_BYTES
     )
-    shared = materialize(anchors.groupBy("bucket").applyInArrow(_shared, _SHARED_DDL), "shared-anchors")
+    shared = materialize(by_bucket(anchors).applyInArrow(_shared, _SHARED_DDL), "shared-anchors")
     crowded = spark.sparkContext.broadcast(_crowded_anchors(shared, n_buckets))
 
     # Both joins read the texts from one and the same shuffle.
@@ -93,7 +97,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         partial(_pieces, length=min_length, n_buckets=n_buckets, crowded=crowded),
         _PIECES_DDL,
     )
-    removed = pieces.groupBy("bucket").applyInArrow(lambda rows: _removed(rows, min_length), _REMOVED_DDL)
+    removed = by_bucket(pieces).applyInArrow(lambda rows: _removed(rows, min_length), _REMOVED_DDL)
     spans = removed.groupBy("id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
     marked = texts.join(spans, "id", "left").select(
         corpus.original_id("id").alias("doc_id"), "data", F.xxhash64("data").alias("version"), "spans"
@@ -247,10 +251,12 @@ def _merged(spans: list[tuple]) -> list[tuple]:
 
 
 def _removed(rows: pa.Table, length: int) -> pa.Table:
-    """The spans that a bucket removes."""
+    """The spans that a bucket removes. Single windows, such as those of crowded anchors, are left to the transform."""
     records = list(zip(*(column.to_pylist() for column in corpus.unpack(rows).columns)))
     removed = [record[1:5] for record in records if not record[5]]
-    pieces = _fold(((record[0], record[1:4], record[5]) for record in records if record[5]), removed)
+    arrived = [(record[0], record[1:4], record[5]) for record in records if record[5]]
+    pieces = _fold((piece for piece in arrived if len(piece[2]) > length), removed)
+    pieces += (piece for piece in arrived if len(piece[2]) == length)
     block, n_bytes = [], 0
     for _, same_anchor in groupby(sorted(pieces, key=itemgetter(0)), itemgetter(0)):
         rivals = list(same_anchor)

@@ -1,6 +1,6 @@
 """Learning from the votes of unreliable labelers, without any true label.
 
-Both fits take each distinct row once, with its count, so their cost doesn't grow with the corpus.
+The fits take each distinct row once, with its count, so their cost doesn't grow with the corpus.
 """
 
 import numpy as np
@@ -47,3 +47,23 @@ def fit_logistic(features: np.ndarray, chances: np.ndarray, counts: np.ndarray,
         if np.abs(step).max() < 1e-7:
             break
     return weights
+
+
+def fit_sparse_logistic(
+    features: np.ndarray, chances: np.ndarray, counts: np.ndarray, n_weights: int, offset: float, ridge: float = 1.0
+) -> np.ndarray:
+    """Like ``fit_logistic`` for rows that list the numbers of their features, and whose margins start at ``offset``.
+
+    Each step divides a weight's slope by a bound on its curvature, and carries on with Nesterov's momentum.
+    """
+
+    def per_weight(values: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(values, features.shape[1]), n_weights)
+
+    curvature = per_weight(counts) * features.shape[1] / 4 + ridge
+    weights = ahead = np.zeros(n_weights)
+    for step in range(150):
+        errors = counts * (sigmoid(offset + ahead[features].sum(axis=1)) - chances)
+        weights, earlier = ahead - (per_weight(errors) + ridge * ahead) / curvature, weights
+        ahead = weights + (weights - earlier) * step / (step + 3)
+    return weights

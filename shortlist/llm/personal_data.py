@@ -2,22 +2,32 @@
 
 Loose patterns propose candidates. Five labelers vote on each: three by regular expressions and checksums, one by
 gazetteers and one by the words before it. From how they agree over the whole corpus, ``label_model`` estimates how
-reliable each is for each kind. The votes, so weighed, train the classifier that decides. It also sees features of
-a span's shape that no labeler uses.
+reliable each is for each kind. The votes, so weighed, train a classifier in two parts. One weighs the votes and the
+span's shape. The other never sees a vote, only hashed words and characters of the span and its context, and so carries
+what the labelers know over to spans on which they are silent, such as a name that no list has.
 """
 
+import json
 import re
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shortlist.llm.label_model import fit_logistic, fit_reliabilities, sigmoid
-from shortlist.llm.spans import Span, find_spans
+from shortlist.llm.corpus import let
+from shortlist.llm.label_model import fit_logistic, fit_reliabilities, fit_sparse_logistic, sigmoid
+from shortlist.llm.spans import Span, accepted_spans, patterned_spans, scan_texts
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "ssn", "person", "address")
 ACCEPT_FROM = 0.6
+MAX_EXAMPLES = 200_000
+# A span on which all labelers are silent is more likely harmless. It counts as such an example with this weight, and
+# its words start from these log odds.
+SILENT_WEIGHT = 0.1
+WORD_OFFSET = -1.0
 
 # The certain forms. The first two also match their own start alone, which moves on past a long run in one step.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
@@ -38,12 +48,14 @@ _NUMBER_FORMS = {
 }
 _SMALL = "[a-zà-ÿ]{1,20}+"
 _NAME = re.compile(rf"[A-Z](?<!\w[A-Z]){_SMALL}(?: [A-Z]\.)?(?= ([A-Z]{_SMALL}(?:-[A-Z]{_SMALL})?)\b)")
+_CAPITALISED_BEFORE = re.compile(r"\b[A-Z]\w* \Z")
+_CAPITALISED_AFTER = re.compile(r" [A-Z]")
 
 # How each kind is usually written.
 _USUAL_LAYOUTS = {
     "email": re.compile(r"[\w.+-]+ ?(?:@|\[at\]|\(at\)) ?\w.*", re.IGNORECASE),
     "ip": re.compile(r"(?:(?:0|[1-9][0-9]{0,2})\.?){4}"),
-    "card": re.compile(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
+    "card": re.compile(r"[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}"),
     "phone": re.compile(r"\+.*|\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"),
     "ssn": re.compile(r".*"),
     "person": re.compile(r"\w+ [A-Z]\. .*"),
@@ -82,18 +94,49 @@ _CONTEXT_LENGTH = 32
 
 _DIGIT = re.compile(r"[0-9]")
 _N_LABELERS, _N_SHAPE_FEATURES = 5, 3
+_N_WORD_FEATURES, _N_CONTEXT_FEATURES, _N_WORD_WEIGHTS = 7, 3, 1 << 16
 # A pattern is a place in a table with these sides: the kind, each vote and each feature of the shape.
 _PATTERN_SIDES = (len(KINDS), *[3] * _N_LABELERS, *[2] * _N_SHAPE_FEATURES)
 
 
-def find_personal_data(docs: DataFrame, threshold: float = ACCEPT_FROM) -> DataFrame:
+def find_personal_data(docs: DataFrame, threshold: float = ACCEPT_FROM, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """For each row its ``doc_id`` and ``spans``, in the order of ``KINDS`` and then by start.
 
-    Base spans are certain; the others got at least ``threshold`` from the classifier. A null text has no spans. Every
-    row gets a result, also a repeated one or one without an id, and an empty table gives none. Other columns are
-    ignored.
+    Base spans are certain. The others got at least ``threshold`` by their votes, or by their words with no labeler
+    against them. Votes are weighed over all spans; words are learned from at most ``max_examples`` distinct ones,
+    chosen by hash. A null text has no spans, and one of any length is scanned whole, in linear time. Every row gets a
+    result, also a repeated one or one without an id, and an empty table gives none. Other columns are ignored.
     """
-    return find_spans(docs, scan_personal_data, lambda counts: accepted_patterns(counts, threshold))
+    scanned = scan_texts(docs, scan_personal_data)
+    spans = patterned_spans(scanned).select("pattern", "features")
+    counts = dict(spans.groupBy("pattern").count().collect())
+    if not counts:
+        return accepted_spans(scanned, lambda span: F.lit(False))
+    patterns, votes, chances = judge_patterns(counts)
+
+    examples = spans.distinct().orderBy(F.xxhash64("pattern", "features")).limit(max_examples).toArrow()
+    rows = np.searchsorted(patterns, examples["pattern"].to_numpy())
+    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_WORD_FEATURES)
+    is_voted = votes.any(axis=1)[rows]
+    labels, weights = chances[rows] * is_voted, np.where(is_voted, 1.0, SILENT_WEIGHT)
+    # Fitted together, a listed name would explain its own vote, and nothing would be learned about its context.
+    views = np.split(features, [_N_CONTEXT_FEATURES], axis=1)
+    learned = sum(fit_sparse_logistic(view, labels, weights, _N_WORD_WEIGHTS, WORD_OFFSET) for view in views)
+    table = F.from_json(F.lit(json.dumps(learned.round(3).tolist())), "array<double>")
+
+    def is_accepted(span: Column) -> Column:
+        margin = let(F.transform(span["features"], lambda feature: table[feature]), _surer_view)
+        is_unopposed = span["pattern"].isin(patterns[(votes >= 0).all(axis=1)].tolist())
+        is_voted_in = span["pattern"].isin(patterns[chances >= threshold].tolist())
+        return is_voted_in | is_unopposed & (1 / (1 + F.exp(-margin)) >= threshold)
+
+    return accepted_spans(scanned, is_accepted)
+
+
+def _surer_view(weights: Column) -> Column:
+    """A span's log odds by its context or by its own words, whichever are higher."""
+    terms = [weights[k] for k in range(_N_WORD_FEATURES)]
+    return WORD_OFFSET + F.greatest(sum(terms[:_N_CONTEXT_FEATURES]), sum(terms[_N_CONTEXT_FEATURES:]))
 
 
 def scan_personal_data(text: str) -> list[Span]:
@@ -105,7 +148,7 @@ def scan_personal_data(text: str) -> list[Span]:
         is_taken[start:end] = b"\1" * (end - start)
     found += [(*span, False) for span in _proposed(text, has_digits) if 0 in is_taken[span[1] : span[2]]]
     found.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
-    return [(*span, _pattern(text, *span[:3])) for span in found]
+    return [(*span, _pattern(text, *span[:3]), _word_features(text, *span[:3])) for span in found]
 
 
 def _digits(value: str) -> str:
@@ -138,25 +181,25 @@ def _proposed(text: str, has_digits: bool) -> Iterator[tuple[str, int, int]]:
         yield from (("email", *match.span()) for match in _SPELLED_EMAIL.finditer(text))
     if has_digits:
         yield from ((kind, *match.span()) for kind, form in _NUMBER_FORMS.items() for match in form.finditer(text))
-    # Two capitalised words alone are too common to propose.
+    # Any two capitalised words are proposed, but inside a longer run, such as a title, only with a reason.
     for match in _NAME.finditer(text):
-        if match[0].split()[0] in GIVEN_NAMES or _context_vote("person", text, match.start()) > 0:
-            yield "person", match.start(), match.end(1)
+        start, end, first = match.start(), match.end(1), match[0].split()[0]
+        in_title = _CAPITALISED_AFTER.match(text, end) or _CAPITALISED_BEFORE.search(text[max(0, start - 24) : start])
+        if first != match[1] and (not in_title or first in GIVEN_NAMES or _context_vote("person", text, start) > 0):
+            yield "person", start, end
 
 
 def _validity_vote(kind: str, value: str) -> int:
-    """Checksums and rules that a real value obeys. A failed card check may be a typing error, so it abstains."""
+    """Checksums and rules that a real value obeys."""
     digits = _digits(value)
     if len(digits) > 6 and len(set(digits)) == 1:
         return -1
     if kind == "card":
-        return int(passes_luhn(digits))
+        return 1 if passes_luhn(digits) else -1
     if kind == "ssn":
         is_issued = "001" <= digits[:3] < "900" and digits[:3] != "666" and int(digits[3:5]) and int(digits[5:])
         return 1 if is_issued else -1
-    if kind == "phone":
-        return int(10 <= len(digits) <= 13)
-    return -int(kind == "person" and len(set(value.split())) == 1)
+    return int(kind == "phone" and 10 <= len(digits) <= 13)
 
 
 def _boundary_vote(text: str, start: int, end: int) -> int:
@@ -200,10 +243,16 @@ def _pattern(text: str, kind: str, start: int, end: int) -> int:
     return int(np.ravel_multi_index((KINDS.index(kind), *(vote + 1 for vote in votes), *shape), _PATTERN_SIDES))
 
 
-def accepted_patterns(counts: dict[int, int], threshold: float) -> list[int]:
-    """Weigh the labelers, train the classifier on their verdicts, and return the patterns that it accepts."""
-    if not counts:
-        return []
+def _word_features(text: str, kind: str, start: int, end: int) -> list[int]:
+    """Hashes of the words around a span, of its own first and last word, and of how it begins and ends."""
+    before, after = text[max(0, start - _CONTEXT_LENGTH) : start].split(), text[end : end + _CONTEXT_LENGTH].split()
+    own = text[start:end].split()
+    values = (before[-1:], before[-2:], after[:1], own[:1], own[-1:], [own[0][:3]], [own[-1][-3:]])
+    return [crc32(" ".join([kind, str(k), *x]).lower().encode()) % _N_WORD_WEIGHTS for k, x in enumerate(values)]
+
+
+def judge_patterns(counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Weigh the labelers and learn from their verdicts: the sorted patterns, their votes, and each one's chance."""
     patterns, weights = np.array(sorted(counts.items())).T
     places = np.stack(np.unravel_index(patterns, _PATTERN_SIDES), axis=1)
     kinds, votes, shapes = places[:, 0], places[:, 1 : 1 + _N_LABELERS] - 1, places[:, 1 + _N_LABELERS :]
@@ -212,4 +261,4 @@ def accepted_patterns(counts: dict[int, int], threshold: float) -> list[int]:
     _, chances = fit_reliabilities(votes, weights)
     features = np.hstack([votes, shapes])
     model = fit_logistic(features, chances, weights * votes.any(axis=1))
-    return patterns[sigmoid(features @ model) >= threshold].tolist()
+    return patterns, votes, sigmoid(features @ model)

@@ -1,21 +1,24 @@
 """Find credentials: by three fixed forms, and otherwise by looking random.
 
 A token that no form explains goes through the tests of ``randomness``. Short tokens pass those easily, so no one
-bar suits all. The tokens of the whole corpus are counted by encoding, length and p-value, and each encoding and
-length gets the lowest bar at which few of the tokens that pass are estimated not to be random.
+bar suits all. The distinct tokens of the whole corpus are counted by encoding, length and p-value. Each encoding and
+length gets the lowest bar at which few of the tokens that pass are estimated not to be random, or none at all.
+
+Tokens that read as words are never reported, but are tested too, as *decoys*: they show how often a token of their
+encoding and length passes a bar without being random.
 """
 
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from xxhash import xxh3_64_intdigest
 
 from shortlist.llm.randomness import ENCODINGS, infer_encoding, randomness
-from shortlist.llm.spans import Span, find_spans
+from shortlist.llm.spans import Span, accepted_spans, patterned_spans, scan_texts
 
 BASE_KINDS = ("assign", "access", "hex")
 FALSE_DISCOVERY_RATE = 0.1
@@ -30,6 +33,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
 _WORDS = re.compile(r"(?:(?:[A-Z]?[a-z]++|[A-Z]++)(?:[+/_-]++|\Z))++")
+_PIECE = re.compile(r"[A-Z]?[a-z]{2,}+|[A-Z]{3,}(?![a-z])")
+_UNSPEAKABLE = re.compile(r"[^aeiouy]{4}|\A[^aeiouy]+\Z|q(?!u)|[jvwxz][^aeiouyhprt]", re.IGNORECASE)
+# A token reads as words if this share of it is pieces that can be spoken.
+_WORD_SHARE = 0.6
+# For each decoy, at least so many other tokens of its group are taken to be words too, but unrecognised.
+_UNRECOGNISED_PER_DECOY = 0.05
 # Tokens are grouped by these lengths, and the bar of a group is one of these p-values.
 _LENGTH_CLASSES = (20, 24, 32, 48, 64, 128)
 _BARS = (0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5)
@@ -39,50 +48,74 @@ _N_LEVELS = len(_BARS) + 1
 def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> DataFrame:
     """For each row its ``doc_id`` and ``spans``, by start and then by kind.
 
-    Spans of ``BASE_KINDS`` are certain; those of kind ``random`` passed the tests. A null text has no spans. Every
-    row gets a result, also a repeated one or one without an id, and an empty table gives none. Other columns are
-    ignored.
+    Spans of ``BASE_KINDS`` are certain; those of kind ``random`` passed the tests. A null text has no spans, and one
+    of any length is scanned whole, in linear time. Every row gets a result, also a repeated one or one without an id,
+    and an empty table gives none. Other columns are ignored.
     """
-    return find_spans(docs, scan_secrets, partial(passing_patterns, rate=false_discovery_rate))
+    scanned = scan_texts(docs, scan_secrets)
+    counts = patterned_spans(scanned).select("pattern", "features").distinct().groupBy("pattern").count()
+    passing = list(passing_patterns(dict(counts.collect()), false_discovery_rate))
+    return accepted_spans(scanned, lambda span: span["pattern"].isin(passing))
+
+
+def _reads_as_words(token: str) -> bool:
+    spoken = sum(len(piece) for piece in _PIECE.findall(token) if not _UNSPEAKABLE.search(piece))
+    return bool(_WORDS.fullmatch(token)) or spoken >= _WORD_SHARE * sum(map(str.isalnum, token))
 
 
 def scan_secrets(text: str) -> list[Span]:
-    """The certain spans of a text, and its other tokens with their encoding, length and p-value as a pattern."""
+    """The certain spans of a text, and its other tokens with their hash as a feature.
+
+    A token's pattern stands for its encoding, length and p-value, and is negative for a decoy.
+    """
     assigned = _ASSIGN.finditer(text) if "=" in text or ":" in text else ()
-    spans: list[Span] = [("assign", *m.span(), True, None) for m in assigned if len(m[2]) >= _MIN_VALUE_LENGTH]
+    spans: list[Span] = [("assign", *m.span(), True, None, None) for m in assigned if len(m[2]) >= _MIN_VALUE_LENGTH]
     assigned_starts, assigned_ends = [span[1] for span in spans], [span[2] for span in spans]
     # The two other forms can only lie inside a token.
     for token in _TOKEN.finditer(text):
         start, end = token.span()
         inner = [
-            (kind, *match.span(), True, None)
+            (kind, *match.span(), True, None, None)
             for kind, form in (("access", _ACCESS), ("hex", _HEX))
             for match in form.finditer(text, start, end)
         ]
         spans += inner
         around = bisect_left(assigned_ends, end)
         is_assigned = around < len(assigned_ends) and assigned_starts[around] <= start
-        if is_assigned or any(span[1:3] == (start, end) for span in inner) or _WORDS.fullmatch(token[0]):
+        if is_assigned or any(span[1:3] == (start, end) for span in inner):
             continue
         if encoding := infer_encoding(token[0]):
             group = list(ENCODINGS).index(encoding) * (len(_LENGTH_CLASSES) + 1)
             group += bisect_right(_LENGTH_CLASSES, end - start)
-            level = bisect_right(_BARS, randomness(token[0], encoding))
-            spans.append(("random", start, end, False, group * _N_LEVELS + level))
+            pattern = group * _N_LEVELS + bisect_right(_BARS, randomness(token[0], encoding))
+            pattern = ~pattern if _reads_as_words(token[0]) else pattern
+            spans.append(("random", start, end, False, pattern, [xxh3_64_intdigest(token[0].encode()) >> 1]))
     return sorted(spans, key=lambda span: (span[1], (*BASE_KINDS, "random").index(span[0])))
 
 
 def passing_patterns(counts: dict[int, int], rate: float) -> Iterator[int]:
-    """The patterns at or above their group's bar.
-
-    Random tokens have uniform p-values and others small ones, so the tokens above the highest bar tell how many are
-    random (Storey's estimate, with one added). Of those above a lower bar, the surplus are false discoveries.
-    """
-    groups: dict[int, np.ndarray] = defaultdict(lambda: np.zeros(_N_LEVELS))
+    """The patterns at or above their group's bar, from the number of distinct tokens of each."""
+    groups: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((2, _N_LEVELS)))
     for pattern, count in counts.items():
-        groups[pattern // _N_LEVELS][pattern % _N_LEVELS] = count
+        group, level = divmod(max(pattern, ~pattern), _N_LEVELS)
+        groups[group][int(pattern < 0), level] = count
     for group, levels in groups.items():
-        n_random = (levels[-1] + 1) / (1 - _BARS[-1])
-        n_passing = np.cumsum(levels[::-1])[::-1][1:]
-        is_safe = n_passing - n_random * (1 - np.array(_BARS)) <= rate * n_passing
-        yield from range(group * _N_LEVELS + 1 + int(np.argmax(is_safe)), (group + 1) * _N_LEVELS)
+        tokens, decoys = np.cumsum(levels[:, ::-1], axis=1)[:, ::-1]
+        is_safe = _false_discoveries(tokens, decoys) <= rate * tokens[1:]
+        if is_safe.any():
+            yield from range(group * _N_LEVELS + 1 + int(np.argmax(is_safe)), (group + 1) * _N_LEVELS)
+
+
+def _false_discoveries(tokens: np.ndarray, decoys: np.ndarray) -> np.ndarray:
+    """About how many tokens above each bar aren't random, from how many there are in all and above each bar.
+
+    Random tokens have uniform p-values, so those above the highest bar bound how many are random (Storey's estimate).
+    A surplus above a lower bar, beyond two standard errors, is false. That misses words which pass even the highest
+    bar. So the surplus below the middle bar is also taken for words, which pass each bar as often as the decoys do.
+    """
+    bars, middle = np.array(_BARS), len(_BARS) // 2
+    per_top_token = (1 - bars) / (1 - bars[-1])
+    surplus = tokens[1:] - tokens[-1] * per_top_token - 2 * np.sqrt(tokens[1:] * (per_top_token - 1))
+    passing = decoys[1:] / (decoys[0] + 1)
+    n_words = (tokens[0] * (1 - bars[middle]) - tokens[1 + middle]) / max(1 - bars[middle] - passing[middle], 1e-9)
+    return np.maximum(surplus, passing * min(max(n_words, _UNRECOGNISED_PER_DECOY * decoys[0]), tokens[0]))

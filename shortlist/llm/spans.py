@@ -1,10 +1,10 @@
 """Scans for sensitive spans in two tiers: spans that are certain, and candidates that the corpus decides about.
 
-The texts are read once. Each candidate is reduced to one of a bounded number of *patterns*, the patterns of all
-documents are counted, and a rule that is fitted to these counts says which patterns are accepted.
+The texts are read once. Each candidate is reduced to one of a bounded number of *patterns* and a few hashed
+*features*. A rule that is fitted to those of all documents then says which candidates are accepted.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,28 +13,37 @@ from pyspark.sql import functions as F
 from shortlist.llm import corpus
 from shortlist.workspace import materialize
 
-# Kind, start and end in code points, whether the span is certain, and its pattern, which is null if it has none.
-Span = tuple[str, int, int, bool, int | None]
+# Kind, start and end in code points, whether the span is certain, and its pattern and features, if it has any.
+Span = tuple[str, int, int, bool, int | None, list[int] | None]
 
-_SPAN = pa.struct({"kind": "string", "start": "int32", "end": "int32", "is_base": "bool", "pattern": "int32"})
-_SCANNED_DDL = "doc_id bigint, spans array<struct<kind:string,start:int,end:int,is_base:boolean,pattern:int>>"
+_SPAN = pa.struct(
+    {"kind": "string", "start": "int32", "end": "int32", "is_base": "bool", "pattern": "int32"}
+    | {"features": pa.list_(pa.int64())}
+)
+_SPAN_DDL = "struct<kind:string,start:int,end:int,is_base:boolean,pattern:int,features:array<bigint>>"
 
 
-def find_spans(
-    docs: DataFrame, scan: Callable[[str], list[Span]], accept: Callable[[dict[int, int]], Iterable[int]]
-) -> DataFrame:
-    """For each row its ``doc_id`` and ``spans`` in the order of ``scan``, without their patterns."""
+def scan_texts(docs: DataFrame, scan: Callable[[str], list[Span]]) -> DataFrame:
+    """For each row its ``doc_id`` and the ``spans`` of ``scan``, as a stored table."""
 
     def step(batch: pa.RecordBatch) -> pa.RecordBatch:
         spans = pa.array([scan(text) for text in corpus.decoded(batch["data"])], pa.list_(_SPAN))
         return pa.record_batch([batch["doc_id"], spans], ["doc_id", "spans"])
 
     texts = docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("data"))
-    scanned = materialize(corpus.map_batches(texts, step, _SCANNED_DDL), "spans")
-    patterns = scanned.select(F.explode("spans.pattern").alias("pattern")).dropna()
-    accepted = sorted(accept(dict(patterns.groupBy("pattern").count().collect())))
-    found = F.filter("spans", lambda span: span["is_base"] | span["pattern"].isin(accepted))
-    return scanned.select("doc_id", F.transform(found, lambda span: span.dropFields("pattern")).alias("spans"))
+    return materialize(corpus.map_batches(texts, step, f"doc_id bigint, spans array<{_SPAN_DDL}>"), "spans")
+
+
+def patterned_spans(scanned: DataFrame) -> DataFrame:
+    """A row for each span that has a pattern."""
+    return scanned.select(F.inline("spans")).where("pattern IS NOT NULL")
+
+
+def accepted_spans(scanned: DataFrame, is_accepted: Callable[[Column], Column]) -> DataFrame:
+    """Each row with its certain spans and those that pass a test, in order, without their patterns and features."""
+    found = F.filter("spans", lambda span: span["is_base"] | is_accepted(span))
+    plain = F.transform(found, lambda span: span.dropFields("pattern", "features"))
+    return scanned.select("doc_id", plain.alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:

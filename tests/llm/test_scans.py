@@ -3,19 +3,21 @@
 import hashlib
 import random
 import string
+from pathlib import Path
 
 import numpy as np
+import pyspark
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shortlist.llm import label_model, queries, randomness, secret_scan
-from shortlist.llm.personal_data import find_personal_data, scan_personal_data
+from shortlist.llm.personal_data import GIVEN_NAMES, find_personal_data, scan_personal_data
 from shortlist.llm.secret_scan import find_secrets, scan_secrets
 from shortlist.llm.spans import redact
 from tests.llm import brute_force
-from tests.llm.prose import prose
+from tests.llm.prose import prose, words
 
 SECRET_PARTS = ["token", "API_KEY", "toKen", "\"", " ", "=", ":", "AKIA", "ABCDEFG", "deadbeef", "0123", ".", "-", "é"]
 PERSONAL_PARTS = ["a", "@", ".", "b.c", "1", "255", "256", "0", "+", " ", "-", "(", "4111 1111 ", "1111", "1.2.3", "😀"]
@@ -64,6 +66,24 @@ def test_the_bar_rises_where_most_tokens_are_not_random():
     assert list(secret_scan.passing_patterns(counts, 0.1)) == [*range(1, 9), *range(13, 18)]
 
 
+def test_a_group_accepts_nothing_if_its_tokens_score_like_its_decoys():
+    levels = [40, 10, 10, 10, 10, 5, 5, 5, 5]
+    counts = dict(enumerate(levels)) | {~k: 10 * n for k, n in enumerate(levels)}
+    assert list(secret_scan.passing_patterns(counts, 0.1)) == []
+
+
+def test_false_discoveries_stay_near_their_rate_in_source_code_with_planted_keys(table):
+    sources = [file.read_text() for part in ("ml", "sql") for file in Path(pyspark.__path__[0], part).rglob("*.py")]
+    chooser = random.Random(0)
+    alphabets = ["".join(randomness.ENCODINGS[name]) for name in ("base62", "base64", "base36")]
+    keys = {"".join(chooser.choices(alphabet, k=n)) for alphabet in alphabets for n in (20, 24, 32, 40, 64) * 12}
+    texts = [*sources, *(f'client.connect("{key}")' for key in keys), prose(0, 200_000)]
+    rows = find_secrets(table(list(enumerate(texts)))).collect()
+    added = {texts[row.doc_id][x.start : x.end] for row in rows for x in row.spans if not x.is_base}
+    print(f"{len(added & keys)} of {len(keys)} keys found, and {len(added - keys)} other tokens")
+    assert len(added - keys) <= secret_scan.FALSE_DISCOVERY_RATE * len(added) and len(added & keys) >= 0.85 * len(keys)
+
+
 def test_random_keys_are_added_and_identifiers_are_not(table):
     chooser = random.Random(0)
     keys = ["".join(chooser.choices(string.ascii_letters + string.digits, k=n)) for n in (24, 32, 40, 64) * 50]
@@ -103,6 +123,7 @@ def test_weak_labelers_add_personal_data_and_leave_look_alikes(table):
     }
     harmless = ["order 4929183746501 shipped", "part 000-12-3456", "the Apache License, Version 2.0.", "", None]
     harmless += ["At Thomas Street we turn", "in 1999 The Big Show began", "serial X9415-555-0134A", prose(0, 50_000)]
+    harmless += ["pi is near 3141592653589793"]
     docs = table(list(enumerate([*personal, *harmless] * 3)))
     found = find_personal_data(docs).join(docs.select("doc_id", "text"), "doc_id")
     redacted = dict(found.select("text", redact(F.col("text"), F.col("spans"))).collect())
@@ -111,6 +132,22 @@ def test_weak_labelers_add_personal_data_and_leave_look_alikes(table):
     assert find_personal_data(table([(None, "a@b.c"), (None, "a@b.c")])).where("size(spans) = 1").count() == 2
 
 
+def test_names_that_no_list_has_are_learned_from_their_contexts(table):
+    chooser, listed = random.Random(0), sorted(GIVEN_NAMES)
+    invented = iter(word.capitalize() for word in words(1, 9_000) if len(word) > 4)
+    of_people = ["we met {} there", "a letter from {} arrived", "as {} told us", "thanks to {} for it", "ask {} first"]
+    of_things = ["the {} river", "a map of {} shows", "we sailed to {} there", "made in {} by hand"]
+    people = [f"{chooser.choice(listed) if k % 2 else next(invented)} {next(invented)}" for k in range(600)]
+    people += ["Kwame Mensah", "Siobhan Murphy"]
+    texts = [chooser.choice(of_people).format(name) for name in people]
+    texts += [chooser.choice(of_things).format(f"{next(invented)} {next(invented)}") for _ in range(600)]
+    found = {row.doc_id for row in find_personal_data(table(list(enumerate(texts)))).collect() if row.spans}
+    unlisted = {k for k, name in enumerate(people) if name.split()[0] not in GIVEN_NAMES}
+    n_false = sum(doc_id >= len(people) for doc_id in found)
+    print(f"{len(found & unlisted)} of {len(unlisted)} unlisted names found, and {n_false} of 600 other pairs")
+    assert len(found & unlisted) >= 0.9 * len(unlisted) and n_false <= 6 and {600, 601} <= found
+
+
 @pytest.mark.parametrize(
     ("job", "plain"),
     [(queries.secret_spans, brute_force.base_secrets), (queries.personal_data_spans, brute_force.base_personal_data)],

@@ -39,6 +39,7 @@ def predict_types(businesses: DataFrame) -> DataFrame:
     """Add ``split`` and ``predicted_type``, by naive Bayes on the words of the name and the subtypes.
 
     A business chooses among the types that were seen with one of its tokens. Without any, it gets the commonest.
+    Businesses whose known tokens are the same are scored once.
     """
     name = words(F.col("name"))
     tokens = _tokens(word=name, last=F.array(F.try_element_at(name, F.lit(-1))), subtype=F.col("subtypes"))
@@ -51,13 +52,17 @@ def predict_types(businesses: DataFrame) -> DataFrame:
     vocabulary = counts.select("token").distinct()
     unseen = F.log(TYPE_SMOOTHING / (F.col("n_tokens") + TYPE_SMOOTHING * vocabulary.count()))
     held = rows.select("place_link", F.explode("tokens").alias("token"))
-    seen = skew_join(held, counts, ["token"], "inner", spread_by=["place_link"])
-    evidence = seen.groupBy("place_link", "type").agg(F.sum(F.log1p(F.col("count") / TYPE_SMOOTHING)).alias("gain"))
-    n_known = seen.groupBy("place_link").agg(F.count_distinct("token").alias("n_known"))
-    evidence = materialize(evidence.join(n_known, "place_link"), "evidence")
-    scored = skew_join(evidence, types, ["type"], "inner", spread_by=["place_link"])
+    known = skew_join(held, vocabulary, ["token"], "left_semi", spread_by=["place_link"]).groupBy("place_link")
+    known = known.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    known = materialize(known.withColumn("token_set", F.unhex(F.sha2(F.to_json("tokens"), 256))), "known-tokens")
+    sets = known.select("token_set", "tokens").distinct()
+    sets = materialize(sets.selectExpr("token_set", "size(tokens) AS n_known", "explode(tokens) AS token"), "sets")
+    seen = skew_join(sets, counts, ["token"], "inner", spread_by=["token_set"]).groupBy("token_set", "n_known", "type")
+    evidence = materialize(seen.agg(F.sum(F.log1p(F.col("count") / TYPE_SMOOTHING)).alias("gain")), "evidence")
+    scored = skew_join(evidence, types, ["type"], "inner", spread_by=["token_set"])
     score = F.round(F.log("n_rows") + F.col("n_known") * unseen + F.col("gain"), 9)
-    best = scored.groupBy("place_link").agg(F.max_by("type", F.struct(score, "type")).alias("best"))
+    best = scored.groupBy("token_set").agg(F.max_by("type", F.struct(score, "type")).alias("best"))
+    best = skew_join(known.drop("tokens"), best, ["token_set"], "inner", spread_by=["place_link"])
     commonest = types.select(F.max_by("type", F.struct("n_rows", "type"))).scalar()
     predicted = F.coalesce("best", commonest).alias("predicted_type")
     return rows.join(best, "place_link", "left").select(*businesses.columns, "split", predicted)

@@ -2,7 +2,7 @@
 
 A model learns from hand-made verdicts how much each kind of agreement counts. It then judges candidate pairs, which
 come from two searches: listings close together whose texts overlap, and listings anywhere that share a phone, a
-website, an address or a name.
+website, an address or a name. Where very many share one, as in a chain, a pair must share words or a district too.
 """
 
 from fractions import Fraction
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from shortlist.functions.geo import AXES, is_located, position
 from shortlist.functions.text import digits, words
 from shortlist.models.classifier import INTERCEPT, fit_probability
+from shortlist.operators.blocking import MAX_BLOCK, blocked_pairs
 from shortlist.operators.components import connected_components
 from shortlist.operators.joins import skew_join
 from shortlist.operators.similarity import overlapping_sets
 from shortlist.operators.spatial import grid_cell, with_cells_in_reach
 from shortlist.sources.tables import Tables
-from shortlist.workspace import fan_out, materialize
+from shortlist.workspace import materialize
 
 NEARBY_M = 150
 COPY_SIDE_M = 50
@@ -26,8 +27,8 @@ MIN_TEXT_OVERLAP = Fraction(2, 5)
 LINK_FROM = 0.8
 # Phones are compared by their last digits, so that a country or area code may be missing.
 PHONE_DIGITS = 7
-# The listings that share a key are compared with it in strips of about this many, which go to different tasks.
-LISTINGS_PER_STRIP = 200
+# Listings this close share a district of either size, whatever borders lie between them.
+DISTRICTS_M = (150, 1_000)
 
 # What each feature is believed to add to the log odds before any verdict is seen. A feature is 0 where unknown.
 BELIEF = {
@@ -80,13 +81,13 @@ def _trigrams(text: str) -> str:
 
 
 def candidate_pairs(
-    listings: DataFrame, probability: Column | None = None, settled: DataFrame | None = None
+    listings: DataFrame, probability: Column | None = None, settled: DataFrame | None = None, max_block: int = MAX_BLOCK
 ) -> DataFrame:
     """The pairs ``link_a`` < ``link_b`` that are worth keeping, apart from the ``settled`` ones.
 
-    Texts are compared only within a small cell; a listing near a border takes part on both sides. All pairs that share
-    a key are judged by ``probability``, by default that of ``BELIEF``. Those stay that are links or a listing's best
-    match to either side, so a chain's phone takes quadratically many comparisons but leaves linearly many pairs.
+    Texts are compared only within a small cell; a listing near a border takes part on both sides. The pairs of
+    ``sharing_a_key`` are judged by ``probability``, by default that of ``BELIEF``, and those stay that are links or a
+    listing's best match to either side.
     """
     placed = with_cells_in_reach(listings.where("x IS NOT NULL AND name IS NOT NULL"), 4 * NEARBY_M, NEARBY_M / 2)
     tokens = F.expr(f"concat({_trigrams('name')}, coalesce(split(address, ' '), array()))")
@@ -98,7 +99,8 @@ def candidate_pairs(
     if probability is None:
         log_odds = sum(weight if name == INTERCEPT else weight * F.col(name) for name, weight in BELIEF.items())
         probability = 1 / (1 + F.exp(-log_odds))
-    sharing = _sharing_a_key(listings).select(probability.alias("probability"), "link_a", "link_b")
+    sharing = _with_features(sharing_a_key(listings, max_block), listings)
+    sharing = sharing.select(probability.alias("probability"), "link_a", "link_b")
     if settled is not None:
         nearby, sharing = (pairs.join(settled, ["link_a", "link_b"], "left_anti") for pairs in (nearby, sharing))
     # A pair competes with the others of each of its listings. A link also stands alone, and so always stays.
@@ -108,22 +110,24 @@ def candidate_pairs(
     return nearby.union(best.select("pair.link_a", "pair.link_b")).distinct()
 
 
-def _sharing_a_key(listings: DataFrame) -> DataFrame:
-    """Every pair ``link_a`` < ``link_b`` with its features, once for each phone, site, address or name it shares."""
-    keys = F.expr("stack(4, 'phone', phone, 'site', site, 'address', address, 'name', name) AS (kind, key)")
-    keyed = listings.withColumn("details", _details()).select("place_link", "details", keys).where("key IS NOT NULL")
-    a, b = (keyed.toDF(f"link_{side}", side, "kind", "key") for side in "ab")
-    counts = keyed.groupBy("kind", "key").count()
-    pairs = skew_join(
-        fan_out(a, "link_a"),
-        b,
-        ["kind", "key"],
-        "inner",
-        spread_by=["link_a"],
-        rows_per_salt=LISTINGS_PER_STRIP,
-        counts=counts,
-    )
-    return pairs.where("link_a < link_b").selectExpr("link_a", "link_b", *_features(listings))
+def sharing_a_key(listings: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
+    """The pairs ``link_a`` < ``link_b`` that share a phone, site, address or name, and that ``blocked_pairs`` finds.
+
+    What tells apart the listings of a crowded key are their other keys, their districts, the words of their addresses
+    and both ends of their names.
+    """
+    keys = ", ".join(f"concat('{field}:', {field})" for field in ("phone", "site", "address", "name"))
+    texts = f"concat(array({keys}, left(name, 5), right(name, 5)), coalesce(split(address, ' '), array()))"
+
+    def hashed(values: str, name: str) -> DataFrame:
+        each = listings.selectExpr("place_link AS id", f"explode(array_compact({values})) AS value")
+        return each.select("id", F.xxhash64("value").alias(name))
+
+    traits = hashed(texts, "trait")
+    for distance in DISTRICTS_M:
+        placed = with_cells_in_reach(listings.where("x IS NOT NULL"), 3 * distance, distance / 2)
+        traits = traits.union(placed.select("place_link", F.xxhash64(F.lit(distance), "cell")))
+    return blocked_pairs(hashed(f"array({keys})", "key"), traits, max_block).toDF("link_a", "link_b")
 
 
 def _details() -> Column:
@@ -161,7 +165,7 @@ def _features(listings: DataFrame) -> list[str]:
     return [f"coalesce(double({value}), 0d) AS {name}" for name, value in features.items()]
 
 
-def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+def link_relistings(businesses: DataFrame, reviews: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
     """Each ``place_link`` with the smallest link of its business and the ``probability`` of its best match.
 
     ``reviews`` has ``link_a``, ``link_b`` and ``same_business``. A pair that has a verdict keeps it.
@@ -173,7 +177,8 @@ def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     examples = _with_features(verdicts.selectExpr("link_a", "link_b", "share > 0.5 AS label"), listings)
     probability = fit_probability(examples, BELIEF)
     settled = examples.select("link_a", "link_b", F.col("label").cast("double"))
-    scored = _with_features(candidate_pairs(listings.where("place_link = original"), probability, settled), listings)
+    candidates = candidate_pairs(listings.where("place_link = original"), probability, settled, max_block)
+    scored = _with_features(candidates, listings)
 
     copies = listings.where("place_link <> original").selectExpr("place_link", "original", "1d")
     pairs = copies.union(settled).union(scored.select("link_a", "link_b", probability)).toDF("a", "b", "probability")
@@ -187,15 +192,15 @@ def link_relistings(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def match_relisted_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_relisted_businesses(spark: SparkSession, tables_dir: str, max_block: int = MAX_BLOCK) -> DataFrame:
     """Link the listings of one business, in the archive and the directory, even where they are only similar.
 
     There is a row for every link. ``probability`` is null for one without a look-alike. Verdicts that are held out
-    take no part, so they measure the result fairly.
+    take no part, so they measure the result fairly. Up to ``max_block`` listings of one key are all compared.
     """
     tables = Tables(spark, tables_dir)
     directory = tables.directory()
     archived = tables.businesses(*directory.columns).select(directory.columns)
-    typed_in = directory.join(archived, "place_link", "left_anti").dropDuplicates(["place_link"])
+    typed_in = directory.join(archived, "place_link", "left_anti")
     businesses = materialize(archived.unionByName(typed_in), "businesses")
-    return link_relistings(businesses, tables.reviews().where("NOT held_out"))
+    return link_relistings(businesses, tables.reviews().where("NOT held_out"), max_block)

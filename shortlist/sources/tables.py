@@ -24,7 +24,7 @@ OBJECT_DDL = "object_key string, size_bytes bigint, last_modified timestamp_ntz,
 OUTAGE_DDL = "outage_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, error_code string"
 DIRECTORY_DDL = (
     "place_link string, name string, full_address string, website string, type string, phone_number string, "
-    "latitude double, longitude double"
+    "latitude double, longitude double, listing_id bigint"
 )
 REVIEW_DDL = "link_a string, link_b string, same_business boolean, held_out boolean"
 ARCHIVED_FIELD_TYPES = {
@@ -108,8 +108,9 @@ class Tables:
         return last_per_key(records.where(F.col("place_link").isNotNull()), ["place_link"], ARCHIVE_ORDER)
 
     def directory(self) -> DataFrame:
-        """Businesses as other people typed them in, under links of their own."""
-        return self._read("directory_listings", DIRECTORY_DDL)
+        """Businesses as other people typed them in, under links of their own: the last row of each link."""
+        listings = self._read("directory_listings", DIRECTORY_DDL).where("place_link IS NOT NULL")
+        return last_per_key(listings, ["place_link"], ["listing_id"]).drop("listing_id")
 
     def reviews(self) -> DataFrame:
         """Verdicts on whether two links are one business. Those that are ``held_out`` are only for measuring."""

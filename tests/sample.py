@@ -56,6 +56,7 @@ SCHEMAS = {
     "directory_listings": {
         **dict.fromkeys(("place_link", "name", "full_address", "website", "type", "phone_number"), _TEXT),
         **dict.fromkeys(("latitude", "longitude"), pa.float64()),
+        "listing_id": pa.int64(),
     },
     "reviewed_pairs": {"link_a": _TEXT, "link_b": _TEXT, "same_business": pa.bool_(), "held_out": pa.bool_()},
 }

@@ -95,6 +95,34 @@ def test_a_chain_in_a_dense_district_makes_linearly_many_candidates(spark):
     assert 899 <= relistings.candidate_pairs(listings).count() <= 3 * 900
 
 
+def test_the_pairs_scored_in_one_huge_chain_grow_no_faster_than_it_and_hold_every_relisting(spark):
+    """Made-up branches with one name, phone and site. Every tenth is listed again, elsewhere or without a position."""
+    n_pairs = []
+    for n in (2_500, 10_000):
+        branches = spark.range(n).selectExpr(
+            *("string(id) AS place_link", "id % 100 * 900d AS x", "id div 100 * 900d AS y", "300d AS z"),
+            "concat(id % 97, ' road', id div 97 % 9, ' town', id div 873) AS address",
+            *("'chain' AS name", "'5550100' AS phone", "'chain.example' AS site"),
+        )
+        again = branches.where("int(place_link) % 10 = 0").withColumns(
+            {
+                "place_link": F.expr("concat(place_link, 'b')"),
+                "x": F.expr("IF(int(place_link) % 20 = 0, x + 800, NULL)"),
+                "address": F.expr("IF(int(place_link) % 20 = 0, NULL, replace(address, 'road', 'rd'))"),
+            }
+        )
+        pairs = materialize(relistings.sharing_a_key(branches.union(again)), "pairs")
+        assert pairs.where("link_b = concat(link_a, 'b')").count() == n // 10
+        n_pairs.append(pairs.count() / n)
+    assert max(n_pairs) < 150 and n_pairs[1] < 1.5 * n_pairs[0]
+
+
+def test_a_link_that_the_directory_has_twice_takes_its_last_row(spark, tmp_path):
+    rows = [{"listing_id": number, "place_link": "a", "name": str(number)} for number in (2, 9, 4)]
+    tables = Tables(spark, sample.write_tables(tmp_path, directory_listings=rows))
+    assert [row.name for row in tables.directory().collect()] == ["9"]
+
+
 def test_a_relisting_is_found_however_many_others_share_its_phone(spark):
     """Made-up shops of one owner, none of them located. All others sort between a shop and its two relistings."""
     shops = spark.range(450).selectExpr("string(id)", "concat('m', md5(string(id)))", "concat(id, ' High Street')")
@@ -167,7 +195,8 @@ def test_a_vacuum_frees_files_once_and_leaves_what_another_run_wrote(spark, tmp_
     store = DatasetStore(spark, str(root))
     assert rows_on_disk() == 4 and store.vacuum(sample.START + timedelta(days=1)).where("is_removed").isEmpty()
     assert store.vacuum(sample.START + timedelta(days=9)).where("is_removed").count() == 2
-    assert store.versions().count() == 2 and rows_on_disk() == 4 + 2 and len(store.release()) == 2
+    unused = [Path(path.removeprefix("file:")) for path in store.release() if "/payloads/" in path]
+    assert store.versions().count() == 2 == rows_on_disk() - sum(pq.read_metadata(file).num_rows for file in unused)
 
 
 def test_a_scope_deletes_only_its_own_scratch_tables(spark):

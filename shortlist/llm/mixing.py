@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shortlist.llm import corpus
 from shortlist.llm.deadlines import assign_slots
 from shortlist.llm.numbering import with_offsets
+from shortlist.operators.joins import broadcast_if_few
 from shortlist.operators.ordered import with_position
 from shortlist.workspace import fan_out, materialize
 
@@ -146,9 +147,18 @@ def interleave(
 
 
 def mix(docs: DataFrame, mixture: Mixture | TargetMixture, block_size: int = BLOCK_SIZE, seed: int = 0) -> DataFrame:
-    """The rows of ``docs`` that ``interleave`` puts in the mixture, unchanged and in its order."""
-    placed = interleave(docs.select("doc_id", "source", F.struct("*").alias("row")), mixture, block_size, seed)
-    return placed.where("in_mixture").orderBy("position").select("row.*")
+    """The rows of ``docs`` that ``interleave`` puts in the mixture, unchanged and in its order.
+
+    Places are worked out from ids and hashes alone, so the texts take no part in ranking and scheduling.
+    """
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
+    hashed = materialize(docs.select("doc_id", "source", row_hash.alias("key"), F.lit(True).alias("kept")), "rows")
+    placed = interleave(hashed, mixture, block_size, seed).where("in_mixture")
+    places = materialize(placed.select(corpus.ordered_id().alias("id"), "key", "position"), "places")
+    # A repeated row is joined once, and comes back with each of its places.
+    rows = corpus.keep_once(docs, hashed, row_hash).select(corpus.ordered_id(), row_hash, F.struct("*"))
+    mixed = rows.toDF("id", "key", "row").join(broadcast_if_few(places), ["id", "key"])
+    return mixed.orderBy("position").select("row.*")
 
 
 def pfair_period(queues: DataFrame, period: int) -> DataFrame:

@@ -27,7 +27,7 @@ from xxhash import xxh3_128_digest
 from shortlist.llm import corpus
 from shortlist.llm.superminhash import shingle_hashes, shingle_set, signatures
 from shortlist.llm.union_find import roots
-from shortlist.operators.joins import broadcast_if_few, skew_join
+from shortlist.operators.joins import broadcast_if_few, narrow_to, skew_join
 from shortlist.workspace import materialize
 
 # Rows of one frequent key that a task is given at most, about, and the side of a tile.
@@ -89,7 +89,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     banded = distinct.select("id", "load", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("count"))
     buckets = materialize(buckets.where("count > 1"), "buckets")
-    members = materialize(_join(banded, buckets, "band", "id", buckets), "members")
+    shared = narrow_to(banded, "xxhash64(band)", buckets.select("band"))
+    members = materialize(_join(shared, buckets, "band", "id", buckets), "members")
     contents = materialize(_among(texts.select("id", "data"), members), "contents")
 
     stars = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"))

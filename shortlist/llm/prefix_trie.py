@@ -8,6 +8,8 @@ gives the members; and the bits that no child takes are the conversations that e
 A node is named by a hash of its turns, so shards agree on names without talking. They exchange only one row for each
 node that they hold, and never a text. The shard with a node's smallest member *owns* it. That shard also holds all
 the node's ancestors, so totals over subtrees are summed within shards, each over the nodes it owns, and then added up.
+
+A conversation that would fill a shard by itself is cut by depth into *segments*, which are a shard each.
 """
 
 import hashlib
@@ -16,14 +18,16 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shortlist.llm import corpus
-from shortlist.operators.joins import skew_join
+from shortlist.operators.joins import broadcast_if_few, skew_join
+from shortlist.operators.ordered import with_position
 from shortlist.workspace import materialize, share_package
 
 # A shard ends with the conversation that brings it to either number.
@@ -34,9 +38,11 @@ _NAME_BYTES = 16
 ROOT = bytes(_NAME_BYTES)
 
 # A node as one shard sees it. Nodes are numbered as they are visited, and ``above`` is the number of the parent.
+# A shard is known by its smallest id and by the depth of its ``top`` node.
 _VISITED = pa.schema(
     {
         "shard": pa.int64(),
+        "top": pa.int64(),
         "number": pa.int32(),
         "above": pa.int32(),
         "node": pa.binary(),
@@ -51,9 +57,18 @@ _VISITED = pa.schema(
 _IDENTITY = ("node", "parent", "conv_id", "depth", "parent_conv_id", "n_convs")
 _TOTALS = ("n_children", "n_leaves", "saved_tokens")
 
-# A turn's digest and size, and a conversation's id and turns.
-Turn = tuple[bytes, int]
-Conversation = tuple[int, list[Turn]]
+
+class _Shard(NamedTuple):
+    """Conversations by ascending id, each as the digests and sizes of its turns below the node ``entry``.
+
+    A segment lies at the depth ``top``. A full one ends at the node ``exit``, and ``is_cut`` if more turns follow.
+    """
+
+    conversations: dict[int, list[tuple[bytes, int]]]
+    top: int = 0
+    entry: bytes = ROOT
+    exit: bytes | None = None
+    is_cut: bool = False
 
 
 @dataclass(frozen=True)
@@ -98,6 +113,7 @@ def build_trie(
     conversations: DataFrame | None = None,
     size: Column | None = None,
     shard_conversations: int = SHARD_CONVERSATIONS,
+    shard_turns: int = SHARD_TURNS,
 ) -> PrefixTrie:
     """The trie of a table of ``conv_id``, ``turn``, ``role`` and ``text``. Turns are equal if role and text are.
 
@@ -105,9 +121,8 @@ def build_trie(
     turn's number of tokens, by default the code points of its text.
 
     Turns are taken in order of ``turn``, null first, and ties in that of their digests. A repeated row is one more
-    turn. A null role or text is empty, and a row without a ``conv_id`` belongs to no conversation. Texts may be of any
-    length; the digests of one conversation's turns must fit in a task's memory. Other columns are ignored. Without
-    any conversation there is no node, not even the root.
+    turn. A null role or text is empty, and a row without a ``conv_id`` is left out. Texts and conversations
+    may be of any length. Other columns are ignored. Without any conversation there is no node, not even the root.
     """
     role = F.coalesce(F.col("role").cast("string"), F.lit(""))
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length(role), role, corpus.whole_text()), 256))
@@ -117,29 +132,68 @@ def build_trie(
         hashed = hashed.unionByName(conversations.select(F.col("conv_id").cast("long")), allowMissingColumns=True)
     hashed = materialize(hashed.where("conv_id IS NOT NULL"), "turn-digests")
 
+    lengths = hashed.groupBy("conv_id").agg(F.count("digest").alias("count"))
+    long_ids = broadcast_if_few(materialize(lengths.where(F.col("count") >= shard_turns).drop("count"), "long-ids"))
+
     share_package(turns.sparkSession)
-    in_order = hashed.repartitionByRange("conv_id").sortWithinPartitions("conv_id", "turn", "digest").drop("turn")
-    visited = in_order.mapInArrow(lambda x: map(_walk, _shards(x, shard_conversations)), from_arrow_schema(_VISITED))
+    schema = from_arrow_schema(_VISITED)
+    short = hashed.join(long_ids, "conv_id", "left_anti").repartitionByRange("conv_id")
+    short = short.sortWithinPartitions("conv_id", "turn", "digest").drop("turn")
+    visited = short.mapInArrow(lambda rows: map(_walk, _shards(rows, shard_conversations, shard_turns)), schema)
+    if has_long := not long_ids.isEmpty():
+        segments = _segments(hashed.where("digest IS NOT NULL").join(long_ids, "conv_id", "left_semi"), shard_turns)
+        visited = visited.union(segments.mapInArrow(lambda rows: map(_walk, _segment_shards(rows)), schema))
     visited = materialize(visited, "shard-tries")
 
-    summed_ddl = ", ".join(f"{name} {'binary' if name in _IDENTITY[:2] else 'bigint'}" for name in _IDENTITY + _TOTALS)
-    summed = _with_totals(visited).groupBy("shard").applyInArrow(_sum_subtrees, summed_ddl)
-    nodes = summed.groupBy(*_IDENTITY).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    known, names = _with_totals(visited), ("shard", "top", *_IDENTITY, *_TOTALS)
+    summed_ddl = ", ".join(f"{name} {'binary' if name in ('node', 'parent') else 'bigint'}" for name in names)
+    summed = known.groupBy("shard", "top").applyInArrow(_sum_subtrees, summed_ddl)
+    if has_long:
+        summed = _with_deeper_segments(materialize(summed, "shard-totals"))
+    # Shards agree on a node's identity, except that a segment doesn't know the parent of its top.
+    merged = ((F.sum if name in _TOTALS else F.max)(name).alias(name) for name in (*_IDENTITY[1:], *_TOTALS))
+    nodes = summed.groupBy("node").agg(*merged)
     return PrefixTrie(nodes, visited.where(F.size("conv_ids") > 0).select("node", "shard", "conv_ids"))
 
 
-def _shards(batches: Iterator[pa.RecordBatch], max_conversations: int) -> Iterator[list[Conversation]]:
+def _shards(batches: Iterator[pa.RecordBatch], max_conversations: int, max_turns: int) -> Iterator[_Shard]:
     """Sorted turns as shards of whole conversations."""
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    shard, n_turns = [], 0
+    shard, n_turns = {}, 0
     for conv_id, own in groupby(rows, itemgetter(0)):
-        shard.append((conv_id, [(digest, size) for _, digest, size in own if digest is not None]))
-        n_turns += len(shard[-1][1])
-        if len(shard) >= max_conversations or n_turns >= SHARD_TURNS:
-            yield shard
-            shard, n_turns = [], 0
+        shard[conv_id] = [(digest, size) for _, digest, size in own if digest is not None]
+        n_turns += len(shard[conv_id])
+        if len(shard) >= max_conversations or n_turns >= max_turns:
+            yield _Shard(shard)
+            shard, n_turns = {}, 0
     if shard:
-        yield shard
+        yield _Shard(shard)
+
+
+def _segments(turns: DataFrame, length: int) -> DataFrame:
+    """Long conversations in rows of ``length`` turns. The node between two is named by the hashes of those above it."""
+    numbered = with_position(turns, "place", [F.col("conv_id"), F.col("turn"), F.col("digest")])
+    starts = numbered.groupBy("conv_id").agg(F.min("place").alias("start"), F.count("*").alias("count"))
+    placed = skew_join(numbered, starts, ["conv_id"], "inner", spread_by=["place"], counts=starts)
+    segments = placed.groupBy("conv_id", F.expr(f"(place - start) div {length} * {length} AS top"))
+    listed = F.sort_array(F.collect_list(F.struct("place", "digest", "size"))).alias("turns")
+    segments = materialize(segments.agg(listed), "segments")
+
+    in_order = Window.partitionBy("conv_id").orderBy("top")
+    hashes = segments.selectExpr("conv_id", "top", "size(turns) AS n_turns", "sha2(to_json(turns.digest), 256) AS hash")
+    name = F.unhex(F.sha2(F.array_join(F.collect_list("hash").over(in_order), ""), 256))
+    named = hashes.withColumn("exit", F.when(F.col("n_turns") == length, name)).withColumns(
+        {"entry": F.lag("exit").over(in_order), "is_cut": F.lead("top").over(in_order).isNotNull()}
+    )
+    return segments.join(named, ["conv_id", "top"]).select(
+        "conv_id", "turns.digest", "turns.size", "top", F.coalesce("entry", F.lit(ROOT)), "exit", "is_cut"
+    )
+
+
+def _segment_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[_Shard]:
+    for row in (row for batch in batches for row in zip(*batch.columns)):
+        conv_id, digests, sizes, *place = (value.as_py() for value in row)
+        yield _Shard({conv_id: list(zip(digests, sizes))}, *place)
 
 
 def _lowest_bit(bitset: int) -> int:
@@ -152,27 +206,30 @@ def _bits(bitset: int) -> Iterator[int]:
         bitset &= bitset - 1
 
 
-def _walk(shard: list[Conversation]) -> pa.RecordBatch:
+def _walk(shard: _Shard) -> pa.RecordBatch:
     """The nodes of one shard, each after its parent. Bit ``k`` of a bitset stands for conversation ``k``."""
-    ids, turns = zip(*shard)
+    ids, turns = zip(*shard.conversations.items())
     postings, of_length = defaultdict(int), defaultdict(int)
     for k, own in enumerate(turns):
         of_length[len(own)] |= 1 << k
         for position, (digest, _) in enumerate(own):
             postings[position, digest] |= 1 << k
 
-    rows, stack = [], [(None, ROOT, 0, 0, (1 << len(ids)) - 1)]
+    rows, stack = [], [(None, shard.entry, 0, 0, (1 << len(ids)) - 1)]
     while stack:
         above, node, depth, size, members = stack.pop()
-        ending = members & of_length[depth]
-        going_on, number = members ^ ending, len(rows)
-        counts = ids[_lowest_bit(members)], members.bit_count(), going_on > 0, [ids[k] for k in _bits(ending)]
-        rows.append((ids[0], number, above, node, depth, size, *counts))
+        going_on, number = members & ~of_length[depth], len(rows)
+        ending = [] if shard.is_cut else [ids[k] for k in _bits(members ^ going_on)]
+        # The segment above has already counted the member of this one's top.
+        n_members = members.bit_count() if depth or not shard.top else 0
+        counts = ids[_lowest_bit(members)], n_members, going_on > 0, ending
+        rows.append((ids[0], shard.top, number, above, node, shard.top + depth, size, *counts))
         # Any member that is left names a posting that meets the node, so no intersection comes out empty.
         while going_on:
             digest, size = turns[_lowest_bit(going_on)][depth]
             child = members & postings[depth, digest]
-            name = hashlib.blake2b(node + digest, digest_size=_NAME_BYTES).digest()
+            is_exit = shard.exit and child & of_length[depth + 1]
+            name = shard.exit if is_exit else hashlib.blake2b(node + digest, digest_size=_NAME_BYTES).digest()
             stack.append((number, name, depth + 1, size, child))
             going_on ^= child
     return pa.record_batch(list(zip(*rows)), schema=_VISITED)
@@ -188,9 +245,9 @@ def _with_totals(visited: DataFrame) -> DataFrame:
     )
     shared = materialize(overall.where("count > 1"), "shared-nodes")
     known = skew_join(visited.drop("conv_ids"), shared, ["node"], "left", spread_by=["shard"], counts=shared)
-    is_own = "(conv_id IS NULL OR conv_id = first_member)"
+    is_own = "(n_members > 0 AND coalesce(conv_id, first_member) = first_member)"
     return known.selectExpr(
-        *("shard", "number", "above", "node", "depth"),
+        *("shard", "top", "number", "above", "node", "depth"),
         "coalesce(conv_id, first_member) AS conv_id",
         "coalesce(n_convs, n_members) AS n_convs",
         f"{is_own} AS is_own",
@@ -211,7 +268,18 @@ def _sum_subtrees(rows: pa.Table) -> pa.Table:
     parents = rows.select(["node", "conv_id"]).take(rows["above"])
     rows = rows.append_column("parent", parents["node"]).append_column("parent_conv_id", parents["conv_id"])
     totals = [pa.array(values, pa.int64()) for values in (children, leaves, saved)]
-    return pa.table([*rows.select(_IDENTITY).columns, *totals], [*_IDENTITY, *_TOTALS])
+    kept = rows.select(["shard", "top", *_IDENTITY])
+    return pa.table([*kept.columns, *totals], [*kept.column_names, *_TOTALS])
+
+
+def _with_deeper_segments(summed: DataFrame) -> DataFrame:
+    """Move the totals at the top of each segment to all nodes of the segments above it."""
+    deeper = Window.partitionBy("shard").orderBy(F.desc("top")).rowsBetween(Window.unboundedPreceding, -1)
+    below = (F.sum(name).over(deeper).alias(f"{name}_below") for name in _TOTALS[1:])
+    tops = summed.where("depth = top").select("shard", "top", *below).dropna()
+    return summed.join(tops, ["shard", "top"], "left").withColumns(
+        {name: F.expr(f"IF(depth = top AND top > 0, 0, {name} + coalesce({name}_below, 0))") for name in _TOTALS[1:]}
+    )
 
 
 def _hex_digests(hashes: dict) -> pa.RecordBatch:

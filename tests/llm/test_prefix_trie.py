@@ -42,8 +42,8 @@ def test_a_small_trie_worked_by_hand(turns_of):
     assert parents.pop(ROOT) is None and set(parents.values()) <= {ROOT, *parents}
 
 
-@pytest.mark.parametrize("shard_conversations", [7, 1_000])
-def test_nodes_equal_those_of_a_plain_trie_wherever_shards_end(spark, turns_of, shard_conversations):
+@pytest.mark.parametrize("shard_sizes", [(7, 50_000), (1_000, 1_000), (7, 2)], ids=str)
+def test_nodes_equal_those_of_a_plain_trie_wherever_shards_and_segments_end(spark, turns_of, shard_sizes):
     chooser = random.Random(0)
     choices = [("user", "a"), ("user", "bb"), ("assistant", "a"), ("use", "ra"), ("", "\U0001f600")]
     chats = {c: chooser.choices(choices, [9, 3, 1, 1, 1], k=chooser.randrange(6)) for c in range(-50, 400)}
@@ -52,7 +52,7 @@ def test_nodes_equal_those_of_a_plain_trie_wherever_shards_end(spark, turns_of,
     listed = spark.createDataFrame(pa.table({"conv_id": list(chats)}))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
     try:
-        found = report(build_trie(turns_of(rows), listed, shard_conversations=shard_conversations))
+        found = report(build_trie(turns_of(rows), listed, None, *shard_sizes))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == brute_force.trie_nodes(chats)

@@ -56,11 +56,6 @@ def ordered_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
 
-def original_id(column: str) -> Column:
-    """The inverse of ``ordered_id``."""
-    return F.nullif(F.col(column), F.lit(LAST_ID))
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would compute it anew for each call of a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -71,13 +71,14 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     row ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets, and the ``kept`` bytes, which may end
     inside a character. Other columns are ignored.
 
-    A null text is empty, and a null id comes last. Repeated rows are one document and get the same result;
-    different texts under one id are ordered by their hash. An empty table gives an empty result.
+    A null text is empty, one of any length is scanned whole, and a null id comes last. Repeated rows are one document
+    and get the same result; different texts under one id are ordered by their hash. An empty table gives no rows.
     """
     if min_length < 1:
         raise ValueError("The minimum length must be positive.")
     spark = docs.sparkSession
-    texts = docs.select(corpus.ordered_id().alias("id"), corpus.text_bytes().alias("data"))
+    texts = docs.select(F.col("doc_id").cast("long"), corpus.ordered_id(), corpus.text_bytes())
+    texts = texts.toDF("doc_id", "id", "data")
     n_bytes = texts.select(F.sum(F.length("data"))).first()[0] or 0
     n_buckets = max(4 * corpus.shuffle_partitions(spark), n_bytes // BUCKET_BYTES)
 
@@ -99,9 +100,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
     removed = by_bucket(pieces).applyInArrow(lambda rows: _removed(rows, min_length), _REMOVED_DDL)
     spans = removed.groupBy("id").agg(F.collect_list(F.struct("version", "start", "end")).alias("spans"))
-    marked = texts.join(spans, "id", "left").select(
-        corpus.original_id("id").alias("doc_id"), "data", F.xxhash64("data").alias("version"), "spans"
-    )
+    marked = texts.join(spans, "id", "left").select("doc_id", "data", F.xxhash64("data").alias("version"), "spans")
     result_ddl = "doc_id bigint, n_bytes bigint, removed array<struct<start:int,end:int>>, kept binary"
     return corpus.map_batches(marked, _cut_out, result_ddl)
 

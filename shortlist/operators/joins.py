@@ -60,8 +60,8 @@ def skew_join(
 
 
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """A stored table of a few numbers per row, marked for broadcast if counting shows that it is small enough."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+    """A stored table of numbers, marked for broadcast if counting shows that they are few enough."""
+    return F.broadcast(keys) if keys.count() * len(keys.columns) <= MAX_BROADCAST_KEYS else keys
 
 
 def narrow_to(rows: DataFrame, row_hash: str, keys: DataFrame) -> DataFrame:

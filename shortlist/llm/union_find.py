@@ -34,7 +34,8 @@ def roots(links: DataFrame, rows_per_task: int = 10_000, links_per_task: int = L
     forest = materialize(forest, "links")
     n_tasks = forest.count() // links_per_task + 1
     while True:
-        by_node = forest.repartition("node").coalesce(n_tasks).sortWithinPartitions("node")
+        # Fully sorted, a task that is run again gives the very same trees.
+        by_node = forest.repartition("node").coalesce(n_tasks).sortWithinPartitions("node", "root")
         forest = materialize(by_node.mapInArrow(unite, _LINKS_DDL).distinct().coalesce(n_tasks), "forest")
         roles = forest.selectExpr("stack(2, node, 1, root, 0) AS (node, is_child)").groupBy("node")
         if roles.agg(F.sum("is_child").alias("up"), F.count("*").alias("n")).where("up > 0 AND n > 1").isEmpty():

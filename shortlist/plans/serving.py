@@ -26,7 +26,7 @@ from shortlist.sources.folders import ParquetFolders
 from shortlist.sources.store import DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic
-from shortlist.workspace import cached, materialize, scratch_folder, write_table
+from shortlist.workspace import cached, materialize, prefetched, scratch_folder, write_table
 
 
 def route_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +84,11 @@ def ingest_and_reply(spark: SparkSession, tables_dir: str, folder: str | None =
     with cached(judged) as envelopes:
         write_table(distinct_messages(answers.as_rejects(envelopes)), f"{folder}/quarantine")
         ingests, store = envelopes.where("is_valid"), DatasetStore(spark, f"{folder}/store")
-        store.put(requests.latest_payloads(ingests))
         answered = distinct_messages(requests.with_answer(ingests).select(*MESSAGE_ID, "dataset_name", "best"))
-        reply = replies.ingest_response(F.col("dataset_name"), replies.answer_rows(F.col("best")))
-        return _publish(answered, reply, "dataset_name", folder)
+        with prefetched(answered):
+            store.put(requests.latest_payloads(ingests))
+            reply = replies.ingest_response(F.col("dataset_name"), replies.answer_rows(F.col("best")))
+            return _publish(answered, reply, "dataset_name", folder)
 
 
 def replay_and_reply(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Spark renders a plan for its listeners after every adaptive step. The short form is much cheaper.
     "spark.sql.ui.explainMode": "simple",
+    # A lookup may name thousands of small folders, each of which would get a task of its own to list it.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
 }
 
 

@@ -142,7 +142,7 @@ class KeyedTable:
         """The directory's rows for the partitions in which some keys would lie."""
         if self._depths(base) == [0]:
             return self._directory(base)
-        parts = keys.select(F.xxhash64(F.expr(self.stem)).alias("key_hash")).select(self._candidates(base).alias("part"))
+        parts = keys.selectExpr(f"xxhash64({self.stem}) AS key_hash").select(self._candidates(base).alias("part"))
         return self._directory(base).join(parts.distinct(), "part", "left_semi")
 
     def _folder(self, written_by: str, part: int | None = None) -> str:

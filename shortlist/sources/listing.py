@@ -14,6 +14,7 @@ from shortlist.operators.probing import listed_names
 from shortlist.sources.commits import CommitTable
 from shortlist.sources.files import escape_glob, exists, glob_descending, qualified
 from shortlist.sources.keyed import ROWS_PER_PARTITION, KeyedTable
+from shortlist.workspace import meanwhile
 
 
 def list_files(spark: SparkSession, *patterns: str) -> DataFrame:
@@ -72,8 +73,10 @@ class IndexedListing:
 
     def keys_for(self, probes: DataFrame) -> DataFrame:
         """A listing that answers some ``clean_name`` values as the whole current one would."""
-        self.refresh()
-        return self.names.read(probes).select(object_key(F.col("clean_name")).alias("object_key"))
+        # A batch's probes are cached, so they can be read from their topic while the index is checked.
+        with meanwhile(self.spark, probes.count):
+            self.refresh()
+        return self.names.read_stems(probes).select(object_key(F.col("clean_name")).alias("object_key"))
 
     def refresh(self) -> None:
         """Bring the index up to date."""

@@ -54,7 +54,7 @@ class KeyIndex(MicroBatchJob):
     def keys_for(self, probes: DataFrame) -> DataFrame:
         """A listing that answers some ``clean_name`` values as the whole store would."""
         wanted = probes.select(object_key(F.col("clean_name")).alias("probe_key"))
-        return self.entries.read(wanted).select(F.col("probe_key").alias("object_key"))
+        return self.entries.read_stems(wanted).select(F.col("probe_key").alias("object_key"))
 
 
 def _entries_of(keys: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from shortlist.sources.store import ArchiveIndex, DatasetStore
 from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic, ReplySink
 from shortlist.streaming.job import MicroBatchJob, request_stream
-from shortlist.workspace import cached, meanwhile, scratch_folder
+from shortlist.workspace import cached, meanwhile, prefetched, scratch_folder
 
 QUARANTINE_DDL = "appended_at timestamp_ntz, msg_partition bigint, msg_offset bigint, reason string, msg_value binary"
 
@@ -60,8 +60,9 @@ class RankingService(MicroBatchJob):
         )
         with (
             meanwhile(self.spark, lambda: self.store.put(requests.latest_payloads(ingests), batch)) as stored,
+            prefetched(requests.with_answer(ingests).select(*MESSAGE_ID, "n_records", "best")) as ranked,
             cached(answers.trace_requests(messages, messages, self.store.path_root)) as traced,
-            cached(answers.answer_requests(traced, requests.with_answer(ingests), targets)) as answered,
+            cached(answers.answer_requests(traced, ranked, targets)) as answered,
         ):
             self.quarantine.append(answers.as_rejects(answered), batch)
             name = name_in_path(F.col("path"), self.store.path_root)

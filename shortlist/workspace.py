@@ -87,6 +87,13 @@ def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[Fut
         outcome.result()
 
 
+@contextmanager
+def prefetched(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a block, and begin to compute them while it does other work first."""
+    with cached(rows), meanwhile(rows.sparkSession, rows.count):
+        yield rows
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python tasks import this package from the folder it runs in, in case it isn't installed."""
     root, environment = str(Path(__file__).resolve().parents[1]), spark.sparkContext.environment

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions import envelopes
 from shortlist.functions.envelopes import NAME_KEY, PAYLOAD_KEY
 from shortlist.functions.times import to_clock_time
 from shortlist.operators.ranking import count_records
@@ -44,7 +43,7 @@ def restore_envelopes(spark: SparkSession, path: str, store: DatasetStore) -> No
     """Put every dataset of an export into a store, also one without records. A damaged line fails it as a whole."""
     lines = spark.read.text(escape_glob(path))
     written_at = to_clock_time(F.col("_metadata.file_modification_time")).alias("written_at")
-    parsed = lines.select(F.parse_json("value").alias("envelope"), written_at)
-    name = F.variant_get("envelope", f"$.{NAME_KEY}", "string").alias("dataset_name")
-    rows = F.posexplode(envelopes.payload_rows(F.col("envelope"), "variant")).alias("row_pos", "payload")
-    store.put(parsed.select(name, "written_at", rows))
+    # Each row is parsed into a variant of its own, since a whole envelope may be too large for one.
+    envelope = F.from_json("value", f"{NAME_KEY} string, {PAYLOAD_KEY} array<variant>", {"mode": "FAILFAST"})
+    parsed = lines.select(written_at, F.inline(F.array(envelope)).alias("dataset_name", "rows"))
+    store.put(parsed.select("dataset_name", "written_at", F.posexplode("rows").alias("row_pos", "payload")))

@@ -12,7 +12,7 @@ from shortlist.operators.probing import with_clean_name
 from shortlist.operators.requests import route_messages
 from shortlist.operators.sketches import merge_frequent_items
 from shortlist.sources.commits import CommitTable
-from shortlist.sources.queue import TimedQueue
+from shortlist.sources.queue import Span, TimedQueue
 from shortlist.sources.tables import MESSAGE_DDL, Tables
 from shortlist.streaming.job import CAPTURE_LAG, ONLY_TOPIC, MicroBatchJob, Progress, WaitingJob, captured, probe_stream
 from shortlist.workspace import cached, scratch_folder
@@ -87,16 +87,17 @@ class FollowUps(WaitingJob):
     """Matches each probe with its client's first request for that dataset in the next ten minutes.
 
     A join on that interval would pair every probe of a busy client with all its requests. Walking both
-    topics backwards in time and remembering the last request seen gives each probe just the first. A probe waits
-    until the request topic has passed its match or its deadline, and a request until both topics have passed it.
+    topics backwards in time and remembering the last request seen gives each probe just the first. A message is held
+    back until both topics have passed its time. After that only a probe without a match waits, up to its deadline.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, f"{folder}/checkpoint")
         message = "msg_partition bigint, msg_offset bigint"
         result = f"{message}, follow_up string, request_partition bigint, request_offset bigint"
-        event = "topic string, appended_at timestamp_ntz, client_id bigint, name string, route string"
-        self._waiting = self.keep(CommitTable(spark, f"{folder}/waiting", f"{result}, {event}"))
+        event = f"topic string, appended_at timestamp_ntz, {message}, client_id bigint, name string, route string"
+        self._held = self.keep(TimedQueue(spark, f"{folder}/held", event, "appended_at"))
+        self._waiting = self.keep(CommitTable(spark, f"{folder}/waiting", event))
         self._settled = CommitTable(spark, f"{folder}/follow_ups", result)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -111,33 +112,42 @@ class FollowUps(WaitingJob):
         return routed.select("topic", *ARRIVAL, "client_id", name.alias("name"), route.alias("route"))
 
     def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
-        events = messages.dropna(subset=["client_id", "name"]).union(self._waiting.read(batch).select(messages.columns))
-        time, is_probe, request = F.col("appended_at"), F.col("topic") == PROBES, F.col("request")
-        order = [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)]
-        backwards = Ordering(["client_id", "name"], order, time_stretch(events, "appended_at"))
-        deadline = time + F.lit(FOLLOW_UP_WINDOW)
-        may_change = F.coalesce(request["appended_at"], deadline) >= progress[REQUESTS].end
-        may_follow = time >= F.least(progress[REQUESTS].end, progress[PROBES].end)
-        matched = (
-            backwards.with_latest(events, "request", F.when(~is_probe, F.struct(*ARRIVAL, "route")))
-            .withColumn("request", F.when(request["appended_at"] <= deadline, request))
-            .withColumns(
-                {
-                    "follow_up": F.coalesce(request["route"], F.lit("none")),
-                    "request_partition": request["msg_partition"],
-                    "request_offset": request["msg_offset"],
-                    "must_wait": F.when(is_probe, may_change).otherwise(may_follow),
-                }
-            )
-        )
-        with cached(matched):
-            self._settled.append(matched.where(is_probe & ~F.col("must_wait")), batch)
-            self._waiting.replace(matched.where("must_wait"), batch)
+        span, events = _of_both(progress), messages.dropna(subset=["client_id", "name"])
+        self._held.hold(events, span, batch)
+        due = events.where(F.col("appended_at") < span.end).union(self._held.within(span))
+        must_wait = F.col("request").isNull() & (F.col("appended_at") + F.lit(FOLLOW_UP_WINDOW) >= span.end)
+        with cached(_matched_probes(due.union(self._waiting.read(batch).drop("commit_no")))) as probes:
+            self._settled.append(probes.where(~must_wait), batch)
+            self._waiting.replace(probes.where(must_wait), batch)
 
     def results(self) -> DataFrame:
         """A row for every probe so far. Those that still wait have their match by what has been seen."""
-        settled = self._settled.read().drop("commit_no")
-        return settled.union(self._waiting.read().where(F.col("topic") == PROBES).select(settled.columns))
+        settled, held = self._settled.read().drop("commit_no"), self._held.within(_of_both(self.progress()).rest())
+        waiting = _matched_probes(held.union(self._waiting.read().drop("commit_no")))
+        return settled.union(waiting.select(settled.columns))
+
+
+def _of_both(progress: Progress) -> Span:
+    return Span(*map(min, progress[REQUESTS], progress[PROBES]))
+
+
+def _matched_probes(events: DataFrame) -> DataFrame:
+    """The probes among some messages, each with the first ``request`` among them that follows it in time."""
+    time, is_probe, request = F.col("appended_at"), F.col("topic") == PROBES, F.col("request")
+    order = [time.desc(), is_probe, *map(F.desc, MESSAGE_ID)]
+    backwards = Ordering(["client_id", "name"], order, time_stretch(events, "appended_at"))
+    return (
+        backwards.with_latest(events, "request", F.when(~is_probe, F.struct(*ARRIVAL, "route")))
+        .where(is_probe)
+        .withColumn("request", F.when(request["appended_at"] <= time + F.lit(FOLLOW_UP_WINDOW), request))
+        .withColumns(
+            {
+                "follow_up": F.coalesce(request["route"], F.lit("none")),
+                "request_partition": request["msg_partition"],
+                "request_offset": request["msg_offset"],
+            }
+        )
+    )
 
 
 def probe_follow_up(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

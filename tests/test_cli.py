@@ -1,6 +1,7 @@
 """The command line, from loading a store to serving it."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -66,3 +67,18 @@ def test_both_services_share_a_store(spark, tmp_path):
     main(["compact-store", *store])
     statuses = serve("serve-probes", "probe_requests", "--start", "2025-03-09T01:00:01")
     assert statuses == ["exists", "exists", "not exist"]
+
+
+def test_failed_probes_are_answered_again_from_an_inventory(spark, tmp_path):
+    tables = sample.write_tables(
+        tmp_path / "tables",
+        probe_requests=sample.messages(["a", "b", "a"]),
+        store_objects=[{"object_key": "files/a.parquet/part-0"}],
+        store_outages=[{"outage_id": 1, "started_at": sample.START, "ended_at": sample.START + timedelta(seconds=2)}],
+    )
+    inputs = {"--source": "probe_requests", "--inventory": "store_objects", "--outages": "store_outages"}
+    options = [f"{option}={tables}/{table}.parquet" for option, table in inputs.items()]
+    for command in ("serve-probes", "redrive-probes"):
+        main([command, *options, f"--replies={tmp_path}/{command}", f"--checkpoint={tmp_path}/{command}-ck", "--drain"])
+    assert replies(spark, tmp_path / "serve-probes") == ["error", "error", "exists"]
+    assert replies(spark, tmp_path / "redrive-probes") == ["exists", "not exist"]

@@ -109,8 +109,9 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, prior: float | None = None,
     """Learn from all ``docs``, of which those whose ``doc_id`` is in ``trusted`` are known to be good.
 
     ``prior`` is the share of good documents, estimated if it isn't given. Repeated rows of ``docs`` count again,
-    those of ``trusted`` don't, and a null id is never trusted. Texts without words take no part. With no trusted
-    document there is nothing to tell apart, and the model accepts every text that has words.
+    those of ``trusted`` don't, and a null id is never trusted. Texts without words take no part, and all others are
+    read whole, however long. With no trusted document there is nothing to tell apart, and the model accepts every
+    text that has words. Other columns are ignored.
     """
 
     def vectors(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -25,10 +25,10 @@ def replayed(spark, root: Path | str, scratch: Path, *names: str) -> dict[str, l
     return {path.removeprefix(f"{root}/"): outcome for path, outcome in answers + rejects}
 
 
-def damage_pages(file: Path) -> None:
-    """Overwrite the start of a file's data and leave its footer whole."""
+def damage_pages(file: Path, start: int = 4) -> None:
+    """Overwrite some of a file's data, by default its first page, and leave its footer whole."""
     content = file.read_bytes()
-    file.write_bytes(content[:4] + b"\xff" * 40 + content[44:])
+    file.write_bytes(content[:start] + b"\xff" * 40 + content[start + 40 :])
 
 
 def test_a_scheme_that_only_the_session_knows_is_listed_replayed_and_imported(spark, tmp_path):
@@ -105,3 +105,22 @@ def test_large_files_are_known_by_their_footers_alone(spark, tmp_path, monkeypat
     (root / "broken" / "1").write_text("This isn't Parquet. " * 200)
     assert pq.read_metadata(root / "mixed" / "0").serialized_size < 1_500 < (root / "mixed" / "1").stat().st_size
     assert replayed(spark, root, tmp_path, "mixed", "broken") == {"mixed": [4.0, 3.0, 2.0, 1.0], "broken": "unreadable"}
+
+
+def test_a_damaged_page_in_a_large_file_spoils_only_its_own_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_LOADED_BYTES", 0)
+    root, names = tmp_path / "files", ("whole", "early", "late", "empty")
+    rows = pa.table({"data": [[{"rating": float(k)}] for k in range(6)]})
+    files = {name: root / f"{name}.parquet" / "part-0" for name in names}
+    for name, file in files.items():
+        file.parent.mkdir(parents=True)
+        pq.write_table(rows[: 0 if name == "empty" else None], file, row_group_size=2)
+    damage_pages(files["early"])
+    damage_pages(files["late"], pq.read_metadata(files["late"]).row_group(2).column(0).dictionary_page_offset)
+
+    answers = replayed(spark, root, tmp_path, *(f"{name}.parquet" for name in names[:3]))
+    assert answers == {"whole.parquet": [5, 4, 3, 2, 1], "early.parquet": "unreadable", "late.parquet": "unreadable"}
+    store = DatasetStore(spark, str(tmp_path / "store"))
+    outcomes = dict(import_folders(spark, str(root), store).drop("n_data_files").collect())
+    assert outcomes == {"whole": "imported", "early": "unreadable", "late": "unreadable", "empty": "imported"}
+    assert dict(store.catalog().selectExpr("dataset_name", "best.rating").collect()) == {"whole": [5, 4, 3, 2, 1]}

@@ -1,10 +1,12 @@
 """Sessions and sliding windows over both topics.
 
-A session or window is appended to its table once no message can change it any more. Until then it is kept in a
-table of open ones, so a report is complete at any time, however far one topic is behind the other.
+A session or window is appended to its table once no message can change it any more. Until then a batch's counts wait
+in a queue, where they are written once. So a batch costs no more however far one topic is behind the other, and a
+report, which adds what still waits, is complete at any time.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.times import slot_start, time_slot
 from shortlist.operators.messages import ARRIVAL, PROBES, REQUESTS
 from shortlist.sources.commits import CommitTable
+from shortlist.sources.queue import Span, TimedQueue
 from shortlist.sources.tables import MESSAGE_DDL, Tables
 from shortlist.streaming.job import CAPTURE_LAG, Progress, WaitingJob, captured
 from shortlist.workspace import cached, scratch_folder
@@ -23,13 +26,18 @@ LATE_AFTER = timedelta(minutes=10)
 
 
 class ClientSessions(WaitingJob):
-    """Cuts each client's messages on both topics into sessions, and appends closed ones to ``folder``."""
+    """Cuts each client's messages on both topics into sessions, and appends closed ones to ``folder``.
+
+    Parts of sessions are held until both topics have reached their start. Only the sessions that are under way at
+    that time, at most one for each client, are carried from batch to batch.
+    """
 
     SCHEMA = "client_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_probes bigint, n_requests bigint"
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
         super().__init__(spark, f"{folder}/checkpoint")
         self.gap = gap
+        self._held = self.keep(TimedQueue(spark, f"{folder}/held", self.SCHEMA, "started_at"))
         self._open = self.keep(CommitTable(spark, f"{folder}/open", self.SCHEMA))
         self._closed = CommitTable(spark, f"{folder}/sessions", self.SCHEMA)
 
@@ -46,24 +54,36 @@ class ClientSessions(WaitingJob):
             F.count_if(topic == PROBES).alias("n_probes"),
             F.count_if(topic == REQUESTS).alias("n_requests"),
         )
-        parts = parts.drop("slot").unionByName(self._open.read(batch).drop("commit_no"))
+        span = _of_both(progress)
+        with cached(parts.drop("slot")) as parts:
+            self._held.hold(parts, span, batch)
+            due = parts.where(F.col("started_at") < span.end).union(self._held.within(span))
+            is_closed = F.col("ended_at") + F.lit(self.gap) < span.end
+            with cached(self._joined(due.union(self._open.read(batch).drop("commit_no")))) as sessions:
+                self._closed.append(sessions.where(is_closed), batch)
+                self._open.replace(sessions.where(~is_closed), batch)
+
+    def sessions(self) -> DataFrame:
+        """All sessions so far, closed and open."""
+        waiting = self._open.read().drop("commit_no").union(self._held.within(_of_both(self.progress()).rest()))
+        return self._closed.read().drop("commit_no").union(self._joined(waiting))
+
+    def _joined(self, parts: DataFrame) -> DataFrame:
+        """The sessions that some parts, which may overlap, add up to."""
         in_order = Window.partitionBy("client_id").orderBy("started_at", "ended_at")
         reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         start = F.when(F.col("started_at") <= reached + F.lit(self.gap), None).otherwise(F.col("started_at"))
-        sessions = (
+        return (
             parts.withColumn("start", start)
             .withColumn("start", F.max("start").over(in_order))
             .groupBy("client_id", F.col("start").alias("started_at"))
             .agg(F.max("ended_at").alias("ended_at"), *(F.sum(n).alias(n) for n in ("n_probes", "n_requests")))
         )
-        is_closed = F.col("ended_at") + F.lit(self.gap) < F.least(progress[REQUESTS].end, progress[PROBES].end)
-        with cached(sessions):
-            self._closed.append(sessions.where(is_closed), batch)
-            self._open.replace(sessions.where(~is_closed), batch)
 
-    def sessions(self) -> DataFrame:
-        """All sessions so far, closed and open."""
-        return self._closed.read().union(self._open.read()).drop("commit_no")
+
+def _of_both(progress: Progress) -> Span:
+    """The times that a batch settles for the two topics together."""
+    return Span(*map(min, progress[REQUESTS], progress[PROBES]))
 
 
 def client_sessions(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
@@ -87,7 +107,11 @@ class TrafficWindows(WaitingJob):
         super().__init__(spark, f"{folder}/checkpoint")
         window = "topic string, window_start timestamp_ntz, n_messages bigint"
         # Open windows are counted per client, which makes the distinct count exact without a set in one row.
-        self._open = self.keep(CommitTable(spark, f"{folder}/open", f"{window}, client_id bigint, n_bytes bigint"))
+        counts = f"{window}, client_id bigint, n_bytes bigint, open_until timestamp_ntz"
+        self._held = {
+            topic: self.keep(TimedQueue(spark, f"{folder}/held/{topic}", counts, "open_until"))
+            for topic in (REQUESTS, PROBES)
+        }
         self._closed = CommitTable(spark, f"{folder}/windows", f"{window}, n_clients bigint, n_bytes bigint")
         self._late = CommitTable(spark, f"{folder}/late", f"topic string, {MESSAGE_DDL}")
 
@@ -107,30 +131,35 @@ class TrafficWindows(WaitingJob):
         slot = F.col("slot")
         self._late.append(messages.where(slot.isNull()), batch)
         starts = F.explode(F.sequence(slot - (WINDOW_LENGTH // WINDOW_SLIDE - 1), slot))
-        counted = messages.withColumn("slot", starts).withColumn("n_messages", F.lit(1).cast("long"))
-        counted = counted.withColumn("window_start", slot_start(slot, WINDOW_SLIDE))
-        earlier = self._open.read(batch).drop("commit_no")
-        per_client = earlier.unionByName(counted.select(earlier.columns)).groupBy("topic", "window_start", "client_id")
-        per_client = per_client.agg(F.sum("n_messages").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
-        reached = F.when(F.col("topic") == PROBES, progress[PROBES].end).otherwise(progress[REQUESTS].end)
-        is_closed = F.col("window_start") + F.lit(WINDOW_LENGTH + LATE_AFTER) <= reached
-        with cached(per_client):
-            self._closed.append(_per_window(per_client.where(is_closed)), batch)
-            self._open.replace(per_client.where(~is_closed), batch)
+        in_windows = messages.withColumn("slot", starts).withColumn("window_start", slot_start(slot, WINDOW_SLIDE))
+        per_client = in_windows.groupBy("topic", "window_start", "client_id")
+        per_client = per_client.agg(F.count("*").alias("n_messages"), F.sum("n_bytes").alias("n_bytes"))
+        open_until = F.col("window_start") + F.lit(WINDOW_LENGTH + LATE_AFTER - timedelta.resolution)
+        with cached(per_client.withColumn("open_until", open_until)) as counts:
+            due = []
+            for topic, queue in self._held.items():
+                own, span = counts.where(F.col("topic") == topic), progress[topic]
+                queue.hold(own, span, batch)
+                due += [own.where(F.col("open_until") < span.end), queue.within(span)]
+            self._closed.append(_per_window(due), batch)
 
     def windows(self) -> DataFrame:
         """All windows so far, closed and open."""
-        return self._closed.read().drop("commit_no").unionByName(_per_window(self._open.read()))
+        progress = self.progress()
+        waiting = [queue.within(progress[topic].rest()) for topic, queue in self._held.items()]
+        return self._closed.read().drop("commit_no").unionByName(_per_window(waiting))
 
     def late_messages(self) -> DataFrame:
         """The messages that came too late for any window."""
         return self._late.read().drop("commit_no")
 
 
-def _per_window(per_client: DataFrame) -> DataFrame:
+def _per_window(counts: list[DataFrame]) -> DataFrame:
+    """Totals of counts by window and client, of which several batches may have added one each."""
+    per_client = reduce(lambda left, right: left.unionByName(right), counts)
     return per_client.groupBy("topic", "window_start").agg(
         F.sum("n_messages").alias("n_messages"),
-        F.count("client_id").alias("n_clients"),
+        F.count_distinct("client_id").alias("n_clients"),
         F.sum("n_bytes").alias("n_bytes"),
     )
 

@@ -1,6 +1,7 @@
 """What stream jobs keep between batches: when it is settled, that it stays bounded, and that replies leave once."""
 
 import os
+import random
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
@@ -20,6 +21,7 @@ from shortlist.streaming.drills import failed_probe_redrive
 from shortlist.streaming.job import probe_stream
 from shortlist.streaming.probing import ProbeService, in_listing, probe_live_store
 from shortlist.streaming.redrive import ProbeRedrive
+from shortlist.streaming.traffic import ClientSessions, TrafficWindows
 from tests import sample
 from tests.test_stream_cases import INGEST, MICROSECOND, at, message
 
@@ -109,6 +111,43 @@ def test_state_and_the_bytes_of_a_batch_stay_bounded(spark, tmp_path, max_lag):
     assert all(counts[:n_tables] == n_folders[3][:n_tables] for counts in n_folders[3:9])
 
 
+def visits(number: int, n_clients: int = 1_000) -> list[dict]:
+    """One message from each of many new clients, two hours after those of the number before."""
+    clients = random.Random(number).sample(range(2**60), n_clients)
+    times = dict.fromkeys(("appended_at", "sent_at"), at(120 * number))
+    return [message(number * n_clients + k, 0) | times | {"client_id": client} for k, client in enumerate(clients)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "report", "n_rows"),
+    [(ClientSessions, ClientSessions.sessions, 5_000), (TrafficWindows, TrafficWindows.windows, 24)],
+    ids=["sessions", "windows"],
+)
+def test_traffic_that_waits_is_written_once_and_freed_when_settled(spark, tmp_path, kind, report, n_rows):
+    first = visits(0)
+    requests = deliver(tmp_path / "tables", REQUESTS, first[:1])
+    # A partition that falls silent holds everything back for as long as the lag allows.
+    probes = deliver(tmp_path / "tables", PROBES, [first[0] | {"msg_partition": 1}, *first], *map(visits, range(1, 5)))
+    work, seen, n_bytes = tmp_path / "work", set(), []
+
+    class Gauge:
+        def tidy(self, batch: str | None = None) -> None:
+            files = set(work.rglob("*.parquet"))
+            n_bytes.append(sum(file.stat().st_size for file in files - seen))
+            seen.update(files)
+
+    job, lag = kind(spark, str(work)), timedelta(days=9)
+    job.keep(Gauge())
+    topics = {REQUESTS: FileTopic(requests.path, lag), PROBES: FileTopic(probes.path, lag)}
+    job.catch_up(job.subscribe(topics, batch_size=1))
+    assert max(n_bytes[1:5]) < 1.1 * n_bytes[1]
+    while_waiting = sorted(report(job).collect())
+    job.finish()
+    job._tidy(None)
+    assert len(while_waiting) == n_rows and sorted(report(job).collect()) == while_waiting
+    assert not list((work / "held").rglob("*.parquet"))
+
+
 def test_a_batch_that_fails_after_publishing_sends_nothing_again(spark, tmp_path, monkeypatch):
     topic, sink = deliver(tmp_path, PROBES, sample.messages(["a", "b"])), RecordingSink()
 

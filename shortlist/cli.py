@@ -97,6 +97,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace, location: str) -> Dat
 def _serve(spark: SparkSession, args: argparse.Namespace, job: MicroBatchJob, messages: DataFrame) -> None:
     if args.drain:
         job.catch_up(messages)
+        for path in job.leftovers():
+            print(path)
     else:
         job.start(messages)
         spark.streams.awaitAnyTermination()

@@ -103,23 +103,28 @@ class CommitTable:
                 remove_own(self.spark, folder)
         return [folder for folder in superseded if exists(self.spark, folder)]
 
-    def tidy(self, batch: str | None = None) -> None:
+    def tidy(self, batch: str | None = None) -> list[str]:
         """Forget what was superseded before a batch, or by now. For state, whose earlier batches never come again."""
         needed = self.commits(before=batch)
-        for commit in list(self._newest_first()):
-            if needed and commit.number < needed[0].number:
-                self.forget(commit)
-
-    def forget(self, commit: Commit) -> None:
-        """Delete a commit, if this object wrote it, and unless it is the initial load also the memory of its tag."""
-        if _name_of(commit.folder) in self._written:
-            if commit.tag != INITIAL_LOAD:
-                remove_own(self.spark, commit.folder + _DONE)
-                notes = f"{self.root}/{_TAGS}/{commit.tag}"
-                is_only_attempt = len(list(glob_descending(self.spark, f"{escape_glob(notes)}/*"))) == 1
-                remove_own(self.spark, notes if is_only_attempt else f"{notes}/{_name_of(commit.folder)}")
-            remove_own(self.spark, commit.folder)
-            self._written.remove(_name_of(commit.folder))
+        old = [commit for commit in self._newest_first() if needed and commit.number < needed[0].number]
+        return [path for commit in old for path in self.forget(commit)]
+
+    def forget(self, commit: Commit) -> list[str]:
+        """Delete a commit, and unless it is the initial load also the memory of its tag.
+
+        If another object wrote it, its paths are returned instead.
+        """
+        name, paths = _name_of(commit.folder), [commit.folder]
+        if commit.tag != INITIAL_LOAD:
+            notes = f"{self.root}/{_TAGS}/{commit.tag}"
+            is_only_attempt = len(list(glob_descending(self.spark, f"{escape_glob(notes)}/*"))) == 1
+            paths = [commit.folder + _DONE, notes if is_only_attempt else f"{notes}/{name}", *paths]
+        if name not in self._written:
+            return paths
+        for path in paths:
+            remove_own(self.spark, path)
+        self._written.remove(name)
+        return []
 
     def parts(self, commit: Commit) -> list[str]:
         """The data files or the partition folders of a commit."""

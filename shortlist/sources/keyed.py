@@ -106,18 +106,19 @@ class KeyedTable:
                     written = self._write(placed.withColumn("part", _partition(f"{_DEPTH} + n_bits")), splits)
                     self.log.replace(written.union(self._directory(base).join(touched, "part", "left_anti")))
 
-    def tidy(self, batch: str | None = None) -> None:
+    def tidy(self, batch: str | None = None) -> list[str]:
         """Compact the table if that is due. Call it where nobody waits, such as between batches.
 
         What the last compaction superseded is deleted only now, when no retry or reader still needs it. Given
         the ``batch`` of a stream, whose earlier ones never come again, their tags are forgotten too.
+        Returns the superseded paths that others wrote.
         """
         _, updates = self._state()
-        if len(updates) >= self.compact_after or sum(self._bytes_in(x.folder) for x in updates) > MAX_LOG_BYTES:
-            self.release()
-            if batch:
-                self.log.tidy()
-            self.compact()
+        if len(updates) < self.compact_after and sum(self._bytes_in(x.folder) for x in updates) <= MAX_LOG_BYTES:
+            return []
+        others = self.release() + (self.log.tidy() if batch else [])
+        self.compact()
+        return others
 
     def release(self) -> list[str]:
         """Delete the superseded folders that this object wrote, and return those that others did."""

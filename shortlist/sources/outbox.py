@@ -54,9 +54,9 @@ class Outbox:
         self.sink.publish(unsent, batch)
         touch(self.spark, sent)
 
-    def tidy(self, batch: str | None = None) -> None:
-        """Delete the replies of batches that can't come again."""
-        self._staged.tidy(batch)
+    def tidy(self, batch: str | None = None) -> list[str]:
+        """Delete the replies of batches that can't come again, and return those that an earlier run stored."""
+        return self._staged.tidy(batch)
 
 
 @dataclass(frozen=True)

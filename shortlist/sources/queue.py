@@ -52,13 +52,13 @@ class TimedQueue:
         rows = self.spark.read.schema(self.schema).parquet(*(escape_glob(x) for x in folders if _slot_of(x) in slots))
         return rows.where((F.col(self.time) >= clock_time(span.since)) & (F.col(self.time) < span.end))
 
-    def tidy(self, batch: str | None = None) -> None:
-        """Delete the slots that had passed before a batch, or that have by now."""
-        first = self._slot_at(self._last_span.since if batch else self._last_span.until)
+    def tidy(self, batch: str | None = None) -> list[str]:
+        """Delete the slots that had passed before a batch, or that have by now. Those of others are returned."""
+        first, others = self._slot_at(self._last_span.since if batch else self._last_span.until), []
         for commit in self._log.commits(before=batch):
-            self._log.release_parts(commit, lambda name: _slot_of(name) < first)
-            if not self._log.parts(commit):
-                self._log.forget(commit)
+            passed = self._log.release_parts(commit, lambda name: _slot_of(name) < first)
+            others += self._log.forget(commit) if passed == self._log.parts(commit) else passed
+        return others
 
     def _slot_at(self, time: datetime) -> int:
         return (time - datetime(1970, 1, 1)) // self.slot_width

@@ -1,5 +1,6 @@
 """What the streaming jobs share: starting them, dropping repeated rows, harmless retries and bounded state."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -13,12 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from shortlist.operators.messages import PROBES, REQUESTS, both_topics, distinct_messages
 from shortlist.session import configure
 from shortlist.sources.commits import CommitTable
+from shortlist.sources.files import exists
 from shortlist.sources.outbox import Outbox
 from shortlist.sources.queue import Span
 from shortlist.sources.tables import MESSAGE_DDL, Tables
 from shortlist.sources.topics import Ends, FileTopic, ReplySink, Topic
 from shortlist.workspace import cached, scratch_scope
 
+log = logging.getLogger(__name__)
+
 # The name of a topic that is read alone.
 ONLY_TOPIC = ""
 # For each topic the times that a batch settles. All its messages before their end have been seen.
@@ -34,8 +38,11 @@ _MARKS_DDL = "topic string, msg_partition bigint, top_offset bigint, last struct
 class State(Protocol):
     """Something that a job keeps between batches."""
 
-    def tidy(self, batch: str | None = None) -> None:
-        """Free what not even a retry of this batch would read. Without a batch, none can come again."""
+    def tidy(self, batch: str | None = None) -> list[str]:
+        """Free what not even a retry of this batch would read. Without a batch, none can come again.
+
+        What an earlier run wrote isn't deleted, and its paths are returned.
+        """
 
 
 Kept = TypeVar("Kept", bound=State)
@@ -74,6 +81,7 @@ class MicroBatchJob(ABC):
     def __init__(self, spark: SparkSession, checkpoint: str):
         self.spark, self.checkpoint = configure(spark), checkpoint
         self._kept: list[State] = []
+        self._leftovers: set[str] = set()
         self._topics: dict[str, tuple[Topic, datetime]] = {}
         self._marks = self.keep(CommitTable(spark, f"{checkpoint}/marks", _MARKS_DDL))
 
@@ -121,6 +129,10 @@ class MicroBatchJob(ABC):
         if query.lastProgress and self._marks.commits()[-1].tag == f"{query.id}-{query.lastProgress.batchId}":
             self._tidy(None)
 
+    def leftovers(self) -> list[str]:
+        """The state of earlier runs that this one has found no longer to need. It may be removed at any time."""
+        return sorted(path for path in self._leftovers.copy() if exists(self.spark, path))
+
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, but the query's id then changes too.
         batch = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
@@ -135,8 +147,10 @@ class MicroBatchJob(ABC):
             self._tidy(batch)
 
     def _tidy(self, batch: str | None) -> None:
-        for state in self._kept:
-            state.tidy(batch)
+        found = {path for state in self._kept for path in state.tidy(batch)} - self._leftovers
+        if found:
+            log.warning("State of an earlier run is no longer needed and may be removed: %s", sorted(found))
+            self._leftovers |= found
 
     def _marks_after(self, messages: DataFrame, batch: str) -> DataFrame:
         reached = _with_topic(messages).select(*_PARTITION, "msg_offset", _position())
@@ -192,7 +206,7 @@ class WaitingJob(MicroBatchJob):
         nothing = self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet().limit(0)
         with scratch_scope(self.spark):
             self._settle(self.prepare(nothing), {name: span.rest() for name, span in self.progress().items()}, "end")
-            self._tidy("end")
+            self._tidy(None)
 
     def _settle(self, messages: DataFrame, progress: Progress, batch: str) -> None:
         """Advance by the spans of a batch's first attempt. The topics may have grown since that failed."""

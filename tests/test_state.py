@@ -2,6 +2,7 @@
 
 import os
 import random
+import shutil
 from dataclasses import dataclass, field
 from datetime import timedelta
 from pathlib import Path
@@ -59,6 +60,24 @@ class RecordingSink:
         self.sent += sorted(replies.selectExpr("msg_offset", "string(value)").collect())
 
 
+@dataclass
+class Gauge:
+    """Notes after each batch how many bytes it wrote below ``work``, and how many folders some ``tables`` have."""
+
+    work: Path
+    tables: tuple[str, ...] = ()
+    n_bytes: list[int] = field(default_factory=list)
+    n_folders: list[list[int]] = field(default_factory=list)
+    seen: set[Path] = field(default_factory=set)
+
+    def tidy(self, batch: str | None = None) -> list[str]:
+        files = set(self.work.rglob("*.parquet"))
+        self.n_bytes.append(sum(file.stat().st_size for file in files - self.seen))
+        self.seen |= files
+        self.n_folders.append([sum(1 for _ in (self.work / table).rglob("*/")) for table in self.tables])
+        return []
+
+
 def test_a_partition_that_is_yet_to_be_heard_is_waited_for_and_an_idle_one_is_not(spark, tmp_path):
     ahead = [message(0, 1), message(1, 30, "b")]
     topic = deliver(tmp_path / "tables", REQUESTS, ahead, [message(0, 0.5, partition=1)], [message(2, 90, "c")])
@@ -91,18 +110,10 @@ def test_a_retry_settles_what_its_first_attempt_did_although_the_topic_has_grown
 def test_state_and_the_bytes_of_a_batch_stay_bounded(spark, tmp_path, max_lag):
     batches = [[message(20 * k + n, 120 * k + n, os.urandom(500).hex()) for n in range(20)] for k in range(8)]
     path = deliver(tmp_path / "tables", REQUESTS, [message(0, -1, partition=1)], *batches).path
-    work, seen, n_bytes, n_folders = tmp_path / "work", set(), [], []
-
-    class Gauge:
-        def tidy(self, batch: str | None = None) -> None:
-            files = set(work.rglob("*.parquet"))
-            n_bytes.append(sum(file.stat().st_size for file in files - seen))
-            seen.update(files)
-            state = (work / name for name in ("recent", "checkpoint/marks", "checkpoint/spans", "held"))
-            n_folders.append([sum(1 for _ in table.rglob("*/")) for table in state])
-
+    work = tmp_path / "work"
     job = ResendFilter(spark, str(work))
-    job.keep(Gauge())
+    gauge = job.keep(Gauge(work, ("recent", "checkpoint/marks", "checkpoint/spans", "held")))
+    n_bytes, n_folders = gauge.n_bytes, gauge.n_folders
     job.catch_up(job.subscribe({REQUESTS: FileTopic(path, max_lag)}, batch_size=1))
     assert max(n_bytes[2:9]) < 1.1 * n_bytes[2] and job.kept().count() == 161
     assert len(cleaned(spark, work)) == (0 if max_lag else 160)
@@ -128,26 +139,45 @@ def test_traffic_that_waits_is_written_once_and_freed_when_settled(spark, tmp_pa
     requests = deliver(tmp_path / "tables", REQUESTS, first[:1])
     # A partition that falls silent holds everything back for as long as the lag allows.
     probes = deliver(tmp_path / "tables", PROBES, [first[0] | {"msg_partition": 1}, *first], *map(visits, range(1, 5)))
-    work, seen, n_bytes = tmp_path / "work", set(), []
-
-    class Gauge:
-        def tidy(self, batch: str | None = None) -> None:
-            files = set(work.rglob("*.parquet"))
-            n_bytes.append(sum(file.stat().st_size for file in files - seen))
-            seen.update(files)
-
+    work = tmp_path / "work"
     job, lag = kind(spark, str(work)), timedelta(days=9)
-    job.keep(Gauge())
+    n_bytes = job.keep(Gauge(work)).n_bytes
     topics = {REQUESTS: FileTopic(requests.path, lag), PROBES: FileTopic(probes.path, lag)}
     job.catch_up(job.subscribe(topics, batch_size=1))
     assert max(n_bytes[1:5]) < 1.1 * n_bytes[1]
     while_waiting = sorted(report(job).collect())
     job.finish()
-    job._tidy(None)
     assert len(while_waiting) == n_rows and sorted(report(job).collect()) == while_waiting
     assert not list((work / "held").rglob("*.parquet"))
 
 
+def test_a_job_run_again_and_again_names_the_state_that_may_be_removed(spark, tmp_path, capsys):
+    work, n_paths = tmp_path / "work", []
+    for run in range(4):
+        # Each run's last message waits for the next run, whose first one is a resend of it.
+        timed = ((0, f"last {run - 1}"), (60, f"middle {run}"), (120 - MICROSECOND, f"last {run}"))
+        sent = [message(3 * run + k, 120 * run + minutes, text) for k, (minutes, text) in enumerate(timed)]
+        topic, earlier = deliver(tmp_path / "tables", REQUESTS, sent), set(work.rglob("*"))
+        main(["follow", "resends", "--requests", topic.path, "--folder", str(work), "--drain"])
+        named = [Path(line.removeprefix("file:")) for line in capsys.readouterr().out.splitlines()]
+        assert bool(named) == bool(run) and set(named) <= earlier <= set(work.rglob("*"))
+        for path in named:
+            (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+        state = (work / name for name in ("recent", "checkpoint/marks", "checkpoint/spans", "held"))
+        n_paths.append([sum(1 for _ in table.rglob("[!.]*")) for table in state])
+    assert n_paths == n_paths[:1] * 4
+    assert [offset for _, offset in cleaned(spark, work)] == [0, 1, 2, 4, 5, 7, 8, 10]
+
+
+def test_finishing_frees_the_held_rows_and_may_be_repeated(spark, tmp_path):
+    topic = deliver(tmp_path / "tables", REQUESTS, [message(0, 0), message(1, 90, "b")])
+    job = ResendFilter(spark, str(tmp_path))
+    job.catch_up(job.subscribe({REQUESTS: topic}))
+    for attempt in (job, ResendFilter(spark, str(tmp_path))):
+        attempt.finish()
+        assert cleaned(spark, tmp_path) == [(0, 0), (0, 1)] and not list((tmp_path / "held").rglob("*.parquet"))
+
+
 def test_a_batch_that_fails_after_publishing_sends_nothing_again(spark, tmp_path, monkeypatch):
     topic, sink = deliver(tmp_path, PROBES, sample.messages(["a", "b"])), RecordingSink()
 

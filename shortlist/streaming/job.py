@@ -178,7 +178,9 @@ class WaitingJob(MicroBatchJob):
     def reached(self, name: str, marks: Mapping[int, Row], since: datetime) -> datetime:
         """A time before which a topic's messages have all been seen, from the marks of its partitions."""
         topic, start = self._topics.get(name, (None, since))
-        ends = topic.ends(self.spark, max(since, start)) if topic else Ends(datetime.min, {})
+        # A checkpoint overrides the start of any later run, which may have a backlog from before it.
+        since = since if self._spans.commits() else start
+        ends = topic.ends(self.spark, since) if topic else Ends(datetime.min, {})
         if ends.last_offsets.keys() - marks.keys():
             return since
 

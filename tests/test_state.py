@@ -4,7 +4,7 @@ import os
 import random
 import shutil
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from shortlist.operators.messages import PROBES, REQUESTS
 from shortlist.sources.commits import CommitTable
 from shortlist.sources.outbox import ReplyFolder
 from shortlist.sources.tables import MESSAGE_DDL, Tables
-from shortlist.sources.topics import FileTopic
+from shortlist.sources.topics import Ends, FileTopic
 from shortlist.streaming.clients import ResendFilter
 from shortlist.streaming.drills import failed_probe_redrive
 from shortlist.streaming.job import probe_stream
@@ -60,6 +60,19 @@ class RecordingSink:
         self.sent += sorted(replies.selectExpr("msg_offset", "string(value)").collect())
 
 
+@dataclass(frozen=True)
+class ClockedTopic(FileTopic):
+    """Like a broker, it goes by the time ``now``, at which a stream without a checkpoint would start."""
+
+    now: datetime = datetime.min
+
+    def start_time(self, start: str | None = None) -> datetime:
+        return self.now
+
+    def ends(self, spark, since: datetime) -> Ends:
+        return super().ends(spark, since)._replace(time=self.now)
+
+
 @dataclass
 class Gauge:
     """Notes after each batch how many bytes it wrote below ``work``, and how many folders some ``tables`` have."""
@@ -85,6 +98,17 @@ def test_a_partition_that_is_yet_to_be_heard_is_waited_for_and_an_idle_one_is_no
     assert cleaned(spark, tmp_path) == [(0, 1), (1, 0)]
 
 
+def test_a_job_that_starts_from_now_waits_for_its_backlog_after_a_restart(spark, tmp_path):
+    def run(now: float, *files: list[dict]) -> None:
+        topic = ClockedTopic(deliver(tmp_path / "tables", REQUESTS, *files).path, now=at(now))
+        job = ResendFilter(spark, str(tmp_path))
+        job.catch_up(job.subscribe({REQUESTS: topic}, batch_size=1))
+
+    run(0, [message(0, 1)])
+    run(200, [message(1, 30, "b"), message(2, 100, "c")], [message(0, 29.5, "b", partition=1)])
+    assert cleaned(spark, tmp_path) == [(0, 0), (0, 2), (1, 0)]
+
+
 def test_an_idle_request_partition_holds_back_no_probe(spark, tmp_path):
     requests = [message(0, 0, "idle", partition=1), message(0, 5, INGEST), message(1, 20, "store/a.parquet")]
     probes = [message(0, 10), message(1, 20, "b"), message(2, 20 + MICROSECOND, "b")]

@@ -91,12 +91,27 @@ def slices(batch: pa.RecordBatch | pa.Array, max_bytes: int = BATCH_BYTES) -> It
     return (batch.slice(start, n_rows) for start in range(0, len(batch), n_rows))
 
 
+def bound_transfers(spark: SparkSession) -> None:
+    """Have a session send Python no larger batches than the operators work on. No result depends on this.
+
+    Spark's own are 16 times as large, and each task holds several copies of one outside the executor's heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_batches(
     rows: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, max_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Apply ``step`` to the rows, in batches of about ``max_bytes`` that are never empty."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (step(part) for batch in batches for part in slices(batch, max_bytes))
+        # A worker outlives its task, and its allocators would keep the most that any task ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     share_package(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (step(part) for x in batches for part in slices(x, max_bytes)), schema)
+    return rows.mapInArrow(apply, schema)
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:

@@ -54,3 +54,12 @@ def test_a_stage_takes_clashing_columns_and_an_empty_table(spark, table, generat
     assert result.count() > 100 and nothing.isEmpty() and nothing.dtypes == result.dtypes
     if name != corpus_pipeline.STAGES[-1][0]:
         assert result.columns == docs.columns and result.exceptAll(docs).isEmpty()
+
+
+def test_texts_reach_python_in_batches_of_bounded_size(spark):
+    session, text_bytes = spark.newSession(), 100_000
+    corpus.bound_transfers(session)
+    texts = session.range(200, numPartitions=1).select(F.rpad(F.col("id").cast("string"), text_bytes, "x"))
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [len(x)]}) for x in batches), "n bigint")
+    n_rows = [row.n for row in sizes.collect()]
+    assert sum(n_rows) == 200 and max(n_rows) <= corpus.BATCH_BYTES // text_bytes + 1

@@ -2,6 +2,7 @@
 
 Each stage takes the documents that the one before it kept. All but the last return them with their columns
 unchanged, whatever further ones they have. Texts of any length are read whole, and an empty table stays empty.
+Stages that send texts to Python lower the session's size of Arrow batches, to bound the executors' memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A row is judged by its text alone, a null one as empty, so repeated rows stay or go together.
     """
+    corpus.bound_transfers(spark)
     return quality_classifier.fit_quality(docs, queries.trusted_documents(spark, sf_dir)).accepted(docs)
 
 
@@ -25,6 +27,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text equals an empty one, and a row without an id stays only if its text has no other.
     """
+    corpus.bound_transfers(spark)
     return exact_copies.drop_copies(docs)
 
 
@@ -34,6 +37,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     That is the one with the smallest id, null last, and of ties the row that sorts first as text. Texts without
     words, and null ones, are in no group and stay.
     """
+    corpus.bound_transfers(spark)
     return near_copies.drop_near_copies(docs)
 
 
@@ -51,6 +55,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     ``position`` is its place in the stored mixture, and so the order in which to train. Every row gets a result,
     also a repeated one, and a null text has no ids.
     """
+    corpus.bound_transfers(spark)
     placed, vocabulary = with_stored_position(docs, "doc_id", "text"), tokens.vocabulary_path(queries.VOCABULARY)
     encoded = tokens.encode(placed, vocabulary, with_decoded=True, keep=["position"])
     n_tokens = F.size("ids").cast("long").alias("n_tokens")

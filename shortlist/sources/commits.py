@@ -2,7 +2,7 @@
 
 Each commit is a new folder, which counts once an empty ``.done`` file lies beside it. Nothing is
 overwritten: a failed write leaves a folder that is ignored, and the table can be read as it was before any
-commit until ``release`` or ``tidy`` is called. A table has one writer at a time, which deletes only what it wrote.
+commit. ``release`` and ``tidy`` end both. A table has one writer at a time, which deletes only what it wrote.
 """
 
 import re
@@ -43,6 +43,11 @@ def _name_of(folder: str) -> str:
     return folder.rpartition("/")[2]
 
 
+def _commit_in(folder: str) -> Commit:
+    number, kind, tag, _ = _name_of(folder).split(".")
+    return Commit(int(number), kind, tag, folder)
+
+
 class CommitTable:
     """A table to which rows are appended, or whose content is replaced, once per tag."""
 
@@ -93,7 +98,7 @@ class CommitTable:
         return [commit.folder for commit in self.superseded()]
 
     def release(self) -> list[str]:
-        """Delete the superseded folders that this object wrote, and return those that others did.
+        """Delete the superseded and abandoned folders that this object wrote, and return those that others did.
 
         Their markers stay, so a tag is still committed only once. Reading the table as it was back then fails.
         """
@@ -101,30 +106,40 @@ class CommitTable:
         for folder in superseded:
             if _name_of(folder) in self._written:
                 remove_own(self.spark, folder)
-        return [folder for folder in superseded if exists(self.spark, folder)]
+        return [folder for folder in superseded if exists(self.spark, folder)] + self.release_abandoned()
+
+    def release_abandoned(self) -> list[str]:
+        """Delete what this object's failed writes left behind, and return the paths that those of others did.
+
+        A write is known to have failed once another has been committed with its number.
+        """
+        entries = set(glob_descending(self.spark, f"{escape_glob(self.root)}/[0-9]*/[0-9]*.*.*.*"))
+        done = {path.removesuffix(_DONE) for path in entries if path.endswith(_DONE)}
+        newest = max((_commit_in(folder).number for folder in done), default=-1)
+        others = []
+        for attempt in sorted(_commit_in(path) for path in entries - done if not path.endswith(_DONE)):
+            if attempt.number <= newest:
+                note = self._note_of(attempt)
+                others += self._dispose(attempt, [*[note] * exists(self.spark, note), attempt.folder])
+        return others
 
     def tidy(self, batch: str | None = None) -> list[str]:
         """Forget what was superseded before a batch, or by now. For state, whose earlier batches never come again."""
         needed = self.commits(before=batch)
         old = [commit for commit in self._newest_first() if needed and commit.number < needed[0].number]
-        return [path for commit in old for path in self.forget(commit)]
+        return self.release_abandoned() + [path for commit in old for path in self.forget(commit)]
 
     def forget(self, commit: Commit) -> list[str]:
         """Delete a commit, and unless it is the initial load also the memory of its tag.
 
         If another object wrote it, its paths are returned instead.
         """
-        name, paths = _name_of(commit.folder), [commit.folder]
+        paths = [commit.folder]
         if commit.tag != INITIAL_LOAD:
             notes = f"{self.root}/{_TAGS}/{commit.tag}"
             is_only_attempt = len(list(glob_descending(self.spark, f"{escape_glob(notes)}/*"))) == 1
-            paths = [commit.folder + _DONE, notes if is_only_attempt else f"{notes}/{name}", *paths]
-        if name not in self._written:
-            return paths
-        for path in paths:
-            remove_own(self.spark, path)
-        self._written.remove(name)
-        return []
+            paths = [commit.folder + _DONE, notes if is_only_attempt else self._note_of(commit), *paths]
+        return self._dispose(commit, paths)
 
     def parts(self, commit: Commit) -> list[str]:
         """The data files or the partition folders of a commit."""
@@ -139,6 +154,18 @@ class CommitTable:
             remove_own(self.spark, part)
         return []
 
+    def _dispose(self, commit: Commit, paths: list[str]) -> list[str]:
+        """Delete the paths of a commit if this object wrote it, and else return them."""
+        if _name_of(commit.folder) not in self._written:
+            return paths
+        for path in paths:
+            remove_own(self.spark, path)
+        self._written.remove(_name_of(commit.folder))
+        return []
+
+    def _note_of(self, commit: Commit) -> str:
+        return f"{self.root}/{_TAGS}/{commit.tag}/{_name_of(commit.folder)}"
+
     def _parent_of(self, number: int) -> str:
         return f"{self.root}/{number // COMMITS_PER_PARENT:08d}"
 
@@ -148,9 +175,7 @@ class CommitTable:
     def _newest_first(self, parents: Iterable[str] | None = None, tag: str = "*") -> Iterator[Commit]:
         for parent in self._parents() if parents is None else parents:
             for marker in glob_descending(self.spark, f"{escape_glob(parent)}/*.*.{tag}.*{_DONE}"):
-                folder = marker.removesuffix(_DONE)
-                number, kind, own_tag, _ = _name_of(folder).split(".")
-                yield Commit(int(number), kind, own_tag, folder)
+                yield _commit_in(marker.removesuffix(_DONE))
 
     def find(self, tag: str) -> Commit | None:
         """A tag's commit, of any age. Each attempt notes under its tag in which parent it writes."""
@@ -169,8 +194,9 @@ class CommitTable:
         numbered = rows.withColumn("commit_no", F.lit(number).cast("long"))
         if self.schema:
             numbered = numbered.to(self.scan([]).schema)
-        numbered.write.parquet(folder, partitionBy=list(self.partition_by))
         self._written.add(_name_of(folder))
-        touch(self.spark, f"{self.root}/{_TAGS}/{tag}/{_name_of(folder)}")
+        numbered.write.parquet(folder, partitionBy=list(self.partition_by))
+        commit = Commit(number, kind, tag, folder)
+        touch(self.spark, self._note_of(commit))
         touch(self.spark, folder + _DONE)
-        return Commit(number, kind, tag, folder)
+        return commit

@@ -9,6 +9,7 @@ and leaves all others where they lie. The new directory then replaces the log in
 """
 
 from functools import lru_cache, partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from shortlist.operators.joins import broadcast_if_few, narrow_to
 from shortlist.operators.ranking import last_per_key
 from shortlist.sources.commits import Commit, CommitTable, new_tag
-from shortlist.sources.files import escape_glob, exists, remove_own, total_bytes
+from shortlist.sources.files import escape_glob, exists, glob_descending, remove_own, total_bytes
 from shortlist.workspace import cached
 
 ROWS_PER_PARTITION = 10_000
@@ -100,7 +101,7 @@ class KeyedTable:
             with cached(self._holding(base, changes)) as touched:
                 rows = self._current(changes.union(self._scan(touched)), 2).withColumn("part", self._candidates(base))
                 with cached(rows.join(broadcast_if_few(touched.select("part")), "part")) as placed:
-                    sizes = touched.join(placed.groupBy("part").count(), "part", "left")
+                    sizes = touched.join(self._splittable_rows(placed), "part", "left")
                     splits = sizes.selectExpr("part", f"{self._split_bits('count')} AS n_bits")
                     placed = placed.join(broadcast_if_few(splits), "part")
                     written = self._write(placed.withColumn("part", _partition(f"{_DEPTH} + n_bits")), splits)
@@ -121,7 +122,7 @@ class KeyedTable:
         return others
 
     def release(self) -> list[str]:
-        """Delete the superseded folders that this object wrote, and return those that others did."""
+        """Delete the superseded and abandoned folders that this object wrote, and return those that others did."""
         return self._release_partitions() + self.log.release()
 
     def _state(self, before: str | None = None) -> tuple[Commit | None, list[Commit]]:
@@ -165,6 +166,12 @@ class KeyedTable:
     def _marked(self, rows: DataFrame, is_deleted: bool) -> DataFrame:
         return rows.withColumns({"key_hash": F.xxhash64(F.expr(self.stem)), "is_deleted": F.lit(is_deleted)})
 
+    def _splittable_rows(self, placed: DataFrame) -> DataFrame:
+        """The ``count`` of each ``part``. No split divides a stem, so a large one counts as only half a partition."""
+        stems = placed.groupBy("part", "key_hash").count()
+        counted = F.least("count", F.lit(max(self.rows_per_partition // 2, 1)))
+        return stems.groupBy("part").agg(F.sum(counted).alias("count"))
+
     def _split_bits(self, n_rows: int | str) -> str:
         """SQL for the number of further bits that bring a partition of so many rows down to size."""
         return f"int(ceil(log2(greatest({n_rows} / {self.rows_per_partition}, 1))))"
@@ -177,21 +184,25 @@ class KeyedTable:
         filled = filled.to(self.log.scan([]).drop("written_by", "commit_no").schema)
         written_by = new_tag()
         laid_out = filled.repartition("part").sortWithinPartitions("part", "key_hash")
-        laid_out.write.partitionBy("part").parquet(self._folder(written_by))
         self._own_writes.add(written_by)
+        laid_out.write.partitionBy("part").parquet(self._folder(written_by))
         return pieces.withColumn("written_by", F.lit(written_by))
 
     def _release_partitions(self) -> list[str]:
-        """Delete own partitions that only earlier directories name, and return those of others."""
+        """Delete own partitions that the directory doesn't name, or never came to, and return those of others."""
+        base, _ = self._state()
         earlier = [old for old in self.log.superseded() if old.kind == "replace" and exists(self.spark, old.folder)]
-        if not earlier:
+        folders = glob_descending(self.spark, f"{escape_glob(self._folder(''))}*")
+        writes = {folder.rpartition("/")[2] for folder in folders}
+        if not earlier and len(writes) <= bool(base):
             return []
-        current = self._directory(self._state()[0])
-        in_use = current.select("written_by", F.lit(True).alias("in_use")).distinct()
-        unused = self._directory(*earlier).subtract(current).join(in_use, "written_by", "left")
-        others = []
+        current = self._directory(base) if base else self._directory()
+        in_use = current.select(F.collect_set("written_by")).first()[0]
         # A write of which nothing is in use goes as one folder.
-        for written_by, part in unused.selectExpr("written_by", "IF(in_use, part, NULL)").distinct().toLocalIterator():
+        whole = [(written_by, None) for written_by in sorted(writes.difference(in_use))]
+        replaced = self._directory(*earlier).where(F.col("written_by").isin(in_use)).subtract(current)
+        others = []
+        for written_by, part in chain(whole, replaced.select("written_by", "part").toLocalIterator()):
             if written_by in self._own_writes:
                 remove_own(self.spark, self._folder(written_by, part))
             elif exists(self.spark, self._folder(written_by, part)):

@@ -52,9 +52,14 @@ class TimedQueue:
         rows = self.spark.read.schema(self.schema).parquet(*(escape_glob(x) for x in folders if _slot_of(x) in slots))
         return rows.where((F.col(self.time) >= clock_time(span.since)) & (F.col(self.time) < span.end))
 
+    def has_rows(self) -> bool:
+        """Whether a row lies beyond the last batch's span. Before this object's first batch, any row counts."""
+        return not self.within(self._last_span.rest()).isEmpty()
+
     def tidy(self, batch: str | None = None) -> list[str]:
         """Delete the slots that had passed before a batch, or that have by now. Those of others are returned."""
-        first, others = self._slot_at(self._last_span.since if batch else self._last_span.until), []
+        first = self._slot_at(self._last_span.since if batch else self._last_span.until)
+        others = self._log.release_abandoned()
         for commit in self._log.commits(before=batch):
             passed = self._log.release_parts(commit, lambda name: _slot_of(name) < first)
             others += self._log.forget(commit) if passed == self._log.parts(commit) else passed

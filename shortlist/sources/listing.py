@@ -5,12 +5,11 @@ It doesn't show empty files, empty folders or names that start with ``_`` or a d
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shortlist.functions.names import SUFFIX, object_key
+from shortlist.functions.names import SUFFIX, names_matching, object_key
 from shortlist.functions.times import to_clock_time
-from shortlist.operators.probing import listed_names
 from shortlist.sources.commits import CommitTable
 from shortlist.sources.files import escape_glob, exists, glob_descending, qualified
 from shortlist.sources.keyed import ROWS_PER_PARTITION, KeyedTable
@@ -56,46 +55,78 @@ def list_objects(spark: SparkSession, bucket: str, prefix: str = "", manifest: D
     return listed.union(unseen.join(listed.where(is_invisible), "object_key", "left_anti"))
 
 
+def _stamp(uri: Column | str, size_bytes: Column | str, last_modified: Column | str) -> Column:
+    """A number that names one state of one file."""
+    return F.xxhash64(uri, size_bytes, last_modified).alias("stamp")
+
+
 class IndexedListing:
     """Answers probes from an index, in ``folder``, of the Parquet table of ``object_key`` values at ``path``.
 
-    Each lookup first compares the names, sizes and times of the table's files with those that were indexed, and opens
-    none if they agree. The keys of new files are added to the index. It is built anew if a file has changed or gone.
+    An entry is a name with the *stamp* of a file that lists it, made of that file's path, size and time. Each lookup
+    first takes the stamps of the table's files, and opens only those that aren't indexed. Entries count only while
+    their stamp is current, so a file that goes costs nothing, and one that changes costs what a new one does.
+    The index is built anew once half of what it was made from is gone.
     """
 
     def __init__(self, spark: SparkSession, path: str, folder: str, rows_per_partition: int = ROWS_PER_PARTITION):
         self.spark, self.path = spark, path
         self.names = KeyedTable(
-            spark, f"{folder}/names", "clean_name string", "clean_name", rows_per_partition=rows_per_partition
+            spark,
+            f"{folder}/names",
+            "entry struct<clean_name:string,stamp:bigint>",
+            "entry",
+            rows_per_partition=rows_per_partition,
+            stem="entry.clean_name",
         )
-        self._files = CommitTable(spark, f"{folder}/files", "file string, stamp bigint")
-        self._stamps: dict[str, int] | None = None
+        self._files = CommitTable(spark, f"{folder}/stamps", "stamp bigint, size_bytes bigint")
+        self._indexed_sizes: dict[int, int] | None = None
 
     def keys_for(self, probes: DataFrame) -> DataFrame:
         """A listing that answers some ``clean_name`` values as the whole current one would."""
         # A batch's probes are cached, so they can be read from their topic while the index is checked.
         with meanwhile(self.spark, probes.count):
-            self.refresh()
-        return self.names.read_stems(probes).select(object_key(F.col("clean_name")).alias("object_key"))
+            stamps = ", ".join(f"{stamp}L" for stamp in self.refresh())
+        entries = self.names.read_stems(probes.select(F.struct("clean_name").alias("entry")))
+        current = entries.where(f"entry.stamp IN ({stamps})" if stamps else "false")
+        return current.select(object_key(F.col("entry.clean_name")).alias("object_key"))
 
-    def refresh(self) -> None:
-        """Bring the index up to date."""
+    def refresh(self) -> list[int]:
+        """Bring the index up to date, and return the stamps of the table's files."""
         files = list_files(self.spark, escape_glob(self.path))
-        stamps = dict(files.select("file", F.xxhash64("size_bytes", "last_modified")).collect())
-        if self._stamps is None and self._files.commits():
-            self._stamps = dict(self._files.read().select("file", "stamp").collect())
-        if stamps == self._stamps:
-            return
-        if self._stamps and self._stamps.items() <= stamps.items():
-            self.names.upsert(self._names_in(stamps.keys() - self._stamps.keys()))
-            self.names.compact()
-        else:
-            self.names.load(self._names_in(set(stamps)))
-        columns = {"file": pa.array(list(stamps), pa.string()), "stamp": pa.array(stamps.values(), pa.int64())}
+        files = files.select("file", "size_bytes", _stamp("uri", "size_bytes", "last_modified")).collect()
+        sizes, indexed = {file.stamp: file.size_bytes for file in files}, self._indexed()
+        new = {file.file for file in files if file.stamp not in indexed}
+        n_bytes_gone = sum(size for stamp, size in indexed.items() if stamp not in sizes)
+        if (new or n_bytes_gone) and 2 * n_bytes_gone >= sum(indexed.values()):
+            # The list of what is indexed must never have more than the index, whichever write fails.
+            if indexed:
+                self._note_indexed({})
+            self.names.load(self._entries_in({file.file for file in files}))
+            self._note_indexed(sizes)
+            self.names.release()
+        elif new:
+            self.names.upsert(self._entries_in(new))
+            self._note_indexed(indexed | sizes)
+            self.names.tidy()
+        return list(sizes)
+
+    def _indexed(self) -> dict[int, int]:
+        """By their stamps, the sizes of the files whose entries the index has, current or not."""
+        if self._indexed_sizes is None:
+            rows = self._files.read().select("stamp", "size_bytes").collect() if self._files.commits() else []
+            self._indexed_sizes = dict(rows)
+        return self._indexed_sizes
+
+    def _note_indexed(self, sizes: dict[int, int]) -> None:
+        columns = {"stamp": pa.array(list(sizes), pa.int64()), "size_bytes": pa.array(sizes.values(), pa.int64())}
         self._files.replace(self.spark.createDataFrame(pa.table(columns)).coalesce(1))
-        self._stamps = stamps
+        self._indexed_sizes = sizes
         self._files.tidy()
-        self.names.release()
 
-    def _names_in(self, files: set[str]) -> DataFrame:
-        return listed_names(self.spark.read.schema("object_key string").parquet(*map(escape_glob, sorted(files))))
+    def _entries_in(self, files: set[str]) -> DataFrame:
+        keys = self.spark.read.schema("object_key string").parquet(*map(escape_glob, sorted(files)))
+        file = F.col("_metadata")
+        stamp = _stamp(file["file_path"], file["file_size"], to_clock_time(file["file_modification_time"]))
+        names = keys.select(F.explode(names_matching(F.col("object_key"))).alias("clean_name"), stamp)
+        return names.distinct().select(F.struct("clean_name", "stamp").alias("entry"))

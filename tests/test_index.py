@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
@@ -13,6 +14,7 @@ from shortlist.sources.keyed import KeyedTable
 from shortlist.sources.listing import IndexedListing
 from shortlist.streaming.probing import probe_service
 from tests import sample
+from tests.test_state import fail_commits
 
 
 def scanned_partitions(rows) -> list[Path]:
@@ -97,6 +99,17 @@ def test_a_growing_table_splits_its_partitions_and_keeps_no_old_ones(spark, tmp_
     assert max(pq.read_metadata(file).num_rows for file in stored_partitions(tmp_path)) <= 30
 
 
+def test_a_stem_that_fills_many_partitions_is_not_split_again_and_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", "id", rows_per_partition=20, stem="least(id, 100)")
+    table.load(spark.range(400))
+    n_partitions = []
+    for extra in range(400, 403):
+        table.upsert(spark.range(extra, extra + 1))
+        table.compact()
+        n_partitions.append(len(scanned_partitions(table.read())))
+    assert n_partitions == [32] * 3 and table.read(spark.range(90, 500)).count() == 313
+
+
 def test_a_bulk_update_is_merged_without_waiting_for_more(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed, "MAX_LOG_BYTES", 100_000)
     table = KeyedTable(spark, str(tmp_path), "id bigint", "id")
@@ -107,23 +120,46 @@ def test_a_bulk_update_is_merged_without_waiting_for_more(spark, tmp_path, monke
     assert len(scanned_partitions(table.read(spark.range(1)))) == 1 < len(stored_partitions(tmp_path))
 
 
-def test_an_index_follows_its_listing_and_leaves_an_unchanged_one_closed(spark, tmp_path, monkeypatch):
-    listing, asked = tmp_path / "listing", spark.sql("VALUES 'a', 'b', 'c', NULL AS (clean_name)")
+@pytest.fixture
+def found(spark, tmp_path, monkeypatch):
+    """Writes files of one key each, or removes those given None. Returns the names found and the files opened."""
+    listing, asked = tmp_path / "a 100% listing", spark.sql("VALUES 'a', 'b', 'c', NULL AS (clean_name)")
     listing.mkdir()
-    opened, names_in = [], IndexedListing._names_in
-    monkeypatch.setattr(IndexedListing, "_names_in", lambda *both: opened.extend(both[1]) or names_in(*both))
+    opened, entries_in = [], IndexedListing._entries_in
+    monkeypatch.setattr(IndexedListing, "_entries_in", lambda *both: opened.extend(both[1]) or entries_in(*both))
 
-    def found(**files: str) -> tuple[str, list[str]]:
+    def change_and_look_up(**files: str | None) -> tuple[str, list[str]]:
         opened.clear()
         for name, key in files.items():
-            pq.write_table(pa.table({"object_key": [key]}), listing / name)
+            if key:
+                pq.write_table(pa.table({"object_key": [key]}), listing / name)
+            else:
+                (listing / name).unlink()
         keys = IndexedListing(spark, str(listing), str(tmp_path / "index")).keys_for(asked).collect()
-        return "".join(sorted(row.object_key[6] for row in keys)), sorted(Path(file).name for file in opened)
+        return "".join(sorted({row.object_key[6] for row in keys})), sorted(Path(file).name for file in opened)
+
+    return change_and_look_up
+
 
+def test_an_index_follows_its_listing_and_opens_only_the_files_that_changed(found):
+    assert found() == ("", [])
     assert found(one="files/a.parquet.bak") == ("a", ["one"])
     assert found() == ("a", [])
-    assert found(two="files/b.parquet/_SUCCESS") == ("ab", ["two"])
-    assert found(one="files/c.parquet/") == ("bc", ["one", "two"])
+    others = dict.fromkeys(("two", "three", "four"), "files/b.parquet/_SUCCESS")
+    assert found(**others) == ("ab", sorted(others))
+    assert found(one="files/c.parquet/") == ("bc", ["one"])
+    assert found(two=None) == ("bc", [])
+    # Now more than half of what was indexed is gone.
+    assert found(three=None, four=None) == ("c", ["one"])
+    assert found(one=None) == ("", [])
+
+
+def test_a_file_that_goes_after_a_failed_update_leaves_no_false_hit(found, monkeypatch):
+    assert found(one="files/a.parquet/") == ("a", ["one"])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made up"):
+        fail_commits(patch, "stamps")
+        found(two="files/b.parquet/")
+    assert found(two=None) == ("a", [])
 
 
 def test_the_probe_service_answers_from_its_index_and_outlives_damage_to_it(spark, tmp_path):

@@ -79,6 +79,25 @@ def test_a_folder_of_which_any_part_fails_is_unreadable(spark, tmp_path, monkeyp
     assert replayed(spark, root, tmp_path, *names) == dict.fromkeys(names, "unreadable") | {"whole": [5.0, 1.0]}
 
 
+def test_a_folder_that_cannot_be_listed_is_found_without_listing_each_alone(spark, tmp_path, monkeypatch):
+    names = ["denied", *map(str, range(15))]
+    for name in names:
+        write_file(tmp_path / "root" / name / "0.parquet", data=[[{"rating": 1.0}]])
+    attempts, list_files = [], folders.list_files
+
+    def denying(session, *patterns: str):
+        attempts.append(patterns)
+        if any(pattern.endswith("denied") for pattern in patterns):
+            raise PySparkRuntimeError("a failure made up for the test")
+        return list_files(session, *patterns)
+
+    monkeypatch.setattr(folders, "list_files", denying)
+    assert replayed(spark, tmp_path / "root", tmp_path, *names) == {
+        name: "unreadable" if name == "denied" else [1.0] for name in names
+    }
+    assert len(attempts) <= 3 + 2 * 4
+
+
 def test_only_one_file_of_each_layout_is_named(spark, tmp_path, monkeypatch):
     for k in range(120):
         rating = (int, float, str)[k % 3](k)

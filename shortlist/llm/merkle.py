@@ -29,6 +29,8 @@ from shortlist.workspace import materialize, share_package
 # The columns that a leaf covers, in this order.
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 OWN_PLACE = "*"
+# A step without exactly one own place would lead to the root from any leaf.
+_STEP = r"\A(?:[0-9a-f]{64})*+\*(?:[0-9a-f]{64})*+\z"
 
 # Leaves are numbered over all trees. A node has the ``first`` leaf of its tree, that tree's ``n_leaves``, and the
 # ``start`` of the leaves below it.
@@ -63,9 +65,26 @@ def leaf_digest(replacing: Mapping[str, str] | None = None) -> Column:
 
 
 def fold_proof(leaf: Column, proof: Column) -> Column:
-    """The root to which a proof leads from a leaf. With it, any part of a corpus can be checked without the rest."""
+    """The root to which a proof leads from a leaf. A proof that is null or ill-formed leads to the empty text."""
     steps = F.array_remove(F.split(proof, " "), "")
-    return F.aggregate(steps, leaf, lambda digest, step: F.sha2(F.replace(step, F.lit(OWN_PLACE), digest), 256))
+    root = F.aggregate(steps, leaf, lambda digest, step: F.sha2(F.replace(step, F.lit(OWN_PLACE), digest), 256))
+    return F.when(F.forall(steps, lambda step: step.rlike(_STEP)), root).otherwise("")
+
+
+def verify_documents(docs: DataFrame, proofs: DataFrame, root: str) -> DataFrame:
+    """For each row its ``doc_id``, ``leaf`` and ``verified``: whether it is part of the corpus with this ``root``.
+
+    Any part of a corpus can be checked so without the rest, and only the root has to be trusted. ``proofs`` has the
+    ``leaf`` and ``proof`` of a manifest. A row that was altered, or whose proofs are missing, null or forged, isn't
+    verified. Nulls and long texts are hashed as for ``build_manifest``, and no text is shuffled. Repeated rows get
+    a result each, other columns are ignored, and an empty table gives an empty result.
+    """
+    sound = proofs.where(fold_proof(F.col("leaf"), F.col("proof")) == F.nullif(F.lit(root), F.lit("")))
+    proven = sound.select("leaf", F.lit(True).alias("verified")).distinct()
+    place = F.monotonically_increasing_id()
+    leaves = docs.select(F.col("doc_id").cast("long"), leaf_digest(), place).toDF("doc_id", "leaf", "place")
+    checked = skew_join(materialize(leaves, "leaves"), proven, ["leaf"], "left", spread_by=["place"])
+    return checked.select("doc_id", "leaf", F.col("verified").isNotNull().alias("verified"))
 
 
 def proof_siblings(proof: Column) -> Column:

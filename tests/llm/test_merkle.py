@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shortlist.llm import queries
-from shortlist.llm.merkle import LEAF_FIELDS, Shape, build_manifest, fold_proof, leaf_digest
+from shortlist.llm.merkle import LEAF_FIELDS, Shape, build_manifest, fold_proof, leaf_digest, verify_documents
+from shortlist.workspace import materialize
 from tests.llm import brute_force
 
 
@@ -48,3 +49,30 @@ def test_a_stored_proof_checks_a_document_without_the_others(table):
     proven = part.join(build_manifest(docs).select("doc_id", "proof", "root"), "doc_id")
     outcomes = proven.select("doc_id", fold_proof(leaf_digest(), F.col("proof")) == F.col("root"))
     assert dict(outcomes.collect()) == {0: True, 1: True, 2: False, 3: True}
+
+
+def test_a_forged_proof_leads_nowhere(spark, table):
+    """The forgeries are made up for the test. The first three spell out the root's children without the leaf."""
+    own = build_manifest(documents(table, [(k, f"text {k}", "a") for k in range(3)])).first()
+    children = own.proof.replace("*", own.leaf)
+    forged = [children, f"* {children}", f"{own.proof}{children}", "*x ", "** ", None]
+    cases = [(own.leaf, own.proof), *(("0" * 64, proof) for proof in forged)]
+    folded = spark.createDataFrame(cases, "leaf string, proof string").select(fold_proof(F.col("leaf"), F.col("proof")))
+    assert [root for (root,) in folded.collect()] == [own.root] + [""] * len(forged)
+
+
+def test_received_documents_are_verified_only_by_a_sound_proof_of_their_own(table):
+    """The altered and the smuggled document, and the proof of the latter, are made up for the test."""
+    rows = [(1, "a", "s"), (1, "a", "s"), (None, None, "s"), (3, "é" * 500_000, "s"), (4, "b", "s"), (5, "c", "s")]
+    manifest = materialize(build_manifest(documents(table, rows), shape=Shape(arity=6)), "manifest")
+    own, smuggled = manifest.first(), [(9, "smuggled", "s")]
+    forged = documents(table, smuggled).select(leaf_digest(), F.lit(own.proof.replace("*", own.leaf)))
+    proofs = manifest.where("NOT doc_id <=> 5").select("leaf", "proof").union(forged)
+
+    def outcomes(received: list[tuple], root: str) -> Counter:
+        return Counter(map(tuple, verify_documents(documents(table, received), proofs, root).drop("leaf").collect()))
+
+    received = [*rows[:4], (4, "altered", "s"), rows[5], *smuggled]
+    expected = [(1, True), (1, True), (None, True), (3, True), (4, False), (5, False), (9, False)]
+    assert outcomes(received, own.root) == Counter(expected)
+    assert not any(verified for _, verified in outcomes(received, "")) and not outcomes([], own.root)

@@ -56,7 +56,9 @@ class BitSlicedIndex:
             return (_block(ids, values) for part in parts for ids, _, values in _quantised(part, scale))
 
         share_package(vectors.sparkSession)
-        return cls(materialize(_present(vectors).mapInArrow(blocks, _BLOCK_DDL), "bit-slices"), scale)
+        sliced = _present(vectors).mapInArrow(blocks, _BLOCK_DDL)
+        # Blocks of a much repeated row are all alike, so only a number can deal them to different stripes.
+        return cls(materialize(sliced.withColumn("number", F.monotonically_increasing_id()), "bit-slices"), scale)
 
     def search(self, queries: DataFrame, k: int = N_NEIGHBOURS, skip_own: bool = True) -> DataFrame:
         """Each query's ``k`` best rows, or all if fewer: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
@@ -80,7 +82,7 @@ class BitSlicedIndex:
             n_partitions = min(n_stripes * n_batches, max(n_tasks, corpus.shuffle_partitions(spark)) * 16)
             return tiled.repartition(n_partitions, "stripe", "batch").groupBy("stripe", "batch")
 
-        blocks = dealt(self.blocks, F.pmod(F.xxhash64("ids"), F.lit(n_stripes)), _each_below(n_batches))
+        blocks = dealt(self.blocks, F.pmod(F.xxhash64("number"), F.lit(n_stripes)), _each_below(n_batches))
         batches = dealt(asked, _each_below(n_stripes), F.pmod("query_key", F.lit(n_batches)))
         hits = blocks.cogroup(batches).applyInArrow(
             lambda stripe, batch: _best_of_stripe(stripe, batch, scale, k, skip_own),

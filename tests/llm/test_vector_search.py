@@ -57,6 +57,21 @@ def test_ties_go_to_the_smaller_id_across_blocks_stripes_and_batches(vectors, mo
     assert sorted(found.collect()) == brute_force.best_products(rows, rows[::10], 10)
 
 
+def test_the_blocks_of_a_much_repeated_row_go_to_many_stripes(vectors, monkeypatch):
+    best_of_stripe = vector_search._best_of_stripe
+
+    def checking(stripe: pa.Table, *arguments) -> pa.Table:
+        assert stripe.num_rows < 40
+        return best_of_stripe(stripe, *arguments)
+
+    monkeypatch.setattr(vector_search, "_best_of_stripe", checking)
+    monkeypatch.setattr(vector_search, "BLOCKS_PER_STRIPE", 10)
+    rows, asked = [(1, [0.5])] * 2_000 + [(2, [1.0])], [(0, [1.0])]
+    index = BitSlicedIndex.build(vectors(rows), block_bytes=200)
+    assert index.blocks.count() > 150
+    assert sorted(index.search(vectors(asked)).collect()) == brute_force.best_products(rows, asked, 10)
+
+
 def test_odd_vectors(vectors):
     rows = [(0, [1.0, 2.0]), (1, None), (2, [1.0, None]), (3, [math.nan, 1.0]), (4, [math.inf, 0.0])]
     rows += [(5, []), (6, [-1.0]), (7, [0.5] * 5_000), (8, [1e6, -1e6]), (9, [3.0, 1.0]), (9, [3.0, 1.0])]

@@ -17,7 +17,7 @@ from shortlist.sources.folders import ParquetFolders, import_folders
 from shortlist.sources.listing import IndexedListing, list_objects
 from shortlist.sources.store import ArchiveIndex, DatasetStore, payloads_of_table
 from shortlist.sources.tables import OUTAGE_DDL, Tables
-from shortlist.sources.topics import open_topic
+from shortlist.sources.topics import FileTopic, Topic, open_topic
 from shortlist.streaming.businesses import BusinessMaster, Leaderboard, RatingDropAlerts
 from shortlist.streaming.clients import FollowUps, HotNames, ResendFilter
 from shortlist.streaming.job import MicroBatchJob
@@ -100,8 +100,7 @@ def _serve(spark: SparkSession, args: argparse.Namespace, job: MicroBatchJob, me
         for path in job.leftovers():
             print(path)
     else:
-        job.start(messages)
-        spark.streams.awaitAnyTermination()
+        job.serve(messages)
 
 
 def _serve_rankings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -141,10 +140,16 @@ def _serve_probes(spark: SparkSession, args: argparse.Namespace) -> None:
     _serve(spark, args, service, _stream(spark, args, args.source))
 
 
+def _followed_topic(location: str, args: argparse.Namespace) -> Topic:
+    topic = open_topic(location)
+    if isinstance(topic, FileTopic):
+        topic = replace(topic, is_live=args.live)
+    return topic if args.max_lag is None else replace(topic, max_lag=timedelta(seconds=args.max_lag))
+
+
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     kind, options = FOLLOWERS[args.table]
-    lag = {} if args.max_lag is None else {"max_lag": timedelta(seconds=args.max_lag)}
-    topics = {TOPIC_NAMES[option]: replace(open_topic(getattr(args, option)), **lag) for option in options}
+    topics = {TOPIC_NAMES[option]: _followed_topic(getattr(args, option), args) for option in options}
     job = kind(spark, args.folder)
     _serve(spark, args, job, job.subscribe(topics, args.start, args.batch_size))
 
@@ -225,6 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     follow.add_argument("--probes", help=TOPIC_HELP)
     follow.add_argument("--folder", required=True, help="where the table and its checkpoint are kept")
     follow.add_argument("--max-lag", type=float, help="the seconds by which a message may show up after a newer one")
+    follow.add_argument("--live", action="store_true", help="folders get each message within --max-lag of its time")
     return parser
 
 
@@ -242,6 +248,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for topic in FOLLOWERS[args.table][1]:
             if not getattr(args, topic):
                 parser.error(f"{args.table} needs --{topic}")
+        if args.live and args.max_lag is None:
+            parser.error("--live needs --max-lag")
     if not all("=" in setting for setting in args.conf):
         parser.error("--conf takes KEY=VALUE")
     settings = dict(setting.split("=", 1) for setting in args.conf)

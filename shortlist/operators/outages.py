@@ -74,6 +74,8 @@ def downtimes(outages: DataFrame) -> DataFrame:
     errors = outages.where(failure_status(F.col("error_code")) == ERROR)
     edges = errors.where("ended_at IS NULL OR ended_at > started_at")
     edges = edges.selectExpr("stack(2, started_at, 1, ended_at, -1) AS (time, step)").dropna()
+    # A time with a zone is read on the session's clock. Left as it is, it would reach Python in the machine's zone.
+    edges = edges.withColumn("time", F.col("time").cast("timestamp_ntz"))
     steps = edges.groupBy("time").agg(F.sum("step").alias("step")).where("step <> 0")
     in_order = Ordering([], ["time"], time_slot(F.col("time"), timedelta(days=1)))
     turns = in_order.with_running_sum(steps, "n_open", F.col("step")).where("n_open IN (0, step)")

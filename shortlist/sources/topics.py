@@ -27,10 +27,14 @@ class ReplySink(Protocol):
 
 
 class Ends(NamedTuple):
-    """Where a topic ends: every message appended before ``time`` lies at or before its partition's last offset."""
+    """Where a topic ends: every message appended before ``time`` lies at or before its partition's last offset.
+
+    ``partitions`` are those that are known to exist even without a message, or None if any may yet appear.
+    """
 
     time: datetime
     last_offsets: dict[int, int]
+    partitions: frozenset[int] | None = frozenset()
 
 
 class Topic(Protocol):
@@ -126,7 +130,8 @@ class KafkaTopic:
             ends = client.endOffsets(list(partitions.values()))
             # A smaller number would reach the JVM as an int and not as a long.
             recent = client.offsetsForTimes(dict.fromkeys(partitions.values(), max(_millis(since), 2**31)))
-            return Ends(time, {number: ends[own] - 1 for number, own in partitions.items() if recent[own] is not None})
+            lasts = {number: ends[own] - 1 for number, own in partitions.items() if recent[own] is not None}
+            return Ends(time, lasts, frozenset(numbers))
 
     def publish(self, replies: DataFrame, batch: str) -> None:
         """Send replies from the executors. A task that is retried may send one again, with the same key and value."""
@@ -144,10 +149,12 @@ class FileTopic:
     """A Parquet file or folder, to which files are added in the order of their messages.
 
     Each partition must keep that order. Across partitions, a message may come up to ``max_lag`` after a newer one.
+    If the topic ``is_live``, a message comes at most that long after its own time, so time passes while it is idle.
     """
 
     path: str
     max_lag: timedelta = timedelta(0)
+    is_live: bool = False
 
     def stream(self, spark: SparkSession, start: str | None = None, batch_size: int | None = None) -> DataFrame:
         """The messages from ``start`` on, ``earliest`` (the default) or a UTC time.
@@ -172,11 +179,14 @@ class FileTopic:
 
     def ends(self, spark: SparkSession, since: datetime) -> Ends:
         """Look at the files that are there now, read by the stream or not. Older row groups are skipped."""
+        before_listing = _now()
         messages = spark.read.schema(MESSAGE_DDL).parquet(escape_glob(self.path))
         recent = messages.where(F.col("appended_at") >= clock_time(since)).groupBy("msg_partition")
         lasts = recent.agg(F.max("msg_offset"), F.max("appended_at")).collect()
-        time = max((newest - self.max_lag for *_, newest in lasts), default=datetime.min)
-        return Ends(time, {partition: offset for partition, offset, _ in lasts})
+        offsets = {partition: offset for partition, offset, _ in lasts}
+        if self.is_live:
+            return Ends(before_listing - self.max_lag, offsets, partitions=None)
+        return Ends(max((newest - self.max_lag for *_, newest in lasts), default=datetime.min), offsets)
 
     def publish(self, replies: DataFrame, batch: str) -> None:
         """Append replies with all their columns, exactly once per batch."""

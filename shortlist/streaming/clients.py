@@ -120,6 +120,9 @@ class FollowUps(WaitingJob):
             self._settled.append(probes.where(~must_wait), batch)
             self._waiting.replace(probes.where(must_wait), batch)
 
+    def is_waiting(self) -> bool:
+        return super().is_waiting() or not self._waiting.read().isEmpty()
+
     def results(self) -> DataFrame:
         """A row for every probe so far. Those that still wait have their match by what has been seen."""
         settled, held = self._settled.read().drop("commit_no"), self._held.within(_of_both(self.progress()).rest())

@@ -4,6 +4,7 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from threading import Lock
 from typing import Protocol, TypeVar
 
 import pyarrow as pa
@@ -13,10 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shortlist.operators.messages import PROBES, REQUESTS, both_topics, distinct_messages
 from shortlist.session import configure
-from shortlist.sources.commits import CommitTable
+from shortlist.sources.commits import CommitTable, new_tag
 from shortlist.sources.files import exists
 from shortlist.sources.outbox import Outbox
-from shortlist.sources.queue import Span
+from shortlist.sources.queue import Span, TimedQueue
 from shortlist.sources.tables import MESSAGE_DDL, Tables
 from shortlist.sources.topics import Ends, FileTopic, ReplySink, Topic
 from shortlist.workspace import cached, scratch_scope
@@ -29,7 +30,11 @@ ONLY_TOPIC = ""
 Progress = Mapping[str, Span]
 # How much later than a newer message an older one may still be added to a captured topic.
 CAPTURE_LAG = timedelta(days=1)
+# How often a job without new messages looks whether time alone has made some waiting rows due.
+IDLE_INTERVAL = timedelta(seconds=30)
 
+# The name of a step that settles rows between batches starts so.
+_IDLE = "idle-"
 _TOPICS = (REQUESTS, PROBES, ONLY_TOPIC)
 _PARTITION = ["topic", "msg_partition"]
 _MARKS_DDL = "topic string, msg_partition bigint, top_offset bigint, last struct<time:timestamp_ntz,offset:bigint>"
@@ -118,6 +123,10 @@ class MicroBatchJob(ABC):
         writer = writer.option("checkpointLocation", f"{self.checkpoint}/query")
         return (writer.trigger(availableNow=True) if drain else writer).start()
 
+    def serve(self, messages: DataFrame) -> None:
+        """Run the job until it fails or its query is stopped."""
+        self.start(messages).awaitTermination()
+
     def catch_up(self, messages: DataFrame) -> None:
         """Handle everything that is available now, and stop."""
         query = self.start(messages, drain=True)
@@ -135,7 +144,9 @@ class MicroBatchJob(ABC):
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Batch numbers start over with a new checkpoint, but the query's id then changes too.
-        batch = f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+        self._step(rows, f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}")
+
+    def _step(self, rows: DataFrame, batch: str) -> None:
         is_repeat = (F.col("msg_offset") <= F.col("top_offset")) & (_position() <= F.col("last"))
         # The marks are one row per partition, whatever the traffic.
         marks = F.broadcast(self._marks.read(before=batch).drop("commit_no"))
@@ -165,11 +176,15 @@ class WaitingJob(MicroBatchJob):
     end: a partition that has been read to its end holds nothing back, however long it has been idle, and one with
     unread messages is waited for, even before its first. Of any other stream only the messages are known, and an idle
     partition is waited for too. To be heard of, every message must pass ``prepare``.
+
+    Spark runs no batch without new messages. So while the topics are quiet, ``serve`` takes *idle steps*: batches
+    without rows, which release what has become due. One that fails is finished before anything else is done.
     """
 
     def __init__(self, spark: SparkSession, checkpoint: str):
         super().__init__(spark, checkpoint)
         self._spans = self.keep(CommitTable(spark, f"{checkpoint}/spans", "topic string, span array<string>"))
+        self._turn, self._n_batches = Lock(), 0
 
     @abstractmethod
     def advance(self, messages: DataFrame, progress: Progress, batch: str) -> None:
@@ -188,7 +203,11 @@ class WaitingJob(MicroBatchJob):
             is_behind = mark.top_offset < ends.last_offsets.get(number, mark.top_offset)
             return mark.last.time if is_behind else max(mark.last.time, ends.time)
 
-        return min((of_partition(*item) for item in marks.items()), default=ends.time)
+        times = [of_partition(*item) for item in marks.items()]
+        # The first message of a partition that is still empty may be on its way.
+        if ends.partitions is None or ends.partitions - marks.keys():
+            times.append(ends.time)
+        return min(times, default=ends.time)
 
     def progress(self) -> Progress:
         """What the last batch settled."""
@@ -196,20 +215,77 @@ class WaitingJob(MicroBatchJob):
         spans = {row.topic: Span(*map(datetime.fromisoformat, row.span)) for row in stored}
         return dict.fromkeys(_TOPICS, Span()) | spans
 
-    def handle(self, messages: DataFrame, batch: str) -> None:
+    def progress_after(self, messages: DataFrame, batch: str) -> Progress:
+        """What a batch with these prepared messages would settle now."""
         marks, progress = self._marks_after(messages, batch).collect(), {}
         for name, (_, since) in self.progress().items():
             own = {mark.msg_partition: mark for mark in marks if mark.topic == name}
             progress[name] = Span(since, max(since, self.reached(name, own, since)))
-        self._settle(messages, progress, batch)
+        return progress
+
+    def is_waiting(self) -> bool:
+        """Whether some result waits for time to pass. By default that is so if a kept queue has rows."""
+        return any(state.has_rows() for state in self._kept if isinstance(state, TimedQueue))
+
+    def handle(self, messages: DataFrame, batch: str) -> None:
+        self._settle(messages, self.progress_after(messages, batch), batch)
+
+    def start(self, messages: DataFrame, drain: bool = False) -> StreamingQuery:
+        self._resume_idle_step()
+        return super().start(messages, drain)
+
+    def serve(self, messages: DataFrame, idle_interval: timedelta = IDLE_INTERVAL) -> None:
+        """Run the job until it fails or its query is stopped, and release due rows even while no message comes."""
+        query = self.start(messages)
+        try:
+            while not query.awaitTermination(idle_interval.total_seconds()):
+                self.settle_if_idle(query)
+        finally:
+            query.stop()
+
+    def settle_if_idle(self, query: StreamingQuery) -> bool:
+        """Wait until the job's query has nothing to do, and take an idle step. Returns whether it did.
+
+        None is taken, and nothing is written, if a batch ran meanwhile, if nothing waits or if no time has passed.
+        """
+        n_batches = self._n_batches
+        # After this, every batch that has begun is saved and can't come again to read its earlier state.
+        query.processAllAvailable()
+        with self._turn, scratch_scope(self.spark):
+            if not query.isActive or n_batches != self._n_batches:
+                return False
+            if self._resume_idle_step():
+                return True
+            step, nothing = _IDLE + new_tag(), self._no_messages()
+            spans = self.progress_after(self.prepare(nothing), step).values() if self.is_waiting() else ()
+            if has_moved := any(span.since < span.until for span in spans):
+                self._step(nothing, step)
+            return has_moved
 
     def finish(self) -> None:
         """Settle everything that still waits, because the topics have ended."""
-        nothing = self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet().limit(0)
         with scratch_scope(self.spark):
-            self._settle(self.prepare(nothing), {name: span.rest() for name, span in self.progress().items()}, "end")
+            self._resume_idle_step()
+            rest = {name: span.rest() for name, span in self.progress().items()}
+            self._settle(self.prepare(self._no_messages()), rest, "end")
             self._tidy(None)
 
+    def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with self._turn:
+            self._n_batches += 1
+            self._resume_idle_step()
+            super()._on_batch(rows, batch_id)
+
+    def _resume_idle_step(self) -> bool:
+        """Finish an idle step that stored its spans and then failed, if there is one. Spark retries only batches."""
+        last = self._spans.commits()
+        if is_unfinished := bool(last) and last[-1].tag.startswith(_IDLE) and not self._marks.find(last[-1].tag):
+            self._step(self._no_messages(), last[-1].tag)
+        return is_unfinished
+
+    def _no_messages(self) -> DataFrame:
+        return self.spark.read.schema(f"topic string, {MESSAGE_DDL}").parquet().limit(0)
+
     def _settle(self, messages: DataFrame, progress: Progress, batch: str) -> None:
         """Advance by the spans of a batch's first attempt. The topics may have grown since that failed."""
         if self._spans.find(batch):

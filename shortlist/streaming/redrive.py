@@ -38,9 +38,9 @@ class ProbeRedrive(WaitingJob):
     def prepare(self, messages: DataFrame) -> DataFrame:
         return probing.with_clean_name(messages).select(*ARRIVAL, "clean_name")
 
-    def handle(self, messages: DataFrame, batch: str) -> None:
+    def progress_after(self, messages: DataFrame, batch: str) -> Progress:
         self._downtimes = materialize(downtimes(self.outages()), "downtimes")
-        super().handle(messages, batch)
+        return super().progress_after(messages, batch)
 
     def finish(self) -> None:
         """Do nothing: that the topic has ended doesn't bring the store back."""

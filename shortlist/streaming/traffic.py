@@ -63,6 +63,9 @@ class ClientSessions(WaitingJob):
                 self._closed.append(sessions.where(is_closed), batch)
                 self._open.replace(sessions.where(~is_closed), batch)
 
+    def is_waiting(self) -> bool:
+        return super().is_waiting() or not self._open.read().isEmpty()
+
     def sessions(self) -> DataFrame:
         """All sessions so far, closed and open."""
         waiting = self._open.read().drop("commit_no").union(self._held.within(_of_both(self.progress()).rest()))

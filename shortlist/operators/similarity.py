@@ -1,6 +1,7 @@
 """Exact similarity joins: names one edit apart, and sets that overlap."""
 
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from shortlist.workspace import fan_out, materialize
 # The ways in which a query can differ from a candidate. A replacement is keyed by its position instead.
 _QUERY_LACKS_ONE = -1
 _QUERY_HAS_EXTRA = -2
+# Names are first compared with one of this many parts left out.
+N_NAME_PARTS = 4
 
 # A pair of sets is cut by a hash of their items into pieces that leave the larger with at most about this many.
 ITEMS_PER_PIECE = 1_000
@@ -20,7 +23,8 @@ ITEMS_PER_PIECE = 1_000
 def _edit_keys(name: Column, whole_as: int, shortened_as: int) -> Column:
     """Keys that a query and a candidate share exactly once if they differ by one edit, else never.
 
-    Dropping any letter of a run gives the same text, so a shortened name is keyed for the run's first only.
+    Dropping any letter of a run gives the same text, so a shortened name is keyed for the run's first only. Edits are
+    tried from the letter after ``start`` to that after ``end``.
     """
 
     def key(kind: Column | int, text: Column) -> Column:
@@ -31,36 +35,52 @@ def _edit_keys(name: Column, whole_as: int, shortened_as: int) -> Column:
         starts_run = (place == 1) | (F.substr(name, place, F.lit(1)) != F.substr(name, place - 1, F.lit(1)))
         return F.array(key(place, rest), F.when(starts_run, key(shortened_as, rest)))
 
-    places = F.when(name != "", F.sequence(F.lit(1), F.length(name))).otherwise(F.array())
+    first, last = F.col("start") + 1, F.least(F.col("end") + 1, F.length(name))
+    places = F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
     return F.array_append(F.array_compact(F.flatten(F.transform(places, keys_at))), key(whole_as, name))
 
 
-def _of_comparable_length(names: DataFrame, others: DataFrame) -> DataFrame:
-    """Names within one letter's length of another; this spares very long junk from being expanded."""
-    size = F.length("name")
-    sizes = others.select(F.explode(F.array(size - 1, size, size + 1)).alias("size")).distinct()
-    kept = skew_join(names.withColumn("size", size), sizes, ["size"], "left_semi", spread_by=["name"])
-    return fan_out(kept.drop("size"), "name")
+def _outlines(names: DataFrame, *size_changes: int) -> DataFrame:
+    """Each ``name`` with hashes of what lies outside each part of a query that is longer by one of ``size_changes``.
+
+    One edit falls into one part, so a query shares an ``outline`` with every candidate that it matches.
+    """
+    size, start, end = F.col("size"), F.col("start"), F.col("end")
+    cuts = [F.floor(size * part / N_NAME_PARTS).cast("int") for part in range(N_NAME_PARTS + 1)]
+    parts = F.array(*(F.struct(low.alias("start"), high.alias("end")) for low, high in pairwise(cuts)))
+    sized = names.select("name", F.explode(F.array(*(F.length("name") + by for by in size_changes))).alias("size"))
+    outline = F.xxhash64(size, start, end, F.left("name", start), F.right("name", size - end))
+    return sized.where(size >= 0).select("*", F.inline(parts)).select("name", start, end, outline.alias("outline"))
+
+
+def _sharing_an_outline(names: DataFrame, outlines: DataFrame, others: DataFrame) -> DataFrame:
+    """The names that may match one of the ``others``, with the ``start`` and ``end`` of where they could differ."""
+    known = others.select("outline").distinct().hint("merge")
+    kept = skew_join(outlines, known, ["outline"], "left_semi", spread_by=["name"])
+    spans = kept.groupBy("name").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return fan_out(names.join(spans.hint("merge"), "name"), "name")
 
 
 def one_edit_matches(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each query ``name``, ``n_candidates`` one edit away and the ``best``: least ``cost``, then name.
 
     Names are distinct on each side, and no query is a candidate. Candidates are aggregated by key before
-    the join, so no pair of names is ever formed.
+    the join, so no pair of names is ever formed. Spark takes a table of keys to be as small as the names that it was
+    expanded from, so the joins are told not to broadcast.
     """
     name = F.col("name")
+    asked, offered = _outlines(queries, 0), _outlines(candidates, -1, 0, 1)
     offers = (
-        _of_comparable_length(candidates, queries)
+        _sharing_an_outline(candidates, offered, asked)
         .select(F.explode(_edit_keys(name, _QUERY_HAS_EXTRA, _QUERY_LACKS_ONE)).alias("key"), "cost", "name")
         .groupBy("key")
         .agg(F.count("*").alias("n"), F.min(F.struct("cost", "name")).alias("best"))
     )
-    asks = _of_comparable_length(queries, candidates).select(
+    asks = _sharing_an_outline(queries, asked, offered).select(
         "name", F.explode(_edit_keys(name, _QUERY_LACKS_ONE, _QUERY_HAS_EXTRA)).alias("key")
     )
     # A key is shared by at most one query for each letter of the alphabet, so this join has no skew.
-    matches = asks.join(offers, "key").groupBy("name")
+    matches = asks.join(offers.hint("merge"), "key").groupBy("name")
     return matches.agg(F.sum("n").alias("n_candidates"), F.min("best")["name"].alias("best"))
 
 

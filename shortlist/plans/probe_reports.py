@@ -118,9 +118,11 @@ def suggest_stored_name(spark: SparkSession, tables_dir: str) -> DataFrame:
         .groupBy(F.col("dataset_name").alias("name"))
         .agg(newest_first(F.max("written_at")).alias("cost"))
     )
+    stored = materialize(stored, "stored")
     asked = _probe_counts(tables).withColumnRenamed("clean_name", "name")
-    missing = materialize(asked.join(stored, "name", "left_anti"), "missing")
-    return missing.join(one_edit_matches(missing, stored), "name").selectExpr(
+    # Names take many times the memory that their compressed files suggest, so they are never broadcast.
+    missing = materialize(asked.join(stored.hint("merge"), "name", "left_anti"), "missing")
+    return missing.join(one_edit_matches(missing, stored).hint("merge"), "name").selectExpr(
         "name AS clean_name", "n_probes", "n_candidates", "best AS suggestion"
     )
 

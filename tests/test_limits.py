@@ -75,6 +75,19 @@ def test_patterns_with_inner_literals_meet_few_paths(spark):
     assert candidate_matches(patterns, paths).count() <= 1_000
 
 
+def test_the_keys_of_names_are_never_broadcast(spark, tmp_path):
+    stored = [{"row_id": k, "dataset_name": f"cafes in town {k}", "written_at": sample.START} for k in (10, 25)]
+    probes = sample.messages(["cafes in town 15", "cafes in twn 25", "ccafes in town 10", "bars in town 10"])
+    tables_dir = sample.write_tables(tmp_path, stored_payloads=stored, probe_requests=probes)
+    found = JOBS["suggest_stored_name"](spark, tables_dir)
+    assert {row.clean_name: (row.n_candidates, row.suggestion) for row in found.collect()} == {
+        "cafes in town 15": (2, "cafes in town 10"),
+        "cafes in twn 25": (1, "cafes in town 25"),
+        "ccafes in town 10": (1, "cafes in town 10"),
+    }
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_giant_set_does_not_splinter_the_small_ones(spark, monkeypatch):
     pieces, cut = [], similarity.set_pieces
     monkeypatch.setattr(similarity, "set_pieces", lambda *tables: pieces.append(cut(*tables)) or pieces[-1])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.operators.joins import skew_join
-from shortlist.workspace import fan_out, materialize
+from shortlist.workspace import fan_out, materialize, materialize_alone
 
 MAX_BLOCK = 100
 
@@ -27,10 +27,12 @@ def blocked_pairs(keys: DataFrame, traits: DataFrame, max_block: int = MAX_BLOCK
 
     blocks = _sized(keys.select("id", F.col("key").alias("block")))
     if not blocks.where(is_crowded).isEmpty():
-        parts = divided(blocks.where(is_crowded).join(traits.select("id", "trait").distinct(), "id"))
+        # One shuffle by id serves both to drop repeated traits and to join.
+        own = traits.select("id", "trait").repartition("id").distinct()
+        parts = divided(blocks.where(is_crowded).join(own.hint("merge"), "id"))
         # Two traits need to be combined only if neither singles a record out alone, and in one order.
         crowded = parts.where(is_crowded).select("id", "block")
-        combined = crowded.join(crowded.toDF("id", "trait"), "id").where("block < trait")
+        combined = crowded.join(crowded.toDF("id", "trait").hint("merge"), "id").where("block < trait")
         blocks = blocks.union(parts).union(divided(combined))
 
     stars = blocks.where(is_crowded).select("first", "id")
@@ -42,9 +44,12 @@ def blocked_pairs(keys: DataFrame, traits: DataFrame, max_block: int = MAX_BLOCK
 
 def _sized(members: DataFrame) -> DataFrame:
     """The members of blocks of two or more, with their ``count`` and ``first``. Of blocks of equal content, one."""
-    members = materialize(members, "blocks")
+    return materialize_alone(members.sparkSession, lambda: _with_sizes(materialize(members, "blocks")), "blocks")
+
+
+def _with_sizes(members: DataFrame) -> DataFrame:
     content = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")).alias(f"hash{seed}") for seed in (1, 2)))
     blocks = members.groupBy("block").agg(F.count("*"), F.min("id"), content).toDF("block", "count", "first", "content")
     blocks = blocks.where("count > 1").groupBy("content", "count", "first").agg(F.min("block").alias("block"))
     blocks = materialize(blocks, "block-sizes")
-    return materialize(skew_join(members, blocks, ["block"], "inner", spread_by=["id"], counts=blocks), "blocks")
+    return skew_join(members, blocks, ["block"], "inner", spread_by=["id"], counts=blocks)

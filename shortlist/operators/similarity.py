@@ -3,12 +3,14 @@
 from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.operators.joins import skew_join
 from shortlist.operators.ordered import Ordering
-from shortlist.workspace import fan_out, materialize
+from shortlist.workspace import fan_out, materialize, share_package
 
 # The ways in which a query can differ from a candidate. A replacement is keyed by its position instead.
 _QUERY_LACKS_ONE = -1
@@ -18,6 +20,8 @@ N_NAME_PARTS = 4
 
 # A pair of sets is cut by a hash of their items into pieces that leave the larger with at most about this many.
 ITEMS_PER_PIECE = 1_000
+# The sets of a group are compared in one place if together they have at most this size.
+MAX_GROUP_SIZE = 30_000
 
 
 def _edit_keys(name: Column, whole_as: int, shortened_as: int) -> Column:
@@ -119,6 +123,49 @@ def overlapping_sets(members: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def overlapping_sets_within(sets: DataFrame, items: Column, threshold: Fraction) -> DataFrame:
+    """The pairs ``name_a`` < ``name_b`` of ``overlapping_sets``, once for each ``group`` that has both.
+
+    ``sets`` has a row for each ``group`` and ``name``, with the columns that make the array of its ``items`` and a
+    ``size`` that is at least about their number. A small group is gathered before its items are made, so they are
+    never shuffled. Crowded groups are spread over tasks by ``overlapping_sets``.
+    """
+    spark = sets.sparkSession
+    sizes = sets.groupBy("group").agg(F.sum("size").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > MAX_GROUP_SIZE).select("group"), "crowded")
+
+    @F.arrow_udf("array<struct<a:int,b:int>>")
+    def compare(groups: pa.Array) -> pa.Array:
+        found = [_overlapping_places(group.values, threshold) for group in groups]
+        return pa.array(found, pa.list_(pa.struct({"a": pa.int32(), "b": pa.int32()})))
+
+    share_package(spark)
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    small = sets.join(crowded, "group", "left_anti").repartition(n_partitions, "group")
+    member = F.struct("name", F.transform(items, lambda item: F.xxhash64(item)).alias("items"))
+    gathered = small.groupBy("group").agg(F.collect_list(member).alias("members")).where(F.array_size("members") > 1)
+    compared = gathered.select(F.col("members.name").alias("names"), compare("members.items").alias("places"))
+    ends = compared.selectExpr("inline(transform(places, place -> struct(names[place.a] AS a, names[place.b] AS b)))")
+    if not crowded.isEmpty():
+        members = sets.join(crowded, "group", "left_semi").withColumn("item", F.explode(items))
+        members = members.select(F.struct("name", "group").alias("name"), F.xxhash64("group", "item").alias("item"))
+        ends = ends.union(overlapping_sets(members, threshold).select("name_a.name", "name_b.name"))
+    return ends.select(F.least("a", "b").alias("name_a"), F.greatest("a", "b").alias("name_b"))
+
+
+def _overlapping_places(sets: pa.ListArray, threshold: Fraction) -> list[tuple[int, int]]:
+    """The pairs of places, in a short list of sets, whose Jaccard similarity is at least ``threshold``."""
+    distinct, columns = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(sets), len(distinct)), bool)
+    holds[np.repeat(np.arange(len(sets)), sets.value_lengths().to_numpy()), columns] = True
+    sizes, common = holds.sum(1), holds[:, holds.sum(0) > 1].astype(np.float32)
+    n_shared = common @ common.T
+    a, b = np.nonzero(np.triu(n_shared > 0, 1))
+    shared = n_shared[a, b].astype(np.int64)
+    is_similar = shared * threshold.denominator >= (sizes[a] + sizes[b] - shared) * threshold.numerator
+    return list(zip(a[is_similar].tolist(), b[is_similar].tolist()))
+
+
 def _at_least(share: Fraction, size: str) -> str:
     """SQL for ``ceil(share * size)`` in whole numbers."""
     return f"({size} * {share.numerator} + {share.denominator - 1}) DIV {share.denominator}"

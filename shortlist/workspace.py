@@ -3,7 +3,7 @@
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from shortlist.sources.files import remove_own
 
+# Spark then deletes an action's shuffle files when it ends, and not whenever the driver next collects its garbage.
+SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _scratch_owner: ContextVar[list[str] | None] = ContextVar("scratch_owner", default=None)
 
 
@@ -64,6 +67,29 @@ def materialize(rows: DataFrame, label: str, path: str | None = None) -> DataFra
     return write_table(rows, path or scratch_folder(rows.sparkSession, label))
 
 
+def materialize_alone(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and delete the scratch tables that it made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return write_table(compute(), path)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost partitions are recomputed."""

@@ -1,7 +1,9 @@
 """Work stays bounded, and results whole, where data is lopsided or large in one respect."""
 
+import random
 from datetime import timedelta
 from fractions import Fraction
+from itertools import combinations
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,7 +28,7 @@ from shortlist.sources.tables import Tables
 from shortlist.sources.topics import FileTopic
 from shortlist.streaming.job import probe_stream
 from shortlist.streaming.probing import ProbeService, in_listing
-from shortlist.workspace import materialize, scratch_scope
+from shortlist.workspace import materialize, scratch_folder, scratch_scope
 from tests import sample
 
 
@@ -98,6 +100,35 @@ def test_a_giant_set_does_not_splinter_the_small_ones(spark, monkeypatch):
     assert dict(pieces[0].groupBy("name").count().collect()) == {"giant0": 32, "giant1": 32, "small0": 1, "small1": 1}
 
 
+def test_small_and_crowded_groups_give_all_their_overlapping_sets(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "MAX_GROUP_SIZE", 100)
+    draw = random.Random(0)
+    sets = [(min(name // 12, 3), name, draw.choices(range(9), k=draw.randint(0, 6))) for name in range(90)]
+    rows = spark.createDataFrame(sets, "group int, name int, items array<int>").withColumn("size", F.size("items"))
+    found = similarity.overlapping_sets_within(rows, F.col("items"), Fraction(2, 5))
+    assert sorted(map(tuple, found.collect())) == [
+        (a, b)
+        for (group, a, x), (other, b, y) in combinations(sets, 2)
+        if group == other and x and 5 * len({*x} & {*y}) >= 2 * len({*x, *y})
+    ]
+
+
+def test_linking_leaves_no_work_files_behind_whatever_the_number_of_passes(spark, monkeypatch):
+    """Made-up shops of one owner, each listed twice."""
+    monkeypatch.setattr(relistings, "MIN_PAIRS_PER_PASS", 100, raising=False)
+    businesses = spark.range(20).selectExpr(
+        *("concat('link', id) AS place_link", "concat(md5(string(id div 2)), repeat('s', int(id % 2))) AS name"),
+        *("concat(id div 2, ' Mill Road') AS full_address", "1 + id div 2 / 10d AS latitude", "2d AS longitude"),
+        *("'5550100' AS phone_number", "'' AS website", "'Shop' AS type"),
+    )
+    reviews = spark.range(0).selectExpr("'' AS link_a", "'' AS link_b", "true AS same_business")
+    scratch = Path(scratch_folder(spark, "unused").removeprefix("file:")).parent
+    earlier, before = set(scratch.iterdir()), spark.conf.getAll
+    groups = relistings.link_relistings(businesses, reviews).select("place_link", "group_link")
+    assert dict(groups.collect()) == {f"link{k}": f"link{k - k % 2}" for k in range(20)}
+    assert len(set(scratch.iterdir()) - earlier) <= 3 and spark.conf.getAll == before
+
+
 def test_a_chain_in_a_dense_district_makes_linearly_many_candidates(spark):
     """Made-up branches with one name and one phone, a hundred metres apart."""
     listings = spark.range(900).selectExpr(

@@ -114,6 +114,26 @@ def test_only_one_file_of_each_layout_is_named(spark, tmp_path, monkeypatch):
     assert ratings == {str(k): [k + 80, k + 40, k] for k in range(40) if k != 7}
 
 
+def test_an_import_of_many_small_files_takes_few_tasks(spark, tmp_path):
+    for k in range(600):
+        (tmp_path / "files" / f"{k}.parquet").mkdir(parents=True)
+        rows = pa.table({"data": [[{"rating": float(k)}]]})
+        pq.write_table(rows[: k % 2], tmp_path / "files" / f"{k}.parquet" / "part-0")
+    context, store, before = spark.sparkContext, DatasetStore(spark, str(tmp_path / "store")), spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+    try:
+        report = import_folders(spark, str(tmp_path / "files"), store)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+    n_tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert max(n_tasks) <= 4 * context.defaultParallelism and spark.conf.getAll == before
+    assert report.where("outcome = 'imported'").count() == 600
+    ratings = dict(store.catalog().selectExpr("dataset_name", "best.rating").collect())
+    assert ratings == {str(k): [k] for k in range(1, 600, 2)}
+
+
 @pytest.mark.parametrize("max_loaded_bytes", [0, 1_500])
 def test_large_files_are_known_by_their_footers_alone(spark, tmp_path, monkeypatch, max_loaded_bytes):
     monkeypatch.setattr(layouts, "MAX_LOADED_BYTES", max_loaded_bytes)
